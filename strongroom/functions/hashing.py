@@ -48,7 +48,11 @@ def key_text(rows: DataFrame, key: Sequence[str]) -> Column:
 
 def hash_key(rows: DataFrame, key: Sequence[str], as_hex: bool = False) -> Column:
     """The hash key of a hub or link over cleaned business keys: 16 bytes, or 32 upper-case hex digits."""
-    return _digest(key_text(rows, key), as_hex)
+    digest = _digest(key_text(rows, key), as_hex)
+    if any(rows.schema[name].nullable for name in key):
+        return digest
+    # The fallback is never used. It tells Spark that the key is not null, so no join hashes twice to check.
+    return F.coalesce(digest, zero_hash(as_hex))
 
 
 def change_hash(rows: DataFrame, payload: Sequence[str], as_hex: bool = False) -> Column:

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from strongroom.conventions import DSS, SystemColumns
-from strongroom.functions.columns import sum_or_zero, union_all, unique
+from strongroom.conventions import CLOSED, CURRENT, DSS, SystemColumns
+from strongroom.functions.columns import differs_from, present, sum_or_zero, union_all, unique
 from strongroom.functions.hashing import change_hash, hash_key, is_hex, key_text
 from strongroom.functions.keys import key_is_complete
 from strongroom.functions.text import empty_as_null
-from strongroom.functions.times import timestamp
+from strongroom.functions.times import end_before, timestamp
 from strongroom.operators.declared import DeclaredColumn
-from strongroom.operators.lookups import lookup
-from strongroom.operators.series import Series, running_max
+from strongroom.operators.lookups import Timeline, as_of_lookup, lookup
+from strongroom.operators.series import Series, following, position, running_max
 from strongroom.operators.staging import clean_keys, high_water_mark, with_complete_key
 
 
@@ -213,3 +213,54 @@ def disagreements(sources: Mapping[str, DataFrame], key: Sequence[str], attribut
         .otherwise("conflict")
     )
     return pairs.where(~ours.eqNullSafe(theirs)).withColumn("finding", finding)
+
+
+def history_faults(history: DataFrame, key: Sequence[str], names: SystemColumns = DSS) -> DataFrame:
+    """Per `rule` of a type 2 history, the `version_count` checked and the `fault_count` that break it.
+
+    Versions are numbered from 1 without holes, each ends a tick before the next starts, only the last
+    is current, and none has the same change hash as the next.
+    """
+    hashed = present(history, [names.change_hash])
+    narrow = history.select(*key, names.version, names.start_time, names.end_time, names.current_flag, *hashed)
+    series = Series.of(narrow, key, [names.version, names.start_time])
+    compared = series.annotate(_position=position(), _next=following(names.start_time, *hashed)).rows
+    successor = F.col("_next")
+    rules = {
+        "numbered": F.col(names.version) == F.col("_position"),
+        "contiguous": F.col(names.end_time) == end_before(successor[names.start_time]),
+        "last_is_current": F.col(names.current_flag) == F.when(successor.isNull(), CURRENT).otherwise(CLOSED),
+    }
+    if hashed:
+        rules["changes"] = successor.isNull() | differs_from("_next", hashed)
+    counts = (
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.count("*").alias("version_count"),
+            (F.count("*") - F.count_if(holds)).alias("fault_count"),
+        )
+        for rule, holds in rules.items()
+    )
+    return compared.agg(F.array(*counts).alias("_counts")).select(F.inline("_counts"))
+
+
+def satellite_coverage(
+    staged: DataFrame, satellite: DataFrame, key: Sequence[str], names: SystemColumns = DSS
+) -> DataFrame:
+    """Per batch, whether the satellite can give back what was staged.
+
+    A row is `recovered` if the version in force at its load time has its change hash, `shadowed` if that
+    version has another, as when one batch brings a key twice, and `missing` if there is no such version.
+    """
+    rows = staged.select(*key, names.load_time, names.change_hash)
+    versions = Timeline(satellite, names.load_time, [names.load_time], [names.change_hash])
+    is_equal = F.col("_version")[names.change_hash] == F.col(names.change_hash)
+    return (
+        as_of_lookup(rows, key, names.load_time, _version=versions)
+        .groupBy(names.load_time)
+        .agg(
+            F.count_if(is_equal).alias("recovered"),
+            F.count_if(~is_equal).alias("shadowed"),
+            F.count_if(F.col("_version").isNull()).alias("missing"),
+        )
+    )

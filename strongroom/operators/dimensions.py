@@ -15,9 +15,8 @@ from strongroom.functions.hashing import is_hex, zero_hash
 from strongroom.functions.times import timestamp
 from strongroom.operators.changes import Changes, LoadPattern, new_rows, select_keyed, upserts
 from strongroom.operators.lookups import JoinColumns, column_pairs, dimension_lookup
-from strongroom.operators.sizing import is_small, shuffle_partitions
+from strongroom.operators.sizing import materialize_if_large, shuffle_partitions
 from strongroom.operators.staging import Lookup, audit_stamp
-from strongroom.sources.folders import materialize
 
 UNKNOWN_TEXT = "unknown"
 
@@ -32,7 +31,7 @@ def assign_surrogate_keys(rows: DataFrame, column: str, business_key: Sequence[s
     the bucket sizes are collected. A row's number depends on the data alone, not on how it is
     partitioned, so a task that is run again hands out the same keys.
     """
-    rows = rows if is_small(rows) else materialize(rows)
+    rows = materialize_if_large(rows)
     buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BUCKETS)
     dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*business_key), F.lit(buckets)).cast("int"))
     sizes = dict(dealt.where(F.col(column).isNull()).groupBy("_bucket").count().collect())

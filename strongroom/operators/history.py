@@ -15,7 +15,7 @@ from strongroom.functions.times import Moment, end_before, timestamp
 from strongroom.operators.changes import Changes, LoadPattern, select_keyed
 from strongroom.operators.lookups import lookup
 from strongroom.operators.series import Series, following, is_change, position, previous, running_max, running_sum
-from strongroom.operators.sizing import touched_rows
+from strongroom.operators.sizing import materialize_if_large, touched_rows
 from strongroom.operators.staging import high_water_mark, source_filter
 
 _OFFERED = "_is_offered"
@@ -116,8 +116,9 @@ def new_history_rows(
 
 def pending_batches(rows: DataFrame, mark: datetime, names: SystemColumns = DSS) -> DataFrame:
     """The batches at or after a history's high-water mark, with their `batch_no` and `row_count`."""
-    batches = rows.where(F.col(names.load_time) >= timestamp(mark)).groupBy(names.load_time)
-    numbered = Series.of(batches.agg(F.count("*").alias("row_count")), [], [names.load_time]).annotate(_no=position())
+    pending = rows.where(F.col(names.load_time) >= timestamp(mark))
+    batches = pending.groupBy(names.load_time).agg(F.count("*").alias("row_count"))
+    numbered = Series.of(materialize_if_large(batches), [], [names.load_time]).annotate(_no=position())
     return numbered.rows.select(F.col("_no").cast("int").alias("batch_no"), names.load_time, "row_count")
 
 
@@ -136,7 +137,7 @@ def batch_log(rows: DataFrame, key: Sequence[str], tracked: Sequence[str], names
         F.count_if(opens & F.col("_before").isNotNull()).alias("changed"),
         F.count_if(opens).alias("inserted"),
     )
-    running = Series.of(batches, [], [names.load_time]).annotate(
+    running = Series.of(materialize_if_large(batches), [], [names.load_time]).annotate(
         batch_no=position(),
         stored_rows=running_sum(F.col("inserted")),
         current_rows=running_sum(F.col("inserted") - F.col("changed")),

@@ -1,4 +1,4 @@
-"""Sizing up a source before loading it. Each job is one scan that shuffles only fixed-size sketches."""
+"""Sizing up a source before loading it. Each job is one scan that shuffles only counts and sketches."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -54,7 +54,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str], share: float = 0.01) -> DataFr
     partial = keys.groupBy("_group").agg(
         F.expr(f"approx_top_k_accumulate(_key, {counters})").alias("_sketch"), F.count("*").alias("_rows")
     )
-    whole = partial.agg(
+    # Grouping by a constant leaves no row for an empty table, whose missing sketch could not be read.
+    whole = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(_sketch, {counters})").alias("_sketch"), F.sum("_rows").alias("table_rows")
     )
     top = whole.select(F.inline(F.expr(f"approx_top_k_estimate(_sketch, {candidates})")), "table_rows")
@@ -75,3 +76,14 @@ def load_delays(
     )
     values = (F.col("_values")[index].alias(f"p{p}") for index, p in enumerate(percentiles))
     return summed.select(names.record_source, "row_count", *values, "max_delay")
+
+
+def freshness(rows: DataFrame, names: SystemColumns = DSS) -> DataFrame:
+    """Per record source: its `batch_count` and `row_count`, its `high_water_mark`, and the `last_batch_rows`."""
+    batches = rows.groupBy(names.record_source, names.load_time).agg(F.count("*").alias("_rows"))
+    return batches.groupBy(names.record_source).agg(
+        F.count("*").alias("batch_count"),
+        F.sum("_rows").alias("row_count"),
+        F.max(names.load_time).alias("high_water_mark"),
+        F.max_by("_rows", names.load_time).alias("last_batch_rows"),
+    )

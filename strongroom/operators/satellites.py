@@ -25,7 +25,7 @@ from strongroom.operators.changes import (
 from strongroom.operators.lookups import lookup
 from strongroom.operators.picking import keep_latest
 from strongroom.operators.series import Series, is_change, position, previous, running_max, running_sum
-from strongroom.operators.sizing import touched_rows
+from strongroom.operators.sizing import materialize_if_large, touched_rows
 from strongroom.operators.staging import audit_stamp
 
 _OFFERED = "_is_offered"
@@ -129,7 +129,7 @@ class Satellite(LoadPattern):
             rows = by_load.unionByName(by_event)
         if self.versioned:
             order = unique(arrival, present(rows, [self.event_time]), [names.change_hash])
-            return number_versions(rows, stored, self.key, order, names)
+            return number_versions(materialize_if_large(rows), stored, self.key, order, names)
         return rows.distinct()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.columns import differs_from
 from strongroom.operators.picking import KEY_HASH, pick, with_key_hash
-from strongroom.operators.slicing import SLICE, Skew, attach_bounded, measure_skew, with_slices
+from strongroom.operators.slicing import SLICE, Skew, key_of_slice, measure_skew, with_slices
 
 
 @dataclass(frozen=True)
@@ -157,21 +157,21 @@ class Series:
         return self.derive(**{name: scan.within_slice(window) for name, scan in scans.items()})
 
     def _annotate_by_slice(self, scans: dict[str, Scan]) -> DataFrame:
-        one_slice = (*self._key, SLICE)
         carried = {name: f"_carried_{name}" for name in scans}
         summaries = (
             self._rows.where(F.col(SLICE).isNotNull())
-            .groupBy(*one_slice)
+            .groupBy(SLICE)
             .agg(*(scan.summary(F.struct(*self._order)).alias(carried[name]) for name, scan in scans.items()))
         )
-        slices = Window.partitionBy(*self._key).orderBy(SLICE)
+        slices = Window.partitionBy(key_of_slice()).orderBy(SLICE)
         carries = summaries.withColumns(
             {carried[name]: scan.carry(F.col(carried[name]), slices) for name, scan in scans.items()}
         )
-        window = Window.partitionBy(*one_slice).orderBy(*self._order)
+        window = Window.partitionBy(*self._key, SLICE).orderBy(*self._order)
         partial = self._rows.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
         complete = {name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()}
-        return attach_bounded(partial, carries, one_slice).withColumns(complete).drop(*carried.values())
+        # There is one carry per slice, and `with_slices` bounds the number of slices.
+        return partial.join(F.broadcast(carries), SLICE, "left").withColumns(complete).drop(*carried.values())
 
 
 def is_change(previous_row: str, columns: Sequence[str]) -> Column:

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.sources.folders import materialize
+
 SMALL_INPUT_SETTING = "spark.strongroom.smallInputBytes"
 SLICE_ROWS_SETTING = "spark.strongroom.minSliceRows"
 
-_DEFAULTS = {SMALL_INPUT_SETTING: 16 * 1024 * 1024, SLICE_ROWS_SETTING: 100_000}
+_DEFAULTS = {SMALL_INPUT_SETTING: 4 * 1024 * 1024, SLICE_ROWS_SETTING: 25_000}
 _MUCH_LARGER = 8
 
 
@@ -33,6 +35,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < setting(rows.sparkSession, SMALL_INPUT_SETTING)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Write rows that are about to be read several times, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def touched_rows(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least those stored rows whose key is among the offered rows.
 

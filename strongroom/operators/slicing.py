@@ -6,7 +6,8 @@ Samples only decide where the cuts go. Any cuts give the same result, and every
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.columns import all_of
@@ -16,8 +17,9 @@ SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
-_MAX_CUTS = 100_000
 _SAMPLE_SEED = 1
+# No more cuts than this are ever collected, which bounds all that is broadcast per hot key or slice.
+_MAX_CUTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -34,41 +36,42 @@ def measure_skew(rows: DataFrame, key: Sequence[str]) -> Skew | None:
     spark = rows.sparkSession
     min_slice_rows = setting(spark, SLICE_ROWS_SETTING)
     rate = _sampling_rate(min_slice_rows)
-    sampled = rows.select(*key).sample(rate, seed=_SAMPLE_SEED).groupBy(*key).count()
-    total, largest = (float(count or 0) / rate for count in sampled.agg(F.sum("count"), F.max("count")).first())
+    sampled = rows.select(*key).sample(rate, seed=_SAMPLE_SEED).groupBy(*key).agg(F.count("*").alias("_rows"))
+    total, largest = ((count or 0) / rate for count in sampled.agg(F.sum("_rows"), F.max("_rows")).first())
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_CUTS // 2)
     slice_rows = max(min_slice_rows, int(total / slices))
     return Skew(slice_rows) if largest > 2 * slice_rows else None
 
 
 def with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], skew: Skew) -> DataFrame:
-    """Add `SLICE`, which rises with `order` within a hot key and is null for other keys.
+    """Add `SLICE`, a number that rises with `order` within a hot key and that no other key has.
 
-    The rows come back as they are if none of their keys needs cutting.
+    It is null for the other keys. The rows come back as they are if no key needs cutting.
     """
     cuts = _find_cuts(rows, key, order, skew.slice_rows)
     found = cuts.limit(_MAX_CUTS).toArrow()
     if not found.num_rows:
         return rows
-    per_key = (
-        rows.sparkSession.createDataFrame(found, cuts.schema)
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    numbered = found.append_column("_cut_no", pa.array(range(found.num_rows), pa.int64()))
+    renamed = {name: f"_hot_{position}" for position, name in enumerate(key)}
+    hot_keys = (
+        rows.sparkSession.createDataFrame(numbered, cuts.schema[:].add("_cut_no", "long"))
+        .groupBy(*(F.col(name).alias(other) for name, other in renamed.items()))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"), F.min("_cut_no").alias("_key_no"))
     )
-    sliced = attach_bounded(rows, per_key, key).withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+    same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
+    searched = rows.join(F.broadcast(hot_keys), same_key, "left").withColumn("_passed", F.lit(0))
     # A binary search for the number of cuts at or before the row, one bit at a time.
     for bit in reversed(range(found.num_rows.bit_length())):
-        further = F.col(SLICE) + (1 << bit)
-        passed = F.get("_cuts", further - 1) <= F.struct(*order)
-        sliced = sliced.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-    return sliced.drop("_cuts")
+        further = F.col("_passed") + (1 << bit)
+        is_passed = F.get("_cuts", further - 1) <= F.struct(*order)
+        searched = searched.withColumn("_passed", F.when(is_passed, further).otherwise(F.col("_passed")))
+    return searched.select(*rows.columns, (F.shiftleft("_key_no", 32) + F.col("_passed")).alias(SLICE))
 
 
-def attach_bounded(rows: DataFrame, per_slice: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a table with one row per hot key or slice. `_MAX_CUTS` bounds it, so it is broadcast."""
-    renamed = {name: f"_on_{position}" for position, name in enumerate(on)}
-    condition = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
-    return rows.join(F.broadcast(per_slice.withColumnsRenamed(renamed)), condition, "left").drop(*renamed.values())
+def key_of_slice() -> Column:
+    """A number that the slices of one key share."""
+    return F.shiftright(SLICE, 32)
 
 
 def _sampling_rate(slice_rows: int) -> float:
@@ -77,11 +80,10 @@ def _sampling_rate(slice_rows: int) -> float:
 
 def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
     """Evenly spaced positions within each hot key, taken from a sample of a few dozen rows per slice."""
-    rate = _sampling_rate(slice_rows)
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)
-    # Sampling by hash, unlike sample(), is a filter that Spark pushes below an aggregation.
-    draw = F.shiftrightunsigned(F.xxhash64(*key, *order), 11) / float(1 << 53)
-    sample = rows.select(*key, *order).where(draw < rate).distinct()
+    # A draw from the order columns, unlike sample(), is a filter that Spark pushes down to the scan.
+    draw = F.shiftrightunsigned(F.xxhash64(*order), 11) / float(1 << 53)
+    sample = rows.select(*key, *order).where(draw < _sampling_rate(slice_rows)).distinct()
     within_key = Window.partitionBy(*key)
     ranked = sample.withColumns(
         {"_rank": F.row_number().over(within_key.orderBy(*order)), "_size": F.count("*").over(within_key)}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strongroom.conventions import DSS, SystemColumns
 from strongroom.functions.columns import present, union_all, unique
 from strongroom.functions.times import TICK, add_ticks, ticks_between, timestamp
+from strongroom.operators.lookups import column_pairs, lookup
 from strongroom.operators.picking import aggregate_by_key
 
 
@@ -73,6 +74,15 @@ def point_in_time(
     return snapshots.select(*key, calendar.time_of(F.col("_snapshot")).alias(names.snapshot_time), *satellites)
 
 
+def read_point_in_time(
+    table: DataFrame, satellites: Mapping[str, DataFrame], key: Sequence[str], names: SystemColumns = DSS
+) -> DataFrame:
+    """Add each satellite's attributes to a point-in-time table. `satellites` is as for `point_in_time`."""
+    for column, satellite in satellites.items():
+        table = lookup(table, satellite, column_pairs(key) | {column: names.load_time})
+    return table
+
+
 def daily_snapshot(
     reports: DataFrame,
     key: Sequence[str],

@@ -15,6 +15,7 @@ from strongroom.functions.times import Moment, end_before, timestamp
 from strongroom.operators.lookups import lookup
 from strongroom.operators.picking import aggregate_by_key, keep_latest
 from strongroom.operators.series import Series, following, position, running_max, running_sum
+from strongroom.operators.sizing import materialize_if_large
 
 
 def satellite_current(
@@ -110,7 +111,8 @@ def merge_timelines(satellites: Sequence[DataFrame], key: Sequence[str], names:
     )
     firsts = (F.min(state).alias(state) for state in attributes)
     moments = aggregate_by_key(union_all(parts, fill_missing=True), [*key, names.load_time], *firsts)
-    filled = Series.of(moments, key, [names.load_time]).annotate(**{s: running_max(F.col(s)) for s in attributes})
+    series = Series.of(materialize_if_large(moments), key, [names.load_time])
+    filled = series.annotate(**{state: running_max(F.col(state)) for state in attributes})
     values = (f"{state}.{name}" for state, columns in attributes.items() for name in columns)
     return filled.rows.select(*key, names.load_time, *values)
 
@@ -149,7 +151,7 @@ def restatements(rows: DataFrame, key: Sequence[str], event_time: str, names: Sy
     """
     batch = [*key, names.load_time]
     newest = rows.groupBy(*batch).agg(F.max(event_time).alias("_newest"), F.min(event_time).alias("restate_from"))
-    known = Series.of(newest, key, [names.load_time]).annotate(
+    known = Series.of(materialize_if_large(newest), key, [names.load_time]).annotate(
         known_until=running_max(F.col("_newest"), include_current=False)
     )
     restating = known.rows.where(F.col("restate_from") <= F.col("known_until")).drop("_newest")

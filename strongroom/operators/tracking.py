@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.conventions import ACTION, MAX_TIME, MIN_TIME, SystemColumns
-from strongroom.functions.times import timestamp
+from strongroom.functions.times import ticks_between, timestamp
 from strongroom.operators.changes import STORED, Changes, LoadPattern, insert_or_update, select_keyed, stored_value
 from strongroom.operators.lookups import lookup
-from strongroom.operators.picking import keep_latest
 from strongroom.operators.series import Series, following, previous, running_max
+from strongroom.operators.sizing import materialize_if_large
 from strongroom.operators.staging import delta_filter, high_water_mark
 
 
@@ -30,7 +30,7 @@ class RecordTracking(LoadPattern):
         names, active = self.names, None
         if stored is not None:
             staged = delta_filter(staged, high_water_mark(stored, names), names)
-            latest = keep_latest(stored.select(*self.key, names.load_time, names.is_active), self.key, [names.load_time])
+            latest = stored.groupBy(*self.key).agg(F.max_by(names.is_active, names.load_time).alias(names.is_active))
             active = latest.where(F.col(names.is_active) == 1)
 
         def event(time: Column, is_active: int, is_full: Column) -> Column:
@@ -92,7 +92,7 @@ def _sightings(staged: DataFrame, active: DataFrame | None, key: Sequence[str],
     time, next_full = F.col(names.load_time), F.col("_next_full")
     seen = select_keyed(staged, key, [names.load_time]).withColumn("_seen_at", time)
     if active is not None:
-        carried = active.select(*key, timestamp(MIN_TIME).alias(names.load_time))
+        carried = materialize_if_large(active.select(*key)).withColumn(names.load_time, timestamp(MIN_TIME))
         seen = seen.unionByName(carried, allowMissingColumns=True)
     dated = lookup(seen, _extracts(staged, names), [names.load_time], "inner")
     series = Series.of(dated, key, [names.load_time], first_by=())
@@ -111,7 +111,8 @@ def _extracts(staged: DataFrame, names: SystemColumns) -> DataFrame:
     flags = staged.select(names.load_time, F.when(F.col(names.is_full) == 1, 1).otherwise(0).alias(names.is_full))
     beginning = staged.sparkSession.range(1, numPartitions=1).select(timestamp(MIN_TIME), F.lit(0))
     extracts = flags.union(beginning).groupBy(names.load_time).agg(F.max(names.is_full).alias(names.is_full))
-    newest_first = Series.of(extracts.withColumn("_age", timestamp(MAX_TIME) - F.col(names.load_time)), [], ["_age"])
+    aged = materialize_if_large(extracts).withColumn("_age", ticks_between(F.col(names.load_time), timestamp(MAX_TIME)))
+    newest_first = Series.of(aged, [], ["_age"])
     full = F.when(F.col(names.is_full) == 1, F.struct("_age", names.load_time))
     nearest = newest_first.annotate(_full=running_max(full, include_current=False)).rows
     return nearest.select(names.load_time, names.is_full, F.col("_full")[names.load_time].alias("_next_full"))

@@ -82,7 +82,9 @@ class Warehouse:
         run = run or Run()
         return self.apply(name, partial(pattern.changes, staged=staged, now=run.time), run)
 
-    def load_all(self, patterns: Mapping[str, LoadPattern], staged: DataFrame, run: Run | None = None) -> list[LoadReport]:
+    def load_all(
+        self, patterns: Mapping[str, LoadPattern], staged: DataFrame, run: Run | None = None
+    ) -> list[LoadReport]:
         """Load one stage into several tables at the same time. Hash keys make vault tables independent."""
         run = run or Run()
         return self.in_parallel(partial(self.load, name, pattern, staged, run) for name, pattern in patterns.items())

@@ -1,0 +1,35 @@
+"""All shop jobs by name."""
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction, signature
+
+from pyspark.sql import DataFrame
+
+from strongroom.shop import (
+    checks,
+    dimensions,
+    facts,
+    graphs,
+    histories,
+    hubs,
+    marts,
+    satellites,
+    stages,
+    streams,
+    views,
+    warehouses,
+)
+
+_MODULES = (stages, histories, hubs, satellites, dimensions, facts, views, marts, graphs, warehouses, streams, checks)
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in _MODULES
+    for name, function in getmembers(module, isfunction)
+    if list(signature(function).parameters)[:2] == ["spark", "landing_dir"]
+}
+
+
+def writes_tables(name: str) -> bool:
+    """Whether a job writes tables, and so takes a `warehouse_dir`."""
+    return "warehouse_dir" in signature(JOBS[name]).parameters

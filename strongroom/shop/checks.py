@@ -1,4 +1,6 @@
-"""Checks and estimates to run on the landing tables before they are loaded."""
+"""Checks and estimates for the landing tables, and for what was loaded from them."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +10,14 @@ from strongroom.operators import checks, profiling
 from strongroom.operators.changes import classify_changes
 from strongroom.operators.picking import keep_latest
 from strongroom.operators.staging import Stage, with_complete_key
+from strongroom.plans.warehouse import Warehouse
 from strongroom.shop.facts import line_amount
-from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, REQUEST, SESSION, Landing
+from strongroom.shop.histories import LINE_HISTORY, LINE_STATE_STAGE
+from strongroom.shop.hubs import PRODUCT_STAGE
+from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, REQUEST, SCHEMAS, SESSION, Landing
 from strongroom.shop.reports import ORIGIN, labelled, report
-from strongroom.shop.runs import MID_QUARTER, QUARTER_END, new_in
+from strongroom.shop.runs import MID_QUARTER, QUARTER_END, deltas, new_in
+from strongroom.shop.satellites import PRICE_SATELLITE
 from strongroom.shop.stages import PRICE_LIST, REQUEST_PAYLOAD
 
 _PRICE_FIELDS = {column.name: column for column in PRICE_LIST}
@@ -93,6 +99,28 @@ def check_source_agreement(spark: SparkSession, landing_dir: str) -> DataFrame:
     return checks.disagreements(current, CUSTOMER, attributes)
 
 
+def check_history_integrity(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the history of order lines in two runs, and check that its versions still fit together."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for run, lines in deltas(Landing(spark, landing_dir).read("load_order_line")):
+        warehouse.load("hist_order_line", LINE_HISTORY, LINE_STATE_STAGE.rows(lines), run)
+    return checks.history_faults(warehouse.read("hist_order_line"), LINE)
+
+
+def check_satellite_coverage(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the price satellite, and count per batch how many catalogue rows it can give back."""
+    stage = replace(PRODUCT_STAGE, change_hashes={DSS.change_hash: PRICE_SATELLITE.payload})
+    products, warehouse = stage.rows(Landing(spark, landing_dir).read("load_product")), Warehouse(spark, warehouse_dir)
+    warehouse.load("sat_product_price", PRICE_SATELLITE, products)
+    return checks.satellite_coverage(products, warehouse.read("sat_product_price"), PRICE_SATELLITE.key)
+
+
+def source_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Show how far each sender of each landing table has delivered, to spot one that has fallen silent."""
+    landing, tables = Landing(spark, landing_dir), [name for name, schema in SCHEMAS.items() if DSS.load_time in schema]
+    return labelled("table_name", {name: profiling.freshness(landing.read(name)) for name in tables})
+
+
 def change_detection(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Try the second run's merge of the web log without writing: each request is new, changed, unchanged or absent."""
     stage = Stage(clean=REQUEST, change_hashes={DSS.change_hash: REQUEST_PAYLOAD})

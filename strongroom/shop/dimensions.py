@@ -11,6 +11,7 @@ from strongroom.operators.dimensions import Dimension
 from strongroom.operators.facts import KeylessFact
 from strongroom.operators.history import History
 from strongroom.operators.lookups import dimension_lookup, range_lookup
+from strongroom.operators.sizing import materialize_if_large
 from strongroom.operators.staging import Stage, with_complete_key
 from strongroom.operators.timelines import merge_timelines
 from strongroom.plans.warehouse import Run, Warehouse
@@ -74,7 +75,9 @@ def late_arriving_dimension(spark: SparkSession, landing_dir: str, warehouse_dir
     """Follow customers who order before their account arrives: a placeholder holds their key until it does."""
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
     key = "dim_customer_key"
-    dimension = Dimension(surrogate_key=key, business_key=CUSTOMER, attributes=["segment"], inferred_flag="was_inferred")
+    dimension = Dimension(
+        surrogate_key=key, business_key=CUSTOMER, attributes=["segment"], inferred_flag="was_inferred"
+    )
     accounts = Stage(change_hashes={DSS.change_hash: dimension.attributes}).rows(landing.customers())
     fact = KeylessFact(payload=[key, *LINE, "line_status", "quantity", "unit_price"], reload=False)
     for run in RUNS:
@@ -111,6 +114,7 @@ def dimension_from_satellites(spark: SparkSession, landing_dir: str, warehouse_d
     in_stock = (F.col("displayable_quantity") > 0).alias("in_stock")
     stock = landing.cleaned("load_product_stock", PRODUCT).select(*PRODUCT, *DSS.arrival, in_stock)
     state = ["list_price", "in_stock"]
-    versions = History(key=PRODUCT, payload=state, tracked=state).view(merge_timelines([prices, stock], PRODUCT))
+    states = materialize_if_large(merge_timelines([prices, stock], PRODUCT))
+    versions = History(key=PRODUCT, payload=state, tracked=state).view(states)
     stored = Warehouse(spark, warehouse_dir).replace("dim_product_offer", versions)
     return report(stored, *PRODUCT, DSS.version, *state, *INTERVAL, as_text=INTERVAL)

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.conventions import DSS
+from strongroom.conventions import DSS, INSERT, UPDATE
 from strongroom.functions.columns import sum_or_zero
 from strongroom.functions.times import seconds_between
+from strongroom.operators.changes import changed_rows, new_rows
 from strongroom.operators.facts import AccumulatingFact, Fact, KeylessFact
 from strongroom.operators.lookups import lookup
 from strongroom.operators.picking import aggregate_by_key
@@ -15,7 +16,7 @@ from strongroom.operators.snapshots import daily_snapshot
 from strongroom.operators.staging import Stage, with_complete_key
 from strongroom.plans.warehouse import Warehouse
 from strongroom.shop.landing import LINE, ORDER, PRODUCT, REQUEST, SESSION, Landing
-from strongroom.shop.reports import STAMPS, report
+from strongroom.shop.reports import STAMPS, labelled, report
 from strongroom.shop.runs import QUARTER_END, QUARTER_START, backlogs, deltas
 
 LINE_STATUSES = ("placed", "paid", "shipped", "returned", "cancelled")
@@ -46,6 +47,15 @@ def fact_replace_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
     return report(warehouse.read("fact_order"), *ORDER, *payload, DSS.load_time, DSS.create_time)
 
 
+def fact_change_preview(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Preview the order fact's second run: the orders that it would insert, and those whose total it would restate."""
+    orders = Landing(spark, landing_dir).read("load_request_order")
+    stage = Stage(columns=[*ORDER, "total_price"], key=ORDER)
+    stored, offered = (stage.rows(delta) for _, delta in deltas(orders))
+    found = {INSERT: new_rows(offered, stored, ORDER), UPDATE: changed_rows(offered, stored, ORDER, ["total_price"])}
+    return report(labelled("action", found), *ORDER, "total_price", DSS.load_time, "action")
+
+
 def fact_reload(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the fact of stock reports in full. It has no business key, so repeated reports stay."""
     fact = KeylessFact(payload=[*PRODUCT, "event_date", "displayable_quantity"])

@@ -12,13 +12,17 @@ from strongroom.operators.history import (
     change_flags,
     compare_histories,
     current_versions,
+    new_history_rows,
     pending_batches,
 )
+from strongroom.operators.picking import keep_latest
+from strongroom.operators.satellites import attach_stored_version
+from strongroom.operators.sizing import materialize_if_large
 from strongroom.operators.staging import Stage, high_water_mark
 from strongroom.plans.warehouse import Warehouse
 from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, PRODUCT, REQUEST, Landing
 from strongroom.shop.reports import INTERVAL, STAMPS, labelled, report
-from strongroom.shop.runs import MID_QUARTER, daily_run, deltas, new_in
+from strongroom.shop.runs import MID_QUARTER, QUARTER_END, daily_run, deltas, new_in
 from strongroom.sources.readers import as_view
 
 ORDER_HISTORY = History(key=REQUEST, payload=("times", "order_id", "total_price"))
@@ -38,7 +42,7 @@ def history_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | Non
 
 
 def history_tracked_columns_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep a customer history that only a new city or segment adds to, and that starts when a customer is first seen."""
+    """Keep a customer history that only a new city or segment adds to, starting when a customer is first seen."""
     history = History(
         key=CUSTOMER, payload=["city", "segment", "email"], tracked=["city", "segment"], first_start=DSS.load_time
     )
@@ -62,6 +66,18 @@ def history_pending_batches(spark: SparkSession, landing_dir: str) -> DataFrame:
     return pending_batches(orders, mark).withColumn("high_water_mark", F.lit(mark.isoformat(" ", "microseconds")))
 
 
+def history_pending_changes(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the order history's first run, and preview the second: the orders that will end up new or different."""
+    stage = Stage(clean=REQUEST, change_hashes={DSS.change_hash: ORDER_HISTORY.payload})
+    orders = stage.rows(Landing(spark, landing_dir).read("load_request_order"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.load("hist_order_preview", ORDER_HISTORY, new_in(MID_QUARTER, orders), MID_QUARTER)
+    history = warehouse.read("hist_order_preview")
+    news = new_history_rows(keep_latest(new_in(QUARTER_END, orders), REQUEST), history, REQUEST, [DSS.change_hash])
+    versioned = attach_stored_version(news, history, REQUEST)
+    return report(versioned, *REQUEST, *ORDER_HISTORY.payload, DSS.load_time, "stored_version", "stored_load_time")
+
+
 def history_batch_log(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Log how each batch of order lines grows their history: keys offered, versions closed and opened."""
     lines = LINE_STATE_STAGE.rows(Landing(spark, landing_dir).read("load_order_line"))
@@ -81,7 +97,7 @@ def history_attribute_changes(spark: SparkSession, landing_dir: str) -> DataFram
     attributes = ["product_name", "brand", "category_code", "list_price", "description"]
     products = Landing(spark, landing_dir).cleaned("load_product", PRODUCT)
     texts = products.withColumns({name: empty_as_null(F.col(name).cast("string")) for name in attributes})
-    history = History(key=PRODUCT, payload=attributes, tracked=attributes).view(texts)
+    history = materialize_if_large(History(key=PRODUCT, payload=attributes, tracked=attributes).view(texts))
     columns = [*PRODUCT, DSS.version, DSS.load_time, "attribute", "old_value", "new_value", DSS.record_source]
     return report(attribute_changes(history, PRODUCT, attributes), *columns)
 

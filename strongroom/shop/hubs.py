@@ -1,14 +1,17 @@
 """The vault's hubs and links."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.conventions import DSS
 from strongroom.operators.hubs import Hub, Link
 from strongroom.operators.staging import Stage
 from strongroom.plans.warehouse import Run, Warehouse
-from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, ORDER, PRODUCT, SUPPLY, Landing
+from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, ORDER, PRODUCT, PRODUCT_SOURCES, SUPPLY, Landing
 from strongroom.shop.reports import ORIGIN, STAMPS, report
-from strongroom.shop.runs import backlogs, daily_run
+from strongroom.shop.runs import QUARTER_END, backlogs, daily_run
 from strongroom.sources.audit import LoadReport
 
 PRODUCT_HUB = Hub(hash_key="hub_product_key", business_key=PRODUCT, backdate=False)
@@ -38,13 +41,23 @@ def load_customer_hub(warehouse: Warehouse, landing: Landing, source: str, run:
 
 
 def hub_multi_source_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Feed the customer hub from three sources on three nights. The source that saw a customer first gets the credit."""
+    """Feed the customer hub from three sources on three nights. Whichever saw a customer first gets the credit."""
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
     for number, source in enumerate([*CUSTOMER_SOURCES, "load_order_line"], start=1):
         load_customer_hub(warehouse, landing, source, daily_run(number))
     return report(warehouse.read("hub_customer"), *CUSTOMER_HUB.key, *ORIGIN, *STAMPS)
 
 
+def hub_all_sources_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Feed a product hub from every source that names products, in one load. On a tie the catalogue gets the credit."""
+    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    hub = replace(PRODUCT_HUB, backdate=True)
+    stages = [PRODUCT_STAGE.rows(landing.read(source)) for source in PRODUCT_SOURCES]
+    changes = partial(hub.changes_from_sources, stages=stages, now=QUARTER_END.time)
+    warehouse.apply("hub_any_product", changes, QUARTER_END)
+    return report(warehouse.read("hub_any_product"), *hub.key, *ORIGIN)
+
+
 def link_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the link that says which customer bought which product in which order."""
     link = Link(hash_key="link_purchase_key", hub_keys=list(LINE_HUB_KEYS), backdate=False)

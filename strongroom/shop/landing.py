@@ -52,8 +52,16 @@ PRODUCT = ("shop_code", "sku")
 SUPPLY = ("shop_code", "sku", "supplier_code")
 CUSTOMER = ("customer_id",)
 
-# The two sources of customers. Where they disagree at the same time, the first is believed.
+# The sources of customers and of products. Where they disagree at the same time, the first is believed.
 CUSTOMER_SOURCES = ("load_shop_customer", "load_crm_customer")
+PRODUCT_SOURCES = (
+    "load_product",
+    "load_assortment",
+    "load_product_stock",
+    "load_product_supplier",
+    "load_price_feed",
+    "load_order_line",
+)
 
 
 class Landing:

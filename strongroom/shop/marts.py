@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.conventions import DSS
-from strongroom.functions.columns import union_all
+from strongroom.functions.columns import sum_or_zero, union_all
 from strongroom.functions.hashing import hash_key, zero_hash
 from strongroom.functions.times import timestamp
 from strongroom.operators.hubs import Hub
 from strongroom.operators.lookups import Timeline, as_of_lookup
 from strongroom.operators.picking import keep_first
 from strongroom.operators.satellites import Satellite
-from strongroom.operators.snapshots import Calendar, as_of_snapshot, point_in_time
+from strongroom.operators.snapshots import Calendar, as_of_snapshot, point_in_time, read_point_in_time
 from strongroom.operators.staging import Stage, with_complete_key
 from strongroom.operators.survivorship import best_record
 from strongroom.operators.timelines import periods, restatements, satellite_current
@@ -53,8 +53,33 @@ def point_in_time_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
     return report(Warehouse(spark, warehouse_dir).replace("pit_product", table), "*")
 
 
+def point_in_time_report(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Value the stock on each Monday at list prices, reading both satellites through a point-in-time table."""
+    landing, warehouse, key = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir), PRICE_SATELLITE.key
+
+    def loaded(name: str, satellite: Satellite, source: str) -> DataFrame:
+        warehouse.load(name, satellite, PRODUCT_STAGE.rows(landing.read(source)))
+        return warehouse.read(name).select(*key, DSS.load_time, *satellite.payload)
+
+    satellites = {
+        "price_load_datetime": loaded("sat_product_price", PRICE_SATELLITE, "load_product"),
+        "stock_load_datetime": loaded("sat_product_stock", STOCK_SATELLITE, "load_product_stock"),
+    }
+    table = point_in_time(union_all(rows.select(*key) for rows in satellites.values()), satellites, key, MONDAYS)
+    quantity = F.col("displayable_quantity")
+    return (
+        read_point_in_time(table, satellites, key)
+        .groupBy(DSS.snapshot_time)
+        .agg(
+            F.count("list_price").alias("priced_products"),
+            F.count_if(quantity > 0).alias("stocked_products"),
+            sum_or_zero(quantity * F.col("list_price")).alias("stock_value"),
+        )
+    )
+
+
 def vault_as_of_snapshot(spark: SparkSession, landing_dir: str, moment: datetime = datetime(2024, 3, 1)) -> DataFrame:
-    """Rebuild what was known about every product at a past moment: its price, its stock, and whether it was on offer."""
+    """Rebuild what was known about every product at a past moment: price, stock, and whether it was on offer."""
     landing = Landing(spark, landing_dir)
     products, stock, extracts = (
         landing.cleaned(name, PRODUCT) for name in ("load_product", "load_product_stock", "load_assortment")

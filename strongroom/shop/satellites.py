@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from strongroom.conventions import DSS
 from strongroom.functions.times import week_start
 from strongroom.operators.satellites import Satellite, mark_repeats
+from strongroom.operators.sizing import materialize_if_large
 from strongroom.operators.staging import Stage, check_hash_coverage
 from strongroom.operators.tracking import RecordTracking
 from strongroom.plans.backfill import backfill_weekly
 from strongroom.plans.warehouse import Warehouse
 from strongroom.shop.hubs import CUSTOMER_STAGE, PRODUCT_STAGE
-from strongroom.shop.landing import LINE, ORDER, PRODUCT, SESSION, SUPPLY, Landing
+from strongroom.shop.landing import CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, SESSION, SUPPLY, Landing
 from strongroom.shop.reports import ORIGIN, labelled, report
-from strongroom.shop.runs import backlogs, deltas
+from strongroom.shop.runs import backlogs, daily_run, deltas
 from strongroom.shop.stages import CUSTOMER_PAYLOAD
 
 PRICE_SATELLITE = Satellite(key=("hub_product_key",), payload=("list_price",))
@@ -63,6 +64,27 @@ def satellite_bitemporal_load(spark: SparkSession, landing_dir: str, warehouse_d
     return report(warehouse.read("sat_stock_event"), *columns, DSS.version)
 
 
+def satellite_bitemporal_incremental_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the event-time stock satellite in two runs. Late reports are compared with the stored ones."""
+    satellite = replace(STOCK_EVENT_SATELLITE, versioned=True)
+    warehouse = Warehouse(spark, warehouse_dir)
+    for run, reports in deltas(Landing(spark, landing_dir).read("load_product_stock")):
+        warehouse.load("sat_stock_by_run", satellite, PRODUCT_STAGE.rows(reports), run)
+    columns = [*satellite.key, *satellite.payload, DSS.event_time, *DSS.arrival, DSS.version]
+    return report(warehouse.read("sat_stock_by_run"), *columns)
+
+
+def satellite_late_source_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Connect the CRM to a satellite that the shops have filled: its older rows slot in between the stored ones."""
+    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
+    satellite = Satellite(key=["hub_customer_key"], payload=["city", "segment"])
+    for number, source in enumerate(CUSTOMER_SOURCES, start=1):
+        warehouse.load("sat_customer", satellite, CUSTOMER_STAGE.rows(landing.read(source)), daily_run(number))
+    return report(warehouse.read("sat_customer"), *satellite.key, *satellite.payload, *ORIGIN, DSS.create_time)
+
+
 def satellite_driving_key_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store who supplies a product. Business time runs per product, so a return to an old supplier is kept."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -101,14 +123,15 @@ def satellite_split_load(spark: SparkSession, landing_dir: str, warehouse_dir: s
 
 
 def satellite_compaction(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Mark the repeats in a stock satellite whose daily loads never looked at stored rows, and write it without them."""
+    """Mark the repeats in a stock satellite whose daily loads ignored stored rows, and rewrite it without them."""
     reports = PRODUCT_STAGE.rows(Landing(spark, landing_dir).read("load_product_stock"))
     # Loads that compare only within their own day amount to one series per key and day.
     daily_loads = replace(STOCK_SATELLITE, key=[*STOCK_SATELLITE.key, "load_date"])
     satellite = daily_loads.view(reports.withColumn("load_date", F.col(DSS.load_time).cast("date")))
     warehouse = Warehouse(spark, warehouse_dir)
-    marked = warehouse.replace("sat_stock_repeats", mark_repeats(satellite.drop("load_date"), STOCK_SATELLITE.key))
-    warehouse.replace("sat_stock_compacted", marked.where("NOT is_repeat").drop("is_repeat"))
+    stored = warehouse.replace("sat_stock_daily", satellite.drop("load_date"))
+    marked = materialize_if_large(mark_repeats(stored, STOCK_SATELLITE.key))
+    warehouse.replace("sat_stock_daily", marked.where("NOT is_repeat").drop("is_repeat"))
     return report(marked, *STOCK_SATELLITE.key, DSS.load_time, *STOCK_SATELLITE.payload, "is_repeat", DSS.version)
 
 

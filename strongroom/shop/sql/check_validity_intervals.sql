@@ -4,7 +4,8 @@ WITH texts AS (
     FROM price_feed
 ), period AS (
     SELECT *, try_cast(first_text AS DATE) AS valid_from, try_cast(last_text AS DATE) AS valid_to FROM texts
-    WHERE first_text ~ '^\d{4}-\d\d-\d\d$' AND last_text ~ '^\d{4}-\d\d-\d\d$' AND least(first_text, last_text) >= '0001'
+    WHERE first_text ~ '^\d{4}-\d\d-\d\d$' AND last_text ~ '^\d{4}-\d\d-\d\d$'
+        AND least(first_text, last_text) >= '0001'
 ), forward AS (
     SELECT *, max(valid_to) OVER (
         PARTITION BY shop_code, sku ORDER BY valid_from, dss_load_datetime, dss_sequence_no

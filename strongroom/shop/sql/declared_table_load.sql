@@ -6,7 +6,8 @@ WITH stripped AS (
 SELECT if(length(shop_code_text) <= 3, shop_code_text, NULL) AS shop_code,
     if(length(sku_text) <= 20, sku_text, NULL) AS sku,
     if(length(supplier_code_text) <= 20, supplier_code_text, NULL) AS supplier_code,
-    if(cost_price_text ~ '^-?[0-9]{1,7}(\.[0-9]{1,2})?$', try_cast(cost_price_text AS DECIMAL(9, 2)), NULL) AS cost_price,
+    if(cost_price_text ~ '^-?[0-9]{1,7}(\.[0-9]{1,2})?$', try_cast(cost_price_text AS DECIMAL(9, 2)), NULL)
+        AS cost_price,
     if(min_quantity_text ~ '^[0-9]{1,3}$', try_cast(min_quantity_text AS UTINYINT), NULL)::SMALLINT AS min_quantity,
     if(valid_from_text ~ '^\d{4}-\d\d-\d\d$' AND valid_from_text >= '0001', try_cast(valid_from_text AS DATE), NULL)
         AS valid_from,

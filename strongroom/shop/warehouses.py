@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from strongroom.conventions import DSS
 from strongroom.functions.columns import sum_or_zero
 from strongroom.functions.text import empty_as_null
+from strongroom.functions.times import timestamp
 from strongroom.operators.dimensions import UNKNOWN_TEXT, Dimension
-from strongroom.operators.facts import Fact
+from strongroom.operators.facts import Fact, KeylessFact
+from strongroom.operators.history import History
 from strongroom.operators.hubs import Hub, Link
 from strongroom.operators.lookups import lookup
 from strongroom.operators.satellites import Satellite
@@ -24,7 +26,7 @@ from strongroom.shop.facts import line_amount
 from strongroom.shop.histories import LINE_HISTORY, LINE_STATE_STAGE, ORDER_HISTORY
 from strongroom.shop.hubs import CUSTOMER_HUB, LINE_HUB_KEYS, ORDER_HUB, PRODUCT_HUB, PRODUCT_STAGE
 from strongroom.shop.landing import CUSTOMER, LINE, ORDER, PRODUCT, REQUEST, SHOP, Landing
-from strongroom.shop.reports import ORIGIN, labelled, report, vault_rows
+from strongroom.shop.reports import INTERVAL, ORIGIN, labelled, report, vault_rows
 from strongroom.shop.runs import QUARTER_END, RUNS, backlogs, deltas, new_in
 from strongroom.shop.satellites import STOCK_SATELLITE
 from strongroom.sources.readers import as_view
@@ -104,6 +106,31 @@ def star_schema_load(spark: SparkSession, landing_dir: str, warehouse_dir: str |
     )
 
 
+def star_type2_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Report revenue by the segment that customers were in when they ordered, through a type 2 dimension.
+
+    Each version of the customer history is a member with its own surrogate key.
+    """
+    landing, warehouse, key = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir), "dim_segment_key"
+    history = History(key=CUSTOMER, payload=["segment"], tracked=["segment"])
+    dimension = Dimension(
+        surrogate_key=key, business_key=[*CUSTOMER, DSS.version], attributes=["segment", *INTERVAL], tracked=INTERVAL
+    )
+    for run, customers in deltas(landing.customers()):
+        warehouse.load("hist_segment", history, customers, run)
+        written = warehouse.read("hist_segment").where(F.col(DSS.update_time) == timestamp(run.time))
+        warehouse.load("dim_segment", dimension, written, run)
+
+    members = warehouse.read("dim_segment")
+    at_order_time = Lookup("dim_segment", CUSTOMER, key, at="order_datetime")
+    lines = landing.latest("load_order_line", LINE, *CUSTOMER, "order_datetime", "quantity", "unit_price")
+    keyed = Stage(lookups=[at_order_time]).rows(lines, tables={"dim_segment": members})
+    fact = KeylessFact(payload=[*LINE, key, "quantity", "unit_price"])
+    warehouse.load("fact_segment_sales", fact, keyed, QUARTER_END)
+    sales = lookup(warehouse.read("fact_segment_sales"), members.select(key, "segment"), [key])
+    return sales.groupBy("segment").agg(F.count("*").alias("line_count"), sum_or_zero(line_amount()).alias("revenue"))
+
+
 def warehouse_end_to_end_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Carry orders through every layer, each reading the one before: stage, history, vault, current view, fact.
 
