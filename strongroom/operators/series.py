@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.columns import differs_from
 from strongroom.operators.picking import KEY_HASH, pick, with_key_hash
-from strongroom.operators.slicing import SLICE, Skew, key_of_slice, measure_skew, with_slices
+from strongroom.operators.slicing import HOT_KEY, SLICE, Skew, measure_skew, with_slices
 
 
 @dataclass(frozen=True)
@@ -126,11 +126,13 @@ class Series:
     @property
     def rows(self) -> DataFrame:
         """The rows with all that was added to them."""
-        return self._rows.drop(KEY_HASH, SLICE)
+        return self._rows.drop(KEY_HASH, HOT_KEY, SLICE)
 
     def along(self, order: Sequence[str]) -> "Series":
         """The same rows in another order. Unless a key is hot, that takes a sort but no shuffle."""
-        rows = self._rows if self._skew is None else with_slices(self._rows.drop(SLICE), self._key, order, self._skew)
+        rows = self._rows
+        if self._skew is not None:
+            rows = with_slices(rows.drop(HOT_KEY, SLICE), self._key, order, self._skew)
         return replace(self, _rows=rows, _order=tuple(order))
 
     def where(self, condition: Column) -> "Series":
@@ -158,12 +160,10 @@ class Series:
 
     def _annotate_by_slice(self, scans: dict[str, Scan]) -> DataFrame:
         carried = {name: f"_carried_{name}" for name in scans}
-        summaries = (
-            self._rows.where(F.col(SLICE).isNotNull())
-            .groupBy(SLICE)
-            .agg(*(scan.summary(F.struct(*self._order)).alias(carried[name]) for name, scan in scans.items()))
-        )
-        slices = Window.partitionBy(key_of_slice()).orderBy(SLICE)
+        totals = (scan.summary(F.struct(*self._order)).alias(carried[name]) for name, scan in scans.items())
+        hot_rows = self._rows.where(F.col(HOT_KEY).isNotNull())
+        summaries = hot_rows.groupBy(SLICE).agg(F.max(HOT_KEY).alias(HOT_KEY), *totals)
+        slices = Window.partitionBy(HOT_KEY).orderBy(SLICE)
         carries = summaries.withColumns(
             {carried[name]: scan.carry(F.col(carried[name]), slices) for name, scan in scans.items()}
         )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.columns import all_of
 from strongroom.operators.sizing import SLICE_ROWS_SETTING, is_small, setting, shuffle_partitions
 
+HOT_KEY = "_hot_key"
 SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 32
@@ -44,34 +45,33 @@ def measure_skew(rows: DataFrame, key: Sequence[str]) -> Skew | None:
 
 
 def with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], skew: Skew) -> DataFrame:
-    """Add `SLICE`, a number that rises with `order` within a hot key and that no other key has.
+    """Number the hot keys (`HOT_KEY`) and their slices (`SLICE`, which is unique and rises with `order`).
 
-    It is null for the other keys. The rows come back as they are if no key needs cutting.
+    Both are null for the other keys. The rows come back as they are if no key needs cutting.
     """
     cuts = _find_cuts(rows, key, order, skew.slice_rows)
     found = cuts.limit(_MAX_CUTS).toArrow()
     if not found.num_rows:
         return rows
     numbered = found.append_column("_cut_no", pa.array(range(found.num_rows), pa.int64()))
-    renamed = {name: f"_hot_{position}" for position, name in enumerate(key)}
+    renamed = {name: f"_key_part_{position}" for position, name in enumerate(key)}
     hot_keys = (
         rows.sparkSession.createDataFrame(numbered, cuts.schema[:].add("_cut_no", "long"))
         .groupBy(*(F.col(name).alias(other) for name, other in renamed.items()))
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"), F.min("_cut_no").alias("_key_no"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"), F.min("_cut_no").alias(HOT_KEY))
     )
     same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
-    searched = rows.join(F.broadcast(hot_keys), same_key, "left").withColumn("_passed", F.lit(0))
-    # A binary search for the number of cuts at or before the row, one bit at a time.
-    for bit in reversed(range(found.num_rows.bit_length())):
-        further = F.col("_passed") + (1 << bit)
-        is_passed = F.get("_cuts", further - 1) <= F.struct(*order)
-        searched = searched.withColumn("_passed", F.when(is_passed, further).otherwise(F.col("_passed")))
-    return searched.select(*rows.columns, (F.shiftleft("_key_no", 32) + F.col("_passed")).alias(SLICE))
-
-
-def key_of_slice() -> Column:
-    """A number that the slices of one key share."""
-    return F.shiftright(SLICE, 32)
+    number = F.shiftleft(HOT_KEY, 32) + _cuts_passed(F.col("_cuts"), F.struct(*order), found.num_rows)
+    return rows.join(F.broadcast(hot_keys), same_key, "left").select(*rows.columns, HOT_KEY, number.alias(SLICE))
+
+
+def _cuts_passed(cuts: Column, position: Column, at_most: int) -> Column:
+    """How many of the sorted cuts lie at or before the position: a binary search, one bit at a time."""
+    return F.aggregate(
+        F.lit([1 << bit for bit in reversed(range(at_most.bit_length()))]),
+        F.lit(0),
+        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
+    )
 
 
 def _sampling_rate(slice_rows: int) -> float:

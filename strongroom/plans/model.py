@@ -116,7 +116,7 @@ class ModelRun:
             )
             for name in layer:
                 if name not in stored:
-                    self.read(name).createOrReplaceTempView(name)
+                    self.warehouse.define_view(name, partial(self.read, name), self.run)
         return reports
 
     def read(self, name: str) -> DataFrame:

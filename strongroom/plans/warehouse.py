@@ -2,8 +2,9 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -47,7 +48,7 @@ class LoadFailed(RuntimeError):
     """A load failed and left its table as it was."""
 
     def __init__(self, report: LoadReport):
-        super().__init__(f"loading {report.target} failed in step '{report.step}': {report.message}")
+        super().__init__(str(report))
         self.report = report
 
 
@@ -107,28 +108,23 @@ class Warehouse:
             LoadFailed: The table is as it was, and the audit table has the step and the error.
         """
         run, table, started = run or Run(), self.table(name), time.monotonic()
-
-        def report(status: int, **details) -> LoadReport:
-            outcome = LoadReport(run.number, run.time, name, status, time.monotonic() - started, **details)
-            log.log(logging.INFO if status == SUCCEEDED else logging.ERROR, "%s", outcome)
-            self.audit.append(outcome)
-            return outcome
-
         if run.label and table.holds(run.label):
-            return report(SUCCEEDED, message=f"{run.label} is already loaded")
-        step = "compact"
-        try:
+            return self._report(name, run, started, SUCCEEDED, message=f"{run.label} is already loaded")
+        with self._step("compact", name, run, started):
             if table.pending_merges() >= self.compact_after:
                 table.compact()
-            step = "compare"
+        with self._step("compare", name, run, started):
             if not isinstance(changes, Changes):
                 changes = changes(table.read_if_exists())
-            step = "write"
+        with self._step("write", name, run, started):
             counts = self.write(name, changes, run)
-        except Exception as error:
-            raise LoadFailed(report(FAILED, step=step, message=str(error))) from error
         per_action = {action: counts.pop(action) for action in COUNTED_ACTIONS}
-        return report(SUCCEEDED, **per_action, tallies=counts)
+        return self._report(name, run, started, SUCCEEDED, **per_action, tallies=counts)
+
+    def define_view(self, name: str, rows: Callable[[], DataFrame], run: Run | None = None) -> None:
+        """Register a view in the session. If its rows cannot be planned, that is audited like a failed load."""
+        with self._step("define", name, run or Run(), time.monotonic()):
+            rows().createOrReplaceTempView(name)
 
     def write(self, name: str, changes: Changes, run: Run) -> dict[str, int]:
         """Write changes and return their counts, which are taken on the way and cost no second pass."""
@@ -148,3 +144,16 @@ class Warehouse:
         with ThreadPoolExecutor(_PARALLEL_LOADS) as pool:
             futures = [pool.submit(inheritable_thread_target(self.spark)(load)) for load in loads]
         return [future.result() for future in futures]
+
+    @contextmanager
+    def _step(self, step: str, name: str, run: Run, started: float) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            raise LoadFailed(self._report(name, run, started, FAILED, step=step, message=str(error))) from error
+
+    def _report(self, name: str, run: Run, started: float, status: int, **details) -> LoadReport:
+        report = LoadReport(run.number, run.time, name, status, time.monotonic() - started, **details)
+        log.log(logging.INFO if status == SUCCEEDED else logging.ERROR, "%s", report)
+        self.audit.append(report)
+        return report

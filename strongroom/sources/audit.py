@@ -37,6 +37,13 @@ class LoadReport:
     step: str | None = None
     message: str | None = None
 
+    def __str__(self) -> str:
+        if self.status == FAILED:
+            return f"run {self.run_no}: {self.target} failed in step '{self.step}': {self.message}"
+        counts = {"inserted": self.inserted, "updated": self.updated, "closed": self.closed, "deleted": self.deleted}
+        done = ", ".join(f"{count} {name}" for name, count in (counts | self.tallies).items() if count)
+        return f"run {self.run_no}: {self.target} in {self.seconds:.1f} s: {self.message or done or 'no changes'}"
+
 
 class AuditTable:
     """Reports as JSON files. Adding one starts no Spark job, so it also works when jobs are failing."""

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from strongroom.conventions import DSS, SystemColumns
 from strongroom.functions.times import timestamp
+from strongroom.operators.changes import new_rows
 from strongroom.sources.folders import Folder
+from strongroom.sources.readers import read_source
 from strongroom.streaming.loads import BatchLoad, read_landing_stream, start_loading
 
 _DELIVERY = "delivery"
@@ -28,12 +30,16 @@ def replay(
 
     The stream stops in between and resumes from its checkpoint, which is also under `folder`.
     `in_load_order` cuts the rows into spans of load time; otherwise they are scattered over the deliveries.
+    A replay that is started again delivers only the rows that the inbox does not have yet.
     """
     inbox, outbox = folder / "inbox", folder.new_scratch_child("outbox") / "rows"
+    if inbox.children():
+        delivered = read_source(rows.sparkSession, inbox.path, rows.schema, recursiveFileLookup="true")
+        rows = new_rows(rows, delivered, names.arrival)
     number = _span_of_load_time(rows, deliveries, names) if in_load_order else _scattered(deliveries, names)
     rows.withColumn(_DELIVERY, F.lpad(number.cast("string"), 6, "0")).write.partitionBy(_DELIVERY).parquet(outbox.path)
     if not outbox.children(f"{_DELIVERY}=*"):
-        # Without rows there is still one empty delivery, which creates the targets.
+        # Without rows there is still one empty delivery, so that the stream runs and creates its targets.
         rows.write.parquet((outbox / f"{_DELIVERY}=empty").path)
     inbox.make()
     for delivery in outbox.children(f"{_DELIVERY}=*"):
