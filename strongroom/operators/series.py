@@ -171,7 +171,8 @@ class Series:
         partial = self._rows.withColumns({name: scan.within_slice(window) for name, scan in scans.items()})
         complete = {name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()}
         # There is one carry per slice, and `with_slices` bounds the number of slices.
-        return partial.join(F.broadcast(carries), SLICE, "left").withColumns(complete).drop(*carried.values())
+        joined = partial.join(F.broadcast(carries.drop(HOT_KEY)), SLICE, "left")
+        return joined.withColumns(complete).drop(*carried.values())
 
 
 def is_change(previous_row: str, columns: Sequence[str]) -> Column:
