@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from strongroom.conventions import ACTION, CLOSE, DELETE, DSS, INSERT, UPDATE, SystemColumns
 from strongroom.functions.columns import differs_from, present, required, unique
-from strongroom.operators.picking import KEY_HASH, Extreme, keep_latest, pick, with_key_hash
-from strongroom.operators.sizing import touched_rows
+from strongroom.operators.picking import KEY_HASH, Extreme, join_latest, keep_latest, pick, with_key_hash
+from strongroom.operators.pruning import touched_rows
 
 COUNTED_ACTIONS = {"inserted": INSERT, "updated": UPDATE, "closed": CLOSE, "deleted": DELETE}
 
@@ -164,14 +164,10 @@ def classify_changes(
 
     `change_kind` is `new`, `changed`, `unchanged`, or `absent` for a stored key that does not come again.
     """
-    group = [KEY_HASH, *key]
-
-    def latest_hash(rows: DataFrame, name: str) -> DataFrame:
-        order = present(rows, names.arrival)
-        narrow = with_key_hash(rows.select(*key, *order, names.change_hash), key)
-        return pick(narrow, group, order, F.max).select(*group, F.col(names.change_hash).alias(name))
-
-    before, after = F.col("stored_hash"), F.col("incoming_hash")
+    order = present(stored, present(incoming, names.arrival))
+    narrow = [*key, *order, names.change_hash]
+    both = join_latest(key, "full", order, _before=stored.select(*narrow), _after=incoming.select(*narrow))
+    before, after = F.col("_before")[names.change_hash], F.col("_after")[names.change_hash]
     kind = F.when(before.isNull(), "new").when(after.isNull(), "absent").when(before != after, "changed")
-    both = latest_hash(stored, "stored_hash").join(latest_hash(incoming, "incoming_hash"), group, "full")
-    return both.drop(KEY_HASH).withColumn("change_kind", kind.otherwise("unchanged"))
+    hashes = before.alias("stored_hash"), after.alias("incoming_hash")
+    return both.select(*key, *hashes, kind.otherwise("unchanged").alias("change_kind"))

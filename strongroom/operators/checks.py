@@ -14,6 +14,7 @@ from strongroom.functions.text import empty_as_null
 from strongroom.functions.times import end_before, timestamp
 from strongroom.operators.declared import DeclaredColumn
 from strongroom.operators.lookups import Timeline, as_of_lookup, lookup
+from strongroom.operators.pruning import touched_rows
 from strongroom.operators.series import Series, following, position, running_max
 from strongroom.operators.staging import clean_keys, high_water_mark, with_complete_key
 
@@ -135,7 +136,8 @@ def orphans(
             F.max(names.load_time).alias("last_seen"),
         )
     )
-    return used.join(union_all(map(as_text, masters)).distinct(), "business_key", "left_anti")
+    delivered = touched_rows(union_all(map(as_text, masters)), as_text(referring), ["business_key"])
+    return used.join(delivered.distinct(), "business_key", "left_anti")
 
 
 def interval_faults(rows: DataFrame, key: Sequence[str], start: str, end: str, names: SystemColumns = DSS) -> DataFrame:

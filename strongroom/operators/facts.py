@@ -11,7 +11,7 @@ from strongroom.conventions import ACTION, DELETE, INSERT, UPDATE
 from strongroom.functions.columns import present, unique
 from strongroom.operators.changes import Changes, LoadPattern, select_keyed, upserts
 from strongroom.operators.picking import aggregate_by_key
-from strongroom.operators.sizing import touched_rows
+from strongroom.operators.pruning import touched_rows
 from strongroom.operators.staging import audit_stamp
 
 

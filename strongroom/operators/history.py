@@ -14,8 +14,9 @@ from strongroom.functions.text import empty_as_null
 from strongroom.functions.times import Moment, end_before, timestamp
 from strongroom.operators.changes import Changes, LoadPattern, select_keyed
 from strongroom.operators.lookups import lookup
+from strongroom.operators.pruning import touched_rows
 from strongroom.operators.series import Series, following, is_change, position, previous, running_max, running_sum
-from strongroom.operators.sizing import materialize_if_large, touched_rows
+from strongroom.operators.sizing import materialize_if_large
 from strongroom.operators.staging import high_water_mark, source_filter
 
 _OFFERED = "_is_offered"

@@ -5,6 +5,7 @@ so a key that holds a third of the table sends one row per task.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,3 +53,14 @@ def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = DSS.
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str] = DSS.arrival) -> DataFrame:
     """Each key's first row by `order`: by default the one that arrived first."""
     return pick(with_key_hash(rows, key), [KEY_HASH, *key], order, F.min).drop(KEY_HASH)
+
+
+def join_latest(key: Sequence[str], how: str, order: Sequence[str] = DSS.arrival, **sides: DataFrame) -> DataFrame:
+    """Join the sides' last rows per key, each as a struct under its name. The join needs no further shuffle."""
+    group = [KEY_HASH, *key]
+
+    def latest(name: str) -> DataFrame:
+        ranked = [column for column in unique(order, sides[name].columns) if column not in key]
+        return with_key_hash(sides[name], key).groupBy(*group).agg(F.max(F.struct(*ranked)).alias(name))
+
+    return reduce(lambda left, right: left.join(right, group, how), map(latest, sides)).drop(KEY_HASH)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strongroom.conventions import ACTION, DSS, SystemColumns
 from strongroom.functions.columns import present, union_all, unique
 from strongroom.functions.hashing import change_hash
+from strongroom.functions.times import timestamp
 from strongroom.operators.changes import (
     Changes,
     LoadPattern,
@@ -24,9 +25,10 @@ from strongroom.operators.changes import (
 )
 from strongroom.operators.lookups import lookup
 from strongroom.operators.picking import keep_latest
+from strongroom.operators.pruning import touched_rows
 from strongroom.operators.series import Series, is_change, position, previous, running_max, running_sum
-from strongroom.operators.sizing import materialize_if_large, touched_rows
-from strongroom.operators.staging import audit_stamp
+from strongroom.operators.sizing import is_small, materialize_if_large
+from strongroom.operators.staging import audit_stamp, high_water_mark
 
 _OFFERED = "_is_offered"
 
@@ -176,12 +178,17 @@ def satellite_guard(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], versioned: bool = False, names: SystemColumns = DSS
 ) -> DataFrame:
     """Drop rows whose key and load time are stored or, if versioned, that are not later than their key's latest."""
+    if not (is_small(rows) and is_small(stored)):
+        # As a rule all rows are past the mark. Two narrow scans find that out and save the join.
+        if rows.where(F.col(names.load_time) <= timestamp(high_water_mark(stored, names))).isEmpty():
+            return rows
     if not versioned:
         loaded = [*key, names.load_time]
-        return lookup(rows, touched_rows(stored, rows, key).select(*loaded).distinct(), loaded, "left_anti")
+        known = touched_rows(stored, rows, loaded).select(*loaded).distinct()
+        return materialize_if_large(lookup(rows, known, loaded, "left_anti"))
     head = F.col("stored_load_time")
     is_later = head.isNull() | (F.col(names.load_time) > head)
-    return attach_stored_version(rows, stored, key, names).where(is_later).select(*rows.columns)
+    return materialize_if_large(attach_stored_version(rows, stored, key, names).where(is_later).select(*rows.columns))
 
 
 def number_versions(
@@ -191,7 +198,7 @@ def number_versions(
     numbered = Series.of(rows, key, order, first_by=()).annotate(_position=position()).rows
     version = F.col("_position")
     if stored is not None:
-        numbered = lookup(numbered, key_heads(stored, key, names), key)
+        numbered = lookup(numbered, key_heads(touched_rows(stored, rows, key), key, names), key)
         version = version + F.coalesce("stored_version", F.lit(0))
     return numbered.select(*rows.columns, version.cast("int").alias(names.version))
 

@@ -1,7 +1,5 @@
 """Size checks that choose between plans. They affect speed and balance, never results."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.sources.folders import materialize
@@ -10,7 +8,6 @@ SMALL_INPUT_SETTING = "spark.strongroom.smallInputBytes"
 SLICE_ROWS_SETTING = "spark.strongroom.minSliceRows"
 
 _DEFAULTS = {SMALL_INPUT_SETTING: 4 * 1024 * 1024, SLICE_ROWS_SETTING: 25_000}
-_MUCH_LARGER = 8
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -38,14 +35,3 @@ def is_small(rows: DataFrame) -> bool:
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Write rows that are about to be read several times, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)
-
-
-def touched_rows(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those stored rows whose key is among the offered rows.
-
-    Where a small delta meets a large table, this keeps the bulk of the table out of the load's
-    sorts and, if Spark finds the delta's keys small enough to broadcast, out of its shuffle.
-    """
-    if is_small(stored) or input_bytes(stored) < _MUCH_LARGER * input_bytes(offered):
-        return stored
-    return stored.join(offered.select(*key).distinct(), list(key), "left_semi")

@@ -10,8 +10,7 @@ from strongroom.functions.columns import sum_or_zero
 from strongroom.functions.times import seconds_between
 from strongroom.operators.changes import changed_rows, new_rows
 from strongroom.operators.facts import AccumulatingFact, Fact, KeylessFact
-from strongroom.operators.lookups import lookup
-from strongroom.operators.picking import aggregate_by_key
+from strongroom.operators.picking import aggregate_by_key, join_latest
 from strongroom.operators.snapshots import daily_snapshot
 from strongroom.operators.staging import Stage, with_complete_key
 from strongroom.plans.warehouse import Warehouse
@@ -89,18 +88,21 @@ def daily_stock_snapshot_fact(spark: SparkSession, landing_dir: str, warehouse_d
 def session_order_fact(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write one row per session: how it entered the shop, how long it stayed, and what it ordered."""
     landing = Landing(spark, landing_dir)
-    requests = with_complete_key(landing.latest("load_web_request", REQUEST, "times", "url", "search_engine"), REQUEST)
-    orders = landing.latest("load_request_order", REQUEST, "total_price")
-    ordered = lookup(requests, orders.select(*REQUEST, "total_price", F.lit(True).alias("has_order")), REQUEST)
+
+    def keyed(name: str, *columns: str) -> DataFrame:
+        return with_complete_key(landing.cleaned(name, REQUEST), REQUEST).select(*REQUEST, *DSS.arrival, *columns)
+
+    requests = keyed("load_web_request", "times", "url", "search_engine")
+    joined = join_latest(REQUEST, "left", request=requests, placed=keyed("load_request_order", "total_price"))
     undated_last = F.struct(F.col("times").isNull(), "times", "request_id", "url", "search_engine")
     sessions = aggregate_by_key(
-        ordered,
+        joined.select(*REQUEST, "request.*", "placed"),
         SESSION,
         F.min(undated_last).alias("entry"),
         F.max("times").alias("ended_at"),
         F.count("*").alias("request_count"),
-        F.count("has_order").alias("order_count"),
-        sum_or_zero("total_price").cast("decimal(38,2)").alias("order_value"),
+        F.count("placed").alias("order_count"),
+        sum_or_zero("placed.total_price").cast("decimal(38,2)").alias("order_value"),
     )
     visit = ["entry.times AS started_at", "ended_at", "entry.url AS entry_url", "entry.search_engine"]
     fact = sessions.selectExpr(*SESSION, *visit, "request_count", "order_count", "order_value")

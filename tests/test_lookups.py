@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from strongroom.operators.lookups import Timeline, as_of_lookup, dimension_lookup, lookup, range_lookup
+from strongroom.operators.pruning import touched_rows
 from tests.support import bag, day, frame, operators_of
 
 
@@ -54,3 +55,12 @@ def test_a_range_lookup_includes_both_ends_and_respects_gaps(spark):
     expected = {day(1): -1, day(2): 1, day(4): 1, day(5): -1, day(9): 2, day(21): -1, None: -1}
     rows = frame(spark, "k int, at timestamp_ntz", [(1, time) for time in expected])
     assert bag(range_lookup(rows, versions, ["k"], "at", "version"), "at", "version") == bag(list(expected.items()))
+
+
+def test_pruning_keeps_every_wanted_row_and_few_others_without_shuffling_the_table(slicing):
+    wanted = slicing.range(0, 200_000, 10).select(F.col("id").cast("int"))
+    pruned = touched_rows(slicing.range(200_000), wanted, ["id"])
+    kept = {row.id for row in pruned.collect()}
+    assert kept >= set(range(0, 200_000, 10))
+    assert len(kept) < 20_100
+    assert "SortMergeJoin" not in operators_of(pruned)

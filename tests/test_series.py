@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.picking import keep_first, keep_latest
 from strongroom.operators.series import Series, following, position, previous, running_max, running_sum
-from strongroom.operators.sizing import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING, touched_rows
+from strongroom.operators.sizing import SLICE_ROWS_SETTING
 from tests.support import bag, frame, operators_of, plan_of
 
 DDL = "k string, t int, v int"
@@ -117,9 +117,3 @@ def test_copies_of_one_row_collapse_before_the_shuffle(large):
     plan = operators_of(picked)
     assert plan.rindex("Aggregate") > plan.rindex("Exchange")
     assert picked.count() == 40_001
-
-
-def test_a_small_delta_touches_only_its_own_stored_rows(spark):
-    session = spark.newSession()
-    session.conf.set(SMALL_INPUT_SETTING, "100")
-    assert bag(touched_rows(session.range(1000), session.range(5, 7), ["id"])) == bag([(5,), (6,)])
