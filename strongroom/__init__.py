@@ -12,7 +12,8 @@ from strongroom.operators.tracking import Presence, RecordTracking
 from strongroom.plans.model import Definition, Model, ModelRun
 from strongroom.plans.warehouse import LoadFailed, Run, Warehouse
 from strongroom.session import build_session
-from strongroom.sources.readers import as_view, read_source
+from strongroom.sources.catalog import as_view
+from strongroom.sources.readers import read_source
 
 __all__ = [
     "DSS",

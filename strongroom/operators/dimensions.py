@@ -1,7 +1,7 @@
 """Type 1 dimensions: surrogate keys, the unknown member, and placeholders for members that come late."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import accumulate
 
@@ -102,10 +102,10 @@ class Dimension(LoadPattern):
         return Changes(rows, "merge" if stored is not None and tracked else "append", [self.surrogate_key])
 
     def view(self, staged: DataFrame, now: datetime | None = None) -> DataFrame:
-        """The dimension without storage. It has no unknown member, and its keys must come from the source."""
+        """The dimension without storage. Its surrogate keys must come from the source."""
         if not self.supplied_key:
             raise ValueError("a view cannot keep generated surrogate keys stable; give it a supplied key")
-        return replace(self, unknown_member=False).changes(None, staged, now).applied_to(None)
+        return super().view(staged, now)
 
     def members(self, stored: DataFrame) -> DataFrame:
         """The stored rows other than the unknown member."""

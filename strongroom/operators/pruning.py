@@ -1,4 +1,8 @@
-"""Keeping the bulk of a large table out of the shuffle when only a few of its keys are wanted."""
+"""Keeping the bulk of a large table out of the shuffle when only a few of its keys matter.
+
+The few keys are folded into a Bloom filter, one row per 64-bit word, and the table is checked against
+it as it is scanned. That is skipped where the table is hardly larger than the rows with those keys.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.columns import all_of
 from strongroom.operators.sizing import input_bytes, is_small
 
 # The filter has at most 2^22 words, which bounds its broadcast. With 30 million keys it still holds
@@ -17,20 +22,31 @@ _MUCH_LARGER = 4
 
 
 def touched_rows(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table's rows whose key is among the wanted rows, and possibly others.
+    """The table's rows whose key is among the wanted rows, and possibly others."""
+    return _filtered(table, wanted, key, "left_semi") if _is_worth_pruning(table, wanted) else table
+
+
+def without_rows(table: DataFrame, unwanted: DataFrame, key: Sequence[str], *conditions: Column) -> DataFrame:
+    """An exact anti-join on the key and further conditions, in which only rows that may match are shuffled."""
+    renamed = {name: f"_unwanted_{position}" for position, name in enumerate(key)}
+    matches = all_of([*(F.col(name) == F.col(other) for name, other in renamed.items()), *conditions])
+    exact = touched_rows(table, unwanted, key).join(unwanted.withColumnsRenamed(renamed), matches, "left_anti")
+    return exact.union(_filtered(table, unwanted, key, "left_anti")) if _is_worth_pruning(table, unwanted) else exact
+
+
+def _is_worth_pruning(table: DataFrame, few: DataFrame) -> bool:
+    return not is_small(table) and input_bytes(table) >= min(_MUCH_LARGER * input_bytes(few), _ALWAYS_WORTH_PRUNING)
+
 
-    The wanted keys are folded into a Bloom filter, one row per 64-bit word, and the table is checked
-    against it as it is scanned. That is skipped where the table is hardly larger than what is wanted.
-    """
-    if is_small(table) or input_bytes(table) < min(_MUCH_LARGER * input_bytes(wanted), _ALWAYS_WORTH_PRUNING):
-        return table
+def _filtered(table: DataFrame, few: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     digest = F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in key))
     word, bits = F.shiftrightunsigned(digest, 64 - _WORD_BITS), _bits_in_word(digest)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    words = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return table.join(F.broadcast(words), may_match, "left_semi")
+    return table.join(F.broadcast(words), may_match, how)
 
 
 def _bits_in_word(digest: Column) -> Column:
     places = (F.shiftrightunsigned(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
-    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)

@@ -155,7 +155,7 @@ def restatements(rows: DataFrame, key: Sequence[str], event_time: str, names: Sy
         known_until=running_max(F.col("_newest"), include_current=False)
     )
     restating = known.rows.where(F.col("restate_from") <= F.col("known_until")).drop("_newest")
-    deliveries = lookup(rows.select(*unique(batch, names.arrival), event_time), restating, batch, "inner").distinct()
+    deliveries = lookup(rows.select(*unique(batch, names.arrival), event_time).distinct(), restating, batch, "inner")
     return deliveries.groupBy(*batch, "known_until", "restate_from").agg(
         F.count_if(F.col(event_time) <= F.col("known_until")).alias("late_count"), F.count("*").alias("row_count")
     )

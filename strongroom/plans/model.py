@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from strongroom.functions.columns import Expression, union_all, unique
 from strongroom.operators.changes import Changes, LoadPattern
 from strongroom.operators.dimensions import Dimension
+from strongroom.operators.facts import Fact
+from strongroom.operators.history import History
 from strongroom.operators.hubs import FirstSeen
 from strongroom.operators.lookups import column_pairs
+from strongroom.operators.satellites import Satellite
 from strongroom.operators.staging import Columns, Lookup, Stage, with_complete_key
 from strongroom.plans.warehouse import Run, Warehouse
 from strongroom.sources.audit import LoadReport
@@ -28,7 +31,8 @@ class Definition:
         sources: The names of what it reads: landing tables or other definitions. A stage treats
             each on its own, a hub or link prefers the first on a tie, and other patterns take all rows.
         virtual: Whether it is a view that stores nothing.
-        delta_target: For a stage, the table whose high-water mark bounds the delta.
+        delta_target: For a stage, the table whose high-water mark bounds the delta. If the stage feeds
+            other tables too, label the runs, so that a restart keeps the delta that they still need.
         where: A filter on each source.
         columns: A mapping for each source.
     """
@@ -86,6 +90,10 @@ class Model:
                 raise ValueError(f"{name} is not a stage, so it cannot have a delta target")
             if not self._is_stored(definition.delta_target):
                 raise ValueError(f"the delta target of {name}, {definition.delta_target}, is not a stored table")
+        for source in definition.sources:
+            stage = getattr(self.definitions.get(source), "logic", None)
+            if isinstance(stage, Stage) and definition.columns is None:
+                _check_change_hash(name, definition.logic, stage)
         for wanted in definition.inferring_lookups:
             if definition.virtual:
                 raise ValueError(f"{name} is a view, so it cannot add members to {wanted.dimension}")
@@ -97,11 +105,27 @@ class Model:
         return definition is not None and not definition.virtual and isinstance(definition.logic, kind)
 
 
+def _check_change_hash(name: str, logic: Logic, stage: Stage) -> None:
+    """A table that relies on its stage's change hash must hold exactly the columns that went into it."""
+    if isinstance(logic, Satellite):
+        hash_column, payload = logic.change_hash or logic.names.change_hash, logic.payload
+    elif isinstance(logic, (History, Fact, Dimension)) and logic.tracked is None:
+        hash_column = logic.names.change_hash
+        payload = logic.attributes if isinstance(logic, Dimension) else logic.payload
+    else:
+        return
+    hashed = stage.change_hashes.get(hash_column, payload)
+    if set(hashed) != set(payload):
+        raise ValueError(f"{name} holds {sorted(payload)}, but its change hash covers {sorted(hashed)}")
+
+
 class ModelRun:
     """One run of a model against a warehouse. `landed` gives the landing table of a name."""
 
     def __init__(self, model: Model, warehouse: Warehouse, landed: Callable[[str], DataFrame], run: Run | None = None):
-        self.model, self.warehouse, self.landed, self.run = model, warehouse, landed, run or Run()
+        self.model, self.warehouse, self.run = model, warehouse, run or Run()
+        # A landing table is listed once, so all loads of the run see the same files.
+        self.landed = cache(landed)
 
     def load(self, targets: Iterable[str] | None = None, upstream: bool = True) -> list[LoadReport]:
         """Load the named tables, or all, after those they depend on. Views are registered in the session."""

@@ -23,7 +23,7 @@ from strongroom.plans.warehouse import Warehouse
 from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, PRODUCT, REQUEST, Landing
 from strongroom.shop.reports import INTERVAL, STAMPS, labelled, report
 from strongroom.shop.runs import MID_QUARTER, QUARTER_END, daily_run, deltas, new_in
-from strongroom.sources.readers import as_view
+from strongroom.sources.catalog import as_view
 
 ORDER_HISTORY = History(key=REQUEST, payload=("times", "order_id", "total_price"))
 LINE_HISTORY = History(key=LINE, payload=("line_status", "quantity", "unit_price"))

@@ -15,15 +15,15 @@ from strongroom.operators.lookups import lookup
 from strongroom.operators.satellites import Satellite
 from strongroom.operators.staging import Lookup, Stage, with_complete_key
 from strongroom.operators.timelines import effectivity_timeline, satellite_current, satellite_timeline
-from strongroom.plans.warehouse import Warehouse
-from strongroom.shop.dimensions import PRODUCT_DIMENSION, staged_products
+from strongroom.shop.dimensions import PRODUCT_DIMENSION
 from strongroom.shop.facts import line_amount
 from strongroom.shop.hubs import CUSTOMER_HUB, CUSTOMER_STAGE, PRODUCT_STAGE
 from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, SCHEMAS, Landing
 from strongroom.shop.reports import BUSINESS_INTERVAL, INTERVAL, report
 from strongroom.shop.runs import QUARTER_END
 from strongroom.shop.satellites import PRICE_SATELLITE, STOCK_EVENT_SATELLITE, SUPPLY_SATELLITE, SUPPLY_STAGE
-from strongroom.sources.readers import as_view, read_source
+from strongroom.sources.catalog import as_view
+from strongroom.sources.readers import read_source
 
 
 def projection_view(spark: SparkSession, landing_dir: str, source: str | None = None) -> DataFrame:
@@ -64,7 +64,11 @@ def virtual_star_views(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A star schema made of views, asked for each customer's lines, orders and revenue."""
     landing, key = Landing(spark, landing_dir), "dim_customer_key"
     dimension = Dimension(
-        surrogate_key=key, business_key=CUSTOMER, attributes=["full_name", "segment"], supplied_key="customer_id"
+        surrogate_key=key,
+        business_key=CUSTOMER,
+        attributes=["full_name", "segment"],
+        supplied_key="customer_id",
+        unknown_member=False,
     )
     accounts = as_view(with_complete_key(landing.customers(), CUSTOMER), "virtual_stage_account")
     customers = as_view(dimension.view(accounts), "virtual_dim_customer")
@@ -122,12 +126,12 @@ def satellite_driving_key_timeline_view(spark: SparkSession, landing_dir: str) -
     return report(as_view(timeline, "sat_supply_timeline"), *columns, as_text=BUSINESS_INTERVAL)
 
 
-def dimension_presentation_view(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dimension_presentation_view(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The view `report_product` over the product dimension: no blanks for nulls, whole prices, and a label."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.load("dim_product", PRODUCT_DIMENSION, staged_products(Landing(spark, landing_dir)))
+    products = with_complete_key(Landing(spark, landing_dir).cleaned("load_product", PRODUCT), PRODUCT)
+    dimension = replace(PRODUCT_DIMENSION, supplied_key="product_no")
     shown = dimension_presentation(
-        warehouse.read("dim_product"),
+        dimension.view(products.withColumn("product_no", F.xxhash64(*PRODUCT))),
         zero_values={"product_name": UNKNOWN_TEXT, "brand": UNKNOWN_TEXT, "list_price": 0},
         types={"list_price": "decimal(18,0)"},
         transforms={"label": "concat(brand, ' ', product_name)"},

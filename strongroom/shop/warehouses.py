@@ -29,7 +29,7 @@ from strongroom.shop.landing import CUSTOMER, LINE, ORDER, PRODUCT, REQUEST, SHO
 from strongroom.shop.reports import INTERVAL, ORIGIN, labelled, report, vault_rows
 from strongroom.shop.runs import QUARTER_END, RUNS, backlogs, deltas, new_in
 from strongroom.shop.satellites import STOCK_SATELLITE
-from strongroom.sources.readers import as_view
+from strongroom.sources.catalog import as_view
 
 
 def _sales_dimension(name: str, key: tuple[str, ...], *attributes: str) -> Dimension:

@@ -36,10 +36,9 @@ class Folder:
         self._file_system.mkdirs(self._hadoop_path)
 
     def children(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the direct children that match a glob or, for `a*/b`, hold a match."""
+        """The sorted names of the direct children that match a glob."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        depth = pattern.count("/") + 1
-        return sorted(status.getPath().toString().split("/")[-depth] for status in matches)
+        return sorted(status.getPath().getName() for status in matches)
 
     def move_to(self, target: "Folder") -> None:
         """Rename to a path that does not exist yet."""

@@ -24,9 +24,3 @@ def read_source(
         return rows
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return rows.select(*(rows[field.name].cast(field.dataType) for field in fields))
-
-
-def as_view(rows: DataFrame, name: str) -> DataFrame:
-    """Register the rows as a view that stores nothing, and return them as read through it."""
-    rows.createOrReplaceTempView(name)
-    return read_source(rows.sparkSession, name)

@@ -12,12 +12,12 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strongroom.conventions import ACTION, DELETE, INSERT
-from strongroom.functions.columns import all_of
+from strongroom.operators.pruning import without_rows
 from strongroom.sources.folders import Folder
 
 _LOAD = "dss_load"
@@ -45,6 +45,7 @@ class Table:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._completed: set[_Load] = set()
         self._schemas: dict[_Load, StructType] = {}
 
     def read(self) -> DataFrame:
@@ -65,11 +66,10 @@ class Table:
             return self._scan(loads, columns).select(*columns.names)
 
         key = self._schema(merges[-1])[ACTION].metadata["key"]
-        older = self._scan([load for load in loads if load.number < merges[-1].number], columns).alias("older")
+        older = self._scan([load for load in loads if load.number < merges[-1].number], columns)
         newest = self._scan([load for load in loads if load.number >= merges[-1].number], columns)
-        removals = self._scan(merges, columns).where(F.col(ACTION) != INSERT).alias("removal")
-        same_row = all_of(F.col(f"older.{name}") == F.col(f"removal.{name}") for name in key)
-        standing = older.join(removals, same_row & (F.col(f"older.{_LOAD}") < F.col(f"removal.{_LOAD}")), "left_anti")
+        removals = self._scan(merges, columns).where(F.col(ACTION) != INSERT).select(*key, F.col(_LOAD).alias("_by"))
+        standing = without_rows(older, removals, key, F.col(_LOAD) < F.col("_by"))
         return standing.union(newest).where(~F.col(ACTION).eqNullSafe(DELETE)).select(*columns.names)
 
     def create(self, schema: StructType | str) -> None:
@@ -109,7 +109,7 @@ class Table:
 
     def labels(self) -> set[str]:
         """The labels of all completed writes."""
-        return {load.label for load in self._loads("/_SUCCESS") if load.label}
+        return {load.label for load in self._completed_loads() if load.label}
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label was completed."""
@@ -120,12 +120,18 @@ class Table:
         loads = self._live_loads()
         return [self._path(load) for load in self._loads() if loads and load.number < loads[0].number]
 
-    def _loads(self, holding: str = "") -> list[_Load]:
-        return [_Load.parse(name) for name in self.folder.children(f"{_LOAD}=*{holding}")]
+    def _loads(self) -> list[_Load]:
+        return [_Load.parse(name) for name in self.folder.children(f"{_LOAD}=*")]
+
+    def _completed_loads(self) -> list[_Load]:
+        loads = self._loads()
+        unsure = (load for load in loads if load not in self._completed)
+        self._completed |= {load for load in unsure if (self.folder / load.folder_name / "_SUCCESS").exists()}
+        return [load for load in loads if load in self._completed]
 
     def _live_loads(self) -> list[_Load]:
         """The completed loads from the last replace on."""
-        loads = self._loads("/_SUCCESS")
+        loads = self._completed_loads()
         start = max((load.number for load in loads if load.mode == "replace"), default=0)
         return [load for load in loads if load.number >= start]
 
@@ -140,7 +146,7 @@ class Table:
     def _columns(self, load: _Load) -> StructType:
         return StructType([field for field in self._schema(load) if field.name != ACTION])
 
-    def _fitted(self, rows: DataFrame, like: _Load) -> list:
+    def _fitted(self, rows: DataFrame, like: _Load) -> list[Column | str]:
         columns = self._columns(like)
         if set(rows.columns) != set(columns.names):
             raise ValueError(f"{self.folder.path} has the columns {columns.names}, not {rows.columns}")
@@ -160,4 +166,5 @@ class Table:
         # Failed loads keep their number, so their remains are never written into.
         load = _Load(max((load.number for load in self._loads()), default=0) + 1, mode, label)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(load))
+        self._completed.add(load)
         self._schemas[load] = rows.schema

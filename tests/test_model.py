@@ -28,6 +28,7 @@ sources = ["sales"]
 virtual = true
 columns = ["buyer", "amount"]
 hash_keys.buyer_hash = ["buyer"]
+change_hashes.dss_change_hash = ["amount"]
 
 [tables.hub_buyer]
 kind = "hub"
@@ -107,6 +108,7 @@ def test_a_target_brings_only_what_it_needs():
     [
         ('kind = "hub"', 'kind = "hob"', "the kind of hub_buyer"),
         ('hash_key = "buyer_hash"', 'hash_kye = "buyer_hash"', "hub_buyer is not a valid hub"),
+        ('payload = ["amount"]', 'payload = ["amount", "buyer"]', "its change hash covers"),
         ("step_days = 1", "", "pit_buyer is not a valid point_in_time"),
         ('key = ["id"]', "key = []", "needs a business key"),
         ('sources = ["stage_sale"]', 'sources = ["stage_sail"]', "does not define"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from strongroom import Changes, Fact, LoadFailed, Run, Satellite, Warehouse, as_view, read_source
 from strongroom.plans.backfill import backfill_weekly
+from strongroom.sources.catalog import append_to_table
 from strongroom.sources.folders import materialize
-from tests.support import ARRIVAL, bag, day, frame
+from tests.support import ARRIVAL, bag, day, frame, operators_of
 
 FACT = Fact(key=["k"], payload=["v"], tracked=["v"])
 
@@ -24,7 +25,7 @@ def failing(spark):
     return spark.range(100, numPartitions=4).select(F.col("id").cast("string").alias("k"), value.cast("int").alias("v"))
 
 
-def test_a_table_applies_its_loads_in_order_for_any_reader(spark, warehouse, rows):
+def test_a_table_applies_its_loads_in_order_for_any_reader(spark, slicing, warehouse, rows):
     table, ddl = warehouse.table("t"), "k string, v int, dss_action string"
     table.replace(rows(gone=0))
     table.replace(rows(a=1, b=1, c=1))
@@ -34,12 +35,31 @@ def test_a_table_applies_its_loads_in_order_for_any_reader(spark, warehouse, row
     table.append(rows(b=4).select("v", "k"))
 
     expected = bag([("a", 3), ("b", 4), ("c", 1), ("d", 3)])
-    assert bag(table.read()) == bag(Warehouse(spark, warehouse.folder.path).read("t")) == expected
+    assert bag(table.read()) == bag(Warehouse(slicing, warehouse.folder.path).read("t")) == expected
     assert bag(before) == bag([("a", 1), ("b", 1), ("c", 1)])
     table.compact()
     assert (bag(table.read()), table.pending_merges(), len(table.superseded_folders())) == (expected, 0, 5)
 
 
+def test_a_small_merge_does_not_make_readers_shuffle_a_large_table(slicing, tmp_path):
+    slicing.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse = Warehouse(slicing, str(tmp_path))
+    warehouse.load("t", FACT, slicing.range(50_000).selectExpr("id AS k", "0 AS v"))
+    report = warehouse.load("t", FACT, slicing.range(49_990, 50_005).selectExpr("id AS k", "1 AS v"))
+    assert (report.inserted, report.updated) == (5, 10)
+    assert bag(warehouse.read("t").groupBy("v").count()) == bag([(0, 49_990), (1, 15)])
+    plan = operators_of(warehouse.read("t"))
+    assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan
+
+
+def test_a_bucketed_catalog_table_is_grouped_without_a_shuffle(spark, rows):
+    append_to_table(rows(a=1), "bucketed", bucket_by=["k"], buckets=4)
+    append_to_table(rows(a=2, b=3).select("v", "k"), "bucketed", bucket_by=["k"], buckets=4)
+    totals = spark.table("bucketed").groupBy("k").sum("v")
+    assert bag(totals) == bag([("a", 3), ("b", 3)])
+    assert "Exchange" not in operators_of(totals)
+
+
 def test_a_declared_table_starts_empty_and_keeps_its_types(warehouse, rows):
     table = warehouse.table("t")
     assert table.read_if_exists() is None
