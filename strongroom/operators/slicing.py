@@ -25,13 +25,16 @@ _MAX_CUTS = 100_000
 
 @dataclass(frozen=True)
 class Skew:
-    """The finding that some key has more than two slices' worth of rows."""
+    """The finding that some key is hot, and how many rows a slice of it should have."""
 
     slice_rows: int
 
 
 def measure_skew(rows: DataFrame, key: Sequence[str]) -> Skew | None:
-    """Look for hot keys, at the cost of one scan of the key columns. Small inputs are not scanned."""
+    """Look for a hot key: one that would more than double its task, and fill at least two slices.
+
+    This costs one scan of the key columns. Small inputs are not scanned.
+    """
     if is_small(rows):
         return None
     spark = rows.sparkSession
@@ -39,9 +42,9 @@ def measure_skew(rows: DataFrame, key: Sequence[str]) -> Skew | None:
     rate = _sampling_rate(min_slice_rows)
     sampled = rows.select(*key).sample(rate, seed=_SAMPLE_SEED).groupBy(*key).agg(F.count("*").alias("_rows"))
     total, largest = ((count or 0) / rate for count in sampled.agg(F.sum("_rows"), F.max("_rows")).first())
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_CUTS // 2)
-    slice_rows = max(min_slice_rows, int(total / slices))
-    return Skew(slice_rows) if largest > 2 * slice_rows else None
+    partitions = shuffle_partitions(spark)
+    slice_rows = max(min_slice_rows, int(total / min(_SLICES_PER_PARTITION * partitions, _MAX_CUTS // 2)))
+    return Skew(slice_rows) if largest > max(total / partitions, 2 * slice_rows) else None
 
 
 def with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], skew: Skew) -> DataFrame:

@@ -1,6 +1,8 @@
 """Jobs that load many tables together: a raw vault, a star schema, and all layers from end to end."""
 
+from collections.abc import Iterable
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 from importlib.resources import files
 
@@ -172,6 +174,20 @@ def load_stock_vault(warehouse: Warehouse, reports: DataFrame, run: Run) -> None
 
 def load_audit_counts(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load order lines in four ways, and read from the audit table what each load did in each run."""
+    lines = Landing(spark, landing_dir).read("load_order_line")
+    return _load_line_states(Warehouse(spark, warehouse_dir), deltas(lines))
+
+
+def nightly_delta_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the quarter's last day into tables that hold the rest, as a nightly run would, and count the changes."""
+    lines, eve = Landing(spark, landing_dir).read("load_order_line"), Run(1, QUARTER_END.time - timedelta(days=1))
+    is_backlog = F.col(DSS.load_time) < timestamp(eve.time)
+    runs = [(eve, lines.where(is_backlog)), (QUARTER_END, lines.where(~is_backlog))]
+    return _load_line_states(Warehouse(spark, warehouse_dir), runs)
+
+
+def _load_line_states(warehouse: Warehouse, runs: Iterable[tuple[Run, DataFrame]]) -> DataFrame:
+    """Load each run's order lines into a hub, a history and two facts, and return their rows of the audit table."""
     targets = {
         "hub": Hub(hash_key="hub_line_key", business_key=LINE, backdate=False),
         "history": LINE_HISTORY,
@@ -179,8 +195,7 @@ def load_audit_counts(spark: SparkSession, landing_dir: str, warehouse_dir: str
         "fact_replace": Fact(key=LINE, payload=LINE_HISTORY.payload, replace_changed=True),
     }
     stage = replace(LINE_STATE_STAGE, columns=[*LINE, *LINE_HISTORY.payload], hash_keys={"hub_line_key": LINE})
-    warehouse = Warehouse(spark, warehouse_dir)
-    for run, lines in deltas(Landing(spark, landing_dir).read("load_order_line")):
+    for run, lines in runs:
         warehouse.load_all(targets, warehouse.replace("stage_line_state", stage.rows(lines), run), run)
     loads = warehouse.audit.read().where(F.col("target").isin(*targets))
     return loads.select("run_no", "target", "inserted", "updated", F.col("closed").alias("changed"), "deleted")
