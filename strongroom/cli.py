@@ -11,7 +11,7 @@ from strongroom.plans.model import ModelRun
 from strongroom.plans.model_file import ModelFile
 from strongroom.plans.warehouse import LoadFailed, Run, Warehouse
 from strongroom.session import build_session
-from strongroom.shop.catalog import JOBS, writes_tables
+from strongroom.shop.jobs import JOBS, takes
 from strongroom.shop.reports import report
 
 
@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("--landing", required=True, help="the folder of the landing tables")
     job.add_argument("--warehouse", help="where the job keeps its tables; by default a scratch folder")
+    job.add_argument("--inbox", help="for a streaming job, the folder in which new files land")
     job.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
 
     for name, function in (("show", _show), ("compact", _compact)):
@@ -79,7 +80,10 @@ def _list_jobs(arguments: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     """Run a shop job."""
-    options = {"warehouse_dir": arguments.warehouse} if writes_tables(arguments.name) else {}
+    given = {"warehouse_dir": arguments.warehouse, "inbox": arguments.inbox}
+    options = {option: value for option, value in given.items() if value}
+    if unknown := [option for option in options if not takes(arguments.name, option)]:
+        raise SystemExit(f"{arguments.name} takes no {' or '.join(unknown)}")
     result = JOBS[arguments.name](build_session(), arguments.landing, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.conventions import ACTION, CLOSE, CLOSED, CURRENT, DSS, INSERT, MIN_TIME, SystemColumns
@@ -58,10 +58,9 @@ class History(LoadPattern):
 
         rows = select_keyed(staged, self.key, columns, ties).withColumn(_OFFERED, F.lit(True))
         rows = self._first_candidates(rows) if stored is None else self._among_current(rows, stored)
-        versions = (
-            Series.of(rows, self.key, [_OFFERED, names.load_time], last_by=ties)
-            .changes(*tracked)
-            .annotate(_next=following(names.load_time), _position=position(), _base=running_max(F.col(names.version)))
+        series = Series.of(rows, self.key, [_OFFERED, names.load_time], last_by=ties)
+        versions = series.changes(*tracked).annotate(
+            _next=following(names.load_time), _position=position(), _stored_version=running_max(F.col(names.version))
         )
         bookkeeping = self._bookkeeping(now)
         written = versions.rows.where(F.col(_OFFERED) | F.col("_next").isNotNull())
@@ -74,8 +73,9 @@ class History(LoadPattern):
         )
 
     def _first_candidates(self, offered: DataFrame) -> DataFrame:
-        absent = {self.names.version: "int", self.names.start_time: "timestamp_ntz"}
-        absent[self.names.create_time] = "timestamp_ntz"
+        """The offered rows, with nulls in the columns that only a stored version would fill."""
+        names = self.names
+        absent = {names.version: "int", names.start_time: "timestamp_ntz", names.create_time: "timestamp_ntz"}
         return offered.withColumns({name: F.lit(None).cast(data_type) for name, data_type in absent.items()})
 
     def _among_current(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -87,9 +87,10 @@ class History(LoadPattern):
         )
         return pending.unionByName(known.withColumn(_OFFERED, F.lit(False)), allowMissingColumns=True)
 
-    def _bookkeeping(self, now: datetime | None) -> dict:
+    def _bookkeeping(self, now: datetime | None) -> dict[str, Column]:
+        """The system columns of a version. A stored one comes first in its series and keeps what it has."""
         names, successor = self.names, F.col("_next")
-        version = (F.coalesce("_base", F.lit(1)) + F.col("_position") - 1).cast("int")
+        version = (F.coalesce("_stored_version", F.lit(1)) + F.col("_position") - 1).cast("int")
         start = F.when(version == 1, timestamp(self.first_start)).otherwise(F.col(names.load_time))
         return {
             names.start_time: F.coalesce(names.start_time, start),

@@ -16,7 +16,8 @@ _HLL_BITS = 14
 _PERCENTILE_ACCURACY = 2_000
 # A frequent-items sketch with n counters is off by at most 3.5 / n of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
-_MERGE_GROUPS = 256
+# One task merges a group's sketches, so no more tasks than this make one.
+_MAX_SKETCHES = 10_000
 
 
 def key_counts(rows: DataFrame, keys: Mapping[str, Sequence[str]], names: SystemColumns = DSS) -> DataFrame:
@@ -25,9 +26,8 @@ def key_counts(rows: DataFrame, keys: Mapping[str, Sequence[str]], names: System
         F.struct(F.lit(hub).alias("hub"), F.hll_sketch_agg(F.xxhash64(*key), _HLL_BITS).alias("_sketch"))
         for hub, key in keys.items()
     )
-    days = rows.groupBy(F.col(names.load_time).cast("date").alias("load_date")).agg(
-        F.count("*").alias("row_count"), F.array(*sketches).alias("_sketches")
-    )
+    dated = rows.withColumn("load_date", F.col(names.load_time).cast("date")).coalesce(_MAX_SKETCHES)
+    days = dated.groupBy("load_date").agg(F.count("*").alias("row_count"), F.array(*sketches).alias("_sketches"))
     # This window holds one sketch per day, however many rows there are.
     so_far = Window.partitionBy("hub").orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
     per_hub = days.select("load_date", "row_count", F.inline("_sketches"))
@@ -49,16 +49,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str], share: float = 0.01) -> DataFr
     """
     error = share / 4
     counters, candidates = math.ceil(_FREQUENT_ITEMS_ERROR / error), math.ceil(2 / share)
-    # Sketches are merged in two levels, so that no task receives one from every input partition.
-    keys = rows.select(key_text(rows, key).alias("_key"), (F.spark_partition_id() % _MERGE_GROUPS).alias("_group"))
-    partial = keys.groupBy("_group").agg(
-        F.expr(f"approx_top_k_accumulate(_key, {counters})").alias("_sketch"), F.count("*").alias("_rows")
-    )
-    # Grouping by a constant leaves no row for an empty table, whose missing sketch could not be read.
-    whole = partial.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(_sketch, {counters})").alias("_sketch"), F.sum("_rows").alias("table_rows")
-    )
-    top = whole.select(F.inline(F.expr(f"approx_top_k_estimate(_sketch, {candidates})")), "table_rows")
+    keys = rows.select(key_text(rows, key).alias("_key")).coalesce(_MAX_SKETCHES)
+    sketched = keys.selectExpr(f"approx_top_k(_key, {candidates}, {counters}) AS _top", "count(*) AS table_rows")
+    top = sketched.select(F.inline("_top"), "table_rows")
     hot = top.where(F.col("count") >= (share - error) * F.col("table_rows"))
     return hot.select(F.col("item").alias("business_key"), F.col("count").alias("estimated_rows"), "table_rows")
 
@@ -69,7 +62,7 @@ def load_delays(
     """Per record source, the seconds from event to load: approximate percentiles (`p50`) and the exact maximum."""
     delay = seconds_between(F.col(event_time), F.col(names.load_time))
     delays = rows.where(F.col(event_time).isNotNull()).select(names.record_source, delay.alias("_delay"))
-    summed = delays.groupBy(names.record_source).agg(
+    summed = delays.coalesce(_MAX_SKETCHES).groupBy(names.record_source).agg(
         F.count("*").alias("row_count"),
         F.percentile_approx("_delay", [p / 100 for p in percentiles], _PERCENTILE_ACCURACY).alias("_values"),
         F.max("_delay").alias("max_delay"),

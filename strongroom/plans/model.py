@@ -7,6 +7,7 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
+from strongroom.conventions import DSS
 from strongroom.functions.columns import Expression, union_all, unique
 from strongroom.operators.changes import Changes, LoadPattern
 from strongroom.operators.dimensions import Dimension
@@ -55,7 +56,8 @@ class Definition:
     @property
     def inferring_lookups(self) -> list[Lookup]:
         """The lookups that add placeholders to their dimension."""
-        return [wanted for wanted in getattr(self.logic, "lookups", ()) if wanted.infer_members]
+        lookups = self.logic.lookups if isinstance(self.logic, Stage) else ()
+        return [wanted for wanted in lookups if wanted.infer_members]
 
 
 class Model:
@@ -69,12 +71,12 @@ class Model:
 
     def layers(self, targets: Iterable[str] | None = None, upstream: bool = True) -> list[list[str]]:
         """The targets, by default with all they depend on, in groups that need only earlier groups."""
-        chosen = list(self.definitions if targets is None else targets)
-        if unknown := [name for name in chosen if name not in self.definitions]:
-            raise ValueError(f"the model does not define {unknown}")
-        for name in chosen if upstream else ():
-            chosen += [need for need in self.definitions[name].needs if need in self.definitions and need not in chosen]
-        sorter = TopologicalSorter({name: set(self.definitions[name].needs) & set(chosen) for name in chosen})
+        chosen = set(self.definitions if targets is None else targets)
+        if unknown := chosen - self.definitions.keys():
+            raise ValueError(f"the model does not define {sorted(unknown)}")
+        while upstream and (more := self._needed_by(chosen) - chosen):
+            chosen |= more
+        sorter = TopologicalSorter({name: self._needed_by([name]) & chosen for name in chosen})
         sorter.prepare()
         layers = []
         while sorter.is_active():
@@ -82,6 +84,9 @@ class Model:
             sorter.done(*layers[-1])
         return layers
 
+    def _needed_by(self, names: Iterable[str]) -> set[str]:
+        return {need for name in names for need in self.definitions[name].needs if need in self.definitions}
+
     def _check(self, name: str, definition: Definition) -> None:
         if not definition.sources:
             raise ValueError(f"{name} has no source")
@@ -90,8 +95,8 @@ class Model:
                 raise ValueError(f"{name} is not a stage, so it cannot have a delta target")
             if not self._is_stored(definition.delta_target):
                 raise ValueError(f"the delta target of {name}, {definition.delta_target}, is not a stored table")
-        for source in definition.sources:
-            stage = getattr(self.definitions.get(source), "logic", None)
+        for source in self._needed_by([name]):
+            stage = self.definitions[source].logic
             if isinstance(stage, Stage) and definition.columns is None:
                 _check_change_hash(name, definition.logic, stage)
         for wanted in definition.inferring_lookups:
@@ -155,9 +160,8 @@ class ModelRun:
         return self._changes(name, None).applied_to(None)
 
     def _sources(self, definition: Definition) -> dict[str, DataFrame]:
-        extraction = Stage(where=definition.where, columns=definition.columns)
-        if hasattr(definition.logic, "names"):
-            extraction = replace(extraction, names=definition.logic.names)
+        names = definition.logic.names if isinstance(definition.logic, (Stage, LoadPattern)) else DSS
+        extraction = Stage(where=definition.where, columns=definition.columns, names=names)
         return {name: extraction.rows(self.read(name)) for name in definition.sources}
 
     def _changes(self, name: str, stored: DataFrame | None) -> Changes:
@@ -186,6 +190,5 @@ class ModelRun:
             unkeyed = self._staged(definition, replace(definition.logic, lookups=(), change_hashes={}))
             facts = with_complete_key(unkeyed, list(column_pairs(wanted.on)))
             run = replace(self.run, label=self.run.label and f"{self.run.label}-{name}-{number}")
-            placeholders = partial(dimension.infer_members, facts=facts, on=wanted.on, now=run.time)
-            reports.append(self.warehouse.apply(wanted.dimension, placeholders, run))
+            reports.append(self.warehouse.infer_members(wanted.dimension, dimension, facts, run, wanted.on))
         return reports

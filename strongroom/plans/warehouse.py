@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from strongroom.conventions import ACTION
 from strongroom.operators.changes import COUNTED_ACTIONS, Changes, LoadPattern
+from strongroom.operators.dimensions import Dimension
+from strongroom.operators.lookups import JoinColumns
 from strongroom.sources.audit import FAILED, SUCCEEDED, AuditTable, LoadReport
 from strongroom.sources.folders import Folder, scratch_folder
 from strongroom.sources.tables import Table
@@ -90,6 +92,13 @@ class Warehouse:
         run = run or Run()
         return self.in_parallel(partial(self.load, name, pattern, staged, run) for name, pattern in patterns.items())
 
+    def infer_members(
+        self, name: str, dimension: Dimension, facts: DataFrame, run: Run | None = None, on: JoinColumns | None = None
+    ) -> LoadReport:
+        """Add a placeholder to a stored dimension for each member that the facts point to and it lacks."""
+        run = run or Run()
+        return self.apply(name, partial(dimension.infer_members, facts=facts, on=on, now=run.time), run)
+
     def replace(self, name: str, rows: DataFrame, run: Run | None = None) -> DataFrame:
         """Make the rows the whole table, and return it as stored."""
         self.apply(name, Changes.replacing(rows), run)

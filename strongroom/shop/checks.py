@@ -11,14 +11,18 @@ from strongroom.operators.changes import classify_changes
 from strongroom.operators.picking import keep_latest
 from strongroom.operators.staging import Stage, with_complete_key
 from strongroom.plans.warehouse import Warehouse
-from strongroom.shop.facts import line_amount
-from strongroom.shop.histories import LINE_HISTORY, LINE_STATE_STAGE
-from strongroom.shop.hubs import PRODUCT_STAGE
+from strongroom.shop.definitions import (
+    LINE_HISTORY,
+    LINE_STATE_STAGE,
+    PRICE_LIST,
+    PRICE_SATELLITE,
+    PRODUCT_STAGE,
+    REQUEST_PAYLOAD,
+    line_amount,
+)
 from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, REQUEST, SCHEMAS, SESSION, Landing
 from strongroom.shop.reports import ORIGIN, labelled, report
 from strongroom.shop.runs import MID_QUARTER, QUARTER_END, deltas, new_in
-from strongroom.shop.satellites import PRICE_SATELLITE
-from strongroom.shop.stages import PRICE_LIST, REQUEST_PAYLOAD
 
 _PRICE_FIELDS = {column.name: column for column in PRICE_LIST}
 

@@ -1,6 +1,6 @@
 """The star schema's dimensions."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,12 @@ from strongroom.operators.lookups import dimension_lookup, range_lookup
 from strongroom.operators.sizing import materialize_if_large
 from strongroom.operators.staging import Stage, with_complete_key
 from strongroom.operators.timelines import merge_timelines
-from strongroom.plans.warehouse import Run, Warehouse
+from strongroom.plans.warehouse import Warehouse
+from strongroom.shop.definitions import LINE_STATE, PRODUCT_DIMENSION
 from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, PRODUCT, SESSION, Landing
 from strongroom.shop.reports import INTERVAL, STAMPS, labelled, report
 from strongroom.shop.runs import RUNS, backlogs, daily_run, deltas, new_in
 
-PRODUCT_DIMENSION = Dimension(
-    surrogate_key="dim_product_key", business_key=PRODUCT, attributes=("product_name", "brand", "list_price")
-)
-
 
 def staged_products(landing: Landing) -> DataFrame:
     """The catalogue's rows that have a complete key, hashed for the product dimension."""
@@ -30,12 +27,6 @@ def staged_products(landing: Landing) -> DataFrame:
     return with_complete_key(stage.rows(landing.read("load_product")), PRODUCT)
 
 
-def with_member_keys(warehouse: Warehouse, name: str, dimension: Dimension, facts: DataFrame, run: Run) -> DataFrame:
-    """The facts with their surrogate keys, once the dimension has a placeholder for each member that it lacked."""
-    warehouse.apply(name, partial(dimension.infer_members, facts=facts, now=run.time), run)
-    return dimension_lookup(facts, warehouse.read(name), dimension.business_key, dimension.surrogate_key)
-
-
 def dimension_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the product dimension: new products get a surrogate key, and edited ones are overwritten."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -79,13 +70,14 @@ def late_arriving_dimension(spark: SparkSession, landing_dir: str, warehouse_dir
         surrogate_key=key, business_key=CUSTOMER, attributes=["segment"], inferred_flag="was_inferred"
     )
     accounts = Stage(change_hashes={DSS.change_hash: dimension.attributes}).rows(landing.customers())
-    fact = KeylessFact(payload=[key, *LINE, "line_status", "quantity", "unit_price"], reload=False)
+    fact = KeylessFact(payload=[key, *LINE, *LINE_STATE], reload=False)
     for run in RUNS:
         warehouse.load("dim_buyer", dimension, new_in(run, accounts), run)
         lines = new_in(run, landing.customers("load_order_line"))
-        keyed = with_member_keys(warehouse, "dim_buyer", dimension, lines, run)
+        warehouse.infer_members("dim_buyer", dimension, lines, run)
+        keyed = dimension_lookup(lines, warehouse.read("dim_buyer"), CUSTOMER, key)
         # This fact has no key to know its rows by, so the label keeps a repeated run from adding them twice.
-        warehouse.load("fact_line_delivery", fact, keyed, Run(run.number, run.time, f"run-{run.number}"))
+        warehouse.load("fact_line_delivery", fact, keyed, replace(run, label=f"run-{run.number}"))
 
     fact_rows = warehouse.read("fact_line_delivery").groupBy(key).agg(F.count("*").alias("fact_rows"))
     state = F.when(dimension.is_placeholder(), "placeholder").when(F.col("was_inferred"), "completed")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strongroom.operators.graphs import hierarchy_bridge, roll_up, same_as_groups
 from strongroom.operators.staging import clean_keys, with_complete_key
 from strongroom.plans.warehouse import Warehouse
-from strongroom.shop.facts import line_amount
+from strongroom.shop.definitions import line_amount
 from strongroom.shop.landing import PRODUCT, Landing
 
 

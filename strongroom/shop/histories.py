@@ -20,17 +20,12 @@ from strongroom.operators.satellites import attach_stored_version
 from strongroom.operators.sizing import materialize_if_large
 from strongroom.operators.staging import Stage, high_water_mark
 from strongroom.plans.warehouse import Warehouse
+from strongroom.shop.definitions import LINE_STATE_STAGE, ORDER_HISTORY
 from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, PRODUCT, REQUEST, Landing
-from strongroom.shop.reports import INTERVAL, STAMPS, labelled, report
+from strongroom.shop.reports import INTERVAL, STAMPS, VERSION_COLUMNS, labelled, report
 from strongroom.shop.runs import MID_QUARTER, QUARTER_END, daily_run, deltas, new_in
 from strongroom.sources.catalog import as_view
 
-ORDER_HISTORY = History(key=REQUEST, payload=("times", "order_id", "total_price"))
-LINE_HISTORY = History(key=LINE, payload=("line_status", "quantity", "unit_price"))
-LINE_STATE_STAGE = Stage(clean=LINE, change_hashes={DSS.change_hash: LINE_HISTORY.payload})
-
-VERSION_COLUMNS = (*INTERVAL, DSS.current_flag, DSS.version)
-
 
 def history_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the history of orders by request: each run closes changed versions and opens new ones."""

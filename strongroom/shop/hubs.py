@@ -6,24 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.conventions import DSS
-from strongroom.operators.hubs import Hub, Link
+from strongroom.operators.hubs import Link
 from strongroom.operators.staging import Stage
 from strongroom.plans.warehouse import Run, Warehouse
-from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, ORDER, PRODUCT, PRODUCT_SOURCES, SUPPLY, Landing
+from strongroom.shop.definitions import CUSTOMER_HUB, CUSTOMER_STAGE, LINE_HUB_KEYS, PRODUCT_HUB, PRODUCT_STAGE
+from strongroom.shop.landing import CUSTOMER_SOURCES, ORDER, PRODUCT_SOURCES, SUPPLY, Landing
 from strongroom.shop.reports import ORIGIN, STAMPS, report
 from strongroom.shop.runs import QUARTER_END, backlogs, daily_run
 from strongroom.sources.audit import LoadReport
 
-PRODUCT_HUB = Hub(hash_key="hub_product_key", business_key=PRODUCT, backdate=False)
-ORDER_HUB = Hub(hash_key="hub_order_key", business_key=ORDER, backdate=False)
-CUSTOMER_HUB = Hub(hash_key="hub_customer_key", business_key=CUSTOMER)
-
-PRODUCT_STAGE = Stage(hash_keys={PRODUCT_HUB.hash_key: PRODUCT})
-CUSTOMER_STAGE = Stage(hash_keys={CUSTOMER_HUB.hash_key: CUSTOMER})
-
-# The hash keys of the hubs that an order line connects.
-LINE_HUB_KEYS = {hub.hash_key: hub.business_key for hub in (ORDER_HUB, CUSTOMER_HUB, PRODUCT_HUB)}
-
 
 def hub_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the product hub: each run adds the products that it has not seen before."""

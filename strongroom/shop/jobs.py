@@ -30,6 +30,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def writes_tables(name: str) -> bool:
-    """Whether a job writes tables, and so takes a `warehouse_dir`."""
-    return "warehouse_dir" in signature(JOBS[name]).parameters
+def takes(name: str, option: str) -> bool:
+    """Whether a job has an option: `warehouse_dir` if it writes tables, `inbox` if it streams."""
+    return option in signature(JOBS[name]).parameters

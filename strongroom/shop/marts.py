@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.conventions import DSS
+from strongroom.conventions import DSS, MIN_TIME
 from strongroom.functions.columns import sum_or_zero, union_all
 from strongroom.functions.hashing import hash_key, zero_hash
 from strongroom.functions.times import timestamp
@@ -19,14 +19,12 @@ from strongroom.operators.survivorship import best_record
 from strongroom.operators.timelines import periods, restatements, satellite_current
 from strongroom.operators.tracking import Presence
 from strongroom.plans.warehouse import Warehouse
-from strongroom.shop.hubs import PRODUCT_STAGE
+from strongroom.shop.definitions import EVENT_ORDER, PRICE_SATELLITE, PRODUCT_STAGE, STOCK_SATELLITE
 from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, SUPPLY, Landing
 from strongroom.shop.reports import report
 from strongroom.shop.runs import QUARTER_END, QUARTER_START
-from strongroom.shop.satellites import PRICE_SATELLITE, STOCK_SATELLITE
 
 MONDAYS = Calendar(QUARTER_START, QUARTER_END.time, timedelta(weeks=1))
-EVENT_ORDER = (DSS.event_time, *DSS.arrival)
 
 
 def current_state_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -47,8 +45,10 @@ def point_in_time_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
     """Write, for every product and Monday, which row of its price and of its stock satellite was in force."""
     landing, key = Landing(spark, landing_dir), PRICE_SATELLITE.key
     products, stock = (PRODUCT_STAGE.rows(landing.read(name)) for name in ("load_product", "load_product_stock"))
-    satellites = {"price_load_datetime": PRICE_SATELLITE.view(products)}
-    satellites["stock_load_datetime"] = STOCK_SATELLITE.view(stock)
+    satellites = {
+        "price_load_datetime": PRICE_SATELLITE.view(products),
+        "stock_load_datetime": STOCK_SATELLITE.view(stock),
+    }
     table = point_in_time(products.select(*key).union(stock.select(*key)), satellites, key, MONDAYS)
     return report(Warehouse(spark, warehouse_dir).replace("pit_product", table), "*")
 
@@ -116,7 +116,7 @@ def order_supplier_bridge(spark: SparkSession, landing_dir: str, warehouse_dir:
     supplies = with_complete_key(landing.cleaned("load_product_supplier", SUPPLY), PRODUCT)
     supplies = supplies.withColumn("hub_supplier_key", hash_key(supplies, ["supplier_code"]))
     # Orders from before a product's first supply row count for that row.
-    earliest = keep_first(supplies, PRODUCT, EVENT_ORDER).withColumn("since", timestamp(datetime.min))
+    earliest = keep_first(supplies, PRODUCT, EVENT_ORDER).withColumn("since", timestamp(MIN_TIME))
     entries = supplies.withColumn("since", F.col(DSS.event_time)).unionByName(earliest)
     supply = Timeline(entries, "since", EVENT_ORDER, ["hub_supplier_key", DSS.is_active])
 

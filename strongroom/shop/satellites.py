@@ -13,23 +13,19 @@ from strongroom.operators.staging import Stage, check_hash_coverage
 from strongroom.operators.tracking import RecordTracking
 from strongroom.plans.backfill import backfill_weekly
 from strongroom.plans.warehouse import Warehouse
-from strongroom.shop.hubs import CUSTOMER_STAGE, PRODUCT_STAGE
-from strongroom.shop.landing import CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, SESSION, SUPPLY, Landing
+from strongroom.shop.definitions import (
+    CUSTOMER_PAYLOAD,
+    CUSTOMER_STAGE,
+    LINE_STATE,
+    PRODUCT_STAGE,
+    STOCK_EVENT_SATELLITE,
+    STOCK_SATELLITE,
+    SUPPLY_SATELLITE,
+    SUPPLY_STAGE,
+)
+from strongroom.shop.landing import CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, SESSION, Landing
 from strongroom.shop.reports import ORIGIN, labelled, report
 from strongroom.shop.runs import backlogs, daily_run, deltas
-from strongroom.shop.stages import CUSTOMER_PAYLOAD
-
-PRICE_SATELLITE = Satellite(key=("hub_product_key",), payload=("list_price",))
-STOCK_SATELLITE = Satellite(key=("hub_product_key",), payload=("displayable_quantity",))
-STOCK_EVENT_SATELLITE = replace(STOCK_SATELLITE, event_time=DSS.event_time)
-# The supplier is part of the payload, so that a product's change of supplier changes the hash.
-SUPPLY_SATELLITE = Satellite(
-    key=("link_supply_key",),
-    driving_key=("hub_product_key",),
-    payload=("supplier_code", DSS.is_active),
-    event_time=DSS.event_time,
-)
-SUPPLY_STAGE = Stage(hash_keys={"link_supply_key": SUPPLY, "hub_product_key": PRODUCT})
 
 
 def satellite_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -96,13 +92,12 @@ def satellite_driving_key_load(spark: SparkSession, landing_dir: str, warehouse_
 
 def satellite_multi_active_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store an order's lines side by side under its hash key, each with versions of its own."""
-    payload = ["line_status", "quantity", "unit_price"]
-    satellite = Satellite(key=["hub_order_key", "line_no"], payload=payload, versioned=True)
+    satellite = Satellite(key=["hub_order_key", "line_no"], payload=LINE_STATE, versioned=True)
     stage = Stage(clean=LINE, hash_keys={"hub_order_key": ORDER})
     warehouse = Warehouse(spark, warehouse_dir)
     for run, lines in backlogs(Landing(spark, landing_dir).read("load_order_line")):
         warehouse.load("sat_order_lines", satellite, stage.rows(lines), run)
-    columns = [*satellite.key, *payload, DSS.load_time, DSS.change_hash, DSS.version]
+    columns = [*satellite.key, *LINE_STATE, DSS.load_time, DSS.change_hash, DSS.version]
     return report(warehouse.read("sat_order_lines"), *columns)
 
 

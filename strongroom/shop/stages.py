@@ -10,27 +10,19 @@ from strongroom.operators.dimensions import rekey_stage
 from strongroom.operators.lookups import lookup
 from strongroom.operators.staging import Join, Lookup, Stage, with_complete_key
 from strongroom.plans.warehouse import Run, Warehouse
-from strongroom.shop.dimensions import PRODUCT_DIMENSION, staged_products
+from strongroom.shop.definitions import (
+    CUSTOMER_PAYLOAD,
+    PRICE_LIST,
+    PRODUCT_DIMENSION,
+    REQUEST_COLUMNS,
+    REQUEST_PAYLOAD,
+    STAGED_REQUEST,
+)
+from strongroom.shop.dimensions import staged_products
 from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, SESSION, SHOP, Landing
 from strongroom.shop.reports import ORIGIN, report
 from strongroom.shop.runs import backlogs
 
-STAGED_SESSION = ("shop_code", "session_id")
-STAGED_REQUEST = (*STAGED_SESSION, "request_id")
-REQUEST_PAYLOAD = ("times", "referrer", "url", "search_engine")
-REQUEST_COLUMNS = ("shop_code", "sid AS session_id", "request_id", *REQUEST_PAYLOAD)
-CUSTOMER_PAYLOAD = ("full_name", "email", "city", "segment", "birth_date", "newsletter")
-
-PRICE_LIST = (
-    DeclaredColumn("shop_code", "varchar(3)", required=True),
-    DeclaredColumn("sku", "varchar(20)", required=True),
-    DeclaredColumn("supplier_code", "varchar(20)", required=True),
-    DeclaredColumn("cost_price", "decimal(9,2)", required=True),
-    DeclaredColumn("min_quantity", "unsigned tinyint"),
-    DeclaredColumn("valid_from", "date", required=True),
-    DeclaredColumn("valid_to", "date"),
-)
-
 
 def stage_request_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the web log incrementally: each run hashes the newest row of every request past the target's mark."""
@@ -126,12 +118,15 @@ def stage_inferred_members_load(spark: SparkSession, landing_dir: str, warehouse
     rows = stage.rows(landing.read("load_order_line"), run.time, tables={"dim_product": warehouse.read("dim_product")})
     staged = warehouse.replace("stage_product_line", rows, run)
     failed = with_complete_key(staged.where(F.col(product.key) == product.zero_key), PRODUCT)
-    warehouse.apply("dim_product", lambda stored: PRODUCT_DIMENSION.infer_members(stored, failed, now=run.time), run)
+    warehouse.infer_members("dim_product", PRODUCT_DIMENSION, failed, run)
     dimension = warehouse.read("dim_product")
     warehouse.apply("stage_product_line", rekey_stage(staged, dimension, product, run.time), run)
 
-    member = {"member_kind": PRODUCT_DIMENSION.member_kind(), "member_sku": F.col("sku")}
-    member["member_load_datetime"] = F.col(DSS.load_time)
+    member = {
+        "member_kind": PRODUCT_DIMENSION.member_kind(),
+        "member_sku": F.col("sku"),
+        "member_load_datetime": F.col(DSS.load_time),
+    }
     members = dimension.withColumns(member).select(product.key, *member)
     lines = lookup(warehouse.read("stage_product_line"), members, [product.key])
     return report(lines, *LINE, "sku", product.key, *member, as_text=["member_load_datetime"])
@@ -161,7 +156,7 @@ def declared_table_load(spark: SparkSession, landing_dir: str, warehouse_dir: st
     warehouse.table("price_list").create(schema_of(declaration))
 
     screened = screen(Landing(spark, landing_dir).read("load_price_feed"), PRICE_LIST)
-    # A filter on the verdict would be pushed to the source and parse every field several times over.
+    # Staging first means that each field is parsed once, not once per target and filter.
     staged = warehouse.replace("stage_price_list", screened)
     fits = F.col(REJECTED_FOR).isNull()
     accepted = warehouse.replace("price_list", conform(staged.where(fits), declaration))

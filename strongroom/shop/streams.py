@@ -1,34 +1,71 @@
-"""Streaming loads. Each job replays a landing table as deliveries and returns the tables that they built.
+"""Streaming loads.
 
-To load a live folder instead, pass the same `load` function to `streaming.loads.start_loading`.
+Given an `inbox`, a job streams the files that have landed under `<inbox>/<landing table>/` since its last
+call. Without one it replays the landing table as a series of deliveries. Either way it returns its tables
+as they then stand. Unless a job says otherwise, batches must land whole and in the order of their load times.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.conventions import DSS
+from strongroom.operators.changes import LoadPattern
 from strongroom.operators.dimensions import Dimension
 from strongroom.operators.facts import Fact
 from strongroom.operators.hubs import Hub, Link
-from strongroom.operators.lookups import lookup
+from strongroom.operators.lookups import dimension_lookup, lookup
 from strongroom.operators.satellites import LatestState, Satellite
 from strongroom.operators.staging import Stage, clean_keys
 from strongroom.operators.tracking import Presence
 from strongroom.plans.warehouse import Run, Warehouse
-from strongroom.shop.dimensions import with_member_keys
-from strongroom.shop.histories import LINE_HISTORY, LINE_STATE_STAGE, VERSION_COLUMNS
-from strongroom.shop.hubs import PRODUCT_STAGE
-from strongroom.shop.landing import CUSTOMER, LINE, ORDER, PRODUCT, REQUEST, SESSION, Landing
-from strongroom.shop.marts import EVENT_ORDER
-from strongroom.shop.reports import INTERVAL, ORIGIN, report, vault_rows
-from strongroom.shop.satellites import STOCK_EVENT_SATELLITE, STOCK_SATELLITE, SUPPLY_SATELLITE, SUPPLY_STAGE
-from strongroom.shop.stages import REQUEST_COLUMNS, REQUEST_PAYLOAD, STAGED_REQUEST, STAGED_SESSION
-from strongroom.streaming.loads import DeliveryLog, staged_into
+from strongroom.shop.definitions import (
+    EVENT_ORDER,
+    LINE_HISTORY,
+    LINE_STATE,
+    LINE_STATE_STAGE,
+    PRODUCT_STAGE,
+    REQUEST_COLUMNS,
+    REQUEST_PAYLOAD,
+    STAGED_REQUEST,
+    STAGED_SESSION,
+    STOCK_EVENT_SATELLITE,
+    STOCK_SATELLITE,
+    SUPPLY_SATELLITE,
+    SUPPLY_STAGE,
+)
+from strongroom.shop.landing import CUSTOMER, LINE, ORDER, PRODUCT, REQUEST, SCHEMAS, SESSION, Landing
+from strongroom.shop.reports import INTERVAL, ORIGIN, VERSION_COLUMNS, report, vault_rows
+from strongroom.streaming.loads import BatchLoad, DeliveryLog, read_landing_stream, staged_into, start_loading
 from strongroom.streaming.replay import replay
 
 
-def stream_stage_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+class _Feed:
+    """Where a job's streams come from, and the warehouse that they load."""
+
+    def __init__(self, spark: SparkSession, landing_dir: str, warehouse_dir: str | None, inbox: str | None):
+        self.landing, self.warehouse, self.inbox = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir), inbox
+
+    def into(self, tables: Mapping[str, LoadPattern], source: str, stage: Stage, **replay_options) -> None:
+        """Stage each micro-batch of a source and load it into the tables."""
+        self.run(next(iter(tables)), source, staged_into(self.warehouse, stage, tables), **replay_options)
+
+    def run(
+        self, name: str, source: str, load: BatchLoad, in_load_order: bool = True, columns: Sequence[str] = ("*",)
+    ) -> None:
+        """Load a source until nothing is left, from the checkpoint of the stream with this name."""
+        folder = self.warehouse.stream_folder(name)
+        if self.inbox is None:
+            replay(self.landing.read(source).select(*columns), load, folder / "replay", in_load_order=in_load_order)
+        else:
+            stream = read_landing_stream(self.warehouse.spark, f"{self.inbox}/{source}", SCHEMAS[source])
+            start_loading(stream, load, (folder / "checkpoint").path).awaitTermination()
+
+
+def stream_stage_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Clean and hash the web log as it lands, in any order, and write each delivery exactly once."""
     stage = Stage(
         columns=REQUEST_COLUMNS,
@@ -37,24 +74,26 @@ def stream_stage_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
     )
     keys = [*stage.hash_keys, *STAGED_REQUEST]
     log = DeliveryLog(payload=[*keys, *REQUEST_PAYLOAD, DSS.record_source, DSS.change_hash])
-    warehouse = Warehouse(spark, warehouse_dir)
-    load = staged_into(warehouse, stage, {"live_stage_request": log})
-    requests = Landing(spark, landing_dir).read("load_web_request")
-    replay(requests, load, warehouse.stream_folder("requests"), in_load_order=False)
-    return report(warehouse.read("live_stage_request"), *keys, *DSS.arrival, DSS.change_hash)
+    feed = _Feed(spark, landing_dir, warehouse_dir, inbox)
+    feed.into({"live_stage_request": log}, "load_web_request", stage, in_load_order=False)
+    return report(feed.warehouse.read("live_stage_request"), *keys, *DSS.arrival, DSS.change_hash)
 
 
-def stream_hub_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_hub_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep the session hub right under an unordered stream: a session's earlier row backdates it when it turns up."""
     hub = Hub(hash_key="hub_session_key", business_key=SESSION, store_tie_order=True)
-    warehouse = Warehouse(spark, warehouse_dir)
-    load = staged_into(warehouse, Stage(hash_keys={hub.hash_key: SESSION}), {"live_hub_session": hub})
-    requests = Landing(spark, landing_dir).read("load_web_request").select(*SESSION, *DSS.lineage)
-    replay(requests, load, warehouse.stream_folder("sessions"), in_load_order=False)
-    return report(warehouse.read("live_hub_session"), *hub.key, *ORIGIN)
+    stage = Stage(hash_keys={hub.hash_key: SESSION})
+    feed = _Feed(spark, landing_dir, warehouse_dir, inbox)
+    columns = [*SESSION, *DSS.lineage]
+    feed.into({"live_hub_session": hub}, "load_web_request", stage, in_load_order=False, columns=columns)
+    return report(feed.warehouse.read("live_hub_session"), *hub.key, *ORIGIN)
 
 
-def stream_vault_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_vault_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream orders into a vault: each micro-batch adds to two hubs, the link between them, and a satellite."""
     hubs = {"hub_request_key": REQUEST, "hub_order_key": ORDER}
     stage = Stage(hash_keys={**hubs, "link_request_order_key": (*REQUEST, "order_id")})
@@ -65,77 +104,74 @@ def stream_vault_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
         "link_request_order": Link(hash_key="link_request_order_key", hub_keys=list(hubs), **insert_only),
         "sat_order": Satellite(key=["hub_order_key"], payload=["total_price"]),
     }
-    warehouse = Warehouse(spark, warehouse_dir)
-    orders = Landing(spark, landing_dir).read("load_request_order")
-    replay(orders, staged_into(warehouse, stage, vault), warehouse.stream_folder("orders"))
-    return report(vault_rows(warehouse, vault), "target", "hash_key", *ORIGIN, "total_price")
+    feed = _Feed(spark, landing_dir, warehouse_dir, inbox)
+    feed.into(vault, "load_request_order", stage)
+    return report(vault_rows(feed.warehouse, vault), "target", "hash_key", *ORIGIN, "total_price")
 
 
-def stream_history_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_history_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Keep the history of order lines up to date: each micro-batch closes and opens versions."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    load = staged_into(warehouse, LINE_STATE_STAGE, {"live_hist_line": LINE_HISTORY})
-    replay(Landing(spark, landing_dir).read("load_order_line"), load, warehouse.stream_folder("line_states"))
-    columns = [*LINE, *LINE_HISTORY.payload, DSS.load_time, *VERSION_COLUMNS]
-    return report(warehouse.read("live_hist_line"), *columns, as_text=INTERVAL)
+    feed = _Feed(spark, landing_dir, warehouse_dir, inbox)
+    feed.into({"live_hist_line": LINE_HISTORY}, "load_order_line", LINE_STATE_STAGE)
+    columns = [*LINE, *LINE_STATE, DSS.load_time, *VERSION_COLUMNS]
+    return report(feed.warehouse.read("live_hist_line"), *columns, as_text=INTERVAL)
 
 
-def stream_satellite_current(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep each product's current stock by business time: corrections replace it, late old reports do not."""
+def stream_satellite_current(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Keep each product's current stock under an unordered stream: corrections replace it, old reports do not."""
     state = LatestState(key=STOCK_SATELLITE.key, payload=STOCK_SATELLITE.payload, order=EVENT_ORDER)
-    warehouse = Warehouse(spark, warehouse_dir)
-    load = staged_into(warehouse, PRODUCT_STAGE, {"live_stock": state})
-    reports = Landing(spark, landing_dir).read("load_product_stock")
-    replay(reports, load, warehouse.stream_folder("current_stock"), in_load_order=False)
-    return report(warehouse.read("live_stock"), *state.key, *state.payload, DSS.event_time, *ORIGIN)
+    feed = _Feed(spark, landing_dir, warehouse_dir, inbox)
+    feed.into({"live_stock": state}, "load_product_stock", PRODUCT_STAGE, in_load_order=False)
+    return report(feed.warehouse.read("live_stock"), *state.key, *state.payload, DSS.event_time, *ORIGIN)
 
 
-def stream_star_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_star_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Stream order lines into a fact. Customers without an account get a placeholder before their line is merged."""
-    landing, warehouse, key = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir), "dim_customer_key"
-    dimension = Dimension(surrogate_key=key, business_key=CUSTOMER)
-    payload = [key, *LINE_HISTORY.payload]
-    fact = Fact(key=LINE, payload=payload, tracked=payload)
-    warehouse.load("live_dim_customer", dimension, landing.customers())
+    feed, key = _Feed(spark, landing_dir, warehouse_dir, inbox), "dim_customer_key"
+    warehouse, dimension = feed.warehouse, Dimension(surrogate_key=key, business_key=CUSTOMER)
+    fact = Fact(key=LINE, payload=[key, *LINE_STATE], tracked=[key, *LINE_STATE])
+    warehouse.load("live_dim_customer", dimension, feed.landing.customers())
 
     def load(lines: DataFrame, run: Run) -> None:
-        keyed = with_member_keys(warehouse, "live_dim_customer", dimension, clean_keys(lines, LINE), run)
+        warehouse.infer_members("live_dim_customer", dimension, lines, run)
+        keyed = dimension_lookup(clean_keys(lines, LINE), warehouse.read("live_dim_customer"), CUSTOMER, key)
         warehouse.load("live_fact_line", fact, keyed, run)
 
-    replay(landing.read("load_order_line"), load, warehouse.stream_folder("sales"))
+    feed.run("live_fact_line", "load_order_line", load)
     members = warehouse.read("live_dim_customer").select(key, *CUSTOMER, dimension.member_kind().alias("member_kind"))
-    lines = lookup(warehouse.read("live_fact_line"), members, [key])
-    return report(lines, *LINE, *members.columns, *LINE_HISTORY.payload)
+    return report(lookup(warehouse.read("live_fact_line"), members, [key]), *LINE, *members.columns, *LINE_STATE)
 
 
-def stream_record_tracking(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep track of which products are on offer, and how often they were dropped, as extracts arrive."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    load = staged_into(warehouse, Stage(clean=PRODUCT), {"live_product_presence": Presence(key=PRODUCT)})
-    replay(Landing(spark, landing_dir).read("load_assortment"), load, warehouse.stream_folder("assortment"))
-    return warehouse.read("live_product_presence")
+def stream_record_tracking(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Keep track of which products are on offer, and how often they were dropped, as whole extracts arrive."""
+    feed = _Feed(spark, landing_dir, warehouse_dir, inbox)
+    feed.into({"live_product_presence": Presence(key=PRODUCT)}, "load_assortment", Stage(clean=PRODUCT))
+    return feed.warehouse.read("live_product_presence")
 
 
 def stream_event_time_satellite_load(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Stream late and corrected reports into the stock satellite and, along a driving key, the supply satellite.
 
     Each micro-batch is condensed on both time axes against what earlier ones stored.
     """
-    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    satellites = {"live_sat_stock": STOCK_EVENT_SATELLITE, "live_sat_supply": SUPPLY_SATELLITE}
-
-    def stream(source: str, stage: Stage, target: str) -> None:
-        load = staged_into(warehouse, stage, {target: satellites[target]})
-        replay(landing.read(source), load, warehouse.stream_folder(target))
-
-    warehouse.in_parallel(
+    feed = _Feed(spark, landing_dir, warehouse_dir, inbox)
+    stock, supply = {"live_sat_stock": STOCK_EVENT_SATELLITE}, {"live_sat_supply": SUPPLY_SATELLITE}
+    feed.warehouse.in_parallel(
         [
-            partial(stream, "load_product_stock", PRODUCT_STAGE, "live_sat_stock"),
-            partial(stream, "load_product_supplier", SUPPLY_STAGE, "live_sat_supply"),
+            partial(feed.into, stock, "load_product_stock", PRODUCT_STAGE),
+            partial(feed.into, supply, "load_product_supplier", SUPPLY_STAGE),
         ]
     )
     payloads = [*STOCK_EVENT_SATELLITE.payload, *SUPPLY_SATELLITE.payload]
     columns = ["target", "hash_key", "hub_product_key", *payloads, DSS.event_time, *DSS.lineage, DSS.change_hash]
-    return report(vault_rows(warehouse, satellites), *columns)
+    return report(vault_rows(feed.warehouse, stock | supply), *columns)

@@ -15,13 +15,20 @@ from strongroom.operators.lookups import lookup
 from strongroom.operators.satellites import Satellite
 from strongroom.operators.staging import Lookup, Stage, with_complete_key
 from strongroom.operators.timelines import effectivity_timeline, satellite_current, satellite_timeline
-from strongroom.shop.dimensions import PRODUCT_DIMENSION
-from strongroom.shop.facts import line_amount
-from strongroom.shop.hubs import CUSTOMER_HUB, CUSTOMER_STAGE, PRODUCT_STAGE
+from strongroom.shop.definitions import (
+    CUSTOMER_HUB,
+    CUSTOMER_STAGE,
+    PRICE_SATELLITE,
+    PRODUCT_DIMENSION,
+    PRODUCT_STAGE,
+    STOCK_EVENT_SATELLITE,
+    SUPPLY_SATELLITE,
+    SUPPLY_STAGE,
+    line_amount,
+)
 from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, SCHEMAS, Landing
 from strongroom.shop.reports import BUSINESS_INTERVAL, INTERVAL, report
 from strongroom.shop.runs import QUARTER_END
-from strongroom.shop.satellites import PRICE_SATELLITE, STOCK_EVENT_SATELLITE, SUPPLY_SATELLITE, SUPPLY_STAGE
 from strongroom.sources.catalog import as_view
 from strongroom.sources.readers import read_source
 

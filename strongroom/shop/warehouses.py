@@ -24,13 +24,22 @@ from strongroom.operators.timelines import satellite_current
 from strongroom.plans.model import ModelRun
 from strongroom.plans.model_file import ModelFile
 from strongroom.plans.warehouse import Run, Warehouse
-from strongroom.shop.facts import line_amount
-from strongroom.shop.histories import LINE_HISTORY, LINE_STATE_STAGE, ORDER_HISTORY
-from strongroom.shop.hubs import CUSTOMER_HUB, LINE_HUB_KEYS, ORDER_HUB, PRODUCT_HUB, PRODUCT_STAGE
+from strongroom.shop.definitions import (
+    CUSTOMER_HUB,
+    LINE_HISTORY,
+    LINE_HUB_KEYS,
+    LINE_STATE,
+    LINE_STATE_STAGE,
+    ORDER_HISTORY,
+    ORDER_HUB,
+    PRODUCT_HUB,
+    PRODUCT_STAGE,
+    STOCK_SATELLITE,
+    line_amount,
+)
 from strongroom.shop.landing import CUSTOMER, LINE, ORDER, PRODUCT, REQUEST, SHOP, Landing
 from strongroom.shop.reports import INTERVAL, ORIGIN, labelled, report, vault_rows
 from strongroom.shop.runs import QUARTER_END, RUNS, backlogs, deltas, new_in
-from strongroom.shop.satellites import STOCK_SATELLITE
 from strongroom.sources.catalog import as_view
 
 
@@ -54,12 +63,12 @@ def raw_vault_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | N
         "hub_customer": replace(CUSTOMER_HUB, match_on_hash=True),
         "hub_product": replace(PRODUCT_HUB, match_on_hash=True),
         "link_line": link,
-        "sat_line": Satellite(key=[link.hash_key], payload=LINE_HISTORY.payload),
+        "sat_line": Satellite(key=[link.hash_key], payload=LINE_STATE),
     }
     stage = Stage(
-        columns=[*LINE, "customer_id", "sku", *LINE_HISTORY.payload],
+        columns=[*LINE, "customer_id", "sku", *LINE_STATE],
         hash_keys={link.hash_key: (*LINE, "customer_id", "sku"), **LINE_HUB_KEYS},
-        change_hashes={DSS.change_hash: LINE_HISTORY.payload},
+        change_hashes={DSS.change_hash: LINE_STATE},
     )
     warehouse = Warehouse(spark, warehouse_dir)
     for run, lines in backlogs(Landing(spark, landing_dir).read("load_order_line")):
@@ -77,7 +86,7 @@ def load_sales_star(warehouse: Warehouse, landing: Landing, run: Run) -> None:
         source, dimension = SALES_DIMENSIONS[name]
         key = dimension.business_key
         warehouse.load(name, dimension, with_complete_key(new_in(run, landing.cleaned(source, key)), key), run)
-        warehouse.apply(name, partial(dimension.infer_members, facts=with_complete_key(lines, key), now=run.time), run)
+        warehouse.infer_members(name, dimension, with_complete_key(lines, key), run)
         return Lookup(name, key, dimension.surrogate_key)
 
     lookups = warehouse.in_parallel(partial(load_dimension, name) for name in SALES_DIMENSIONS)
@@ -191,10 +200,10 @@ def _load_line_states(warehouse: Warehouse, runs: Iterable[tuple[Run, DataFrame]
     targets = {
         "hub": Hub(hash_key="hub_line_key", business_key=LINE, backdate=False),
         "history": LINE_HISTORY,
-        "fact_upsert": Fact(key=LINE, payload=LINE_HISTORY.payload),
-        "fact_replace": Fact(key=LINE, payload=LINE_HISTORY.payload, replace_changed=True),
+        "fact_upsert": Fact(key=LINE, payload=LINE_STATE),
+        "fact_replace": Fact(key=LINE, payload=LINE_STATE, replace_changed=True),
     }
-    stage = replace(LINE_STATE_STAGE, columns=[*LINE, *LINE_HISTORY.payload], hash_keys={"hub_line_key": LINE})
+    stage = replace(LINE_STATE_STAGE, columns=[*LINE, *LINE_STATE], hash_keys={"hub_line_key": LINE})
     for run, lines in runs:
         warehouse.load_all(targets, warehouse.replace("stage_line_state", stage.rows(lines), run), run)
     loads = warehouse.audit.read().where(F.col("target").isin(*targets))

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from strongroom.shop import plain_sql
-from strongroom.shop.catalog import JOBS
+from strongroom.shop.jobs import JOBS
 from tests.hostile_landing import write_landing
 from tests.support import assert_matches_sql, database, slicing_session
 

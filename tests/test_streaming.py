@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from strongroom import Stage
 from strongroom.shop import plain_sql, streams
-from strongroom.shop.satellites import STOCK_EVENT_SATELLITE, SUPPLY_SATELLITE
+from strongroom.shop.definitions import STOCK_EVENT_SATELLITE, SUPPLY_SATELLITE
+from strongroom.shop.landing import SCHEMAS
 from strongroom.streaming.loads import DeliveryLog, read_landing_stream, staged_into, start_loading
 from strongroom.streaming.replay import replay
 from tests.hostile_landing import write_landing
 from tests.satellite_model import Row, model_load
-from tests.support import ARRIVAL, bag, database, day, frame
+from tests.support import ARRIVAL, bag, database, day, frame, plan_of
 
 DDL = f"v string, {ARRIVAL}"
 
@@ -90,3 +91,22 @@ def test_streamed_event_time_satellites_equal_the_model(spark, tmp_path):
             stored += model_load(satellite, stored, batch)
         expected += [(target, row.load, row.seq) for row in stored]
     assert bag(result, "target", "dss_load_datetime", "dss_sequence_no") == bag(expected)
+
+
+def test_a_job_follows_a_live_inbox_from_its_checkpoint(spark, warehouse, tmp_path):
+    def land_and_load(quantity, event_day, load_day):
+        row = ("DE", "tea", quantity, day(event_day), day(load_day), 1, "wms")
+        landed = frame(spark, SCHEMAS["load_product_stock"], [row])
+        landed.write.mode("append").parquet(str(tmp_path / "inbox" / "load_product_stock"))
+        table = streams.stream_satellite_current(spark, str(tmp_path), warehouse.folder.path, str(tmp_path / "inbox"))
+        return table.first().displayable_quantity
+
+    assert [land_and_load(5, 3, 3), land_and_load(9, 2, 4), land_and_load(7, 3, 5)] == [5, 5, 7]
+    assert bag(warehouse.audit.read(), "run_no", "inserted", "updated") == bag([(1, 1, 0), (2, 0, 0), (3, 0, 1)])
+
+
+def test_micro_batches_are_loaded_with_adaptive_execution(feed):
+    plans = []
+    feed.deliver(("a", day(1), 1))
+    feed.run(lambda rows, run: plans.append(plan_of(rows.distinct())))
+    assert "AdaptiveSparkPlan" in plans[0]
