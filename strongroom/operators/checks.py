@@ -13,8 +13,8 @@ from strongroom.functions.keys import key_is_complete
 from strongroom.functions.text import empty_as_null
 from strongroom.functions.times import end_before, timestamp
 from strongroom.operators.declared import DeclaredColumn
-from strongroom.operators.lookups import Timeline, as_of_lookup, lookup
-from strongroom.operators.pruning import touched_rows
+from strongroom.operators.lookups import Timeline, as_of_lookup
+from strongroom.operators.pruning import possible_matches, touched_rows
 from strongroom.operators.series import Series, following, position, running_max
 from strongroom.operators.staging import clean_keys, high_water_mark, with_complete_key
 
@@ -42,11 +42,11 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], payload: Sequence[str], n
     resends; several payloads are conflicts. `clash_in_batch` says that one batch has the key twice.
     """
     # Counting distinct values multiplies the rows to shuffle, so the many unique keys are ruled out first.
-    # That is done by hash, which is narrow and lets null keys through; the count at the end is exact.
+    # That is done by hash, which is narrow but lets a few through; the count at the end is exact.
     hashed = rows.select(*unique(key, names.arrival, payload), F.xxhash64(*key).alias("_hash"))
     shared = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
     counted = (
-        lookup(hashed, shared, ["_hash"], "left_semi")
+        possible_matches(hashed, shared, ["_hash"])
         .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),

@@ -42,7 +42,7 @@ def pick(rows: DataFrame, group: Sequence[str], order: Sequence[str], extreme: E
     if not ranked:
         return rows.groupBy(*group).agg(F.count("*").alias("_rows")).select(*rows.columns)
     picked = rows.groupBy(*group).agg(extreme(F.struct(*ranked)).alias("_row"))
-    return picked.select(*(name if name in group else f"_row.{name}" for name in rows.columns))
+    return picked.selectExpr(*(name if name in group else f"_row.{name}" for name in rows.columns))
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = DSS.arrival) -> DataFrame:

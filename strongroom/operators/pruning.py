@@ -1,7 +1,7 @@
 """Keeping the bulk of a large table out of the shuffle when only a few of its keys matter.
 
 The few keys are folded into a Bloom filter, one row per 64-bit word, and the table is checked against
-it as it is scanned. That is skipped where the table is hardly larger than the rows with those keys.
+it as it is scanned.
 """
 
 from collections.abc import Sequence
@@ -21,9 +21,14 @@ _ALWAYS_WORTH_PRUNING = 1024**3
 _MUCH_LARGER = 4
 
 
+def possible_matches(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table's rows whose key is among the wanted rows, and possibly others. Null matches null."""
+    return _filtered(table, wanted, key, "left_semi")
+
+
 def touched_rows(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table's rows whose key is among the wanted rows, and possibly others."""
-    return _filtered(table, wanted, key, "left_semi") if _is_worth_pruning(table, wanted) else table
+    """The `possible_matches`, or the whole table where it is hardly larger than the wanted rows."""
+    return possible_matches(table, wanted, key) if _is_worth_pruning(table, wanted) else table
 
 
 def without_rows(table: DataFrame, unwanted: DataFrame, key: Sequence[str], *conditions: Column) -> DataFrame:
