@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.conventions import DSS, ZERO_KEY, SystemColumns
+from strongroom.conventions import DSS, MAX_TIME, ZERO_KEY, SystemColumns
 from strongroom.functions.columns import Expression, all_of, expression, union_all, unique
+from strongroom.functions.times import timestamp
 from strongroom.operators.series import Series, running_max
 from strongroom.operators.sizing import is_small
 from strongroom.sources.folders import materialize
@@ -105,6 +106,7 @@ def range_lookup(
     """
     timeline = Timeline(versions, names.start_time, [names.end_time, names.start_time], [key, *attributes])
     found = as_of_lookup(rows, on, at, _version=timeline)
-    version = F.when(F.col("_version")[names.end_time] >= F.col(at), F.col("_version"))
+    end = F.col("_version")[names.end_time]
+    version = F.when((end >= F.col(at)) | (end == timestamp(MAX_TIME)), F.col("_version"))
     added = {column or key: F.coalesce(version[key], F.lit(zero_key)), **{name: version[name] for name in attributes}}
     return found.withColumns(added).drop("_version")

@@ -17,7 +17,6 @@ from strongroom.operators.sizing import input_bytes, is_small
 # back about 97% of the other rows; with far more it lets all through, which costs time but no rows.
 _WORD_BITS = 22
 _BITS_PER_KEY = 4
-_ALWAYS_WORTH_PRUNING = 1024**3
 _MUCH_LARGER = 4
 
 
@@ -27,7 +26,7 @@ def possible_matches(table: DataFrame, wanted: DataFrame, key: Sequence[str]) ->
 
 
 def touched_rows(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `possible_matches`, or the whole table where it is hardly larger than the wanted rows."""
+    """The `possible_matches`, or the whole table where it is hardly larger than what the wanted rows are read from."""
     return possible_matches(table, wanted, key) if _is_worth_pruning(table, wanted) else table
 
 
@@ -40,7 +39,7 @@ def without_rows(table: DataFrame, unwanted: DataFrame, key: Sequence[str], *con
 
 
 def _is_worth_pruning(table: DataFrame, few: DataFrame) -> bool:
-    return not is_small(table) and input_bytes(table) >= min(_MUCH_LARGER * input_bytes(few), _ALWAYS_WORTH_PRUNING)
+    return not is_small(table) and input_bytes(table) >= _MUCH_LARGER * input_bytes(few)
 
 
 def _filtered(table: DataFrame, few: DataFrame, key: Sequence[str], how: str) -> DataFrame:

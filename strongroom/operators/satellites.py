@@ -84,7 +84,12 @@ class Satellite(LoadPattern):
             [names.change_hash],
         )
         offered = select_keyed(self._hashed(staged), self.key, columns, ties)
-        added = (self._added_in_one_pass if one_per_load_time else self._added_step_by_step)(offered, stored, ties)
+        if not one_per_load_time:
+            added = self._rows_on_any_axis(offered, stored, ties)
+        elif self.versioned:
+            added = self._versions_in_load_order(offered, stored, ties)
+        else:
+            added = self._changes_in_load_order(offered, stored, ties)
         start = F.col(names.load_time).alias(names.start_time)
         rows = added.select(*columns, start, *([names.version] if self.versioned else []))
         return Changes.appending(audit_stamp(rows, now, names.create_time))
@@ -95,51 +100,53 @@ class Satellite(LoadPattern):
             return staged.withColumn(usual, F.col(self.change_hash))
         return staged if usual in staged.columns else staged.withColumn(usual, change_hash(staged, self.payload))
 
-    def _added_in_one_pass(self, offered: DataFrame, stored: DataFrame | None, ties: list[str]) -> DataFrame:
-        """Skip what is loaded, condense and number in one series, which the stored rows are part of."""
-        names, is_offered = self.names, F.col(_OFFERED)
-        known = [names.load_time, names.change_hash, *([names.version] if self.versioned else [])]
-        rows = _among_stored(offered, stored, self.key, known)
-        stored_versions = F.lit(0)
-        if not self.versioned:
-            # A stored row displaces the offered rows of its own load time.
-            series = Series.of(rows, self.key, [names.load_time], first_by=[_OFFERED, *ties])
-        else:
-            series = Series.of(rows, self.key, [_OFFERED, names.load_time], first_by=ties)
-        if self.versioned and stored is not None:
-            head = F.col("_head")
-            series = series.annotate(_head=running_max(F.when(~is_offered, F.struct(names.load_time, names.version))))
-            series = series.where(~is_offered | head.isNull() | (F.col(names.load_time) > head[names.load_time]))
-            stored_versions = F.coalesce(head[names.version], F.lit(0))
-        if not self.compare_stored:
-            series = series.where(is_offered)
-        series = series.changes(names.change_hash).where(is_offered)
-        if not self.versioned:
-            return series.rows
-        numbered = series.annotate(_position=position()).rows
-        return numbered.withColumn(names.version, (stored_versions + F.col("_position")).cast("int"))
-
-    def _added_step_by_step(self, offered: DataFrame, stored: DataFrame | None, ties: list[str]) -> DataFrame:
-        """The way for satellites that can hold several rows of a key for one load time."""
+    def _changes_in_load_order(self, offered: DataFrame, stored: DataFrame | None, ties: list[str]) -> DataFrame:
+        """Condense in one series with the stored rows, each of which displaces the offered rows of its load time."""
+        names = self.names
+        known = None if stored is None else stored.select(*self.key, names.load_time, names.change_hash)
+        rows = _among_stored(offered, known, self.key)
+        return self._condensed(Series.of(rows, self.key, [names.load_time], first_by=[_OFFERED, *ties])).rows
+
+    def _versions_in_load_order(self, offered: DataFrame, stored: DataFrame | None, ties: list[str]) -> DataFrame:
+        """Condense and number in one series that the stored rows lead, so that each offered row sees their last."""
+        names, is_stored, head = self.names, ~F.col(_OFFERED), F.col("_head")
+        known = None if stored is None else stored.select(*self.key, names.load_time, names.change_hash, names.version)
+        rows = _among_stored(offered, known, self.key)
+        series, version = Series.of(rows, self.key, [_OFFERED, names.load_time], first_by=ties), F.col("_position")
+        if stored is not None:
+            series = series.annotate(_head=running_max(F.when(is_stored, F.struct(names.load_time, names.version))))
+            series = series.where(is_stored | head.isNull() | (F.col(names.load_time) > head[names.load_time]))
+            version += F.coalesce(head[names.version], F.lit(0))
+        numbered = self._condensed(series).annotate(_position=position())
+        return numbered.rows.withColumn(names.version, version.cast("int"))
+
+    def _condensed(self, series: Series) -> Series:
+        compared = series if self.compare_stored else series.where(F.col(_OFFERED))
+        return compared.changes(self.names.change_hash).where(F.col(_OFFERED))
+
+    def _rows_on_any_axis(self, offered: DataFrame, stored: DataFrame | None, ties: list[str]) -> DataFrame:
+        """Skip, condense and number step by step, for satellites that can hold several rows per load time."""
         names = self.names
         arrival = [names.load_time, *ties]
+        order = unique(arrival, [self.event_time] if self.event_time else [], [names.change_hash])
         rows = offered if stored is None else satellite_guard(offered, stored, self.key, self.versioned, names)
         if self.condense:
-            compared = stored if self.compare_stored else None
-            by_load = condense(rows, self.key, names.load_time, ties, compared, names)
-            by_event = condense(rows, self.driving_key or self.key, self.event_time, arrival, compared, names)
+            # Both axes get the same columns, so that they can share a shuffle if they share their key.
+            compare = stored is not None and self.compare_stored
+            known = stored.select(*unique(self.key, self.driving_key, order)) if compare else None
+            by_load = condense(rows, self.key, names.load_time, ties, known, names)
+            by_event = condense(rows, self.driving_key or self.key, self.event_time, arrival, known, names)
             rows = by_load.unionByName(by_event)
         if self.versioned:
-            order = unique(arrival, present(rows, [self.event_time]), [names.change_hash])
             return number_versions(materialize_if_large(rows), stored, self.key, order, names)
         return rows.distinct()
 
 
-def _among_stored(offered: DataFrame, stored: DataFrame | None, key: Sequence[str], known: Sequence[str]) -> DataFrame:
-    """The offered rows, and the `known` columns of the stored rows that they may follow."""
+def _among_stored(offered: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """The offered rows, and the stored rows that they may follow."""
     parts = [offered.withColumn(_OFFERED, F.lit(True))]
     if stored is not None:
-        parts.append(touched_rows(stored, offered, key).select(*unique(key, known), F.lit(False).alias(_OFFERED)))
+        parts.append(touched_rows(stored, offered, key).withColumn(_OFFERED, F.lit(False)))
     return union_all(parts, fill_missing=True)
 
 
@@ -153,11 +160,11 @@ def condense(
 ) -> DataFrame:
     """The rows that change their key's hash along one time axis, on which `stored` rows also lie.
 
-    Of the rows with one key and time only the first by `tie_order` is on the axis.
+    Of the rows with one key and time only the first by `tie_order` is on the axis. The stored rows
+    need no payload.
     """
-    candidates = _among_stored(rows, stored, key, [time, *tie_order, names.change_hash])
-    series = Series.of(candidates, key, [time], first_by=[*tie_order, _OFFERED]).changes(names.change_hash)
-    return series.rows.where(_OFFERED).drop(_OFFERED)
+    series = Series.of(_among_stored(rows, stored, key), key, [time], first_by=[*tie_order, _OFFERED])
+    return series.changes(names.change_hash).rows.where(_OFFERED).select(*rows.columns)
 
 
 def key_heads(stored: DataFrame, key: Sequence[str], names: SystemColumns = DSS) -> DataFrame:
@@ -216,9 +223,8 @@ def mark_repeats(satellite: DataFrame, key: Sequence[str], names: SystemColumns
         .derive(is_repeat=~is_change("_before", [names.change_hash]))
         .annotate(_version=running_sum(counts))
     )
-    return series.rows.withColumn(names.version, F.when(counts, F.col("_version").cast("int"))).drop(
-        "_before", "_version"
-    )
+    version = F.when(counts, F.col("_version").cast("int"))
+    return series.rows.withColumn(names.version, version).drop("_before", "_version")
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -53,7 +53,7 @@ def sequence_load_time(rows: DataFrame, names: SystemColumns = DSS) -> DataFrame
 
 def high_water_mark(target: DataFrame | None, names: SystemColumns = DSS) -> datetime:
     """The latest load time that the target holds, or the beginning of time."""
-    latest = None if target is None else target.agg(F.max(names.load_time)).first()[0]
+    latest = None if target is None else target.agg(timestamp(F.max(names.load_time))).first()[0]
     return latest or MIN_TIME
 
 

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once and be run again, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -66,7 +66,7 @@ POOLS_BY_TYPE = {
     "string": TEXTS,
     "decimal(18,2)": PRICES,
     "date": DAYS,
-    "timestamp_ntz": [*TIMES, None],
+    "timestamp_ntz": [*TIMES, datetime.min, datetime.max, None],
     "double": [1.5, None],
 }
 HOT_KEY = {"shop_code": "DE", "sku": "B", "order_id": "B", "supplier_code": "S1"}

@@ -54,7 +54,7 @@ def result(results, job, tables):
 
 @pytest.fixture
 def ask(folders, tables):
-    return lambda query: database(folders[tables]).sql(plain_sql.complete(query)).fetchall()
+    return lambda name: database(folders[tables]).sql(STATEMENTS[name]).fetchall()
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if job not in (*OPEN_KEYS, *ESTIMATES, *TESTED_ELSEWHERE)])
@@ -81,15 +81,7 @@ def test_session_keys_have_no_gaps_after_either_run(result):
 
 @pytest.mark.parametrize("job", ["approx_key_counts"])
 def test_key_counts_are_close(result, ask):
-    exact = ask("""
-        WITH keyed AS (
-            SELECT dss_load_datetime::DATE AS load_date, unnest(['session', 'request']) AS hub,
-                unnest([(shop_code, sid, 0), (shop_code, sid, request_id)]) AS key
-            FROM web_request
-        )
-        SELECT hub, load_date, count(*), count(DISTINCT key),
-            (SELECT count(DISTINCT key) FROM keyed p WHERE p.hub = k.hub AND p.load_date <= k.load_date)
-        FROM keyed k GROUP BY hub, load_date ORDER BY ALL""")
+    exact = sorted(ask("exact_key_counts"))
     estimated = sorted(tuple(row.values()) for row in result.to_pylist())
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for estimates, counts in zip(estimated, exact):
@@ -98,12 +90,7 @@ def test_key_counts_are_close(result, ask):
 
 @pytest.mark.parametrize("job", ["approx_hot_keys"])
 def test_hot_keys_are_all_found(result, ask):
-    exact = ask("""
-        SELECT *, count(*), sum(count(*)) OVER (PARTITION BY table_name) FROM (
-            SELECT 'load_web_request' AS table_name, concat_ws('||', shop_code, sid) AS business_key FROM web_request
-            UNION ALL SELECT 'load_product_stock', concat_ws('||', shop_code, sku) FROM stock
-            UNION ALL SELECT 'load_order_line', concat(customer_key) FROM order_line
-        ) GROUP BY table_name, business_key""")
+    exact = ask("exact_rows_per_key")
     reported = {(row["table_name"], row["business_key"]): row for row in result.to_pylist()}
     for table, key, count, total in exact:
         if row := reported.pop((table, key), None):
@@ -117,11 +104,7 @@ def test_hot_keys_are_all_found(result, ask):
 
 @pytest.mark.parametrize("job", ["approx_load_delay_percentiles"])
 def test_delay_percentiles_have_the_right_rank(result, ask):
-    exact = ask("""
-        SELECT table_name, dss_record_source, list(floor(epoch_us(dss_load_datetime - happened) / 1e6)::BIGINT) FROM (
-            SELECT 'load_web_request' AS table_name, times AS happened, * FROM web_request
-            UNION ALL BY NAME SELECT 'load_product_stock' AS table_name, dss_event_datetime AS happened, * FROM stock
-        ) WHERE happened IS NOT NULL GROUP BY ALL""")
+    exact = ask("exact_load_delays")
     rows = {(row["table_name"], row["dss_record_source"]): row for row in result.to_pylist()}
     assert len(rows) == len(exact)
     for table, source, delays in exact:

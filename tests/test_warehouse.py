@@ -1,11 +1,13 @@
 """Tables, sources, the audit table, and what happens when a load fails or is repeated."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from strongroom import Changes, Fact, LoadFailed, Run, Satellite, Warehouse, as_view, read_source
+from strongroom import Changes, Dimension, Fact, LoadFailed, Run, Satellite, Warehouse, as_view, read_source
 from strongroom.plans.backfill import backfill_weekly
 from strongroom.sources.catalog import append_to_table
 from strongroom.sources.folders import materialize
@@ -83,6 +85,21 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, warehouse, rows):
     assert audit == bag([(1, 1, 1, None, None), (2, -2, 0, "write", True), (3, 1, 2, None, None)])
 
 
+def test_tasks_that_die_and_run_again_change_neither_keys_nor_counts(spark, warehouse):
+    @F.udf("bigint")
+    def dying_once(number):
+        # The fault is made up for the test.
+        if number % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return number
+
+    dimension = Dimension(surrogate_key="sk", business_key=["id"], unknown_member=False)
+    changes = dimension.changes(None, spark.range(2000, numPartitions=2), day(1))
+    report = warehouse.apply("dim", replace(changes, rows=changes.rows.withColumn("id", dying_once("id"))))
+    assert report.inserted == 2000
+    assert bag(warehouse.read("dim")) == bag(changes.applied_to(None))
+
+
 def test_loads_report_their_counts(warehouse, rows):
     warehouse.load("t", FACT, rows(a=1, b=1))
     report = warehouse.load("t", FACT, rows(a=1, b=2, c=3, d=4), Run(7, day(7)))
