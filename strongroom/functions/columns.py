@@ -1,6 +1,6 @@
 """Small helpers for lists of column names and for expressions given as SQL text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -8,6 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Expression = Column | str
+JoinColumns = Sequence[str] | Mapping[str, str]
+
+
+def column_pairs(on: JoinColumns) -> dict[str, str]:
+    """Join columns as {own name: name in the other table}. A plain list means the same names."""
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
 def expression(value: Expression) -> Column:

@@ -3,45 +3,23 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from strongroom.conventions import ACTION, DSS, INSERT, KEEP, MIN_TIME, UPDATE, ZERO_KEY, SystemColumns
-from strongroom.functions.columns import Expression, expression, present, unique
+from strongroom.functions.columns import Expression, JoinColumns, column_pairs, expression, present, required, unique
 from strongroom.functions.hashing import is_hex, zero_hash
 from strongroom.functions.times import timestamp
 from strongroom.operators.changes import Changes, LoadPattern, new_rows, select_keyed, upserts
-from strongroom.operators.lookups import JoinColumns, column_pairs, dimension_lookup
-from strongroom.operators.sizing import materialize_if_large, shuffle_partitions
-from strongroom.operators.staging import Lookup, audit_stamp
+from strongroom.operators.lookups import dimension_lookup
+from strongroom.operators.pruning import touched_rows
+from strongroom.operators.staging import Lookup
+from strongroom.operators.surrogates import assign_surrogate_keys
 
 UNKNOWN_TEXT = "unknown"
 
-_BUCKETS_PER_PARTITION = 8
-_MAX_BUCKETS = 16_384
-
-
-def assign_surrogate_keys(rows: DataFrame, column: str, business_key: Sequence[str], after: int = 0) -> DataFrame:
-    """Fill the nulls of `column` with the numbers that follow `after`, without gaps.
-
-    Rows are dealt into buckets by a hash of their unique business key and numbered within each; only
-    the bucket sizes are collected. A row's number depends on the data alone, not on how it is
-    partitioned, so a task that is run again hands out the same keys.
-    """
-    rows = materialize_if_large(rows)
-    buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BUCKETS)
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*business_key), F.lit(buckets)).cast("int"))
-    sizes = dict(dealt.where(F.col(column).isNull()).groupBy("_bucket").count().collect())
-    if not sizes:
-        return rows
-    offsets = accumulate((sizes.get(bucket, 0) for bucket in range(buckets - 1)), initial=after)
-    offset = F.from_json(F.lit(str(list(offsets))), "array<bigint>")[F.col("_bucket")]
-    within_bucket = Window.partitionBy("_bucket").orderBy(F.asc_nulls_first(column), *business_key)
-    return dealt.withColumn(column, F.coalesce(column, offset + F.row_number().over(within_bucket))).drop("_bucket")
-
 
 @dataclass(frozen=True, kw_only=True)
 class Dimension(LoadPattern):
@@ -75,25 +53,8 @@ class Dimension(LoadPattern):
             raise ValueError("a dimension needs a business key")
 
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
-        names = self.names
-        tracked, order = self._tracked(staged, self.tracked), present(staged, names.arrival)
-        origin = present(staged, [names.load_time, names.record_source, names.change_hash])
-        flags = [self.inferred_flag] if self.inferred_flag else []
-        stamps = [names.create_time, names.update_time]
-        columns = unique([self.surrogate_key], self.business_key, self.attributes, origin, tracked, flags, stamps)
-
-        own_key = F.col(self.supplied_key) if self.supplied_key else F.lit(None)
-        prepared = staged.withColumns({self.surrogate_key: own_key.cast("bigint")} | dict.fromkeys(flags, F.lit(False)))
-        offered = select_keyed(audit_stamp(prepared.drop(*stamps), now, *stamps), self.business_key, columns, order)
-        members = None if stored is None else self.members(stored)
-        if members is not None and names.load_time in origin:
-            # A delivery completes a placeholder even if all that it tracks is null.
-            offered = offered.withColumn("_is_placeholder", F.lit(False))
-            members = members.withColumn("_is_placeholder", self.is_placeholder())
-            tracked = [*tracked, "_is_placeholder"]
-        kept = [self.surrogate_key, names.create_time, *flags]
-        rows = upserts(offered, members, self.business_key, order, tracked, kept).select(*columns, ACTION)
-
+        tracked = self._tracked(staged, self.tracked)
+        rows = self._new_and_changed(stored, staged, tracked, now)
         highest_key, has_unknown_member = self._key_range(stored)
         if not self.supplied_key:
             rows = assign_surrogate_keys(rows, self.surrogate_key, self.business_key, highest_key)
@@ -129,8 +90,9 @@ class Dimension(LoadPattern):
         zero hash, so the member's first delivery overwrites it.
         """
         pairs = column_pairs(on or self.business_key)
-        wanted = facts.select(*(F.col(own).alias(name) for own, name in pairs.items())).dropna().distinct()
-        missing = new_rows(wanted, self.members(stored), self.business_key)
+        wanted = facts.select(*(F.col(own).alias(name) for own, name in pairs.items())).dropna()
+        known = touched_rows(self.members(stored), wanted, self.business_key)
+        missing = new_rows(wanted.distinct(), known, self.business_key)
         values = {name: F.col(name) for name in self.business_key}
         if self.inferred_flag:
             values[self.inferred_flag] = F.lit(True)
@@ -143,6 +105,35 @@ class Dimension(LoadPattern):
             rows = assign_surrogate_keys(rows, self.surrogate_key, self.business_key, self._key_range(stored)[0])
         return Changes.appending(rows)
 
+    def _new_and_changed(
+        self, stored: DataFrame | None, staged: DataFrame, tracked: list[str], now: datetime | None
+    ) -> DataFrame:
+        """The members to insert or update. Keys that are to be generated are still null."""
+        names = self.names
+        permanent = {self.surrogate_key: self._initial_key(), names.create_time: timestamp(now)}
+        if self.inferred_flag:
+            permanent[self.inferred_flag] = F.lit(False)
+        added = {**permanent, names.update_time: timestamp(now)}
+        origin = present(staged, [names.load_time, names.record_source, names.change_hash])
+        columns = unique([self.surrogate_key], self.business_key, self.attributes, origin, tracked, added)
+        order = present(staged, names.arrival)
+        offered = select_keyed(staged.withColumns(added), self.business_key, columns, order)
+
+        members = None if stored is None else self.members(stored)
+        if members is not None and names.load_time in origin:
+            # A delivery completes a placeholder even if all that it tracks is null.
+            offered = offered.withColumn("_is_placeholder", F.lit(False))
+            members = members.withColumn("_is_placeholder", self.is_placeholder())
+            tracked = [*tracked, "_is_placeholder"]
+        return upserts(offered, members, self.business_key, order, tracked, list(permanent)).select(*columns, ACTION)
+
+    def _initial_key(self) -> Column:
+        if not self.supplied_key:
+            return F.lit(None).cast("bigint")
+        key = required(F.col(self.supplied_key).cast("bigint"), self.supplied_key)
+        is_taken = F.lit(self.unknown_member) & (key == self.zero_key)
+        return F.when(is_taken, F.raise_error(F.lit(f"{self.supplied_key} must not be the zero key"))).otherwise(key)
+
     def _key_range(self, stored: DataFrame | None) -> tuple[int, bool]:
         """The number that new keys start after, and whether the zero key is in use."""
         floor = max(self.zero_key, 0)
@@ -162,9 +153,8 @@ class Dimension(LoadPattern):
 
     def _undelivered(self, shape: DataFrame, given: Mapping[str, Column], now: datetime | None) -> list[Column]:
         """The columns of `shape` for a member that no source delivered."""
-        names = self.names
-        values = {names.load_time: timestamp(MIN_TIME), names.create_time: timestamp(now)}
-        values[names.update_time] = timestamp(now)
+        names, stamp = self.names, timestamp(now)
+        values = {names.load_time: timestamp(MIN_TIME), names.create_time: stamp, names.update_time: stamp}
         if names.change_hash in shape.columns:
             values[names.change_hash] = zero_hash(is_hex(shape, names.change_hash))
         values |= {name: F.lit(value) for name, value in self.zero_values.items()} | dict(given)

@@ -1,25 +1,18 @@
 """Joins from many rows to few: dimension lookups, and lookups of what was in force at a time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.conventions import DSS, MAX_TIME, ZERO_KEY, SystemColumns
-from strongroom.functions.columns import Expression, all_of, expression, union_all, unique
+from strongroom.functions.columns import Expression, JoinColumns, all_of, column_pairs, expression, union_all, unique
 from strongroom.functions.times import timestamp
 from strongroom.operators.series import Series, running_max
 from strongroom.operators.sizing import is_small
 from strongroom.sources.folders import materialize
 
-JoinColumns = Sequence[str] | Mapping[str, str]
-
-
-def column_pairs(on: JoinColumns) -> dict[str, str]:
-    """Join columns as {own name: name in the other table}. A plain list means the same names."""
-    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: JoinColumns, how: str = "left") -> DataFrame:
     """Add the table's other columns to the rows that match it, however many rows share a key.

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.columns import all_of
+from strongroom.functions.columns import JoinColumns, all_of, column_pairs
 from strongroom.operators.sizing import input_bytes, is_small
 
 # The filter has at most 2^22 words, which bounds its broadcast. With 30 million keys it still holds
@@ -20,12 +20,12 @@ _BITS_PER_KEY = 4
 _MUCH_LARGER = 4
 
 
-def possible_matches(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+def possible_matches(table: DataFrame, wanted: DataFrame, key: JoinColumns) -> DataFrame:
     """The table's rows whose key is among the wanted rows, and possibly others. Null matches null."""
     return _filtered(table, wanted, key, "left_semi")
 
 
-def touched_rows(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+def touched_rows(table: DataFrame, wanted: DataFrame, key: JoinColumns) -> DataFrame:
     """The `possible_matches`, or the whole table where it is hardly larger than what the wanted rows are read from."""
     return possible_matches(table, wanted, key) if _is_worth_pruning(table, wanted) else table
 
@@ -42,10 +42,12 @@ def _is_worth_pruning(table: DataFrame, few: DataFrame) -> bool:
     return not is_small(table) and input_bytes(table) >= _MUCH_LARGER * input_bytes(few)
 
 
-def _filtered(table: DataFrame, few: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    digest = F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in key))
+def _filtered(table: DataFrame, few: DataFrame, key: JoinColumns, how: str) -> DataFrame:
+    pairs = column_pairs(key)
+    keys = few.select(*(F.col(own).try_cast(table.schema[name].dataType).alias(name) for own, name in pairs.items()))
+    digest = F.xxhash64(*pairs.values())
     word, bits = F.shiftrightunsigned(digest, 64 - _WORD_BITS), _bits_in_word(digest)
-    words = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return table.join(F.broadcast(words), may_match, how)
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.conventions import DSS, SystemColumns
-from strongroom.functions.columns import present, union_all, unique
+from strongroom.functions.columns import column_pairs, present, union_all, unique
 from strongroom.functions.times import TICK, add_ticks, ticks_between, timestamp
-from strongroom.operators.lookups import column_pairs, lookup
+from strongroom.operators.lookups import lookup
 from strongroom.operators.picking import aggregate_by_key
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.conventions import DSS, MIN_TIME, ZERO_KEY, SystemColumns
-from strongroom.functions.columns import Expression, expression, present, union_all, unique
+from strongroom.functions.columns import Expression, JoinColumns, column_pairs, expression, present, union_all, unique
 from strongroom.functions.hashing import change_hash, hash_key
 from strongroom.functions.keys import clean_key, key_is_complete
 from strongroom.functions.times import TICK, add_ticks, timestamp
-from strongroom.operators.lookups import JoinColumns, column_pairs, dimension_lookup, lookup, range_lookup
+from strongroom.operators.lookups import dimension_lookup, lookup, range_lookup
 from strongroom.operators.picking import keep_latest
+from strongroom.operators.pruning import touched_rows
 
 Columns = Sequence[Expression] | Mapping[str, Expression]
 
@@ -156,7 +157,7 @@ class Stage:
         clean: Key columns to clean, beside those in `key` and `hash_keys`.
         group_by: Groups to sum up into `measures`, each with its latest load time.
         key: The business key. Only its newest row stays.
-        lookups: Surrogate keys to add.
+        lookups: Surrogate keys to add, each found by mapped columns.
         distinct: Whether to drop the sequence number and then repeated rows.
         hash_keys: Hub and link hashes to add, each with its business key in order.
         change_hashes: Change hashes to add, each with its payload.
@@ -195,8 +196,7 @@ class Stage:
         """
         rows = self._delta(self._extracted(source, tables), target)
         rows = self._reduced(clean_keys(rows, unique(self.key, self.clean, *self.hash_keys.values())))
-        for wanted in self.lookups:
-            rows = self._looked_up(rows, wanted, tables[wanted.dimension])
+        rows = self._looked_up(rows, tables)
         if self.distinct:
             rows = rows.drop(self.names.sequence_no).distinct()
         # Hashes come last: fewer rows are left to hash, and no shuffle has to carry them.
@@ -237,11 +237,16 @@ class Stage:
             rows = rows.groupBy(*self.group_by).agg(*_expressions(self.measures), newest)
         return keep_latest(rows, self.key, present(rows, self.names.arrival)) if self.key else rows
 
-    def _looked_up(self, rows: DataFrame, wanted: Lookup, dimension: DataFrame) -> DataFrame:
-        found = {"key": wanted.key, "column": wanted.column, "zero_key": wanted.zero_key}
-        if wanted.at:
-            return range_lookup(rows, dimension, wanted.on, wanted.at, names=self.names, **found)
-        return dimension_lookup(rows, dimension, wanted.on, **found)
+    def _looked_up(self, rows: DataFrame, tables: Mapping[str, DataFrame] | None) -> DataFrame:
+        keyed = rows
+        for wanted in self.lookups:
+            members = touched_rows(tables[wanted.dimension], rows, wanted.on)
+            result = {"key": wanted.key, "column": wanted.column, "zero_key": wanted.zero_key}
+            if wanted.at:
+                keyed = range_lookup(keyed, members, wanted.on, wanted.at, names=self.names, **result)
+            else:
+                keyed = dimension_lookup(keyed, members, wanted.on, **result)
+        return keyed
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         hashes = {name: hash_key(rows, key, self.hex_hashes) for name, key in self.hash_keys.items()}

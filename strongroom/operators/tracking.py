@@ -5,7 +5,7 @@ the extract that has it until the first full extract that lacks it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,9 @@ from strongroom.conventions import ACTION, MAX_TIME, MIN_TIME, SystemColumns
 from strongroom.functions.times import ticks_between, timestamp
 from strongroom.operators.changes import STORED, Changes, LoadPattern, insert_or_update, select_keyed, stored_value
 from strongroom.operators.lookups import lookup
+from strongroom.operators.pruning import touched_rows
 from strongroom.operators.series import Series, following, previous, running_max
-from strongroom.operators.sizing import materialize_if_large
+from strongroom.operators.sizing import is_small, materialize_if_large
 from strongroom.operators.staging import delta_filter, high_water_mark
 
 
@@ -30,7 +31,8 @@ class RecordTracking(LoadPattern):
         names, active = self.names, None
         if stored is not None:
             staged = delta_filter(staged, high_water_mark(stored, names), names)
-            latest = stored.groupBy(*self.key).agg(F.max_by(names.is_active, names.load_time).alias(names.is_active))
+            known = _affected(stored, staged, self.key, names)
+            latest = known.groupBy(*self.key).agg(F.max_by(names.is_active, names.load_time).alias(names.is_active))
             active = latest.where(F.col(names.is_active) == 1)
 
         def event(time: Column, is_active: int, is_full: Column) -> Column:
@@ -53,10 +55,10 @@ class Presence(LoadPattern):
         names = self.names
         if stored is None:
             return Changes.appending(self._summed_up(_sightings(staged, None, self.key, names)))
-        mark = high_water_mark(stored.select(F.col("last_seen").alias(names.load_time)), names)
-        active = stored.where(F.col(names.is_active) == 1)
-        news = self._summed_up(_sightings(delta_filter(staged, mark, names), active, self.key, names))
-        known = stored.select(*self.key, F.struct("status_since", "last_seen", "delete_count").alias(STORED))
+        staged = delta_filter(staged, high_water_mark(stored, replace(names, load_time="last_seen")), names)
+        affected = _affected(stored, staged, self.key, names)
+        news = self._summed_up(_sightings(staged, affected.where(F.col(names.is_active) == 1), self.key, names))
+        known = affected.select(*self.key, F.struct("status_since", "last_seen", "delete_count").alias(STORED))
         rows = news.join(known, list(self.key), "left").withColumns(
             {
                 "status_since": F.coalesce("status_since", stored_value("status_since")),
@@ -83,6 +85,13 @@ class Presence(LoadPattern):
         )
 
 
+def _affected(stored: DataFrame, staged: DataFrame, key: Sequence[str], names: SystemColumns) -> DataFrame:
+    """The stored rows that the extracts can affect. Partial extracts say nothing about the keys that they lack."""
+    if is_small(stored) or not staged.where(F.col(names.is_full) == 1).isEmpty():
+        return stored
+    return touched_rows(stored, staged, key)
+
+
 def _sightings(staged: DataFrame, active: DataFrame | None, key: Sequence[str], names: SystemColumns) -> DataFrame:
     """One row per key and extract that has it, and one at the beginning of time per key already `active`.
 

@@ -8,13 +8,12 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 
 from strongroom.conventions import DSS
-from strongroom.functions.columns import Expression, union_all, unique
+from strongroom.functions.columns import Expression, column_pairs, union_all, unique
 from strongroom.operators.changes import Changes, LoadPattern
 from strongroom.operators.dimensions import Dimension
 from strongroom.operators.facts import Fact
 from strongroom.operators.history import History
 from strongroom.operators.hubs import FirstSeen
-from strongroom.operators.lookups import column_pairs
 from strongroom.operators.satellites import Satellite
 from strongroom.operators.staging import Columns, Lookup, Stage, with_complete_key
 from strongroom.plans.warehouse import Run, Warehouse

@@ -14,9 +14,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from strongroom.conventions import ACTION
+from strongroom.functions.columns import JoinColumns
 from strongroom.operators.changes import COUNTED_ACTIONS, Changes, LoadPattern
 from strongroom.operators.dimensions import Dimension
-from strongroom.operators.lookups import JoinColumns
 from strongroom.sources.audit import FAILED, SUCCEEDED, AuditTable, LoadReport
 from strongroom.sources.folders import Folder, scratch_folder
 from strongroom.sources.tables import Table
@@ -58,7 +58,7 @@ class Warehouse:
     """Named tables under one folder, with an audit table of all loads.
 
     Without a `folder`, the tables go to a scratch folder that lasts as long as the application.
-    A table is compacted once `compact_after` merges have built up.
+    A table is compacted after `compact_after` merges, or sooner if they outweigh the rest of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, compact_after: int = 100):
@@ -120,7 +120,7 @@ class Warehouse:
         if run.label and table.holds(run.label):
             return self._report(name, run, started, SUCCEEDED, message=f"{run.label} is already loaded")
         with self._step("compact", name, run, started):
-            if table.pending_merges() >= self.compact_after:
+            if table.needs_compaction(self.compact_after):
                 table.compact()
         with self._step("compare", name, run, started):
             if not isinstance(changes, Changes):

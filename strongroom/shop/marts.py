@@ -5,21 +5,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.conventions import DSS, MIN_TIME
+from strongroom.conventions import DSS, MAX_TIME, MIN_TIME
 from strongroom.functions.columns import sum_or_zero, union_all
 from strongroom.functions.hashing import hash_key, zero_hash
 from strongroom.functions.times import timestamp
+from strongroom.operators.declared import REJECTED_FOR, screen
 from strongroom.operators.hubs import Hub
 from strongroom.operators.lookups import Timeline, as_of_lookup
 from strongroom.operators.picking import keep_first
 from strongroom.operators.satellites import Satellite
 from strongroom.operators.snapshots import Calendar, as_of_snapshot, point_in_time, read_point_in_time
-from strongroom.operators.staging import Stage, with_complete_key
+from strongroom.operators.staging import Stage, clean_keys, with_complete_key
 from strongroom.operators.survivorship import best_record
 from strongroom.operators.timelines import periods, restatements, satellite_current
 from strongroom.operators.tracking import Presence
 from strongroom.plans.warehouse import Warehouse
-from strongroom.shop.definitions import EVENT_ORDER, PRICE_SATELLITE, PRODUCT_STAGE, STOCK_SATELLITE
+from strongroom.shop.definitions import EVENT_ORDER, PRICE_LIST, PRICE_SATELLITE, PRODUCT_STAGE, STOCK_SATELLITE
 from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, SUPPLY, Landing
 from strongroom.shop.reports import report
 from strongroom.shop.runs import QUARTER_END, QUARTER_START
@@ -110,6 +111,19 @@ def bitemporal_stock_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
     return found.selectExpr(*LINE, "sku", "order_datetime", *quantities)
 
 
+def order_line_cost_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Give each order line the cost price listed for its order date. Where lists overlap, the longest-lasting wins."""
+    landing = Landing(spark, landing_dir)
+    accepted = screen(landing.read("load_price_feed"), PRICE_LIST).where(F.col(REJECTED_FOR).isNull())
+    listed = with_complete_key(clean_keys(accepted, SUPPLY), PRODUCT)
+    listed = listed.withColumn("valid_to", F.coalesce("valid_to", F.lit(MAX_TIME.date())))
+    prices = Timeline(listed, "valid_from", ["valid_to", *DSS.arrival], ["supplier_code", "cost_price"])
+    lines = landing.order_lines("order_datetime").withColumn("order_date", F.col("order_datetime").cast("date"))
+    found = as_of_lookup(lines.select(*LINE, "sku", "order_date"), PRODUCT, "order_date", price=prices)
+    price = F.when(F.col("price.valid_to") >= F.col("order_date"), F.col("price"))
+    return found.select(*LINE, "sku", "order_date", *(price[name].alias(name) for name in prices.values))
+
+
 def order_supplier_bridge(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the bridge from each order line to its product and to the supplier that it had when it was ordered."""
     landing = Landing(spark, landing_dir)

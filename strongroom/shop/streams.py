@@ -15,9 +15,9 @@ from strongroom.operators.changes import LoadPattern
 from strongroom.operators.dimensions import Dimension
 from strongroom.operators.facts import Fact
 from strongroom.operators.hubs import Hub, Link
-from strongroom.operators.lookups import dimension_lookup, lookup
+from strongroom.operators.lookups import lookup
 from strongroom.operators.satellites import LatestState, Satellite
-from strongroom.operators.staging import Stage, clean_keys
+from strongroom.operators.staging import Lookup, Stage
 from strongroom.operators.tracking import Presence
 from strongroom.plans.warehouse import Run, Warehouse
 from strongroom.shop.definitions import (
@@ -135,12 +135,13 @@ def stream_star_load(
     """Stream order lines into a fact. Customers without an account get a placeholder before their line is merged."""
     feed, key = _Feed(spark, landing_dir, warehouse_dir, inbox), "dim_customer_key"
     warehouse, dimension = feed.warehouse, Dimension(surrogate_key=key, business_key=CUSTOMER)
+    stage = Stage(clean=LINE, lookups=[Lookup("customers", CUSTOMER, key)])
     fact = Fact(key=LINE, payload=[key, *LINE_STATE], tracked=[key, *LINE_STATE])
     warehouse.load("live_dim_customer", dimension, feed.landing.customers())
 
     def load(lines: DataFrame, run: Run) -> None:
         warehouse.infer_members("live_dim_customer", dimension, lines, run)
-        keyed = dimension_lookup(clean_keys(lines, LINE), warehouse.read("live_dim_customer"), CUSTOMER, key)
+        keyed = stage.rows(lines, tables={"customers": warehouse.read("live_dim_customer")})
         warehouse.load("live_fact_line", fact, keyed, run)
 
     feed.run("live_fact_line", "load_order_line", load)

@@ -18,9 +18,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from strongroom.conventions import ACTION, DELETE, INSERT
 from strongroom.operators.pruning import without_rows
+from strongroom.operators.sizing import input_bytes
 from strongroom.sources.folders import Folder
 
 _LOAD = "dss_load"
+_FEW_MERGES = 4
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
 
 
@@ -107,6 +109,15 @@ class Table:
         """How many merges a reader has to apply."""
         return sum(load.mode == "merge" for load in self._live_loads())
 
+    def needs_compaction(self, max_merges: int) -> bool:
+        """Whether that many merges have built up, or a few that outweigh the rest of the table."""
+        count = self.pending_merges()
+        if count >= max_merges or count < _FEW_MERGES:
+            return count >= max_merges
+        loads = self._live_loads()
+        merges, columns = [load for load in loads if load.mode == "merge"], self._columns(loads[-1])
+        return 2 * input_bytes(self._scan(merges, columns)) > input_bytes(self._scan(loads, columns))
+
     def labels(self) -> set[str]:
         """The labels of all completed writes."""
         return {load.label for load in self._completed_loads() if load.label}

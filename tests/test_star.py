@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from strongroom import MIN_TIME, AccumulatingFact, Dimension, Fact, KeylessFact, Lookup, Stage
-from strongroom.operators.dimensions import assign_surrogate_keys, dimension_presentation, rekey_stage
+from strongroom.operators.dimensions import dimension_presentation, rekey_stage
+from strongroom.operators.surrogates import assign_surrogate_keys
 from tests.support import ARRIVAL, bag, day, frame, loaded, plan_of
 
 DIMENSION = Dimension(surrogate_key="sk", business_key=["k"], attributes=["v"])
@@ -76,6 +78,13 @@ def test_placeholders_take_a_supplied_key_from_their_business_key(spark):
     assert bag(added.applied_to(stored), "sk", "id") == bag([(-1, None), (7, 7), (40, 40)])
 
 
+@pytest.mark.parametrize(("supplied", "complaint"), [(None, "must not be null"), (-1, "must not be the zero key")])
+def test_an_unusable_supplied_key_fails_the_load(spark, supplied, complaint):
+    dimension = Dimension(surrogate_key="sk", business_key=["k"], supplied_key="id")
+    with pytest.raises(PySparkException, match=complaint):
+        dimension.view(frame(spark, "k string, id int", [("a", supplied)])).collect()
+
+
 def test_a_view_cannot_generate_keys(staged):
     with pytest.raises(ValueError, match="supplied key"):
         DIMENSION.view(staged(1, a="x"))

@@ -117,12 +117,13 @@ def test_a_labelled_run_is_loaded_once_even_across_a_compaction(warehouse, rows)
     assert warehouse.read("t").count() == 1
 
 
-def test_merges_are_compacted_before_they_pile_up(spark, tmp_path, rows):
-    warehouse = Warehouse(spark, str(tmp_path), compact_after=2)
-    for value in range(4):
+@pytest.mark.parametrize(("compact_after", "loads"), [(2, 4), (100, 6)], ids=["by count", "by weight"])
+def test_merges_are_compacted_before_they_pile_up(spark, tmp_path, rows, compact_after, loads):
+    warehouse = Warehouse(spark, str(tmp_path / "with space"), compact_after)
+    for value in range(loads):
         warehouse.load("t", FACT, rows(a=value, b=0))
     assert warehouse.table("t").pending_merges() == 1
-    assert bag(warehouse.read("t"), "k", "v") == bag([("a", 3), ("b", 0)])
+    assert bag(warehouse.read("t"), "k", "v") == bag([("a", loads - 1), ("b", 0)])
 
 
 def test_a_backfill_resumes_after_its_last_week(spark, warehouse):
