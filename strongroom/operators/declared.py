@@ -57,7 +57,10 @@ def screen(feed: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
     that does not fit or is required and missing, and `RAW_TEXT` then keeps all fields as they came.
     """
     names = [column.name for column in columns]
-    typed = feed.withColumns({RAW_TEXT: F.struct(*names)} | {column.name: column.parsed for column in columns})
+    others = [name for name in feed.columns if name not in names]
+    # Spark pushes no filter through a generator, so each field is parsed once however the result is filtered.
+    parsed = F.inline(F.array(F.struct(*(column.parsed.alias(column.name) for column in columns))))
+    typed = feed.select(parsed, *others, F.struct(*names).alias(RAW_TEXT))
 
     def fault(column: DeclaredColumn) -> Column:
         needs_value = F.lit(column.required) | stripped(F.col(RAW_TEXT)[column.name]).isNotNull()

@@ -117,8 +117,8 @@ class Series:
         rows = with_key_hash(rows, key)
         if first_by is not None or last_by is not None:
             if skew is None and key:
-                # No key is hot, so one shuffle can serve both the choice and the windows.
-                rows = rows.repartition(*group)
+                # No key is hot, so one shuffle serves the choice, the windows and any later step on this key.
+                rows = rows.repartition(*key)
             ties, extreme = (last_by, F.max) if first_by is None else (first_by, F.min)
             rows = pick(rows, [*group, *order], ties, extreme)
         return cls(rows, group, (), skew).along(order)

@@ -1,5 +1,7 @@
 """Stage loads: from landing tables to rows that are ready for the vault or the star schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,9 +158,11 @@ def declared_table_load(spark: SparkSession, landing_dir: str, warehouse_dir: st
     warehouse.table("price_list").create(schema_of(declaration))
 
     screened = screen(Landing(spark, landing_dir).read("load_price_feed"), PRICE_LIST)
-    # Staging first means that each field is parsed once, not once per target and filter.
-    staged = warehouse.replace("stage_price_list", screened)
     fits = F.col(REJECTED_FOR).isNull()
-    accepted = warehouse.replace("price_list", conform(staged.where(fits), declaration))
-    rejected = warehouse.replace("price_list_quarantine", staged.where(~fits))
+    accepted, rejected = warehouse.in_parallel(
+        [
+            partial(warehouse.replace, "price_list", conform(screened.where(fits), declaration)),
+            partial(warehouse.replace, "price_list_quarantine", screened.where(~fits)),
+        ]
+    )
     return accepted.unionByName(rejected.drop(RAW_TEXT, DSS.record_source), allowMissingColumns=True)

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from strongroom import MAX_TIME, MIN_TIME
+from strongroom import MAX_TIME, MIN_TIME, Satellite
 from strongroom.functions.times import TICK
 from strongroom.operators.snapshots import Calendar, as_of_snapshot, point_in_time, read_point_in_time
 from strongroom.operators.timelines import satellite_current, satellite_timeline
@@ -40,6 +40,12 @@ def test_first_times_can_be_overridden_and_both_axes_share_a_shuffle(supplies):
     assert bag(timeline, "dss_start_datetime", "dss_effectivity_datetime") == bag(expected)
 
 
+def test_views_over_a_virtual_satellite_reuse_its_shuffle(supplies):
+    satellite = Satellite(key=["link"], payload=["is_active"]).view(supplies)
+    for view in (satellite_timeline(satellite, ["link"]), satellite_current(satellite, ["link"])):
+        assert operators_of(view).count("Exchange") == 1
+
+
 def test_an_inactive_latest_row_hides_its_key(supplies):
     assert bag(satellite_current(supplies, ["link"], active="is_active"), "link") == bag([("X",)])
 
