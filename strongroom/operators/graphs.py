@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.columns import sum_or_zero
 from strongroom.operators.lookups import lookup
-from strongroom.sources.folders import materialize
+from strongroom.sources.scratch import materialize
 
 
 def hierarchy_bridge(nodes: DataFrame, key: str, parent: str) -> DataFrame:

@@ -11,7 +11,7 @@ from strongroom.functions.columns import Expression, JoinColumns, all_of, column
 from strongroom.functions.times import timestamp
 from strongroom.operators.series import Series, running_max
 from strongroom.operators.sizing import is_small
-from strongroom.sources.folders import materialize
+from strongroom.sources.scratch import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: JoinColumns, how: str = "left") -> DataFrame:

@@ -25,7 +25,7 @@ def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Business keys tend to start with a code that few values share; leading with the hash avoids the
     ties and nearly halves the time. The key itself still decides, so collisions do no harm.
     """
-    return rows.withColumn(KEY_HASH, F.xxhash64(*key) if key else F.lit(0))
+    return rows.withColumn(KEY_HASH, F.xxhash64(*key))
 
 
 def aggregate_by_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -113,8 +113,7 @@ class Series:
         stays; `first_by=()` just drops copies. With neither, there must be no ties.
         """
         skew = measure_skew(rows, key)
-        group = (KEY_HASH, *key)
-        rows = with_key_hash(rows, key)
+        group, rows = ((KEY_HASH, *key), with_key_hash(rows, key)) if key else ((), rows)
         if first_by is not None or last_by is not None:
             if skew is None and key:
                 # No key is hot, so one shuffle serves the choice, the windows and any later step on this key.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.sources.folders import materialize
+from strongroom.sources.scratch import materialize
 
 SMALL_INPUT_SETTING = "spark.strongroom.smallInputBytes"
 SLICE_ROWS_SETTING = "spark.strongroom.minSliceRows"

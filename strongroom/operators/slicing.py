@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strongroom.functions.columns import all_of
 from strongroom.operators.sizing import SLICE_ROWS_SETTING, is_small, setting, shuffle_partitions
@@ -57,15 +58,21 @@ def with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], skew:
     if not found.num_rows:
         return rows
     numbered = found.append_column("_cut_no", pa.array(range(found.num_rows), pa.int64()))
+    schema = StructType([*cuts.schema, StructField("_cut_no", LongType())])
+    with_cuts = _with_own_cuts(rows, rows.sparkSession.createDataFrame(numbered, schema), key, order)
+    number = F.shiftleft(HOT_KEY, 32) + _cuts_passed(F.col("_cuts"), F.struct(*order), found.num_rows)
+    return with_cuts.select(*rows.columns, HOT_KEY, number.alias(SLICE))
+
+
+def _with_own_cuts(rows: DataFrame, cuts: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Give each row of a hot key that key's number and its sorted `_cuts`."""
+    per_key = {"_cuts": F.sort_array(F.collect_list(F.struct(*order))), HOT_KEY: F.min("_cut_no")}
+    if not key:
+        return rows.withColumns({name: cuts.agg(value).scalar() for name, value in per_key.items()})
     renamed = {name: f"_key_part_{position}" for position, name in enumerate(key)}
-    hot_keys = (
-        rows.sparkSession.createDataFrame(numbered, cuts.schema[:].add("_cut_no", "long"))
-        .groupBy(*(F.col(name).alias(other) for name, other in renamed.items()))
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"), F.min("_cut_no").alias(HOT_KEY))
-    )
+    hot_keys = cuts.groupBy(*key).agg(*(value.alias(name) for name, value in per_key.items()))
     same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
-    number = F.shiftleft(HOT_KEY, 32) + _cuts_passed(F.col("_cuts"), F.struct(*order), found.num_rows)
-    return rows.join(F.broadcast(hot_keys), same_key, "left").select(*rows.columns, HOT_KEY, number.alias(SLICE))
+    return rows.join(F.broadcast(hot_keys.withColumnsRenamed(renamed)), same_key, "left")
 
 
 def _cuts_passed(cuts: Column, position: Column, at_most: int) -> Column:

@@ -9,11 +9,12 @@ from strongroom.functions.times import week_start
 from strongroom.operators.changes import LoadPattern
 from strongroom.plans.warehouse import Run, Warehouse
 from strongroom.sources.audit import LoadReport
-from strongroom.sources.folders import scratch_folder
+from strongroom.sources.scratch import scratch_folder, scratch_scope
 
 _WEEK = "week"
 
 
+@scratch_scope()
 def backfill_weekly(warehouse: Warehouse, name: str, pattern: LoadPattern, staged: DataFrame) -> list[LoadReport]:
     """Load each week of load times as a run of its own, in order, skipping the weeks that are done.
 

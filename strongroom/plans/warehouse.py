@@ -18,7 +18,8 @@ from strongroom.functions.columns import JoinColumns
 from strongroom.operators.changes import COUNTED_ACTIONS, Changes, LoadPattern
 from strongroom.operators.dimensions import Dimension
 from strongroom.sources.audit import FAILED, SUCCEEDED, AuditTable, LoadReport
-from strongroom.sources.folders import Folder, scratch_folder
+from strongroom.sources.folders import Folder
+from strongroom.sources.scratch import scratch_folder, scratch_scope
 from strongroom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -108,6 +109,7 @@ class Warehouse:
         """Add the rows to a table."""
         return self.apply(name, Changes.appending(rows), run)
 
+    @scratch_scope()
     def apply(
         self, name: str, changes: Changes | Callable[[DataFrame | None], Changes], run: Run | None = None
     ) -> LoadReport:

@@ -1,7 +1,10 @@
-SELECT table_name, dss_record_source, list(floor(epoch_us(dss_load_datetime - happened) / 1e6)::BIGINT) AS delays
-FROM (
-    SELECT 'load_web_request' AS table_name, times AS happened, * FROM web_request
-    UNION ALL BY NAME SELECT 'load_product_stock' AS table_name, dss_event_datetime AS happened, * FROM stock
+WITH delay AS (
+    SELECT 'load_web_request' AS table_name, dss_record_source, epoch_us(dss_load_datetime - times) AS ticks
+    FROM web_request
+    UNION ALL
+    SELECT 'load_product_stock', dss_record_source, epoch_us(dss_load_datetime - dss_event_datetime) FROM stock
 )
-WHERE happened IS NOT NULL
+SELECT table_name, dss_record_source, list(ticks // 1000000 - (ticks % 1000000 < 0)::INT) AS delays
+FROM delay
+WHERE ticks IS NOT NULL
 GROUP BY ALL

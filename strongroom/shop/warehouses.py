@@ -1,6 +1,6 @@
 """Jobs that load many tables together: a raw vault, a star schema, and all layers from end to end."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -210,12 +210,14 @@ def _load_line_states(warehouse: Warehouse, runs: Iterable[tuple[Run, DataFrame]
     return loads.select("run_no", "target", "inserted", "updated", F.col("closed").alias("changed"), "deleted")
 
 
-def definition_driven_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the whole warehouse from the definitions in `model.toml`, and list each table and view with its rows."""
+def definition_driven_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, targets: Sequence[str] | None = None
+) -> DataFrame:
+    """Load the named tables of `model.toml`, by default all, and list each table and view with its rows."""
     definitions = ModelFile.parse(files(__package__).joinpath("model.toml").read_text())
     warehouse, model = Warehouse(spark, warehouse_dir), definitions.model
     run = ModelRun(model, warehouse, partial(definitions.read_landed, spark, landing_dir), QUARTER_END)
-    reports = run.load()
+    reports = run.load(targets)
 
     def summary(name: str, layer: int) -> DataFrame:
         loads = [load for load in reports if load.target == name]
@@ -227,5 +229,5 @@ def definition_driven_load(spark: SparkSession, landing_dir: str, warehouse_dir:
             F.count("*").alias("row_count"),
         )
 
-    layers = enumerate(model.layers(), start=1)
+    layers = enumerate(model.layers(targets), start=1)
     return labelled("target", {name: summary(name, layer) for layer, names in layers for name in names})

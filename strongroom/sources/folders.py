@@ -1,12 +1,8 @@
-"""Folders on whatever file system the session is set up for, and the shared place for scratch data."""
+"""Folders on whatever file system the session is set up for."""
 
-import tempfile
-import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -20,64 +16,39 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     @cached_property
-    def _hadoop_path(self):
+    def hadoop_path(self):
+        """The path as the JVM knows it."""
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self):
+        """The Hadoop file system that the path is on."""
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether there is anything at this path."""
-        return self._file_system.exists(self._hadoop_path)
+        return self.file_system.exists(self.hadoop_path)
 
     def make(self) -> None:
         """Create the folder and its parents, if they are missing."""
-        self._file_system.mkdirs(self._hadoop_path)
+        self.file_system.mkdirs(self.hadoop_path)
 
     def children(self, pattern: str = "*") -> list[str]:
         """The sorted names of the direct children that match a glob."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        matches = self.file_system.globStatus((self / pattern).hadoop_path) or []
         return sorted(status.getPath().getName() for status in matches)
 
     def move_to(self, target: "Folder") -> None:
         """Rename to a path that does not exist yet."""
-        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def add_text_file(self, name: str, text: str) -> None:
         """Add a small file. It is written under a name that Spark skips, so no reader sees half of it."""
         draft = self / f"_{name}"
-        stream = self._file_system.create(draft._hadoop_path, False)
+        stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         draft.move_to(self / name)
-
-    def new_scratch_child(self, purpose: str) -> "Folder":
-        """Create a child with a name never used before. It is removed when the application ends."""
-        child = self / f"{purpose}-{uuid.uuid4().hex}"
-        child.make()
-        self._file_system.deleteOnExit(child._hadoop_path)
-        return child
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A fresh folder that every executor can reach and that lasts as long as the application."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = "file://" + tempfile.gettempdir()
-    return Folder(spark, shared).new_scratch_child(f"strongroom-{purpose}")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
-
-    This cuts the lineage in a way that survives the loss of executors, and Spark learns the true size.
-    """
-    path = (scratch_folder(rows.sparkSession, "step") / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,11 +13,13 @@ from strongroom.functions.times import timestamp
 from strongroom.operators.changes import new_rows
 from strongroom.sources.folders import Folder
 from strongroom.sources.readers import read_source
+from strongroom.sources.scratch import scratch_folder, scratch_scope
 from strongroom.streaming.loads import BatchLoad, read_landing_stream, start_loading
 
 _DELIVERY = "delivery"
 
 
+@scratch_scope()
 def replay(
     rows: DataFrame,
     load: BatchLoad,
@@ -32,7 +34,7 @@ def replay(
     `in_load_order` cuts the rows into spans of load time; otherwise they are scattered over the deliveries.
     A replay that is started again delivers only the rows that the inbox does not have yet.
     """
-    inbox, outbox = folder / "inbox", folder.new_scratch_child("outbox") / "rows"
+    inbox, outbox = folder / "inbox", scratch_folder(rows.sparkSession, "outbox", within=folder) / "rows"
     if inbox.children():
         delivered = read_source(rows.sparkSession, inbox.path, rows.schema, recursiveFileLookup="true")
         rows = new_rows(rows, delivered, names.arrival)

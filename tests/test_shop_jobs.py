@@ -1,8 +1,11 @@
 """Every shop job against its plain SQL: on the sample tables, and on hostile ones with hot keys sliced."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from strongroom.shop import plain_sql
 from strongroom.shop.jobs import JOBS
@@ -32,13 +35,27 @@ def folders(spark, data_dir, tmp_path_factory):
     return {"sample": data_dir / "sf0.001", "hostile": hostile}
 
 
+def checked(rows):
+    """The rows, provided that their plan pairs no rows blindly and sends none through Python."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan), plan
+    return rows
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(lambda rows: DataFrameWriter(checked(rows))))
+        yield
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, folders, checked_writes):
     """The results that the selected tests ask for. Small jobs mostly wait, so several run at a time."""
 
     def run(job, tables):
         session = slicing_session(spark) if tables == "hostile" else spark.newSession()
-        return JOBS[job](session, str(folders[tables])).toArrow()
+        return checked(JOBS[job](session, str(folders[tables]))).toArrow()
 
     wanted = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = dict.fromkeys((params["job"], params["tables"]) for params in wanted if "job" in params)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from strongroom import Changes, Dimension, Fact, LoadFailed, Run, Satellite, Warehouse, as_view, read_source
 from strongroom.plans.backfill import backfill_weekly
 from strongroom.sources.catalog import append_to_table
-from strongroom.sources.folders import materialize
+from strongroom.sources.scratch import materialize
 from tests.support import ARRIVAL, bag, day, frame, operators_of
 
 FACT = Fact(key=["k"], payload=["v"], tracked=["v"])
@@ -142,6 +143,18 @@ def test_scratch_data_goes_to_the_shared_folder(spark, rows):
     assert all(file.startswith(shared) for file in files)
 
 
+def test_a_load_removes_its_own_scratch_data_and_no_other(warehouse, rows):
+    outside, inside = materialize(rows(a=1)), []
+
+    def changes(stored):
+        inside.append(materialize(outside))
+        return Changes.appending(inside[0])
+
+    warehouse.apply("t", changes)
+    assert bag(warehouse.read("t")) == bag(outside) == bag([("a", 1)])
+    assert not Path(urlparse(inside[0].inputFiles()[0]).path).exists()
+
+
 def test_a_source_can_be_a_table_a_view_or_files(spark, rows, tmp_path):
     spark.sql("CREATE DATABASE landed")
     rows(a=1).write.saveAsTable("landed.numbers")
