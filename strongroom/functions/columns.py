@@ -1,8 +1,10 @@
 """Small helpers for lists of column names and for expressions given as SQL text."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import fields
 from functools import reduce
 from operator import and_, or_
+from typing import get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,14 @@ def unique(*groups: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(name for group in groups for name in group))
 
 
+def check_column_lists(definition) -> None:
+    """Refuse a dataclass that has one name where a list belongs; it would be read letter by letter."""
+    for field in fields(definition):
+        value = getattr(definition, field.name)
+        if isinstance(value, str) and Sequence[str] in (field.type, *get_args(field.type)):
+            raise TypeError(f"{field.name} takes a list of columns, such as [{value!r}]")
+
+
 def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of `names` that are columns of `rows`."""
     return [name for name in names if name in rows.columns]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.conventions import ACTION, CLOSE, DELETE, DSS, INSERT, UPDATE, SystemColumns
-from strongroom.functions.columns import differs_from, present, required, unique
+from strongroom.functions.columns import check_column_lists, differs_from, present, required, unique
 from strongroom.operators.picking import KEY_HASH, Extreme, join_latest, keep_latest, pick, with_key_hash
 from strongroom.operators.pruning import touched_rows
 
@@ -68,6 +68,9 @@ class LoadPattern(ABC):
 
     names: SystemColumns = DSS
 
+    def __post_init__(self):
+        check_column_lists(self)
+
     @abstractmethod
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
         """What a load at time `now` does. `stored` is None before the first load."""

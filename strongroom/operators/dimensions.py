@@ -49,6 +49,7 @@ class Dimension(LoadPattern):
     inferred_flag: str | None = None
 
     def __post_init__(self):
+        super().__post_init__()
         if not self.business_key:
             raise ValueError("a dimension needs a business key")
 

@@ -34,6 +34,7 @@ class Fact(LoadPattern):
     replace_changed: bool = False
 
     def __post_init__(self):
+        super().__post_init__()
         if not self.key:
             raise ValueError("a fact that is merged needs a business key; without one, reload it")
 

@@ -46,6 +46,7 @@ class History(LoadPattern):
     tie_order: Sequence[str] | None = None
 
     def __post_init__(self):
+        super().__post_init__()
         if not self.key:
             raise ValueError("a history needs a business key")
 

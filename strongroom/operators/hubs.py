@@ -90,6 +90,7 @@ class Hub(FirstSeen):
     """One row per business key, under its hash key."""
 
     def __post_init__(self):
+        super().__post_init__()
         if not self.business_key:
             raise ValueError("a hub needs a business key")
 
@@ -105,6 +106,7 @@ class Link(FirstSeen):
     hub_keys: Sequence[str] = ()
 
     def __post_init__(self):
+        super().__post_init__()
         if bool(self.hub_keys) == bool(self.business_key):
             raise ValueError("a link needs either hub keys or a business key, and not both")
 

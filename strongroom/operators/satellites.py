@@ -64,6 +64,7 @@ class Satellite(LoadPattern):
     tie_order: Sequence[str] | None = None
 
     def __post_init__(self):
+        super().__post_init__()
         if not self.key:
             raise ValueError("a satellite needs the key of its hub or link")
         if self.driving_key and not self.event_time:

@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.conventions import DSS, MIN_TIME, ZERO_KEY, SystemColumns
-from strongroom.functions.columns import Expression, JoinColumns, column_pairs, expression, present, union_all, unique
+from strongroom.functions.columns import (
+    Expression,
+    JoinColumns,
+    check_column_lists,
+    column_pairs,
+    expression,
+    present,
+    union_all,
+    unique,
+)
 from strongroom.functions.hashing import change_hash, hash_key
 from strongroom.functions.keys import clean_key, key_is_complete
 from strongroom.functions.times import TICK, add_ticks, timestamp
@@ -180,6 +189,7 @@ class Stage:
     names: SystemColumns = DSS
 
     def __post_init__(self):
+        check_column_lists(self)
         check_hash_coverage((), self.change_hashes, self.names)
 
     def rows(

@@ -110,6 +110,7 @@ def test_a_target_brings_only_what_it_needs():
         ('hash_key = "buyer_hash"', 'hash_kye = "buyer_hash"', "hub_buyer is not a valid hub"),
         ('payload = ["amount"]', 'payload = ["amount", "buyer"]', "its change hash covers"),
         ("step_days = 1", "", "pit_buyer is not a valid point_in_time"),
+        ('key = ["id"]', 'key = "id"', "key takes a list of columns"),
         ('key = ["id"]', "key = []", "needs a business key"),
         ('sources = ["stage_sale"]', 'sources = ["stage_sail"]', "does not define"),
         ('delta_target = "fact_sale"', 'delta_target = "sat_buyer"', "not a stored table"),
