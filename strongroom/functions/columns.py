@@ -23,6 +23,16 @@ def expression(value: Expression) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots, spaces or backticks."""
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unique(*groups: Iterable[str]) -> list[str]:
     """The names of all groups in order, each once."""
     return list(dict.fromkeys(name for group in groups for name in group))

@@ -53,13 +53,14 @@ def same_as_groups(members: DataFrame, links: DataFrame, key: str, same_as: str)
     ends = links.select(F.explode(F.array(key, same_as)))
     keys = members.select(key).union(ends).dropna().distinct()
     edges = links.where(F.col(key) != F.col(same_as))
-    stars = _stars(edges.select(F.greatest(key, same_as).alias("high"), F.least(key, same_as).alias("low")).distinct())
+    ordered = edges.select(F.greatest(key, same_as).alias("high"), F.least(key, same_as).alias("low"))
+    stars = component_stars(ordered.distinct())
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
     mastered = lookup(keys, stars, {key: "high"}).select(key, F.coalesce("low", key).alias("master"))
     return lookup(mastered, sizes, {"master": "low"}).fillna({"group_size": 1})
 
 
-def _stars(edges: DataFrame) -> DataFrame:
+def component_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges (`high` above `low`) until each component is a star around its smallest node.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in

@@ -54,7 +54,7 @@ class AuditTable:
     def append(self, report: LoadReport) -> None:
         """Add one load's row."""
         line = json.dumps(asdict(report), default=datetime.isoformat)
-        self.folder.add_text_file(f"{report.target}-{uuid.uuid4().hex}.json", line + "\n")
+        self.folder.add_file(f"{report.target}-{uuid.uuid4().hex}.json", f"{line}\n".encode())
 
     def read(self) -> DataFrame:
         """All rows, with the fields of `LoadReport`."""

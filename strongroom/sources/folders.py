@@ -25,6 +25,11 @@ class Folder:
         """The Hadoop file system that the path is on."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The full address, by which code outside the JVM finds the same place."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self.file_system.exists(self.hadoop_path)
@@ -43,12 +48,12 @@ class Folder:
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def add_text_file(self, name: str, text: str) -> None:
+    def add_file(self, name: str, content: bytes) -> None:
         """Add a small file. It is written under a name that Spark skips, so no reader sees half of it."""
         draft = self / f"_{name}"
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)

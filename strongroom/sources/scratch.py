@@ -17,10 +17,16 @@ _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
 def scratch_folder(spark: SparkSession, purpose: str, within: Folder | None = None) -> Folder:
     """Make a folder with a name never used before. It lasts until its `scratch_scope` or the application ends."""
+    folder = lasting_folder(spark, purpose, within)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def lasting_folder(spark: SparkSession, purpose: str, within: Folder | None = None) -> Folder:
+    """Make a folder with a name never used before. It lasts until the application ends."""
     folder = (within or _shared_folder(spark)) / f"strongroom-{purpose}-{uuid.uuid4().hex}"
     folder.make()
     folder.file_system.deleteOnExit(folder.hadoop_path)
-    _made_in_scope.get([]).append(folder)
     return folder
 
 
