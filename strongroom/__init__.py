@@ -6,8 +6,9 @@ from strongroom.operators.dimensions import Dimension
 from strongroom.operators.facts import AccumulatingFact, Fact, KeylessFact
 from strongroom.operators.history import History
 from strongroom.operators.hubs import Hub, Link
+from strongroom.operators.joins import Between, Join
 from strongroom.operators.satellites import LatestState, Satellite
-from strongroom.operators.staging import Join, Lookup, Stage
+from strongroom.operators.staging import Lookup, Stage
 from strongroom.operators.tracking import Presence, RecordTracking
 from strongroom.plans.model import Definition, Model, ModelRun
 from strongroom.plans.warehouse import LoadFailed, Run, Warehouse
@@ -20,6 +21,7 @@ __all__ = [
     "MAX_TIME",
     "MIN_TIME",
     "AccumulatingFact",
+    "Between",
     "Changes",
     "Definition",
     "Dimension",

@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-no", type=int, default=1, help="the run's number in the audit table")
     load.add_argument("--run-time", type=datetime.fromisoformat, help="the time to stamp rows with; by default now")
     load.add_argument("--label", help="start a failed run again under the same label to skip what it completed")
+    load.add_argument("--buckets", type=int, default=0, help="bucket new tables by their key into so many files a load")
 
     command("jobs", _list_jobs)
     job = command("job", _run_job)
@@ -68,8 +69,8 @@ def _load(arguments: argparse.Namespace) -> None:
     spark = build_session()
     run = Run(arguments.run_no, arguments.run_time or Run().time, arguments.label)
     landed = partial(definitions.read_landed, spark, arguments.landing)
-    model_run = ModelRun(definitions.model, Warehouse(spark, arguments.warehouse), landed, run)
-    model_run.load(arguments.tables or None, upstream=not arguments.only)
+    warehouse = Warehouse(spark, arguments.warehouse, buckets=arguments.buckets)
+    ModelRun(definitions.model, warehouse, landed, run).load(arguments.tables or None, upstream=not arguments.only)
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:
@@ -97,10 +98,10 @@ def _show(arguments: argparse.Namespace) -> None:
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    """Rewrite a table as one load, and list the folders that new readers no longer use."""
+    """Rewrite a table as one load, and list the files and folders that new readers no longer use."""
     table = Warehouse(build_session(), arguments.warehouse).table(arguments.table)
     table.compact()
-    print(*table.superseded_folders(), sep="\n")
+    print(*table.removable_paths(), sep="\n")
 
 
 def _audit(arguments: argparse.Namespace) -> None:

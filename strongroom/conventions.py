@@ -56,5 +56,10 @@ class SystemColumns:
         """The columns that say when and from where a row arrived."""
         return self.load_time, self.sequence_no, self.record_source
 
+    @property
+    def stamps(self) -> tuple[str, str]:
+        """The columns that say when a row was first and last written."""
+        return self.create_time, self.update_time
+
 
 DSS = SystemColumns()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Expression = Column | str
+Columns = Sequence[Expression] | Mapping[str, Expression]
 JoinColumns = Sequence[str] | Mapping[str, str]
 
 
@@ -23,6 +24,13 @@ def expression(value: Expression) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
+def expressions(columns: Columns) -> list[Column]:
+    """Accept a list of names and `expression AS name`, or a mapping of name to expression."""
+    if isinstance(columns, Mapping):
+        return [expression(source).alias(name) for name, source in columns.items()]
+    return [expression(source) for source in columns]
+
+
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if that holds dots, spaces or backticks."""
     return F.col(quoted(name))

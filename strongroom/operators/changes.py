@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from strongroom.conventions import ACTION, CLOSE, DELETE, DSS, INSERT, UPDATE, SystemColumns
 from strongroom.functions.columns import check_column_lists, differs_from, present, required, unique
+from strongroom.functions.times import timestamp
 from strongroom.operators.picking import KEY_HASH, Extreme, join_latest, keep_latest, pick, with_key_hash
 from strongroom.operators.pruning import touched_rows
+from strongroom.operators.staging import mapped_stamps
+from strongroom.sources.tables import Layout
 
 COUNTED_ACTIONS = {"inserted": INSERT, "updated": UPDATE, "closed": CLOSE, "deleted": DELETE}
 
@@ -30,12 +33,15 @@ class Changes:
     `append` adds the rows and `replace` makes them the whole table. In a `merge`, every action but
     an insert takes the stored row with the same `key` away, and every action but a delete adds its row.
     `tallies` are conditions to count during the write, beside or in place of the counts per action.
+    `skipped` are offered rows that came too late to be loaded, and `layout` is for a table that does not exist yet.
     """
 
     rows: DataFrame
     mode: Literal["append", "replace", "merge"]
     key: Sequence[str] = ()
     tallies: Mapping[str, Column] = field(default_factory=dict)
+    skipped: DataFrame | None = None
+    layout: Layout = Layout()
 
     @classmethod
     def appending(cls, rows: DataFrame, tallies: Mapping[str, Column] | None = None) -> "Changes":
@@ -64,7 +70,11 @@ class Changes:
 
 @dataclass(frozen=True, kw_only=True)
 class LoadPattern(ABC):
-    """How one kind of table takes in staged rows. Its fields give the columns their roles."""
+    """How one kind of table takes in staged rows. Its fields give the columns their roles.
+
+    An inserted row keeps the create and update time that its source maps, and otherwise gets the time of the load.
+    Changing a stored row sets its update time to that of the load.
+    """
 
     names: SystemColumns = DSS
 
@@ -75,10 +85,27 @@ class LoadPattern(ABC):
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
         """What a load at time `now` does. `stored` is None before the first load."""
 
+    @property
+    def layout(self) -> Layout:
+        """The columns by which a load looks for stored rows, and by which the table is best laid out."""
+        return Layout()
+
     def view(self, staged: DataFrame, now: datetime | None = None) -> DataFrame:
         """The table without storage: what a first load of these rows would hold."""
         return self.changes(None, staged, now).applied_to(None)
 
+    def _stamps(self, stored: DataFrame | None, staged: DataFrame, *always: str) -> tuple[list[str], list[str]]:
+        """The table's audit columns, and those of them that the source maps."""
+        mapped = mapped_stamps(staged, self.names)
+        wanted = unique(always, mapped if stored is None else stored.columns)
+        held = [name for name in self.names.stamps if name in wanted]
+        return held, [name for name in held if name in mapped]
+
+    def _stamp_updates(self, rows: DataFrame, now: datetime | None) -> DataFrame:
+        """Set the update time of the rows whose `ACTION` is an update."""
+        stamp = self.names.update_time
+        return rows.withColumn(stamp, F.when(F.col(ACTION) == UPDATE, timestamp(now)).otherwise(F.col(stamp)))
+
     def _tie_order(self, staged: DataFrame, declared: Sequence[str] | None) -> list[str]:
         """What orders the rows of one load time: as declared, or the sequence number if there is one."""
         return present(staged, [self.names.sequence_no]) if declared is None else list(declared)
@@ -110,7 +137,7 @@ def beside_stored(
     """
     group = [KEY_HASH, *key]
     typed = offered.withColumns({name: F.col(name).cast(stored.schema[name].dataType) for name in key})
-    known = touched_rows(stored, offered, key).select(*key, F.struct(F.lit(True), *stored_columns).alias(STORED))
+    known = touched_rows(stored, typed, key).select(*key, F.struct(F.lit(True), *stored_columns).alias(STORED))
     return pick(with_key_hash(typed, key), group, order, extreme).join(with_key_hash(known, key), group, "left")
 
 

@@ -13,10 +13,10 @@ from strongroom.functions.columns import Expression, JoinColumns, column_pairs,
 from strongroom.functions.hashing import is_hex, zero_hash
 from strongroom.functions.times import timestamp
 from strongroom.operators.changes import Changes, LoadPattern, new_rows, select_keyed, upserts
-from strongroom.operators.lookups import dimension_lookup
 from strongroom.operators.pruning import touched_rows
-from strongroom.operators.staging import Lookup
+from strongroom.operators.staging import Lookup, Stage, mapped_stamps
 from strongroom.operators.surrogates import assign_surrogate_keys
+from strongroom.sources.tables import Layout
 
 UNKNOWN_TEXT = "unknown"
 
@@ -53,6 +53,10 @@ class Dimension(LoadPattern):
         if not self.business_key:
             raise ValueError("a dimension needs a business key")
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(bucket_by=self.business_key)
+
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
         tracked = self._tracked(staged, self.tracked)
         rows = self._new_and_changed(stored, staged, tracked, now)
@@ -111,10 +115,12 @@ class Dimension(LoadPattern):
     ) -> DataFrame:
         """The members to insert or update. Keys that are to be generated are still null."""
         names = self.names
-        permanent = {self.surrogate_key: self._initial_key(), names.create_time: timestamp(now)}
+        mapped = mapped_stamps(staged, names)
+        created, updated = (F.col(name) if name in mapped else timestamp(now) for name in names.stamps)
+        permanent = {self.surrogate_key: self._initial_key(), names.create_time: created}
         if self.inferred_flag:
             permanent[self.inferred_flag] = F.lit(False)
-        added = {**permanent, names.update_time: timestamp(now)}
+        added = {**permanent, names.update_time: updated}
         origin = present(staged, [names.load_time, names.record_source, names.change_hash])
         columns = unique([self.surrogate_key], self.business_key, self.attributes, origin, tracked, added)
         order = present(staged, names.arrival)
@@ -126,7 +132,8 @@ class Dimension(LoadPattern):
             offered = offered.withColumn("_is_placeholder", F.lit(False))
             members = members.withColumn("_is_placeholder", self.is_placeholder())
             tracked = [*tracked, "_is_placeholder"]
-        return upserts(offered, members, self.business_key, order, tracked, list(permanent)).select(*columns, ACTION)
+        written = upserts(offered, members, self.business_key, order, tracked, list(permanent))
+        return self._stamp_updates(written, now).select(*columns, ACTION)
 
     def _initial_key(self) -> Column:
         if not self.supplied_key:
@@ -172,7 +179,7 @@ def rekey_stage(
     """Repeat a stage's failed lookups after the dimension has grown. Rows that now find a member are updates."""
     column = wanted.column or wanted.key
     failed = F.col(column) == wanted.zero_key
-    retried = dimension_lookup(staged.where(failed), dimension, wanted.on, wanted.key, column, wanted.zero_key)
+    retried = Stage(lookups=[wanted], names=names).rows(staged.where(failed), tables={wanted.dimension: dimension})
     retried = retried.withColumn(ACTION, F.when(failed, KEEP).otherwise(UPDATE))
     if names.update_time in staged.columns:
         stamp = F.when(failed, F.col(names.update_time)).otherwise(timestamp(now))

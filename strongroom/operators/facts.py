@@ -13,6 +13,7 @@ from strongroom.operators.changes import Changes, LoadPattern, select_keyed, ups
 from strongroom.operators.picking import aggregate_by_key
 from strongroom.operators.pruning import touched_rows
 from strongroom.operators.staging import audit_stamp
+from strongroom.sources.tables import Layout
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -38,15 +39,21 @@ class Fact(LoadPattern):
         if not self.key:
             raise ValueError("a fact that is merged needs a business key; without one, reload it")
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(bucket_by=self.key)
+
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
         names = self.names
         tracked, order = self._tracked(staged, self.tracked), present(staged, names.arrival)
         columns = unique(self.key, self.payload, present(staged, [names.load_time, names.record_source]), tracked)
-        stamps = [names.create_time] if self.replace_changed else [names.create_time, names.update_time]
-        offered = audit_stamp(select_keyed(staged, self.key, columns, order), now, *stamps)
+        stamps, mapped = self._stamps(stored, staged, *([names.create_time] if self.replace_changed else names.stamps))
+        offered = audit_stamp(select_keyed(staged, self.key, columns, order, mapped), now, *stamps)
 
         rows = upserts(offered, stored, self.key, order, tracked, [] if self.replace_changed else [names.create_time])
-        if self.replace_changed and stored is not None:
+        if not self.replace_changed:
+            rows = self._stamp_updates(rows, now)
+        elif stored is not None:
             actions = F.when(F.col(ACTION) == UPDATE, F.lit([DELETE, INSERT])).otherwise(F.lit([INSERT]))
             rows = rows.withColumn(ACTION, F.explode(actions))
         return Changes(rows.select(*unique(columns, stamps), ACTION), "append" if stored is None else "merge", self.key)
@@ -61,8 +68,9 @@ class KeylessFact(LoadPattern):
 
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
         names = self.names
-        columns = unique(self.payload, present(staged, [names.load_time, names.record_source]))
-        rows = audit_stamp(staged.select(*columns), now, names.create_time)
+        stamps, mapped = self._stamps(stored, staged, names.create_time)
+        columns = unique(self.payload, present(staged, [names.load_time, names.record_source]), mapped)
+        rows = audit_stamp(staged.select(*columns), now, *stamps)
         return Changes.replacing(rows) if self.reload else Changes.appending(rows)
 
 
@@ -78,6 +86,10 @@ class AccumulatingFact(LoadPattern):
     status: str
     milestones: Mapping[str, str]
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(bucket_by=self.key)
+
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
         latest = [*present(staged, self.names.arrival), self.status]
         reached = {

@@ -16,8 +16,9 @@ from strongroom.operators.changes import Changes, LoadPattern, select_keyed
 from strongroom.operators.lookups import lookup
 from strongroom.operators.pruning import touched_rows
 from strongroom.operators.series import Series, following, is_change, position, previous, running_max, running_sum
-from strongroom.operators.sizing import materialize_if_large
-from strongroom.operators.staging import high_water_mark, source_filter
+from strongroom.operators.sizing import is_small, materialize_if_large
+from strongroom.operators.staging import high_water_mark, mapped_stamps, source_filter
+from strongroom.sources.tables import Layout
 
 _OFFERED = "_is_offered"
 
@@ -28,7 +29,7 @@ class History(LoadPattern):
 
     A load takes the batches at or after the history's high-water mark. The result is that of applying
     them one by one, but they all go through one window together with the current versions.
-    Closed versions are neither shuffled nor written again.
+    Closed versions lie in files of their own, which no load opens. Rows below the mark are counted as skipped.
 
     Attributes:
         key: The business key.
@@ -50,15 +51,27 @@ class History(LoadPattern):
         if not self.key:
             raise ValueError("a history needs a business key")
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(self.names.current_flag, self.key)
+
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
         names = self.names
         if self.tracked is None and names.change_hash not in staged.columns:
             staged = staged.withColumn(names.change_hash, change_hash(staged, self.payload))
         tracked, ties = self._tracked(staged, self.tracked), self._tie_order(staged, self.tie_order)
-        columns = unique(self.key, self.payload, present(staged, names.lineage), tracked)
-
-        rows = select_keyed(staged, self.key, columns, ties).withColumn(_OFFERED, F.lit(True))
-        rows = self._first_candidates(rows) if stored is None else self._among_current(rows, stored)
+        carried = unique(self.key, self.payload, present(staged, names.lineage), tracked)
+        columns = [name for name in carried if name not in names.stamps]
+
+        offered = select_keyed(staged, self.key, carried, ties, mapped_stamps(staged, names))
+        rows, skipped = offered.withColumn(_OFFERED, F.lit(True)), None
+        if stored is None:
+            rows = self._first_candidates(rows)
+        else:
+            # The version with the latest load time is always a current one.
+            current = current_versions(stored, names=names)
+            is_pending = F.col(names.load_time) >= timestamp(high_water_mark(current, names))
+            rows, skipped = self._among_current(rows.where(is_pending), current), staged.where(~is_pending)
         series = Series.of(rows, self.key, [_OFFERED, names.load_time], last_by=ties)
         versions = series.changes(*tracked).annotate(
             _next=following(names.load_time), _position=position(), _stored_version=running_max(F.col(names.version))
@@ -71,21 +84,20 @@ class History(LoadPattern):
             key=[*self.key, names.version],
             # A version that one load both opens and closes counts as inserted and as closed.
             tallies={"closed": F.col(names.current_flag) == CLOSED},
+            skipped=skipped,
         )
 
     def _first_candidates(self, offered: DataFrame) -> DataFrame:
         """The offered rows, with nulls in the columns that only a stored version would fill."""
         names = self.names
-        absent = {names.version: "int", names.start_time: "timestamp_ntz", names.create_time: "timestamp_ntz"}
-        return offered.withColumns({name: F.lit(None).cast(data_type) for name, data_type in absent.items()})
+        types = {names.version: "int", **dict.fromkeys([names.start_time, *names.stamps], "timestamp_ntz")}
+        absent = [name for name in types if name not in present(offered, names.stamps)]
+        return offered.withColumns({name: F.lit(None).cast(types[name]) for name in absent})
 
-    def _among_current(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
+    def _among_current(self, pending: DataFrame, current: DataFrame) -> DataFrame:
         """The pending rows, and the current versions that they may close."""
-        current = current_versions(stored, names=self.names)
-        pending = offered.where(F.col(self.names.load_time) >= timestamp(high_water_mark(stored, self.names)))
-        known = touched_rows(current, pending, self.key).drop(
-            self.names.end_time, self.names.current_flag, self.names.update_time
-        )
+        known = touched_rows(current, pending, self.key).drop(self.names.end_time, self.names.current_flag)
+        known = known if is_small(current) else materialize_if_large(known)
         return pending.unionByName(known.withColumn(_OFFERED, F.lit(False)), allowMissingColumns=True)
 
     def _bookkeeping(self, now: datetime | None) -> dict[str, Column]:
@@ -99,7 +111,7 @@ class History(LoadPattern):
             names.current_flag: F.when(successor.isNull(), CURRENT).otherwise(CLOSED),
             names.version: version,
             names.create_time: F.coalesce(names.create_time, timestamp(now)),
-            names.update_time: timestamp(now),
+            names.update_time: F.coalesce(F.when(successor.isNull(), F.col(names.update_time)), timestamp(now)),
             ACTION: F.when(F.col(_OFFERED), INSERT).otherwise(CLOSE),
         }
 

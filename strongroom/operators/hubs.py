@@ -4,13 +4,13 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.conventions import ACTION
-from strongroom.functions.columns import present, union_all
-from strongroom.functions.times import timestamp
+from strongroom.functions.columns import present, union_all, unique
 from strongroom.operators.changes import (
     Changes,
     LoadPattern,
@@ -21,7 +21,8 @@ from strongroom.operators.changes import (
     stored_value,
 )
 from strongroom.operators.picking import keep_first
-from strongroom.operators.staging import audit_stamp
+from strongroom.operators.staging import audit_stamp, mapped_stamps
+from strongroom.sources.tables import Layout
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -50,15 +51,23 @@ class FirstSeen(LoadPattern):
     def key(self) -> list[str]:
         """The hash key, and then the keys that it stands for."""
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that tell rows apart."""
+        return [self.hash_key] if self.match_on_hash else self.key
+
+    @property
+    def layout(self) -> Layout:
+        return Layout(bucket_by=self.identity)
+
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
-        names = self.names
+        names, identity = self.names, self.identity
         order = [names.load_time, *self._tie_order(staged, self.tie_order)]
         seen_at = order if self.store_tie_order else [names.load_time]
         origin = present(staged, [names.record_source])
-        stamps = [names.create_time, names.update_time] if self.backdate else [names.create_time]
+        stamps, mapped = self._stamps(stored, staged, *(names.stamps if self.backdate else [names.create_time]))
         columns = [*self.key, *seen_at, *origin, *stamps]
-        identity = [self.hash_key] if self.match_on_hash else self.key
-        offered = select_keyed(staged, self.key, order, origin)
+        offered = select_keyed(staged, self.key, order, origin, mapped)
 
         if stored is None:
             return Changes.appending(audit_stamp(keep_first(offered, identity, order), now, *stamps).select(*columns))
@@ -67,9 +76,10 @@ class FirstSeen(LoadPattern):
         if not self.backdate:
             return Changes.appending(rows.where(is_new()).select(*columns))
         is_earlier = F.struct(*seen_at) < F.struct(*(stored_value(name).alias(name) for name in seen_at))
-        created = F.coalesce(stored_value(names.create_time), timestamp(now))
-        written = rows.where(is_new() | is_earlier).withColumn(names.create_time, created)
-        return Changes(written.select(*columns, insert_or_update().alias(ACTION)), "merge", identity)
+        created = F.coalesce(stored_value(names.create_time), names.create_time)
+        written = rows.where(is_new() | is_earlier).withColumn(ACTION, insert_or_update())
+        stamped = self._stamp_updates(written.withColumn(names.create_time, created), now)
+        return Changes(stamped.select(*columns, ACTION), "merge", identity)
 
     def changes_from_sources(
         self, stored: DataFrame | None, stages: Sequence[DataFrame], now: datetime | None = None
@@ -77,12 +87,14 @@ class FirstSeen(LoadPattern):
         """One load from several stages. The earliest row wins, and on a tie the stage listed first."""
         ties = self._tie_order(stages[0], self.tie_order)
         wanted = [*self.key, self.names.load_time, *ties, self.names.record_source]
-        ranked = (
-            staged.select(*present(staged, wanted), F.lit(rank).alias("dss_source_rank"))
-            for rank, staged in enumerate(stages)
-        )
+        stamps = unique(*(mapped_stamps(staged, self.names) for staged in stages))
+
+        def ranked(rank: int, staged: DataFrame) -> DataFrame:
+            own = staged.select(*present(staged, wanted), *mapped_stamps(staged, self.names))
+            return audit_stamp(own, now, *stamps).withColumn("dss_source_rank", F.lit(rank))
+
         by_rank = replace(self, tie_order=["dss_source_rank", *ties])
-        return by_rank.changes(stored, union_all(ranked, fill_missing=True), now)
+        return by_rank.changes(stored, union_all(starmap(ranked, enumerate(stages)), fill_missing=True), now)
 
 
 @dataclass(frozen=True, kw_only=True)

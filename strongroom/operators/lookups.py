@@ -1,32 +1,67 @@
 """Joins from many rows to few: dimension lookups, and lookups of what was in force at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from strongroom.conventions import DSS, MAX_TIME, ZERO_KEY, SystemColumns
-from strongroom.functions.columns import Expression, JoinColumns, all_of, column_pairs, expression, union_all, unique
+from strongroom.functions.columns import (
+    Expression,
+    JoinColumns,
+    all_of,
+    any_of,
+    column_named,
+    column_pairs,
+    expression,
+    union_all,
+    unique,
+)
 from strongroom.functions.times import timestamp
 from strongroom.operators.series import Series, running_max
-from strongroom.operators.sizing import is_small
-from strongroom.sources.scratch import materialize
+from strongroom.operators.sizing import is_small, materialize_if_large
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: JoinColumns, how: str = "left") -> DataFrame:
-    """Add the table's other columns to the rows that match it, however many rows share a key.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: JoinColumns, how: str = "left", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the table's other columns to the rows that match it, however many rows share a key. See `key_conditions`."""
+    pairs = column_pairs(on)
+    theirs = {name: f"_lookup_{position}" for position, name in enumerate(pairs.values())}
+    conditions = key_conditions(rows, table, pairs, column_named, lambda name: F.col(theirs[name]), spread_by)
+    return rows.join(table.withColumnsRenamed(theirs), all_of(conditions), how).drop(*theirs.values())
+
+
+def key_conditions(
+    rows: DataFrame,
+    table: DataFrame,
+    pairs: Mapping[str, str],
+    own: Callable[[str], Column],
+    theirs: Callable[[str], Column],
+    spread_by: Sequence[str] = (),
+) -> list[Column]:
+    """The conditions of a join on equal columns, which `own` and `theirs` find by name.
 
     Spark broadcasts the table if it turns out to be small. Otherwise adaptive execution splits the
     partitions of hot keys, but only in a join whose sides both come straight from a shuffle.
     Joining on a hash of the key as well sees to that, even if the table was just grouped by the key.
+    Rows with a null in their key match nothing, so they are hashed by `spread_by` and do not gather in one task.
     """
-    pairs = column_pairs(on)
-    theirs = {name: f"_lookup_{position}" for position, name in enumerate(pairs.values())}
-    conditions = [F.col(own) == F.col(theirs[other]) for own, other in pairs.items()]
-    if all(rows.schema[own].dataType == table.schema[other].dataType for own, other in pairs.items()):
-        conditions.insert(0, F.xxhash64(*pairs) == F.xxhash64(*(theirs[other] for other in pairs.values())))
-    return rows.join(table.withColumnsRenamed(theirs), all_of(conditions), how).drop(*theirs.values())
+    conditions = [own(name) == theirs(other) for name, other in pairs.items()]
+    if not pairs or not have_same_types(rows, table, pairs):
+        return conditions
+    own_hash = F.xxhash64(*map(own, pairs))
+    if spread_by:
+        is_keyless = any_of(own(name).isNull() for name in pairs)
+        own_hash = F.when(is_keyless, F.xxhash64(*map(own, spread_by))).otherwise(own_hash)
+    return [own_hash == F.xxhash64(*map(theirs, pairs.values())), *conditions]
+
+
+def have_same_types(rows: DataFrame, table: DataFrame, on: JoinColumns) -> bool:
+    """Whether a join on these columns needs no cast."""
+    return all(rows.schema[own].dataType == table.schema[other].dataType for own, other in column_pairs(on).items())
 
 
 def dimension_lookup(
@@ -36,14 +71,20 @@ def dimension_lookup(
     key: str,
     column: str | None = None,
     zero_key: int = ZERO_KEY,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the dimension's surrogate `key`, as `column` if the dimension plays a role.
+    """Add the dimension's surrogate `key`, as `column` if the dimension plays a role, and its `attributes`.
 
-    A row without a member gets the zero key. A row with several members appears once for each.
+    A row without a member gets the zero key and null attributes. A row with several members appears once for each.
     """
-    column = column or key
-    members = dimension.select(*column_pairs(on).values(), F.col(key).alias("_member"))
-    return lookup(rows, members, on).withColumn(column, F.coalesce("_member", F.lit(zero_key))).drop("_member")
+    members = dimension.select(*column_pairs(on).values(), F.struct(*unique([key], attributes)).alias("_member"))
+    found, member = lookup(rows, members, on, spread_by=_plain_columns(rows)), F.col("_member")
+    added = {column or key: F.coalesce(member[key], F.lit(zero_key)), **{name: member[name] for name in attributes}}
+    return found.withColumns(added).drop("_member")
+
+
+def _plain_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
 
 
 @dataclass(frozen=True)
@@ -74,9 +115,10 @@ def as_of_lookup(rows: DataFrame, on: JoinColumns, at: str, **timelines: Timelin
         parts.append(entries.dropna(subset=[*pairs, "_at"]))
     merged, order = union_all(parts, fill_missing=True), ["_at", "_is_row"]
     if not is_small(merged):
-        # A row number lets slices cut through any number of rows with one key and time.
-        # Writing fixes the numbers, and spares the search for hot keys a second run of the inputs.
-        merged, order = materialize(merged.withColumn("_tie", F.monotonically_increasing_id())), [*order, "_tie"]
+        # A hash of the row lets slices cut through any number of rows with one key and time.
+        # Writing spares the search for hot keys a second run of the inputs.
+        tie = F.xxhash64(*map(column_named, _plain_columns(rows)))
+        merged, order = materialize_if_large(merged.withColumn("_tie", tie)), [*order, "_tie"]
     series = Series.of(merged, list(pairs), order).annotate(**{name: running_max(F.col(name)) for name in timelines})
     return series.rows.where("_is_row").select(*rows.columns, *timelines)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.conventions import DSS
-from strongroom.functions.columns import unique
+from strongroom.functions.columns import column_named, quoted, unique
 
 KEY_HASH = "_key_hash"
 
@@ -25,7 +25,7 @@ def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Business keys tend to start with a code that few values share; leading with the hash avoids the
     ties and nearly halves the time. The key itself still decides, so collisions do no harm.
     """
-    return rows.withColumn(KEY_HASH, F.xxhash64(*key))
+    return rows.withColumn(KEY_HASH, F.xxhash64(*map(quoted, key)))
 
 
 def aggregate_by_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -39,10 +39,11 @@ def pick(rows: DataFrame, group: Sequence[str], order: Sequence[str], extreme: E
     The other columns break ties, so a task that is run again picks the same row.
     """
     ranked = [name for name in unique(order, rows.columns) if name not in group]
+    groups = rows.groupBy(*map(quoted, group))
     if not ranked:
-        return rows.groupBy(*group).agg(F.count("*").alias("_rows")).select(*rows.columns)
-    picked = rows.groupBy(*group).agg(extreme(F.struct(*ranked)).alias("_row"))
-    return picked.selectExpr(*(name if name in group else f"_row.{name}" for name in rows.columns))
+        return groups.agg(F.count("*").alias("_rows")).select(*map(quoted, rows.columns))
+    picked = groups.agg(extreme(F.struct(*map(column_named, ranked))).alias("_row"))
+    return picked.selectExpr(*(quoted(name) if name in group else f"_row.{quoted(name)}" for name in rows.columns))
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = DSS.arrival) -> DataFrame:

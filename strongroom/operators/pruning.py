@@ -1,58 +1,44 @@
-"""Keeping the bulk of a large table out of the shuffle when only a few of its keys matter.
-
-The few keys are folded into a Bloom filter, one row per 64-bit word, and the table is checked against
-it as it is scanned.
-"""
+"""Leaving out the stored rows that a load cannot need. What remains always gives the same result."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.columns import JoinColumns, all_of, column_pairs
-from strongroom.operators.sizing import input_bytes, is_small
-
-# The filter has at most 2^22 words, which bounds its broadcast. With 30 million keys it still holds
-# back about 97% of the other rows; with far more it lets all through, which costs time but no rows.
-_WORD_BITS = 22
-_BITS_PER_KEY = 4
-_MUCH_LARGER = 4
-
-
-def possible_matches(table: DataFrame, wanted: DataFrame, key: JoinColumns) -> DataFrame:
-    """The table's rows whose key is among the wanted rows, and possibly others. Null matches null."""
-    return _filtered(table, wanted, key, "left_semi")
+from strongroom.functions.columns import JoinColumns, all_of, column_named, column_pairs
+from strongroom.operators.picking import keep_first
+from strongroom.operators.sizing import is_small, materialize_if_large
 
 
 def touched_rows(table: DataFrame, wanted: DataFrame, key: JoinColumns) -> DataFrame:
-    """The `possible_matches`, or the whole table where it is hardly larger than what the wanted rows are read from."""
-    return possible_matches(table, wanted, key) if _is_worth_pruning(table, wanted) else table
-
-
-def without_rows(table: DataFrame, unwanted: DataFrame, key: Sequence[str], *conditions: Column) -> DataFrame:
-    """An exact anti-join on the key and further conditions, in which only rows that may match are shuffled."""
-    renamed = {name: f"_unwanted_{position}" for position, name in enumerate(key)}
-    matches = all_of([*(F.col(name) == F.col(other) for name, other in renamed.items()), *conditions])
-    exact = touched_rows(table, unwanted, key).join(unwanted.withColumnsRenamed(renamed), matches, "left_anti")
-    return exact.union(_filtered(table, unwanted, key, "left_anti")) if _is_worth_pruning(table, unwanted) else exact
-
-
-def _is_worth_pruning(table: DataFrame, few: DataFrame) -> bool:
-    return not is_small(table) and input_bytes(table) >= _MUCH_LARGER * input_bytes(few)
-
+    """The table's rows whose key is among the wanted rows. A small table is not worth a join and comes back whole.
 
-def _filtered(table: DataFrame, few: DataFrame, key: JoinColumns, how: str) -> DataFrame:
+    The table is not shuffled if it is bucketed by the key, or if Spark finds the keys few enough to broadcast.
+    """
+    if is_small(table):
+        return table
     pairs = column_pairs(key)
-    keys = few.select(*(F.col(own).try_cast(table.schema[name].dataType).alias(name) for own, name in pairs.items()))
-    digest = F.xxhash64(*pairs.values())
-    word, bits = F.shiftrightunsigned(digest, 64 - _WORD_BITS), _bits_in_word(digest)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return table.join(F.broadcast(words), may_match, how)
-
-
-def _bits_in_word(digest: Column) -> Column:
-    places = (F.shiftrightunsigned(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
+    keys = wanted.select(*map(column_named, pairs)).toDF(*(f"_wanted_{n}" for n in range(len(pairs)))).distinct()
+    matches = all_of(column_named(name) == F.col(other) for name, other in zip(pairs.values(), keys.columns))
+    return table.join(keys, matches, "left_semi")
+
+
+def neighbours_in_time(
+    stored: DataFrame, offered: DataFrame, key: Sequence[str], time: str, tie_order: Sequence[str] = ()
+) -> DataFrame:
+    """The stored rows that an offered row can tie with or directly follow on its key's time axis.
+
+    These are the rows within the offered span of time, and per key the one before it: the first by `tie_order`
+    of the latest earlier time. Every task reduces its part of the past to that row before anything is shuffled.
+    """
+    if is_small(stored):
+        return stored
+    at = column_named(time)
+    first, last = (offered.agg(extreme(at)).scalar() for extreme in (F.min, F.max))
+    before = keep_first(stored.where(at < first).withColumn("_age", first - at), key, ["_age", *tie_order])
+    parts = [stored.where(at.isNull() | at.between(first, last)), before.drop("_age")]
+    touched = [touched_rows(part, offered, key) for part in parts]
+    # Null, which a driving key can be, matches nothing in a join but is one series in a window.
+    is_complete = all_of(column_named(name).isNotNull() for name in key)
+    keyless = stored.where(~is_complete)
+    return materialize_if_large(touched[0].unionByName(touched[1]).unionByName(keyless))

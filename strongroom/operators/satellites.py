@@ -3,16 +3,16 @@
 No end times are stored; `operators.timelines` derives them on read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.conventions import ACTION, DSS, SystemColumns
+from strongroom.conventions import ACTION, DSS, KEEP, SystemColumns
 from strongroom.functions.columns import present, union_all, unique
-from strongroom.functions.hashing import change_hash
+from strongroom.functions.hashing import change_hash, is_hex
 from strongroom.functions.times import timestamp
 from strongroom.operators.changes import (
     Changes,
@@ -25,10 +25,11 @@ from strongroom.operators.changes import (
 )
 from strongroom.operators.lookups import lookup
 from strongroom.operators.picking import keep_latest
-from strongroom.operators.pruning import touched_rows
+from strongroom.operators.pruning import neighbours_in_time, touched_rows
 from strongroom.operators.series import Series, is_change, position, previous, running_max, running_sum
 from strongroom.operators.sizing import is_small, materialize_if_large
 from strongroom.operators.staging import audit_stamp, high_water_mark
+from strongroom.sources.tables import Layout
 
 _OFFERED = "_is_offered"
 
@@ -70,6 +71,10 @@ class Satellite(LoadPattern):
         if self.driving_key and not self.event_time:
             raise ValueError("a driving key needs an event time")
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(bucket_by=self.key)
+
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
         names = self.names
         ties = self._tie_order(staged, self.tie_order)
@@ -84,7 +89,8 @@ class Satellite(LoadPattern):
             present(staged, [names.record_source]),
             [names.change_hash],
         )
-        offered = select_keyed(self._hashed(staged), self.key, columns, ties)
+        stamps, mapped = self._stamps(stored, staged, names.create_time)
+        offered = select_keyed(self._hashed(staged), self.key, columns, ties, mapped)
         if not one_per_load_time:
             added = self._rows_on_any_axis(offered, stored, ties)
         elif self.versioned:
@@ -92,8 +98,19 @@ class Satellite(LoadPattern):
         else:
             added = self._changes_in_load_order(offered, stored, ties)
         start = F.col(names.load_time).alias(names.start_time)
-        rows = added.select(*columns, start, *([names.version] if self.versioned else []))
-        return Changes.appending(audit_stamp(rows, now, names.create_time))
+        rows = added.select(*unique(columns, mapped), start, *([names.version] if self.versioned else []))
+        return Changes.appending(audit_stamp(rows, now, *stamps))
+
+    def carry_over(self, stored: DataFrame, added: Mapping[str, str]) -> Changes:
+        """Rewrite a satellite whose payload has gained the `added` columns, given with their types.
+
+        Stored rows get nulls there, and the change hash of the new payload, so that the next load does not
+        take every key for changed. The source is not read, and doing this again changes nothing.
+        """
+        nulls = {name: F.lit(None).cast(data_type) for name, data_type in added.items() if name not in stored.columns}
+        widened, usual = stored.withColumns(nulls | {ACTION: F.lit(KEEP)}), self.names.change_hash
+        rehashed = widened.withColumn(usual, change_hash(widened, self.payload, is_hex(stored, usual)))
+        return Changes(rehashed, "replace", tallies={"carried_over": F.lit(True)})
 
     def _hashed(self, staged: DataFrame) -> DataFrame:
         usual = self.names.change_hash
@@ -104,15 +121,16 @@ class Satellite(LoadPattern):
     def _changes_in_load_order(self, offered: DataFrame, stored: DataFrame | None, ties: list[str]) -> DataFrame:
         """Condense in one series with the stored rows, each of which displaces the offered rows of its load time."""
         names = self.names
-        known = None if stored is None else stored.select(*self.key, names.load_time, names.change_hash)
-        rows = _among_stored(offered, known, self.key)
+        if stored is not None:
+            known = stored.select(*self.key, names.load_time, names.change_hash)
+            stored = neighbours_in_time(known, offered, self.key, names.load_time)
+        rows = _among_stored(offered, stored)
         return self._condensed(Series.of(rows, self.key, [names.load_time], first_by=[_OFFERED, *ties])).rows
 
     def _versions_in_load_order(self, offered: DataFrame, stored: DataFrame | None, ties: list[str]) -> DataFrame:
-        """Condense and number in one series that the stored rows lead, so that each offered row sees their last."""
+        """Condense and number in one series that each key's last stored row leads."""
         names, is_stored, head = self.names, ~F.col(_OFFERED), F.col("_head")
-        known = None if stored is None else stored.select(*self.key, names.load_time, names.change_hash, names.version)
-        rows = _among_stored(offered, known, self.key)
+        rows = _among_stored(offered, None if stored is None else self._heads(stored, offered))
         series, version = Series.of(rows, self.key, [_OFFERED, names.load_time], first_by=ties), F.col("_position")
         if stored is not None:
             series = series.annotate(_head=running_max(F.when(is_stored, F.struct(names.load_time, names.version))))
@@ -121,6 +139,14 @@ class Satellite(LoadPattern):
         numbered = self._condensed(series).annotate(_position=position())
         return numbered.rows.withColumn(names.version, version.cast("int"))
 
+    def _heads(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
+        """At least the last stored version of each offered key. Tasks reduce their own rows before any shuffle."""
+        order = [self.names.load_time, self.names.version]
+        known = stored.select(*self.key, *order, self.names.change_hash)
+        if is_small(known):
+            return known
+        return materialize_if_large(touched_rows(keep_latest(known, self.key, order), offered, self.key))
+
     def _condensed(self, series: Series) -> Series:
         compared = series if self.compare_stored else series.where(F.col(_OFFERED))
         return compared.changes(self.names.change_hash).where(F.col(_OFFERED))
@@ -143,11 +169,11 @@ class Satellite(LoadPattern):
         return rows.distinct()
 
 
-def _among_stored(offered: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+def _among_stored(offered: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The offered rows, and the stored rows that they may follow."""
     parts = [offered.withColumn(_OFFERED, F.lit(True))]
     if stored is not None:
-        parts.append(touched_rows(stored, offered, key).withColumn(_OFFERED, F.lit(False)))
+        parts.append(stored.withColumn(_OFFERED, F.lit(False)))
     return union_all(parts, fill_missing=True)
 
 
@@ -164,7 +190,8 @@ def condense(
     Of the rows with one key and time only the first by `tie_order` is on the axis. The stored rows
     need no payload.
     """
-    series = Series.of(_among_stored(rows, stored, key), key, [time], first_by=[*tie_order, _OFFERED])
+    known = None if stored is None else neighbours_in_time(stored, rows, key, time, tie_order)
+    series = Series.of(_among_stored(rows, known), key, [time], first_by=[*tie_order, _OFFERED])
     return series.changes(names.change_hash).rows.where(_OFFERED).select(*rows.columns)
 
 
@@ -179,7 +206,7 @@ def attach_stored_version(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], names: SystemColumns = DSS
 ) -> DataFrame:
     """Add the columns of `key_heads`, which are null for a key that is new."""
-    return lookup(rows, key_heads(touched_rows(stored, rows, key), key, names), key)
+    return lookup(rows, touched_rows(key_heads(stored, key, names), rows, key), key)
 
 
 def satellite_guard(
@@ -206,7 +233,7 @@ def number_versions(
     numbered = Series.of(rows, key, order, first_by=()).annotate(_position=position()).rows
     version = F.col("_position")
     if stored is not None:
-        numbered = lookup(numbered, key_heads(touched_rows(stored, rows, key), key, names), key)
+        numbered = lookup(numbered, touched_rows(key_heads(stored, key, names), rows, key), key)
         version = version + F.coalesce("stored_version", F.lit(0))
     return numbered.select(*rows.columns, version.cast("int").alias(names.version))
 
@@ -236,6 +263,10 @@ class LatestState(LoadPattern):
     payload: Sequence[str]
     order: Sequence[str]
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(bucket_by=self.key)
+
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
         offered = select_keyed(staged, self.key, self.payload, self.order, present(staged, [self.names.record_source]))
         if stored is None:

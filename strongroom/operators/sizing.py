@@ -1,5 +1,9 @@
 """Size checks that choose between plans. They affect speed and balance, never results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.sources.scratch import materialize
@@ -9,6 +13,8 @@ SLICE_ROWS_SETTING = "spark.strongroom.minSliceRows"
 
 _DEFAULTS = {SMALL_INPUT_SETTING: 4 * 1024 * 1024, SLICE_ROWS_SETTING: 25_000}
 
+_may_write: ContextVar[bool] = ContextVar("may_write", default=False)
+
 
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value for one of the settings above."""
@@ -32,6 +38,19 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < setting(rows.sparkSession, SMALL_INPUT_SETTING)
 
 
+@contextmanager
+def writing_steps() -> Iterator[None]:
+    """Let the operators in this block write intermediate results, which fixes them to the data of the moment.
+
+    Loads and one-off reports do that. Anywhere else operators stay lazy, so that they can be used as views.
+    """
+    token = _may_write.set(True)
+    try:
+        yield
+    finally:
+        _may_write.reset(token)
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Write rows that are about to be read several times, unless computing them again is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+    """Within `writing_steps`, write rows that are about to be read several times, unless they are few."""
+    return materialize(rows) if _may_write.get() and not is_small(rows) else rows

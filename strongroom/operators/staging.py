@@ -4,16 +4,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.conventions import DSS, MIN_TIME, ZERO_KEY, SystemColumns
 from strongroom.functions.columns import (
+    Columns,
     Expression,
     JoinColumns,
     check_column_lists,
     column_pairs,
-    expression,
+    expressions,
     present,
     union_all,
     unique,
@@ -21,24 +22,19 @@ from strongroom.functions.columns import (
 from strongroom.functions.hashing import change_hash, hash_key
 from strongroom.functions.keys import clean_key, key_is_complete
 from strongroom.functions.times import TICK, add_ticks, timestamp
-from strongroom.operators.lookups import dimension_lookup, lookup, range_lookup
+from strongroom.operators.joins import Join, join_source
+from strongroom.operators.lookups import dimension_lookup, have_same_types, range_lookup
 from strongroom.operators.picking import keep_latest
 from strongroom.operators.pruning import touched_rows
 
-Columns = Sequence[Expression] | Mapping[str, Expression]
-
 _TICKS_PER_DAY = timedelta(days=1) // TICK
+# Column metadata for audit stamps that only say when rows were staged.
+_STAGING_TIME = {"staging_time": True}
 
 
 def extract(rows: DataFrame, columns: Columns) -> DataFrame:
     """Project the rows: a list of names and `expression AS name`, or a mapping of name to expression."""
-    return rows.select(*_expressions(columns))
-
-
-def _expressions(columns: Columns) -> list[Column]:
-    if isinstance(columns, Mapping):
-        return [expression(source).alias(name) for name, source in columns.items()]
-    return [expression(source) for source in columns]
+    return rows.select(*expressions(columns))
 
 
 def source_filter(rows: DataFrame, condition: Expression | None) -> DataFrame:
@@ -78,6 +74,11 @@ def audit_stamp(rows: DataFrame, now: datetime | None, *columns: str) -> DataFra
     return rows.withColumns(dict.fromkeys(missing, timestamp(now))) if missing else rows
 
 
+def mapped_stamps(staged: DataFrame, names: SystemColumns = DSS) -> list[str]:
+    """The audit columns that the rows bring from their source, as opposed to those that a stage added."""
+    return [name for name in present(staged, names.stamps) if staged.schema[name].metadata != _STAGING_TIME]
+
+
 def projection_view(
     rows: DataFrame,
     columns: Columns,
@@ -91,29 +92,6 @@ def projection_view(
     return audit_stamp(projected.distinct() if distinct else projected, now, names.create_time)
 
 
-def join_source(
-    rows: DataFrame,
-    other: DataFrame,
-    on: JoinColumns | Expression,
-    columns: Sequence[str],
-    how: str = "left",
-    names: SystemColumns = DSS,
-) -> DataFrame:
-    """Add `columns` of another source. A joined row is as new as the newest row it was made of.
-
-    `on` gives equal columns, or any condition over the rows' columns and the added ones.
-    """
-    other_time = F.col(names.load_time) if names.load_time in other.columns else F.lit(None)
-    if isinstance(on, Expression):
-        joined = rows.join(other.select(*columns, other_time.alias("_other_time")), expression(on), how)
-    else:
-        narrow = other.select(*column_pairs(on).values(), *columns, other_time.alias("_other_time"))
-        joined = lookup(rows, narrow, on, how)
-    if "_other_time" not in joined.columns:
-        return joined
-    return joined.withColumn(names.load_time, F.greatest(names.load_time, "_other_time")).drop("_other_time")
-
-
 def check_hash_coverage(
     payload: Sequence[str], change_hashes: Mapping[str, Sequence[str]], names: SystemColumns = DSS
 ) -> None:
@@ -126,22 +104,16 @@ def check_hash_coverage(
         raise ValueError(f"system columns {bookkeeping} must not be in a change hash")
 
 
-@dataclass(frozen=True)
-class Join:
-    """A further source of a stage, by name. See `join_source`."""
-
-    source: str
-    on: JoinColumns | Expression
-    columns: Sequence[str] = ()
-    how: str = "left"
-
-
 @dataclass(frozen=True)
 class Lookup:
-    """A surrogate `key` that a stage takes from the named dimension.
+    """A surrogate `key` that a stage takes from the named dimension. Later lookups can use what it adds.
 
-    `column` renames it for a role. With `at`, the dimension has versions and the one valid at that time
-    is taken. With `infer_members`, a model adds placeholders for failed lookups before it stages.
+    Attributes:
+        column: Another name for the key, where the dimension plays a role.
+        at: A time column. The dimension then has versions, and the one valid at that time is taken.
+        infer_members: Whether a model adds placeholders for failed lookups before it stages.
+        where: A condition on the dimension's rows, such as being the current version.
+        attributes: Further columns to take, each with its value for a failed lookup.
     """
 
     dimension: str
@@ -151,6 +123,13 @@ class Lookup:
     zero_key: int = ZERO_KEY
     at: str | None = None
     infer_members: bool = False
+    where: Expression | None = None
+    attributes: Mapping[str, object] = field(default_factory=dict)
+
+    @property
+    def added_columns(self) -> list[str]:
+        """The columns that it writes."""
+        return [self.column or self.key, *self.attributes]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -211,7 +190,8 @@ class Stage:
             rows = rows.drop(self.names.sequence_no).distinct()
         # Hashes come last: fewer rows are left to hash, and no shuffle has to carry them.
         rows = self._hashed(rows)
-        return rows if now is None else audit_stamp(rows, now, self.names.create_time, self.names.update_time)
+        stamps = [] if now is None else [name for name in self.names.stamps if name not in rows.columns]
+        return rows.select("*", *(timestamp(now).alias(name, metadata=_STAGING_TIME) for name in stamps))
 
     def merged_rows(self, sources: Mapping[str, DataFrame], source_column: str | None = None, **arguments) -> DataFrame:
         """Stage several sources alike, each on its own, and name the source in `source_column`."""
@@ -222,13 +202,13 @@ class Stage:
 
     def _extracted(self, rows: DataFrame, tables: Mapping[str, DataFrame] | None) -> DataFrame:
         for join in self.joins:
-            rows = join_source(rows, tables[join.source], join.on, join.columns, join.how, self.names)
+            rows = join_source(rows, tables[join.source], join, self.names)
         rows = source_filter(rows, self.where)
         if self.columns is None:
             return rows
         mapped = extract(rows, self.columns).columns
         lineage = [name for name in present(rows, self.names.lineage) if name not in mapped]
-        return rows.select(*_expressions(self.columns), *lineage)
+        return rows.select(*expressions(self.columns), *lineage)
 
     def _delta(self, rows: DataFrame, target: DataFrame | None) -> DataFrame:
         names = self.names
@@ -244,20 +224,31 @@ class Stage:
     def _reduced(self, rows: DataFrame) -> DataFrame:
         if self.group_by:
             newest = F.max(self.names.load_time).alias(self.names.load_time)
-            rows = rows.groupBy(*self.group_by).agg(*_expressions(self.measures), newest)
+            rows = rows.groupBy(*self.group_by).agg(*expressions(self.measures), newest)
         return keep_latest(rows, self.key, present(rows, self.names.arrival)) if self.key else rows
 
     def _looked_up(self, rows: DataFrame, tables: Mapping[str, DataFrame] | None) -> DataFrame:
-        keyed = rows
+        keyed, written = rows, set()
         for wanted in self.lookups:
-            members = touched_rows(tables[wanted.dimension], rows, wanted.on)
-            result = {"key": wanted.key, "column": wanted.column, "zero_key": wanted.zero_key}
-            if wanted.at:
-                keyed = range_lookup(keyed, members, wanted.on, wanted.at, names=self.names, **result)
-            else:
-                keyed = dimension_lookup(keyed, members, wanted.on, **result)
+            members = source_filter(tables[wanted.dimension], wanted.where)
+            if written.isdisjoint(column_pairs(wanted.on)) and have_same_types(rows, members, wanted.on):
+                members = touched_rows(members, rows, wanted.on)
+            keyed = self._with_member(keyed, members, wanted)
+            written.update(wanted.added_columns)
         return keyed
 
+    def _with_member(self, rows: DataFrame, members: DataFrame, wanted: Lookup) -> DataFrame:
+        result = {"key": wanted.key, "column": wanted.column, "zero_key": wanted.zero_key}
+        if wanted.attributes:
+            members, result["attributes"] = members.withColumn("_found", F.lit(True)), [*wanted.attributes, "_found"]
+        if wanted.at:
+            keyed = range_lookup(rows, members, wanted.on, wanted.at, names=self.names, **result)
+        else:
+            keyed = dimension_lookup(rows, members, wanted.on, **result)
+        for name, zero_value in wanted.attributes.items():
+            keyed = keyed.withColumn(name, F.when(F.col("_found"), F.col(name)).otherwise(F.lit(zero_value)))
+        return keyed.drop("_found")
+
     def _hashed(self, rows: DataFrame) -> DataFrame:
         hashes = {name: hash_key(rows, key, self.hex_hashes) for name, key in self.hash_keys.items()}
         hashes |= {name: change_hash(rows, payload, self.hex_hashes) for name, payload in self.change_hashes.items()}

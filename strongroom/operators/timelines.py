@@ -2,6 +2,7 @@
 
 System time says when the warehouse knew something, business time when it was true. Intervals include
 both ends. Where times tie, an interval ends before it starts: that row was superseded at once.
+Rows that also tie in their sequence number and version are ordered by their change hash and other columns.
 """
 
 from collections.abc import Sequence
@@ -42,13 +43,14 @@ def satellite_timeline(
     A key's first row starts at `first_start`. See `effectivity_timeline` for the business interval,
     which runs along the `driving_key` if there is one.
     """
-    arrival = _arrival_order(satellite, names)
+    arrival = _full_order(satellite, key, names)
     series = _with_interval(Series.of(satellite, key, arrival), names.load_time, first_start, _system_interval(names))
     if not event_time:
         return series.rows
     if driving_key:
         return effectivity_timeline(series.rows, driving_key, event_time, active, first_effectivity, names)
-    return _with_business_interval(series.along([event_time, *arrival]), event_time, active, first_effectivity, names)
+    by_event = series.along(_full_order(series.rows, key, names, event_time))
+    return _with_business_interval(by_event, event_time, active, first_effectivity, names)
 
 
 def effectivity_timeline(
@@ -64,12 +66,14 @@ def effectivity_timeline(
     Along a link's driving key, a new relationship thus ends the one before. A row whose `active`
     flag is 0 expires at its own event time.
     """
-    series = Series.of(satellite, key, [event_time, *_arrival_order(satellite, names)])
+    series = Series.of(satellite, key, _full_order(satellite, key, names, event_time))
     return _with_business_interval(series, event_time, active, first_effectivity, names)
 
 
-def _arrival_order(satellite: DataFrame, names: SystemColumns) -> list[str]:
-    return present(satellite, [*names.arrival, names.version])
+def _full_order(satellite: DataFrame, key: Sequence[str], names: SystemColumns, *first: str) -> list[str]:
+    """An order in which only copies tie: by `first`, by arrival, and then by content."""
+    rest = [name for name in satellite.columns if name not in key]
+    return unique(first, present(satellite, [*names.arrival, names.version, names.change_hash]), rest)
 
 
 def _system_interval(names: SystemColumns) -> tuple[str, str]:

@@ -1,38 +1,55 @@
 """Replaying a backlog week by week, for loads whose result depends on what earlier loads stored."""
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.times import week_start
+from strongroom.functions.times import timestamp, week_start
 from strongroom.operators.changes import LoadPattern
+from strongroom.operators.staging import high_water_mark
 from strongroom.plans.warehouse import Run, Warehouse
 from strongroom.sources.audit import LoadReport
 from strongroom.sources.scratch import scratch_folder, scratch_scope
 
 _WEEK = "week"
+_UNTIL = "-until-"
+_UNTIL_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
 @scratch_scope()
 def backfill_weekly(warehouse: Warehouse, name: str, pattern: LoadPattern, staged: DataFrame) -> list[LoadReport]:
-    """Load each week of load times as a run of its own, in order, skipping the weeks that are done.
+    """Load each week of load times as a run of its own, in order, skipping what is done.
 
-    The backlog is read once and laid out by week, so each run reads only its own rows. A week counts
-    as done once it is loaded, so the backlog should end with a whole week.
+    The backlog is read once and laid out by week, so each run reads only its own rows. A run's label names
+    the last batch that it took. If a week was still open then, its later batches follow in the next call.
     """
-    label = F.concat(F.lit(f"{_WEEK}-"), week_start(F.col(pattern.names.load_time)).cast("string"))
-    done = sorted(warehouse.table(name).labels())
+    labels = sorted(label for label in warehouse.table(name).labels() if label.startswith(f"{_WEEK}-"))
+    done, load_time = dict(map(_progress, labels)), F.col(pattern.names.load_time)
+    pending = staged.withColumn(_WEEK, week_start(load_time))
+    if done:
+        until = F.map_from_arrays(F.lit(list(done)), F.array(*map(timestamp, done.values())))[F.col(_WEEK)]
+        pending = pending.where(until.isNull() | (load_time > until))
     backlog = scratch_folder(warehouse.spark, "backlog") / "weeks"
-    staged.withColumn(_WEEK, label).where(~F.col(_WEEK).isin(done)).write.partitionBy(_WEEK).parquet(backlog.path)
+    pending.write.partitionBy(_WEEK).parquet(backlog.path)
 
     reports = []
-    for number, folder in enumerate(backlog.children(f"{_WEEK}=*"), start=len(done) + 1):
-        week = folder.removeprefix(f"{_WEEK}=")
-        monday = datetime.fromisoformat(week.removeprefix(f"{_WEEK}-"))
-        run = Run(number, datetime.combine(monday + timedelta(days=6), time.max), week)
+    for number, folder in enumerate(backlog.children(f"{_WEEK}=*"), start=len(labels) + 1):
+        monday = date.fromisoformat(folder.removeprefix(f"{_WEEK}="))
         rows = warehouse.spark.read.schema(staged.schema).parquet((backlog / folder).path)
-        reports.append(warehouse.load(name, pattern, rows, run))
+        label = f"{_WEEK}-{monday}{_UNTIL}{high_water_mark(rows, pattern.names):{_UNTIL_FORMAT}}"
+        reports.append(warehouse.load(name, pattern, rows, Run(number, _end_of_week(monday), label)))
     if not reports and not done:
         reports.append(warehouse.load(name, pattern, staged))
     return reports
+
+
+def _progress(label: str) -> tuple[date, datetime]:
+    """A run's Monday and the last load time that it took. A label without that time stands for the whole week."""
+    week, _, until = label.removeprefix(f"{_WEEK}-").partition(_UNTIL)
+    monday = date.fromisoformat(week)
+    return monday, datetime.strptime(until, _UNTIL_FORMAT) if until else _end_of_week(monday)
+
+
+def _end_of_week(monday: date) -> datetime:
+    return datetime.combine(monday + timedelta(days=6), time.max)

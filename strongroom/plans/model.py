@@ -1,21 +1,22 @@
 """A warehouse as a set of named table definitions, any of which can be loaded by name."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cache, partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
-from strongroom.conventions import DSS
-from strongroom.functions.columns import Expression, column_pairs, union_all, unique
+from strongroom.conventions import DSS, SystemColumns
+from strongroom.functions.columns import Columns, Expression, column_pairs, union_all, unique
 from strongroom.operators.changes import Changes, LoadPattern
 from strongroom.operators.dimensions import Dimension
 from strongroom.operators.facts import Fact
 from strongroom.operators.history import History
 from strongroom.operators.hubs import FirstSeen
+from strongroom.operators.joins import Join
 from strongroom.operators.satellites import Satellite
-from strongroom.operators.staging import Columns, Lookup, Stage, with_complete_key
+from strongroom.operators.staging import Lookup, Stage, delta_filter, high_water_mark, with_complete_key
 from strongroom.plans.warehouse import Run, Warehouse
 from strongroom.sources.audit import LoadReport
 
@@ -31,26 +32,52 @@ class Definition:
         sources: The names of what it reads: landing tables or other definitions. A stage treats
             each on its own, a hub or link prefers the first on a tie, and other patterns take all rows.
         virtual: Whether it is a view that stores nothing.
-        delta_target: For a stage, the table whose high-water mark bounds the delta. If the stage feeds
-            other tables too, label the runs, so that a restart keeps the delta that they still need.
-        where: A filter on each source.
-        columns: A mapping for each source.
+        delta_target: For a stage, a table whose high-water mark bounds the delta. The stage goes back further
+            if another table that it feeds is behind, and each of those takes only what is past its own mark.
+            The mark of a table with several sources says nothing about this one, so the stage then takes all rows.
+        joins: Further sources to join to each source.
+        where: A filter on each joined source.
+        columns: A mapping for each joined source.
+        hash_keys: Hub and link hashes to add after the mapping.
     """
 
     logic: Logic
     sources: Sequence[str]
     virtual: bool = False
     delta_target: str | None = None
+    joins: Sequence[Join] = ()
     where: Expression | None = None
     columns: Columns | None = None
+    hash_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    @property
+    def names(self) -> SystemColumns:
+        """Its system columns."""
+        if isinstance(self.logic, (Stage, LoadPattern)):
+            return self.logic.names
+        return getattr(self.logic, "keywords", {}).get("names", DSS)
+
+    @property
+    def consulted(self) -> list[str]:
+        """The names of what it joins or looks up."""
+        stage = self.logic if isinstance(self.logic, Stage) else Stage()
+        joined = (join.source for join in (*self.joins, *stage.joins))
+        return unique(joined, (wanted.dimension for wanted in stage.lookups))
 
     @property
     def needs(self) -> list[str]:
         """The names of all that must be loaded first."""
-        if not isinstance(self.logic, Stage):
-            return list(self.sources)
-        joined = (join.source for join in self.logic.joins)
-        return unique(self.sources, joined, (wanted.dimension for wanted in self.logic.lookups))
+        return unique(self.sources, self.consulted)
+
+    @property
+    def accumulates(self) -> bool:
+        """Whether it keeps rows from load to load, and does not just pass on what it is given."""
+        return isinstance(self.logic, LoadPattern) and not self.virtual
+
+    def keeps_load_times_of(self, source: str) -> bool:
+        """Whether all its load times come from this source."""
+        joins = [*self.joins, *(self.logic.joins if isinstance(self.logic, Stage) else ())]
+        return list(self.sources) == [source] and not any(join.newest_load_time for join in joins)
 
     @property
     def inferring_lookups(self) -> list[Lookup]:
@@ -83,6 +110,39 @@ class Model:
             sorter.done(*layers[-1])
         return layers
 
+    def delta_consumers(self, stage: str) -> set[str] | None:
+        """The tables whose marks bound a stage's delta, or None if not every table that it feeds has a telling mark."""
+        consumers, passing = {self.definitions[stage].delta_target}, [stage]
+        for source in passing:
+            for name, definition in self.definitions.items():
+                if source not in definition.needs:
+                    continue
+                if not definition.keeps_load_times_of(source):
+                    return None
+                if definition.accumulates:
+                    consumers.add(name)
+                else:
+                    passing.append(name)
+        return consumers
+
+    def tables_sharing_a_delta(self) -> set[str]:
+        """The tables with one source that may be offered rows again, because their stage goes back for another."""
+        offered = [name for name, stage in self.definitions.items() if stage.delta_target]
+        offered = [name for name in offered if self.delta_consumers(name) != {self.definitions[name].delta_target}]
+        tables = set()
+        for source in offered:
+            for name, definition in self.definitions.items():
+                if definition.keeps_load_times_of(source):
+                    (tables.add if definition.accumulates else offered.append)(name)
+        return tables
+
+    def views_over(self, names: Iterable[str]) -> set[str]:
+        """The views that read these tables, directly or through other views."""
+        reached, views = set(names), {name for name, definition in self.definitions.items() if definition.virtual}
+        while more := {view for view in views - reached if self._needed_by([view]) & reached}:
+            reached |= more
+        return reached & views
+
     def _needed_by(self, names: Iterable[str]) -> set[str]:
         return {need for name in names for need in self.definitions[name].needs if need in self.definitions}
 
@@ -132,9 +192,12 @@ class ModelRun:
         self.landed = cache(landed)
 
     def load(self, targets: Iterable[str] | None = None, upstream: bool = True) -> list[LoadReport]:
-        """Load the named tables, or all, after those they depend on. Views are registered in the session."""
-        reports = []
-        for layer in self.model.layers(targets, upstream):
+        """Load the named tables, or all, after those they depend on.
+
+        Views among them are registered in the session. Others that are registered already get to see the new rows.
+        """
+        reports, layers = [], self.model.layers(targets, upstream)
+        for layer in layers:
             stored = [name for name in layer if not self.model.definitions[name].virtual]
             # Two stages may add members to one dimension, so this part does not run in parallel.
             for name in stored:
@@ -145,6 +208,9 @@ class ModelRun:
             for name in layer:
                 if name not in stored:
                     self.warehouse.define_view(name, partial(self.read, name), self.run)
+        done = {name for layer in layers for name in layer}
+        for name in filter(self.warehouse.spark.catalog.tableExists, self.model.views_over(done) - done):
+            self.warehouse.define_view(name, partial(self.read, name), self.run)
         return reports
 
     def read(self, name: str) -> DataFrame:
@@ -159,34 +225,50 @@ class ModelRun:
         return self._changes(name, None).applied_to(None)
 
     def _sources(self, definition: Definition) -> dict[str, DataFrame]:
-        names = definition.logic.names if isinstance(definition.logic, (Stage, LoadPattern)) else DSS
-        extraction = Stage(where=definition.where, columns=definition.columns, names=names)
-        return {name: extraction.rows(self.read(name)) for name in definition.sources}
+        steps = {name: getattr(definition, name) for name in ("joins", "where", "columns", "hash_keys", "names")}
+        tables = {join.source: self.read(join.source) for join in definition.joins}
+        return {name: Stage(**steps).rows(self.read(name), tables=tables) for name in definition.sources}
 
     def _changes(self, name: str, stored: DataFrame | None) -> Changes:
-        definition = self.model.definitions[name]
-        logic = definition.logic
+        logic = self.model.definitions[name].logic
         if isinstance(logic, Stage):
-            return Changes.replacing(self._staged(definition, logic))
-        sources = list(self._sources(definition).values())
+            return Changes.replacing(self._staged(name, logic))
+        sources = list(self._sources(self.model.definitions[name]).values())
+        if not isinstance(logic, LoadPattern):
+            return Changes.replacing(logic(*sources))
         if isinstance(logic, FirstSeen) and len(sources) > 1:
-            return logic.changes_from_sources(stored, sources, self.run.time)
-        if isinstance(logic, LoadPattern):
-            return logic.changes(stored, union_all(sources, fill_missing=True), self.run.time)
-        return Changes.replacing(logic(*sources))
-
-    def _staged(self, definition: Definition, stage: Stage) -> DataFrame:
-        named = unique((join.source for join in stage.joins), (wanted.dimension for wanted in stage.lookups))
-        target = self.warehouse.table(definition.delta_target).read_if_exists() if definition.delta_target else None
-        tables = {name: self.read(name) for name in named}
+            return replace(logic.changes_from_sources(stored, sources, self.run.time), layout=logic.layout)
+        staged = union_all(sources, fill_missing=True)
+        if name in self.model.tables_sharing_a_delta() and (newest := self._newest_rows(name)) is not None:
+            staged = delta_filter(staged, high_water_mark(newest, logic.names), logic.names)
+        return replace(logic.changes(stored, staged, self.run.time), layout=logic.layout)
+
+    def _staged(self, name: str, stage: Stage) -> DataFrame:
+        definition = self.model.definitions[name]
+        target = self._furthest_behind(name) if definition.delta_target else None
+        tables = {other: self.read(other) for other in definition.consulted}
         return stage.merged_rows(self._sources(definition), now=self.run.time, target=target, tables=tables)
 
+    def _furthest_behind(self, stage: str) -> DataFrame | None:
+        """The newest rows of the stage's consumer with the lowest mark, or None if one of them needs all rows."""
+        tables = [self._newest_rows(name) for name in self.model.delta_consumers(stage) or ()]
+        if not tables or any(rows is None for rows in tables):
+            return None
+        names = self.model.definitions[stage].names
+        return tables[0] if len(tables) == 1 else min(tables, key=lambda rows: high_water_mark(rows, names))
+
+    def _newest_rows(self, name: str) -> DataFrame | None:
+        return self.warehouse.table(name).newest_rows(self.model.definitions[name].names.load_time)
+
     def _infer_members(self, name: str) -> list[LoadReport]:
         """Add the placeholders that a stage will look up, so that the stage itself is written only once."""
         definition, reports = self.model.definitions[name], []
         for number, wanted in enumerate(definition.inferring_lookups):
             dimension = self.model.definitions[wanted.dimension].logic
-            unkeyed = self._staged(definition, replace(definition.logic, lookups=(), change_hashes={}))
+            earlier = definition.logic.lookups[: definition.logic.lookups.index(wanted)]
+            is_chained = any(column in wanted.on for other in earlier for column in other.added_columns)
+            feeding = earlier if is_chained else ()
+            unkeyed = self._staged(name, replace(definition.logic, lookups=feeding, change_hashes={}))
             facts = with_complete_key(unkeyed, list(column_pairs(wanted.on)))
             run = replace(self.run, label=self.run.label and f"{self.run.label}-{name}-{number}")
             reports.append(self.warehouse.infer_members(wanted.dimension, dimension, facts, run, wanted.on))

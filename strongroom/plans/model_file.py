@@ -20,9 +20,10 @@ from strongroom.operators.dimensions import Dimension, dimension_presentation
 from strongroom.operators.facts import AccumulatingFact, Fact, KeylessFact
 from strongroom.operators.history import History, current_versions
 from strongroom.operators.hubs import Hub, Link
+from strongroom.operators.joins import Between, Join
 from strongroom.operators.satellites import LatestState, Satellite
 from strongroom.operators.snapshots import Calendar, point_in_time
-from strongroom.operators.staging import Join, Lookup, Stage, projection_view
+from strongroom.operators.staging import Lookup, Stage, projection_view
 from strongroom.operators.timelines import satellite_current, satellite_timeline
 from strongroom.operators.tracking import Presence, RecordTracking
 from strongroom.plans.model import Definition, Logic, Model
@@ -47,6 +48,10 @@ def _declared(rows: DataFrame, declaration: list[DeclaredColumn]) -> DataFrame:
     return conform(rows, declaration)
 
 
+def _join(between: dict | None = None, **fields) -> Join:
+    return Join(between=between and Between(**between), **fields)
+
+
 KINDS = {
     "stage": Stage,
     "declared": _declared,
@@ -68,7 +73,7 @@ KINDS = {
     "satellite_timeline": satellite_timeline,
     "dimension_presentation": dimension_presentation,
 }
-_LISTS_OF = {"joins": Join, "lookups": Lookup, "declaration": DeclaredColumn}
+_LISTS_OF = {"joins": _join, "lookups": Lookup, "declaration": DeclaredColumn}
 
 
 @dataclass(frozen=True)
@@ -103,17 +108,15 @@ def _definition(name: str, fields: dict, names: SystemColumns) -> Definition:
     if kind not in KINDS:
         raise ValueError(f"the kind of {name} must be one of {sorted(KINDS)}, not {kind!r}")
     own = signature(KINDS[kind]).parameters
-    general = {key: fields.pop(key) for key in signature(Definition).parameters if key in fields and key not in own}
     try:
+        fields |= {key: [make(**item) for item in fields[key]] for key, make in _LISTS_OF.items() if key in fields}
+        general = {key: fields.pop(key) for key in signature(Definition).parameters if key in fields and key not in own}
         return Definition(_logic(KINDS[kind], fields | ({"names": names} if "names" in own else {})), **general)
     except (TypeError, ValueError) as error:
         raise ValueError(f"{name} is not a valid {kind}: {error}") from error
 
 
 def _logic(kind, fields: dict) -> Logic:
-    for key, item_type in _LISTS_OF.items():
-        if key in fields:
-            fields[key] = [item_type(**item) for item in fields[key]]
     if isinstance(kind, type):
         return kind(**fields)
     signature(kind).bind(None, **fields)

@@ -5,7 +5,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import TypeVar
@@ -17,6 +17,7 @@ from strongroom.conventions import ACTION
 from strongroom.functions.columns import JoinColumns
 from strongroom.operators.changes import COUNTED_ACTIONS, Changes, LoadPattern
 from strongroom.operators.dimensions import Dimension
+from strongroom.operators.sizing import writing_steps
 from strongroom.sources.audit import FAILED, SUCCEEDED, AuditTable, LoadReport
 from strongroom.sources.folders import Folder
 from strongroom.sources.scratch import scratch_folder, scratch_scope
@@ -59,14 +60,16 @@ class Warehouse:
     """Named tables under one folder, with an audit table of all loads.
 
     Without a `folder`, the tables go to a scratch folder that lasts as long as the application.
-    A table is compacted after `compact_after` merges, or sooner if they outweigh the rest of it.
+    A table is compacted after `compact_after` loads, or sooner if its merges outweigh the rest of it.
+    With `buckets`, new tables are bucketed by their key, so that no load has to shuffle them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, compact_after: int = 100):
+    def __init__(self, spark: SparkSession, folder: str | None = None, compact_after: int = 100, buckets: int = 0):
         self.spark = spark
         self.folder = Folder(spark, folder) if folder else scratch_folder(spark, "warehouse")
         self.audit = AuditTable(self.folder / _AUDIT_FOLDER)
         self.compact_after = compact_after
+        self.buckets = buckets
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
@@ -84,7 +87,11 @@ class Warehouse:
     def load(self, name: str, pattern: LoadPattern, staged: DataFrame, run: Run | None = None) -> LoadReport:
         """Load staged rows into a table in the way of its pattern."""
         run = run or Run()
-        return self.apply(name, partial(pattern.changes, staged=staged, now=run.time), run)
+
+        def changes(stored: DataFrame | None) -> Changes:
+            return replace(pattern.changes(stored, staged, run.time), layout=pattern.layout)
+
+        return self.apply(name, changes, run)
 
     def load_all(
         self, patterns: Mapping[str, LoadPattern], staged: DataFrame, run: Run | None = None
@@ -124,7 +131,7 @@ class Warehouse:
         with self._step("compact", name, run, started):
             if table.needs_compaction(self.compact_after):
                 table.compact()
-        with self._step("compare", name, run, started):
+        with self._step("compare", name, run, started), writing_steps():
             if not isinstance(changes, Changes):
                 changes = changes(table.read_if_exists())
         with self._step("write", name, run, started):
@@ -141,14 +148,16 @@ class Warehouse:
         """Write changes and return their counts, which are taken on the way and cost no second pass."""
         observation = Observation()
         rows, table = changes.rows.observe(observation, *changes.counts()), self.table(name)
+        layout = changes.layout.with_buckets(self.buckets)
+        skipped = {} if changes.skipped is None else {"skipped": changes.skipped.count()}
         match changes.mode:
             case "append":
-                table.append(rows.drop(ACTION), run.label)
+                table.append(rows.drop(ACTION), run.label, layout)
             case "replace":
-                table.replace(rows.drop(ACTION), run.label)
+                table.replace(rows.drop(ACTION), run.label, layout)
             case "merge":
                 table.merge(rows, changes.key, run.label)
-        return dict(observation.get)
+        return observation.get | skipped
 
     def in_parallel(self, loads: Iterable[Callable[[], Result]]) -> list[Result]:
         """Run independent loads side by side. If one fails, the others finish before its error is raised."""

@@ -9,6 +9,7 @@ from strongroom.conventions import DSS, MAX_TIME
 from strongroom.operators import checks, profiling
 from strongroom.operators.changes import classify_changes
 from strongroom.operators.picking import keep_latest
+from strongroom.operators.sizing import writing_steps
 from strongroom.operators.staging import Stage, with_complete_key
 from strongroom.plans.warehouse import Warehouse
 from strongroom.shop.definitions import (
@@ -111,6 +112,7 @@ def check_history_integrity(spark: SparkSession, landing_dir: str, warehouse_dir
     return checks.history_faults(warehouse.read("hist_order_line"), LINE)
 
 
+@writing_steps()
 def check_satellite_coverage(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the price satellite, and count per batch how many catalogue rows it can give back."""
     stage = replace(PRODUCT_STAGE, change_hashes={DSS.change_hash: PRICE_SATELLITE.payload})

@@ -11,7 +11,7 @@ from strongroom.operators.dimensions import Dimension
 from strongroom.operators.facts import KeylessFact
 from strongroom.operators.history import History
 from strongroom.operators.lookups import dimension_lookup, range_lookup
-from strongroom.operators.sizing import materialize_if_large
+from strongroom.operators.sizing import materialize_if_large, writing_steps
 from strongroom.operators.staging import Stage, with_complete_key
 from strongroom.operators.timelines import merge_timelines
 from strongroom.plans.warehouse import Warehouse
@@ -90,6 +90,7 @@ def late_arriving_dimension(spark: SparkSession, landing_dir: str, warehouse_dir
     )
 
 
+@writing_steps()
 def dimension_range_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Give each order line the list price that its product had when it was ordered."""
     landing = Landing(spark, landing_dir)
@@ -99,6 +100,7 @@ def dimension_range_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
     return range_lookup(lines, prices, PRODUCT, "order_datetime", DSS.version, "price_version", ["list_price"])
 
 
+@writing_steps()
 def dimension_from_satellites(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build a type 2 product dimension with a version for each change of price or of being in stock."""
     landing = Landing(spark, landing_dir)

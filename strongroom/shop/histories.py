@@ -17,7 +17,7 @@ from strongroom.operators.history import (
 )
 from strongroom.operators.picking import keep_latest
 from strongroom.operators.satellites import attach_stored_version
-from strongroom.operators.sizing import materialize_if_large
+from strongroom.operators.sizing import materialize_if_large, writing_steps
 from strongroom.operators.staging import Stage, high_water_mark
 from strongroom.plans.warehouse import Warehouse
 from strongroom.shop.definitions import LINE_STATE_STAGE, ORDER_HISTORY
@@ -54,6 +54,7 @@ def history_current_view(spark: SparkSession, landing_dir: str) -> DataFrame:
     return report(view, *REQUEST, *ORDER_HISTORY.payload, DSS.load_time, DSS.version)
 
 
+@writing_steps()
 def history_pending_batches(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List the batches that the order history will take in its second run, in the order of their load times."""
     orders = Landing(spark, landing_dir).cleaned("load_request_order", REQUEST)
@@ -73,6 +74,7 @@ def history_pending_changes(spark: SparkSession, landing_dir: str, warehouse_dir
     return report(versioned, *REQUEST, *ORDER_HISTORY.payload, DSS.load_time, "stored_version", "stored_load_time")
 
 
+@writing_steps()
 def history_batch_log(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Log how each batch of order lines grows their history: keys offered, versions closed and opened."""
     lines = LINE_STATE_STAGE.rows(Landing(spark, landing_dir).read("load_order_line"))
@@ -87,6 +89,7 @@ def history_change_flags(spark: SparkSession, landing_dir: str) -> DataFrame:
     return report(change_flags(staged.select(*CUSTOMER, *DSS.arrival, DSS.change_hash), CUSTOMER), "*")
 
 
+@writing_steps()
 def history_attribute_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The catalogue's audit trail: which attribute of which product changed when, from what to what."""
     attributes = ["product_name", "brand", "category_code", "list_price", "description"]

@@ -13,6 +13,7 @@ from strongroom.shop import (
     histories,
     hubs,
     marts,
+    models,
     satellites,
     stages,
     streams,
@@ -20,11 +21,12 @@ from strongroom.shop import (
     warehouses,
 )
 
-_MODULES = (stages, histories, hubs, satellites, dimensions, facts, views, marts, graphs, warehouses, streams, checks)
+_LOADS = (stages, histories, hubs, satellites, dimensions, facts, warehouses, models, streams)
+_READS = (views, marts, graphs, checks)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (*_LOADS, *_READS)
     for name, function in getmembers(module, isfunction)
     if list(signature(function).parameters)[:2] == ["spark", "landing_dir"]
 }

@@ -14,6 +14,7 @@ from strongroom.operators.hubs import Hub
 from strongroom.operators.lookups import Timeline, as_of_lookup
 from strongroom.operators.picking import keep_first
 from strongroom.operators.satellites import Satellite
+from strongroom.operators.sizing import writing_steps
 from strongroom.operators.snapshots import Calendar, as_of_snapshot, point_in_time, read_point_in_time
 from strongroom.operators.staging import Stage, clean_keys, with_complete_key
 from strongroom.operators.survivorship import best_record
@@ -79,6 +80,7 @@ def point_in_time_report(spark: SparkSession, landing_dir: str, warehouse_dir: s
     )
 
 
+@writing_steps()
 def vault_as_of_snapshot(spark: SparkSession, landing_dir: str, moment: datetime = datetime(2024, 3, 1)) -> DataFrame:
     """Rebuild what was known about every product at a past moment: price, stock, and whether it was on offer."""
     landing = Landing(spark, landing_dir)
@@ -95,6 +97,7 @@ def vault_as_of_snapshot(spark: SparkSession, landing_dir: str, moment: datetime
     return as_of_snapshot(sightings, satellites, PRODUCT, moment)
 
 
+@writing_steps()
 def bitemporal_stock_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """For each order line, the stock that the warehouse knew of when it was ordered, and what it really was."""
     landing = Landing(spark, landing_dir)
@@ -111,6 +114,7 @@ def bitemporal_stock_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
     return found.selectExpr(*LINE, "sku", "order_datetime", *quantities)
 
 
+@writing_steps()
 def order_line_cost_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Give each order line the cost price listed for its order date. Where lists overlap, the longest-lasting wins."""
     landing = Landing(spark, landing_dir)
@@ -124,6 +128,7 @@ def order_line_cost_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
     return found.select(*LINE, "sku", "order_date", *(price[name].alias(name) for name in prices.values))
 
 
+@writing_steps()
 def order_supplier_bridge(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the bridge from each order line to its product and to the supplier that it had when it was ordered."""
     landing = Landing(spark, landing_dir)
@@ -160,6 +165,7 @@ def stock_out_periods(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+@writing_steps()
 def late_event_restatements(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The batches of stock reports that rewrite a product's past, and from when tables built on it are stale."""
     found = restatements(Landing(spark, landing_dir).cleaned("load_product_stock", PRODUCT), PRODUCT, DSS.event_time)

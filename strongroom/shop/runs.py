@@ -27,6 +27,11 @@ def new_in(run: Run, rows: DataFrame) -> DataFrame:
     return rows.where(is_early if run == MID_QUARTER else ~is_early)
 
 
+def landed_by(run: Run, rows: DataFrame) -> DataFrame:
+    """All rows that have landed when the run takes place."""
+    return new_in(run, rows) if run == MID_QUARTER else rows
+
+
 def deltas(rows: DataFrame) -> Iterator[tuple[Run, DataFrame]]:
     """Each run with only the rows that are new to it."""
     return ((run, new_in(run, rows)) for run in RUNS)
@@ -34,5 +39,4 @@ def deltas(rows: DataFrame) -> Iterator[tuple[Run, DataFrame]]:
 
 def backlogs(rows: DataFrame) -> Iterator[tuple[Run, DataFrame]]:
     """Each run with all rows so far, so that the load has to skip what it already has."""
-    yield MID_QUARTER, new_in(MID_QUARTER, rows)
-    yield QUARTER_END, rows
+    return ((run, landed_by(run, rows)) for run in RUNS)

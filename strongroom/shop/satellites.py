@@ -1,6 +1,7 @@
 """The vault's satellites, and record tracking."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from strongroom.conventions import DSS
 from strongroom.functions.times import week_start
 from strongroom.operators.satellites import Satellite, mark_repeats
-from strongroom.operators.sizing import materialize_if_large
+from strongroom.operators.sizing import materialize_if_large, writing_steps
 from strongroom.operators.staging import Stage, check_hash_coverage
 from strongroom.operators.tracking import RecordTracking
 from strongroom.plans.backfill import backfill_weekly
@@ -117,6 +118,26 @@ def satellite_split_load(spark: SparkSession, landing_dir: str, warehouse_dir: s
     return report(stored, "satellite", "hub_customer_key", DSS.load_time, DSS.change_hash)
 
 
+def satellite_schema_change_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Let the satellite of order lines gain the delivery date between two runs, without opening false versions.
+
+    Each of the three steps has a label, so a restart or a repeat skips those that are done.
+    """
+    before = Satellite(key=["hub_line_key"], payload=LINE_STATE, versioned=True)
+    after = replace(before, payload=[*LINE_STATE, "delivery_date"])
+    staged = Stage(hash_keys={"hub_line_key": LINE}).rows(Landing(spark, landing_dir).read("load_order_line"))
+    (first_run, early), (second_run, late) = deltas(staged)
+
+    warehouse, name = Warehouse(spark, warehouse_dir), "sat_line_state"
+    warehouse.load(name, before, early, replace(first_run, label="first-run"))
+    widen = partial(after.carry_over, added={"delivery_date": "date"})
+    warehouse.apply(name, widen, replace(second_run, label="add-delivery-date"))
+    warehouse.load(name, after, late, replace(second_run, label="second-run"))
+    columns = [*after.key, *after.payload, DSS.load_time, DSS.change_hash, DSS.version, DSS.create_time]
+    return report(warehouse.read(name), *columns)
+
+
+@writing_steps()
 def satellite_compaction(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Mark the repeats in a stock satellite whose daily loads ignored stored rows, and rewrite it without them."""
     reports = PRODUCT_STAGE.rows(Landing(spark, landing_dir).read("load_product_stock"))

@@ -5,12 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.conventions import DSS
+from strongroom.conventions import CURRENT, DSS
+from strongroom.functions.text import parse_as, stripped
 from strongroom.operators.changes import Changes
 from strongroom.operators.declared import RAW_TEXT, REJECTED_FOR, DeclaredColumn, conform, schema_of, screen
 from strongroom.operators.dimensions import rekey_stage
+from strongroom.operators.history import History
+from strongroom.operators.joins import Between, Join
 from strongroom.operators.lookups import lookup
-from strongroom.operators.staging import Join, Lookup, Stage, with_complete_key
+from strongroom.operators.series import Series, following
+from strongroom.operators.staging import Lookup, Stage, with_complete_key
 from strongroom.plans.warehouse import Run, Warehouse
 from strongroom.shop.definitions import (
     CUSTOMER_PAYLOAD,
@@ -21,9 +25,10 @@ from strongroom.shop.definitions import (
     STAGED_REQUEST,
 )
 from strongroom.shop.dimensions import staged_products
-from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, SESSION, SHOP, Landing
+from strongroom.shop.landing import CUSTOMER, CUSTOMER_SOURCES, LINE, ORDER, PRODUCT, SESSION, SHOP, SUPPLY, Landing
 from strongroom.shop.reports import ORIGIN, report
 from strongroom.shop.runs import backlogs
+from strongroom.sources.scratch import materialize
 
 
 def stage_request_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -37,7 +42,7 @@ def stage_request_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
     )
     warehouse = Warehouse(spark, warehouse_dir)
     for run, landed in backlogs(Landing(spark, landing_dir).read("load_web_request")):
-        delta = stage.rows(landed, run.time, target=warehouse.table("request_log").read_if_exists())
+        delta = stage.rows(landed, run.time, target=warehouse.table("request_log").newest_rows(DSS.load_time))
         staged = warehouse.replace("stage_request", delta, run)
         warehouse.append("request_log", staged.withColumn("run_no", F.lit(run.number)), run)
     columns = ["run_no", "hub_request", *STAGED_REQUEST, *REQUEST_PAYLOAD, *ORIGIN, DSS.change_hash, DSS.create_time]
@@ -68,11 +73,40 @@ def stage_joined_sources_load(spark: SparkSession, landing_dir: str, warehouse_d
         "products": landing.products("brand"),
     }
     columns = [*LINE, "sku", "quantity", "total_price", "brand"]
-    stage = Stage(joins=[Join("orders", ORDER, ["total_price"]), Join("products", PRODUCT, ["brand"])], columns=columns)
+    join = partial(Join, newest_load_time=True)
+    stage = Stage(joins=[join("orders", ORDER, ["total_price"]), join("products", PRODUCT, ["brand"])], columns=columns)
     rows = stage.rows(landing.order_lines("quantity"), tables=joined)
     return report(Warehouse(spark, warehouse_dir).replace("stage_order_line", rows), *columns, DSS.load_time)
 
 
+def stage_theta_join_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stage each order line with every supplier's offer valid on its day, and with the assortment then in force."""
+    landing = Landing(spark, landing_dir)
+    first_day, last_day = (parse_as(stripped(F.col(name)), "date") for name in ("valid_from", "valid_to"))
+    feed = with_complete_key(landing.cleaned("load_price_feed", SUPPLY), PRODUCT)
+    has_period = first_day.isNotNull() & (last_day.isNotNull() | stripped(F.col("valid_to")).isNull())
+    extracts = materialize(landing.read("load_assortment").select(DSS.load_time).distinct())
+    tables = {
+        "offer": feed.where(has_period).distinct().withColumns({"valid_from": first_day, "valid_to": last_day}),
+        "assortment": Series.of(extracts, [], [DSS.load_time]).annotate(next=following(DSS.load_time)).rows,
+    }
+    offer = ["supplier_code", "cost_price", f"{DSS.load_time} AS offer_load_datetime"]
+    offer.append(f"{DSS.sequence_no} AS offer_sequence_no")
+    joins = [
+        # Many offers are open-ended, and each is repeated for all later buckets.
+        Join("offer", PRODUCT, offer, between=Between("date(order_datetime)", "valid_from", "valid_to", buckets=4)),
+        Join(
+            "assortment",
+            columns={"extract_datetime": DSS.load_time},
+            between=Between("order_datetime", DSS.load_time, f"next.{DSS.load_time}"),
+            condition=f"this.order_datetime IS DISTINCT FROM assortment.next.{DSS.load_time}",
+        ),
+    ]
+    rows = Stage(joins=joins).rows(landing.order_lines("order_datetime"), tables=tables)
+    staged = Warehouse(spark, warehouse_dir).replace("stage_line_offer", rows)
+    return report(staged, *staged.drop(*DSS.lineage).columns, DSS.load_time)
+
+
 def stage_aggregate_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the web log summed up per session and day, leaving out rows without a time."""
     stage = Stage(
@@ -110,6 +144,32 @@ def stage_dimension_lookup_load(spark: SparkSession, landing_dir: str, warehouse
     return report(staged, *LINE, *(wanted.column for wanted in lookups), "quantity", "unit_price")
 
 
+def stage_chained_lookup_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stage order lines for a snowflake: the current version of their product, its category and the one above."""
+    landing, warehouse, category = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir), ["category_code"]
+
+    def history(name: str, source: str, key: list[str], refers_to: str) -> tuple[str, DataFrame]:
+        rows = with_complete_key(landing.cleaned(source, [*key, refers_to]), key)
+        warehouse.load(name, History(key=key, payload=[refers_to], tracked=[refers_to]), rows)
+        return name, warehouse.read(name)
+
+    histories = warehouse.in_parallel(
+        [
+            partial(history, "hist_product_category", "load_product", PRODUCT, "category_code"),
+            partial(history, "hist_category", "load_category", category, "parent_code"),
+        ]
+    )
+    current = partial(Lookup, key=DSS.version, where=F.col(DSS.current_flag) == CURRENT)
+    lookups = [
+        current("hist_product_category", PRODUCT, column="product_version", attributes={"category_code": "-1"}),
+        current("hist_category", category, column="category_version", attributes={"parent_code": "-1"}),
+        current("hist_category", {"parent_code": "category_code"}, column="parent_version"),
+    ]
+    stage = Stage(columns=[*LINE, "sku"], clean=PRODUCT, key=LINE, lookups=lookups)
+    rows = stage.rows(landing.read("load_order_line"), tables=dict(histories))
+    return warehouse.replace("stage_line_category", rows).drop(*DSS.lineage)
+
+
 def stage_inferred_members_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage order lines, add placeholders for products that the catalogue lacks, and re-key their lines."""
     landing, warehouse, run = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir), Run()

@@ -37,9 +37,19 @@ from strongroom.shop.definitions import (
 )
 from strongroom.shop.landing import CUSTOMER, LINE, ORDER, PRODUCT, REQUEST, SCHEMAS, SESSION, Landing
 from strongroom.shop.reports import INTERVAL, ORIGIN, VERSION_COLUMNS, report, vault_rows
-from strongroom.streaming.loads import BatchLoad, DeliveryLog, read_landing_stream, staged_into, start_loading
+from strongroom.streaming.loads import (
+    BatchLoad,
+    DeliveryLog,
+    in_bounded_parts,
+    read_landing_stream,
+    staged_into,
+    start_loading,
+)
 from strongroom.streaming.replay import replay
 
+# A backlog is loaded in runs of about this many rows.
+MAX_ROWS_PER_RUN = 200_000_000
+
 
 class _Feed:
     """Where a job's streams come from, and the warehouse that they load."""
@@ -55,7 +65,7 @@ class _Feed:
         self, name: str, source: str, load: BatchLoad, in_load_order: bool = True, columns: Sequence[str] = ("*",)
     ) -> None:
         """Load a source until nothing is left, from the checkpoint of the stream with this name."""
-        folder = self.warehouse.stream_folder(name)
+        folder, load = self.warehouse.stream_folder(name), in_bounded_parts(load, MAX_ROWS_PER_RUN)
         if self.inbox is None:
             replay(self.landing.read(source).select(*columns), load, folder / "replay", in_load_order=in_load_order)
         else:

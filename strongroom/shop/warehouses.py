@@ -19,6 +19,7 @@ from strongroom.operators.history import History
 from strongroom.operators.hubs import Hub, Link
 from strongroom.operators.lookups import lookup
 from strongroom.operators.satellites import Satellite
+from strongroom.operators.sizing import writing_steps
 from strongroom.operators.staging import Lookup, Stage, with_complete_key
 from strongroom.operators.timelines import satellite_current
 from strongroom.plans.model import ModelRun
@@ -57,11 +58,11 @@ SALES_DIMENSIONS = {
 
 def raw_vault_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage order lines once per run, and load three hubs, their link and its satellite from that stage."""
-    link = Link(hash_key="link_line_key", hub_keys=list(LINE_HUB_KEYS), backdate=False, match_on_hash=True)
+    link = Link(hash_key="link_line_key", hub_keys=list(LINE_HUB_KEYS), backdate=False)
     vault = {
-        "hub_order": replace(ORDER_HUB, match_on_hash=True),
-        "hub_customer": replace(CUSTOMER_HUB, match_on_hash=True),
-        "hub_product": replace(PRODUCT_HUB, match_on_hash=True),
+        "hub_order": ORDER_HUB,
+        "hub_customer": CUSTOMER_HUB,
+        "hub_product": PRODUCT_HUB,
         "link_line": link,
         "sat_line": Satellite(key=[link.hash_key], payload=LINE_STATE),
     }
@@ -117,6 +118,7 @@ def star_schema_load(spark: SparkSession, landing_dir: str, warehouse_dir: str |
     )
 
 
+@writing_steps()
 def star_type2_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report revenue by the segment that customers were in when they ordered, through a type 2 dimension.
 
@@ -150,12 +152,15 @@ def warehouse_end_to_end_load(spark: SparkSession, landing_dir: str, warehouse_d
     warehouse, run = Warehouse(spark, warehouse_dir), Run()
     landed = Landing(spark, landing_dir).read("load_request_order")
 
-    delta = Stage(clean=[*REQUEST, "order_id"]).rows(landed, target=warehouse.table("hist_order").read_if_exists())
+    def newest(name: str) -> DataFrame | None:
+        return warehouse.table(name).newest_rows(DSS.load_time)
+
+    delta = Stage(clean=[*REQUEST, "order_id"]).rows(landed, target=newest("hist_order"))
     warehouse.load("hist_order", ORDER_HISTORY, warehouse.replace("stage_order", delta, run), run)
 
     satellite = Satellite(key=ORDER_HUB.key, payload=["total_price"], versioned=True)
     restage = Stage(columns=[*ORDER, "total_price"], sequenced=True, hash_keys={ORDER_HUB.hash_key: ORDER})
-    delta = restage.rows(warehouse.read("hist_order"), target=warehouse.table("sat_order_total").read_if_exists())
+    delta = restage.rows(warehouse.read("hist_order"), target=newest("sat_order_total"))
     restaged = warehouse.replace("stage_order_total", delta, run)
     # The satellite sets the mark, so it comes last: after a failure the hub is offered the same rows again.
     warehouse.load("hub_placed_order", ORDER_HUB, restaged, run)
@@ -188,15 +193,19 @@ def load_audit_counts(spark: SparkSession, landing_dir: str, warehouse_dir: str
 
 
 def nightly_delta_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the quarter's last day into tables that hold the rest, as a nightly run would, and count the changes."""
+    """Load the quarter's last day into tables that hold the rest, as a nightly run would, and count the changes.
+
+    The tables are bucketed by their keys, so that only the day's rows are shuffled.
+    """
     lines, eve = Landing(spark, landing_dir).read("load_order_line"), Run(1, QUARTER_END.time - timedelta(days=1))
     is_backlog = F.col(DSS.load_time) < timestamp(eve.time)
     runs = [(eve, lines.where(is_backlog)), (QUARTER_END, lines.where(~is_backlog))]
-    return _load_line_states(Warehouse(spark, warehouse_dir), runs)
+    warehouse = Warehouse(spark, warehouse_dir, buckets=spark.sparkContext.defaultParallelism)
+    return _load_line_states(warehouse, runs, prefix="nightly_")
 
 
-def _load_line_states(warehouse: Warehouse, runs: Iterable[tuple[Run, DataFrame]]) -> DataFrame:
-    """Load each run's order lines into a hub, a history and two facts, and return their rows of the audit table."""
+def _load_line_states(warehouse: Warehouse, runs: Iterable[tuple[Run, DataFrame]], prefix: str = "") -> DataFrame:
+    """Load each run's order lines into a hub, a history and two facts, and return the audit rows of these loads."""
     targets = {
         "hub": Hub(hash_key="hub_line_key", business_key=LINE, backdate=False),
         "history": LINE_HISTORY,
@@ -204,10 +213,12 @@ def _load_line_states(warehouse: Warehouse, runs: Iterable[tuple[Run, DataFrame]
         "fact_replace": Fact(key=LINE, payload=LINE_STATE, replace_changed=True),
     }
     stage = replace(LINE_STATE_STAGE, columns=[*LINE, *LINE_STATE], hash_keys={"hub_line_key": LINE})
+    targets, reports = {prefix + name: pattern for name, pattern in targets.items()}, []
     for run, lines in runs:
-        warehouse.load_all(targets, warehouse.replace("stage_line_state", stage.rows(lines), run), run)
-    loads = warehouse.audit.read().where(F.col("target").isin(*targets))
-    return loads.select("run_no", "target", "inserted", "updated", F.col("closed").alias("changed"), "deleted")
+        reports += warehouse.load_all(targets, warehouse.replace(f"{prefix}stage_line", stage.rows(lines), run), run)
+    loads = warehouse.audit.read().where(F.col("load_id").isin([load.load_id for load in reports]))
+    target = F.substr("target", F.lit(len(prefix) + 1)).alias("target")
+    return loads.select("run_no", target, "inserted", "updated", F.col("closed").alias("changed"), "deleted")
 
 
 def definition_driven_load(

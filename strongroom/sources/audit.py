@@ -16,7 +16,7 @@ FAILED = -2
 _SCHEMA = """
     run_no int, run_time timestamp_ntz, target string, status int, seconds double,
     inserted bigint, updated bigint, closed bigint, deleted bigint, tallies map<string, bigint>,
-    step string, message string
+    step string, message string, load_id string
 """
 
 
@@ -36,6 +36,7 @@ class LoadReport:
     tallies: dict[str, int] = field(default_factory=dict)
     step: str | None = None
     message: str | None = None
+    load_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def __str__(self) -> str:
         if self.status == FAILED:
@@ -54,7 +55,7 @@ class AuditTable:
     def append(self, report: LoadReport) -> None:
         """Add one load's row."""
         line = json.dumps(asdict(report), default=datetime.isoformat)
-        self.folder.add_file(f"{report.target}-{uuid.uuid4().hex}.json", f"{line}\n".encode())
+        self.folder.add_file(f"{report.target}-{report.load_id}.json", f"{line}\n".encode())
 
     def read(self) -> DataFrame:
         """All rows, with the fields of `LoadReport`."""

@@ -1,8 +1,14 @@
-"""Handing rows to SQL users through the session's catalog."""
+"""The session's catalog: handing rows to SQL users, and bucketed files, which Spark handles only as its tables."""
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.types import StructType
+
+from strongroom.functions.columns import column_named, quoted
+from strongroom.sources.folders import Folder
 
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:
@@ -16,9 +22,33 @@ def append_to_table(rows: DataFrame, name: str, bucket_by: Sequence[str] = (), b
 
     A table that is bucketed by its hash key joins on that key without being shuffled.
     """
-    if bucket_by:
-        # One task per bucket, so that each append adds one file to a bucket and not one per task.
-        writer = rows.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
-    else:
-        writer = rows.write
-    writer.saveAsTable(name, mode="append")
+    (_bucketing(rows, bucket_by, buckets) if bucket_by else rows.write).saveAsTable(name, mode="append")
+
+
+def write_bucketed(rows: DataFrame, folder: Folder, bucket_by: Sequence[str], buckets: int, **options: str) -> None:
+    """Write bucketed Parquet files to a new folder. The external table that this takes is dropped; its files stay."""
+    name = f"strongroom_write_{uuid.uuid4().hex}"
+    _bucketing(rows, bucket_by, buckets).saveAsTable(name, "parquet", path=folder.full_path, **options)
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def read_bucketed(
+    folder: Folder, schema: StructType, partitions: Sequence[str], bucket_by: Sequence[str], buckets: int
+) -> DataFrame:
+    """Read a partitioned folder of bucketed files through an external table, which is named after its definition."""
+    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    location = folder.full_path.replace("\\", "\\\\").replace("'", "\\'")
+    definition = (
+        f"({columns}) USING parquet PARTITIONED BY ({', '.join(partitions)}) "
+        f"CLUSTERED BY ({', '.join(map(quoted, bucket_by))}) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    name = f"strongroom_read_{hashlib.sha256(definition.encode()).hexdigest()[:32]}"
+    folder.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+    folder.spark.catalog.recoverPartitions(name)
+    return folder.spark.table(name)
+
+
+def _bucketing(rows: DataFrame, bucket_by: Sequence[str], buckets: int) -> DataFrameWriter:
+    """One task per bucket, so that a write adds one file to a bucket and not one per task."""
+    by_bucket = rows.repartition(buckets, *map(column_named, bucket_by))
+    return by_bucket.write.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)

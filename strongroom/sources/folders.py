@@ -25,6 +25,11 @@ class Folder:
         """The Hadoop file system that the path is on."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def full_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     @cached_property
     def uri(self) -> str:
         """The full address, by which code outside the JVM finds the same place."""
@@ -57,3 +62,11 @@ class Folder:
         finally:
             stream.close()
         draft.move_to(self / name)
+
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self.file_system.open((self / name).hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()

@@ -1,31 +1,62 @@
 """Warehouse tables on plain Parquet, which has neither updates nor transactions.
 
-Every load writes a folder of its own under the table's, and it counts once Spark has marked it with
-`_SUCCESS`. So a load shows whole or not at all, no file is ever overwritten, and a DataFrame read
-earlier stays valid. One writer per table is assumed.
+Every load writes a folder of its own under the table's, and it counts once it is marked with `_SUCCESS`.
+So a load shows whole or not at all, no file is ever overwritten, and a DataFrame read earlier stays valid.
+One writer per table is assumed. The mark names the columns, since an empty load may leave no file to tell them.
 
     hub_product/dss_load=00000001.append/
     hub_product/dss_load=00000002.merge.nightly-0412/
 """
 
+import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strongroom.conventions import ACTION, DELETE, INSERT
-from strongroom.operators.pruning import without_rows
+from strongroom.functions.columns import all_of, column_named, unique
 from strongroom.operators.sizing import input_bytes
+from strongroom.sources.catalog import read_bucketed, write_bucketed
 from strongroom.sources.folders import Folder
 
 _LOAD = "dss_load"
+_PART = "dss_part"
+_REMOVALS = "removals"
+_MARK = "_SUCCESS"
 _FEW_MERGES = 4
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How Spark divides each load into files. A table keeps the layout of its first load.
+
+    A filter on the text column `partition_by` opens only the files with its value. With a number of `buckets`,
+    joining or grouping by `bucket_by` does not shuffle the table; a merge must not change those columns.
+    """
+
+    partition_by: str | None = None
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
+
+    def with_buckets(self, buckets: int) -> "Layout":
+        """This layout with so many buckets, or with none if there are no columns for them."""
+        return replace(self, buckets=buckets) if buckets and self.bucket_by else Layout(self.partition_by)
+
+
+@dataclass(frozen=True)
+class _Shape:
+    """The columns and the layout of a load, and the key if it is a merge."""
+
+    columns: StructType
+    layout: Layout
+    key: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class _Load:
     number: int
@@ -38,8 +69,8 @@ class _Load:
         return cls(int(number), *rest)
 
     @property
-    def folder_name(self) -> str:
-        return f"{_LOAD}={self.number:08d}.{self.mode}" + (f".{self.label}" if self.label else "")
+    def name(self) -> str:
+        return f"{self.number:08d}.{self.mode}" + (f".{self.label}" if self.label else "")
 
 
 class Table:
@@ -48,7 +79,7 @@ class Table:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._completed: set[_Load] = set()
-        self._schemas: dict[_Load, StructType] = {}
+        self._shapes: dict[_Load, _Shape] = {}
 
     def read(self) -> DataFrame:
         """The table as it stands now."""
@@ -62,33 +93,41 @@ class Table:
         loads = self._live_loads()
         if not loads:
             return None
-        merges = [load for load in loads if load.mode == "merge"]
-        columns = self._columns(loads[-1])
-        if not merges:
-            return self._scan(loads, columns).select(*columns.names)
-
-        key = self._schema(merges[-1])[ACTION].metadata["key"]
-        older = self._scan([load for load in loads if load.number < merges[-1].number], columns)
-        newest = self._scan([load for load in loads if load.number >= merges[-1].number], columns)
-        removals = self._scan(merges, columns).where(F.col(ACTION) != INSERT).select(*key, F.col(_LOAD).alias("_by"))
-        standing = without_rows(older, removals, key, F.col(_LOAD) < F.col("_by"))
-        return standing.union(newest).where(~F.col(ACTION).eqNullSafe(DELETE)).select(*columns.names)
-
-    def create(self, schema: StructType | str) -> None:
+        shape = self._shape(loads[-1])
+        rows = self._scan(loads, shape)
+        if merges := [load for load in loads if load.mode == "merge"]:
+            rows = self._without_superseded(rows, merges).where(~F.col(ACTION).eqNullSafe(DELETE))
+        return rows.select(*map(column_named, shape.columns.names))
+
+    def newest_rows(self, time: str) -> DataFrame | None:
+        """Some rows that include those with the latest `time`, to take a mark from. None without such a column.
+
+        They are the rows from the last load's latest time on. That filter lets Spark skip nearly all other data.
+        """
+        loads = self._live_loads()
+        if not loads or time not in self._shape(loads[-1]).columns.names:
+            return None
+        last = self._scan(loads[-1:], self._shape(loads[-1])).where(~F.col(ACTION).eqNullSafe(DELETE))
+        bound, rows = last.agg(F.max(time).cast("string")).first()[0], self.read()
+        return rows if bound is None else rows.where(F.col(time) >= F.lit(bound).cast(rows.schema[time].dataType))
+
+    def create(self, schema: StructType | str, layout: Layout = Layout()) -> None:
         """Start the table empty, unless it exists. Rows that are added later take these columns and types."""
         if not self._live_loads():
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            nothing = self.folder.spark.range(0)
-            self.replace(nothing.select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)))
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+            self.replace(self.folder.spark.range(0).select(*nulls), layout=layout)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None, layout: Layout = Layout()) -> None:
         """Make the rows the whole table. They may be derived from it."""
-        self._write(rows, "replace", label)
+        loads = self._live_loads()
+        self._write(rows, "replace", label, _Shape(rows.schema, self._shape(loads[-1]).layout if loads else layout))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add the rows, matching their columns by name."""
+    def append(self, rows: DataFrame, label: str | None = None, layout: Layout = Layout()) -> None:
+        """Add the rows, matching their columns by name. A value that the stored type cannot hold fails the write."""
         loads = self._live_loads()
-        self._write(rows.select(*self._fitted(rows, loads[-1])) if loads else rows, "append", label)
+        shape = replace(self._shape(loads[-1]), key=()) if loads else _Shape(rows.schema, layout)
+        self._write(rows.select(*self._fitted(rows, shape.columns)), "append", label, shape)
 
     def merge(self, changes: DataFrame, key: Sequence[str], label: str | None = None) -> None:
         """Insert, update and delete by `key`, as each row's `ACTION` says.
@@ -98,8 +137,8 @@ class Table:
         loads = self._live_loads()
         if not loads:
             raise FileNotFoundError(f"there is no table at {self.folder.path} to merge into")
-        action = F.col(ACTION).alias(ACTION, metadata={"key": list(key)})
-        self._write(changes.select(*self._fitted(changes.drop(ACTION), loads[-1]), action), "merge", label)
+        shape = replace(self._shape(loads[-1]), key=key)
+        self._write(changes.select(*self._fitted(changes.drop(ACTION), shape.columns), ACTION), "merge", label, shape)
 
     def compact(self) -> None:
         """Write the table as one load, so that readers have no merges to apply and fewer files to open."""
@@ -109,14 +148,14 @@ class Table:
         """How many merges a reader has to apply."""
         return sum(load.mode == "merge" for load in self._live_loads())
 
-    def needs_compaction(self, max_merges: int) -> bool:
-        """Whether that many merges have built up, or a few that outweigh the rest of the table."""
-        count = self.pending_merges()
-        if count >= max_merges or count < _FEW_MERGES:
-            return count >= max_merges
+    def needs_compaction(self, max_loads: int) -> bool:
+        """Whether that many appends and merges have built up, or a few merges that outweigh the rest of the table."""
         loads = self._live_loads()
-        merges, columns = [load for load in loads if load.mode == "merge"], self._columns(loads[-1])
-        return 2 * input_bytes(self._scan(merges, columns)) > input_bytes(self._scan(loads, columns))
+        merges = [load for load in loads if load.mode == "merge"]
+        if len(loads) > max_loads or len(merges) < _FEW_MERGES:
+            return len(loads) > max_loads
+        files = replace(self._shape(loads[-1]), layout=Layout())
+        return 2 * input_bytes(self._scan(merges, files)) > input_bytes(self._scan(loads, files))
 
     def labels(self) -> set[str]:
         """The labels of all completed writes."""
@@ -126,10 +165,19 @@ class Table:
         """Whether a write with this label was completed."""
         return label in self.labels()
 
-    def superseded_folders(self) -> list[str]:
-        """The folders before the last replace, which no new reader uses. Removing them is up to their owner."""
-        loads = self._live_loads()
-        return [self._path(load) for load in self._loads() if loads and load.number < loads[0].number]
+    def removable_paths(self) -> list[str]:
+        """What no new reader uses, since it lies before the last replace. Removing it is up to its owner.
+
+        The folder and mark of a labelled load are the record that it is done, so only its data is listed.
+        """
+        live, paths = self._live_loads(), []
+        for load in (load for load in self._loads() if live and load.number < live[0].number):
+            folder = self._folder(load)
+            if load.label and load in self._completed:
+                paths += [(folder / name).path for name in folder.children() if name != _MARK]
+            else:
+                paths.append(folder.path)
+        return paths
 
     def _loads(self) -> list[_Load]:
         return [_Load.parse(name) for name in self.folder.children(f"{_LOAD}=*")]
@@ -137,7 +185,7 @@ class Table:
     def _completed_loads(self) -> list[_Load]:
         loads = self._loads()
         unsure = (load for load in loads if load not in self._completed)
-        self._completed |= {load for load in unsure if (self.folder / load.folder_name / "_SUCCESS").exists()}
+        self._completed |= {load for load in unsure if (self._folder(load) / _MARK).exists()}
         return [load for load in loads if load in self._completed]
 
     def _live_loads(self) -> list[_Load]:
@@ -146,36 +194,92 @@ class Table:
         start = max((load.number for load in loads if load.mode == "replace"), default=0)
         return [load for load in loads if load.number >= start]
 
-    def _path(self, load: _Load) -> str:
-        return (self.folder / load.folder_name).path
-
-    def _schema(self, load: _Load) -> StructType:
-        if load not in self._schemas:
-            self._schemas[load] = self.folder.spark.read.parquet(self._path(load)).schema
-        return self._schemas[load]
-
-    def _columns(self, load: _Load) -> StructType:
-        return StructType([field for field in self._schema(load) if field.name != ACTION])
-
-    def _fitted(self, rows: DataFrame, like: _Load) -> list[Column | str]:
-        columns = self._columns(like)
+    def _folder(self, load: _Load) -> Folder:
+        return self.folder / f"{_LOAD}={load.name}"
+
+    def _shape(self, load: _Load) -> _Shape:
+        if load not in self._shapes:
+            self._shapes[load] = self._read_shape(self._folder(load))
+        return self._shapes[load]
+
+    @staticmethod
+    def _read_shape(folder: Folder) -> _Shape:
+        if mark := folder.read_file(_MARK):
+            noted = json.loads(mark)
+            return _Shape(StructType.fromJson(noted["columns"]), Layout(**noted["layout"]), noted["key"])
+        # Version 0.1 left Spark's empty mark, and kept a merge's key in the schema of its files.
+        schema = folder.spark.read.parquet(folder.path).schema
+        key = schema[ACTION].metadata["key"] if ACTION in schema.names else ()
+        return _Shape(StructType([field for field in schema if field.name != ACTION]), Layout(), key)
+
+    def _fitted(self, rows: DataFrame, columns: StructType) -> list[Column]:
         if set(rows.columns) != set(columns.names):
             raise ValueError(f"{self.folder.path} has the columns {columns.names}, not {rows.columns}")
-        return [
-            field.name if rows.schema[field.name].dataType == field.dataType else F.col(field.name).cast(field.dataType)
-            for field in columns
-        ]
-
-    def _scan(self, loads: Sequence[_Load], columns: StructType) -> DataFrame:
-        schema = StructType([*columns, StructField(ACTION, StringType()), StructField(_LOAD, StringType())])
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self._path, loads))
-
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
+        return [_without_loss(rows.schema[field.name], field) for field in columns]
+
+    def _scan(self, loads: Sequence[_Load], shape: _Shape) -> DataFrame:
+        layout = shape.layout
+        partitions = [_LOAD, _PART] if layout.partition_by else [_LOAD]
+        schema = StructType([*shape.columns, *(StructField(name, StringType()) for name in (ACTION, *partitions))])
+        if layout.buckets:
+            rows = read_bucketed(self.folder, schema, partitions, layout.bucket_by, layout.buckets)
+            rows = rows.where(F.col(_LOAD).isin([load.name for load in loads]))
+        else:
+            reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+            rows = reader.parquet(*(self._folder(load).path for load in loads))
+        return rows.withColumn(layout.partition_by, F.col(_PART)) if layout.partition_by else rows
+
+    def _without_superseded(self, rows: DataFrame, merges: Sequence[_Load]) -> DataFrame:
+        shape = self._shape(merges[-1])
+        is_removal = F.col(_PART) == _REMOVALS if shape.layout.partition_by else F.col(ACTION) != INSERT
+        theirs = {name: f"_removed_{n}" for n, name in enumerate(unique([_LOAD], shape.key, shape.layout.bucket_by))}
+        removals = self._scan(merges, shape).where(is_removal).select(*map(column_named, theirs)).toDF(*theirs.values())
+
+        def matches(name: str) -> Column:
+            own, other = column_named(name), F.col(theirs[name])
+            if name == _LOAD:
+                return own < other
+            # Spark uses buckets only if they are all that a join equates, so other columns are compared as a range.
+            return own == other if name in (shape.layout.bucket_by or shape.key) else own.between(other, other)
+
+        return rows.join(removals, all_of(map(matches, theirs)), "left_anti")
+
+    def _write(self, rows: DataFrame, mode: str, label: str | None, shape: _Shape) -> None:
         if label and not _LABEL.fullmatch(label):
             raise ValueError(f"a label takes letters, digits, '-' and '_' only: {label!r}")
         # Failed loads keep their number, so their remains are never written into.
         load = _Load(max((load.number for load in self._loads()), default=0) + 1, mode, label)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(load))
+        folder, layout = self._folder(load), shape.layout
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        if layout.partition_by:
+            rows, options = _in_parts(rows, layout.partition_by), options | {"partitionBy": _PART}
+        if layout.buckets:
+            write_bucketed(rows, folder, layout.bucket_by, layout.buckets, **options)
+        else:
+            rows.write.save(folder.path, "parquet", **options)
+        noted = {"columns": shape.columns.jsonValue(), "layout": asdict(layout), "key": shape.key}
+        folder.add_file(_MARK, json.dumps(noted).encode())
         self._completed.add(load)
-        self._schemas[load] = rows.schema
+        self._shapes[load] = shape
+
+
+def _in_parts(rows: DataFrame, column: str) -> DataFrame:
+    """Name each row's partition. A merge's removals are repeated in one of their own, which all readers open."""
+    if ACTION not in rows.columns:
+        return rows.withColumn(_PART, column_named(column))
+    addition = F.struct(F.lit(INSERT).alias(ACTION), column_named(column).alias(_PART))
+    removal = F.struct(F.lit(DELETE).alias(ACTION), F.lit(_REMOVALS).alias(_PART))
+    effects = F.array(F.when(F.col(ACTION) != DELETE, addition), F.when(F.col(ACTION) != INSERT, removal))
+    return rows.select(*map(column_named, rows.drop(ACTION).columns), F.inline(F.array_compact(effects)))
+
+
+def _without_loss(given: StructField, stored: StructField) -> Column:
+    """A column in the stored type. The job fails on a value that would not come back from it unchanged."""
+    value, stored_type = column_named(given.name), stored.dataType.simpleString()
+    if given.dataType.simpleString() == stored_type:
+        return value
+    cast = value.try_cast(stored.dataType)
+    if given.dataType.simpleString() == "void":
+        return cast.alias(given.name)
+    failure = F.raise_error(F.lit(f"column {given.name} has a value that {stored_type} cannot hold"))
+    return F.when(cast.try_cast(given.dataType).eqNullSafe(value), cast).otherwise(failure).alias(given.name)

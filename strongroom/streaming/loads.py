@@ -5,7 +5,7 @@ behind which late rows are dropped. The stream's checkpoint takes the place of t
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from strongroom.conventions import DSS, SystemColumns
+from strongroom.functions.times import timestamp
 from strongroom.operators.changes import Changes, LoadPattern, beside_stored, is_new
 from strongroom.operators.picking import keep_first
+from strongroom.operators.series import Series, running_sum
 from strongroom.operators.staging import Stage
 from strongroom.plans.warehouse import Run, Warehouse
+from strongroom.sources.scratch import materialize, scratch_scope
 
 BatchLoad = Callable[[DataFrame, Run], object]
 
@@ -45,9 +49,36 @@ def start_loading(stream: DataFrame, load: BatchLoad, checkpoint: str, every: st
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def in_bounded_parts(load: BatchLoad, max_rows: int, names: SystemColumns = DSS) -> BatchLoad:
+    """Load a micro-batch as a series of runs of about `max_rows`, in order, without ever splitting a load time.
+
+    Spark's own limits per trigger cut between any two files, and thus through a batch that landed as several.
+    The parts depend only on the rows, so after a failure they come again under the same labels.
+    """
+
+    def load_parts(rows: DataFrame, run: Run) -> None:
+        if rows.count() <= max_rows:
+            load(rows, run)
+            return
+        time = F.col(names.load_time)
+        batches = Series.of(rows.groupBy(time).count(), [], [names.load_time])
+        counted = batches.annotate(_rows=running_sum(F.col("count"))).rows
+        spans = counted.groupBy(F.ceil(F.col("_rows") / max_rows)).agg(F.min(time), F.max(time)).collect()
+        for part, first, last in sorted(spans):
+            load(rows.where(time.between(timestamp(first), timestamp(last))), replace(run, label=f"{run.label}-{part}"))
+
+    return load_parts
+
+
 def staged_into(warehouse: Warehouse, stage: Stage, patterns: Mapping[str, LoadPattern]) -> BatchLoad:
-    """The usual load of a micro-batch: stage it, and load each named table in the way of its pattern."""
-    return lambda rows, run: warehouse.load_all(patterns, stage.rows(rows), run)
+    """The usual load of a micro-batch: stage it once, and load each named table in the way of its pattern."""
+
+    @scratch_scope()
+    def load(rows: DataFrame, run: Run) -> None:
+        staged = stage.rows(rows)
+        warehouse.load_all(patterns, materialize(staged) if len(patterns) > 1 else staged, run)
+
+    return load
 
 
 @dataclass(frozen=True, kw_only=True)

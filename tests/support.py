@@ -60,6 +60,18 @@ def operators_of(rows: DataFrame) -> str:
     return plan_of(rows).split("\n\n")[0].split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the plan, and count the rows that its shuffles wrote."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return total
+
+
 def slicing_session(spark: SparkSession) -> SparkSession:
     """A session that treats every input as large and cuts hot keys into slices of a few rows."""
     session = spark.newSession()

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from strongroom import Lookup, Stage
 from strongroom.operators.lookups import Timeline, as_of_lookup, dimension_lookup, lookup, range_lookup
 from strongroom.operators.pruning import touched_rows
 from tests.support import bag, day, frame, operators_of
@@ -57,10 +59,39 @@ def test_a_range_lookup_includes_both_ends_and_respects_gaps(spark):
     assert bag(range_lookup(rows, versions, ["k"], "at", "version"), "at", "version") == bag(list(expected.items()))
 
 
-def test_pruning_keeps_every_wanted_row_and_few_others_without_shuffling_the_table(slicing):
+def test_pruning_keeps_just_the_wanted_rows_without_shuffling_the_table(slicing):
     wanted = slicing.range(0, 200_000, 10).select(F.col("id").cast("int"))
     pruned = touched_rows(slicing.range(200_000), wanted, ["id"])
-    kept = {row.id for row in pruned.collect()}
-    assert kept >= set(range(0, 200_000, 10))
-    assert len(kept) < 20_100
+    assert {row.id for row in pruned.collect()} == set(range(0, 200_000, 10))
     assert "SortMergeJoin" not in operators_of(pruned)
+
+
+@pytest.mark.parametrize(
+    "lookups",
+    [
+        [Lookup("members", ["id"], "next"), Lookup("members", {"next": "id"}, "sk")],
+        [Lookup("members", ["id"], "next", "id"), Lookup("members", ["id"], "sk")],
+        [Lookup("members", {"seven": "code"}, "sk")],
+    ],
+    ids=["on an added column", "on a replaced column", "number against text"],
+)
+def test_lookups_do_not_depend_on_the_size_of_the_dimension(either, lookups):
+    members = either.range(1000).selectExpr("id", "id + 1 AS next", "lpad(id, 8, '0') AS code", "id + 1000 AS sk")
+    facts = frame(either, "id bigint, seven bigint", [(6, 7)])
+    assert bag(Stage(lookups=lookups).rows(facts, tables={"members": members}), "sk") == bag([(1007,)])
+
+
+def test_a_lookup_can_ask_for_current_members_and_their_attributes(spark):
+    versions = [(1, 10, "N", "old"), (1, 11, "Y", "new"), (2, 20, "N", "gone"), (3, 30, "Y", None)]
+    tables = {"history": frame(spark, "id int, sk int, flag string, name string", versions)}
+    stage = Stage(lookups=[Lookup("history", ["id"], "sk", where="flag = 'Y'", attributes={"name": "?"})])
+    assert bag(stage.rows(spark.range(1, 4), tables=tables)) == bag([(1, 11, "new"), (2, -1, "?"), (3, 30, None)])
+
+
+def test_rows_without_a_key_do_not_gather_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    facts = session.range(8000).selectExpr("id AS fact", "if(id % 8 = 0, id, NULL) AS id")
+    keyed = dimension_lookup(facts, session.range(8000), ["id"], "id", "sk")
+    assert max(bag(keyed, "spark_partition_id()", "sk = -1").values()) < 1200

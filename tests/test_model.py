@@ -5,14 +5,32 @@ from graphlib import CycleError
 
 import pytest
 
-from strongroom import Definition, Model, ModelRun, Run, Stage, Warehouse
+from strongroom import (
+    Definition,
+    Dimension,
+    Fact,
+    History,
+    Hub,
+    KeylessFact,
+    Lookup,
+    Model,
+    ModelRun,
+    Presence,
+    RecordTracking,
+    Run,
+    Satellite,
+    Stage,
+    Warehouse,
+)
 from strongroom.cli import main
+from strongroom.functions.times import timestamp
 from strongroom.plans.model_file import ModelFile
 from strongroom.shop import plain_sql
 from strongroom.shop.reports import report
 from strongroom.shop.warehouses import definition_driven_load
+from strongroom.sources.scratch import materialize
 from tests.hostile_landing import write_landing
-from tests.support import bag, database, day, frame
+from tests.support import bag, database, day, frame, loaded
 
 MODEL = """
 [system_columns]
@@ -97,6 +115,89 @@ def test_a_model_loads_incrementally_as_tables_and_views(spark, warehouse, tmp_p
     assert warehouse.read("pit_buyer").count() == 3 * 2
 
 
+@pytest.mark.parametrize("shared_hub", [False, True])
+def test_targets_of_one_delta_can_be_loaded_one_by_one_in_any_order(spark, warehouse, tmp_path, land, shared_hub):
+    def landed(name):
+        rows = spark.read.parquet(str(tmp_path / "sales")).withColumnRenamed("loaded", "dss_load_datetime")
+        return rows if name == "sales" else rows.where("id = 1").withColumn("dss_load_datetime", timestamp(day(99)))
+
+    hashed = Stage(hash_keys={"hk": ["id"]})
+    tables = {
+        "sat": Definition(Satellite(key=["id"], payload=["amount"]), ["stage"]),
+        "dim": Definition(Dimension(surrogate_key="sk", business_key=["id"], unknown_member=False), ["view"]),
+        "log": Definition(KeylessFact(payload=["id"], reload=False), ["stage"]),
+        "hub": Definition(Hub(hash_key="hk", business_key=["id"]), ["stage", "ahead"] if shared_hub else ["stage"]),
+    }
+    stages = {
+        "stage": Definition(hashed, ["sales"], delta_target="sat"),
+        "view": Definition(Stage(), ["stage"], virtual=True),
+        "ahead": Definition(hashed, ["elsewhere"], virtual=True, columns=["-id AS id"]),
+    }
+    for number, targets in enumerate([["sat", "dim", "hub"], ["log", "sat"], ["sat", "log", "dim", "hub"]], start=1):
+        land((number, "ann", 5, day(number)))
+        for target in targets:
+            ModelRun(Model(tables | stages), warehouse, landed).load([target])
+    for name in tables:
+        assert bag(warehouse.read(name).where("id > 0"), "id") == bag([(1,), (2,), (3,)]), name
+
+
+VIEWS = {
+    "event satellite": Satellite(key=["k"], payload=["v"], event_time="dss_start_datetime", versioned=True),
+    "history": History(key=["k"], payload=["v"]),
+    "record tracking": RecordTracking(key=["v"]),
+    "presence": Presence(key=["v"]),
+    "stage with a lookup in time": Stage(lookups=[Lookup("source", ["k"], "v", "version", at="dss_load_datetime")]),
+}
+
+
+@pytest.mark.parametrize("kind", VIEWS)
+def test_a_view_over_a_large_source_writes_nothing_and_sees_new_rows(slicing, tmp_path, kind):
+    ddl = "k int, v int, is_full int, " + ", ".join(f"dss_{t}_datetime timestamp_ntz" for t in ("load", "start", "end"))
+    source, scratch = f"source_of_{kind.replace(' ', '_')}", tmp_path / "scratch"
+
+    def land(*days):
+        rows = frame(slicing, ddl, [(1, number, 0, day(number), day(number), day(99)) for number in days])
+        rows.write.saveAsTable(source, mode="append")
+
+    land(*range(1, 9))
+    slicing.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    slicing.conf.set("spark.checkpoint.dir", str(scratch))
+    model = Model({"view": Definition(VIEWS[kind], ["source"], virtual=True)})
+    ModelRun(model, Warehouse(slicing, str(tmp_path)), lambda _: slicing.table(source)).load()
+    land(9, 10)
+    assert slicing.table("view").count() == 10 and not scratch.exists()
+
+
+def test_a_registered_view_sees_what_a_later_run_loads_by_name(spark, warehouse, tmp_path, land):
+    tables = {"table": Definition(Stage(), ["sales"]), "shown": Definition(Stage(), ["table"], virtual=True)}
+    for number, targets in enumerate([None, ["table"]], start=1):
+        land((number, "ann", 5, day(number)))
+        ModelRun(Model(tables), warehouse, lambda name: spark.read.parquet(str(tmp_path / name))).load(targets)
+    assert spark.table("shown").count() == 2
+
+
+STAMPED = {
+    "hub": Hub(hash_key="v", business_key=["k"], match_on_hash=True),
+    "satellite": Satellite(key=["k"], payload=["v"]),
+    "history": History(key=["k"], payload=["v"]),
+    "dimension": Dimension(surrogate_key="sk", business_key=["k"], attributes=["v"], unknown_member=False),
+    "fact": Fact(key=["k"], payload=["v"]),
+    "keyless fact": KeylessFact(payload=["v"], reload=False),
+}
+
+
+@pytest.mark.parametrize("kind", STAMPED)
+def test_inserted_rows_keep_the_stamps_that_their_source_maps(spark, kind):
+    ddl = "k int, v int, " + ", ".join(f"dss_{t}_datetime timestamp_ntz" for t in ("load", "create", "update"))
+    batches = [frame(spark, ddl, [(1, number, day(number), day(10 + number), day(20 + number))]) for number in (1, 2)]
+    first, second, changed = (day(11), day(21)), (day(12), day(22)), (day(11), day(102))
+    expected = {"history": [changed, second], "dimension": [changed], "fact": [changed]}.get(kind, [first, second])
+    assert bag(loaded(STAMPED[kind], *batches), "dss_create_datetime", "dss_update_datetime") == bag(expected)
+
+    only_staged = materialize(Stage(columns=["k", "v"]).rows(batches[0], now=day(50)))
+    assert bag(loaded(STAMPED[kind], only_staged), "dss_create_datetime") == bag([(day(101),)])
+
+
 def test_a_target_brings_only_what_it_needs():
     model = ModelFile.parse(MODEL).model
     assert model.layers(["pit_buyer"]) == [["stage_buyer"], ["hub_buyer", "sat_buyer"], ["pit_buyer"]]

@@ -20,6 +20,9 @@ TABLES = {
     "stage_request_load": ["request_log"],
     "surrogate_key_assignment": ["dim_session"],
     "record_tracking_load": ["sat_product_tracking"],
+    "vault_mart_load": ["sat_sale_line", "fact_priced_line"],
+    "business_vault_load": ["link_sale", "sat_sale"],
+    "satellite_schema_change_load": ["sat_line_state"],
 }
 
 
@@ -30,8 +33,8 @@ def outcomes(request, spark, tmp_path_factory):
 
     def tables_after_a_run(job):
         warehouse = Warehouse(spark.newSession(), str(landing / job))
-        JOBS[job](warehouse.spark, str(landing), warehouse.folder.path)
-        return {name: bag(warehouse.read(name)) for name in TABLES[job]}
+        result = JOBS[job](warehouse.spark, str(landing), warehouse.folder.path)
+        return {name: bag(warehouse.read(name)) for name in TABLES[job]} | {"rows returned": result.count()}
 
     jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)

@@ -14,12 +14,14 @@ from strongroom import (
     Lookup,
     Presence,
     RecordTracking,
+    Run,
     Satellite,
     Stage,
+    Warehouse,
 )
-from strongroom.operators import pruning
 from strongroom.operators.sizing import SMALL_INPUT_SETTING
-from tests.support import ARRIVAL, bag, day, frame, loaded
+from strongroom.sources.scratch import materialize
+from tests.support import ARRIVAL, bag, day, frame, loaded, plan_of, shuffled_rows
 
 DDL = f"hk string, k int, v string, is_full int, event timestamp_ntz, {ARRIVAL}"
 
@@ -50,23 +52,51 @@ DELTA = deliveries(60, range(980, 1010), range(8, 13))
 
 
 @pytest.fixture
-def pruned(spark, monkeypatch):
-    """A session in which the backlog counts as large. The test fails unless something was pruned in it."""
-    session, calls, original = spark.newSession(), [], pruning.possible_matches
+def pruned(spark):
+    """A session in which the backlog counts as large."""
+    session = spark.newSession()
     session.conf.set(SMALL_INPUT_SETTING, "20000")
-    monkeypatch.setattr(pruning, "possible_matches", lambda *arguments: calls.append(1) or original(*arguments))
-    yield session
-    assert calls
+    return session
 
 
 @pytest.mark.parametrize("name", PATTERNS)
 def test_a_pruned_load_makes_the_same_changes(spark, pruned, name):
     def changes(session):
         stored = loaded(PATTERNS[name], frame(session, DDL, BACKLOG))
-        return bag(PATTERNS[name].changes(stored, frame(session, DDL, DELTA), day(102)).rows)
+        return PATTERNS[name].changes(stored, frame(session, DDL, DELTA), day(102)).rows
 
-    expected = changes(spark)
-    assert expected and changes(pruned) == expected
+    expected, found = bag(changes(spark)), changes(pruned)
+    assert "LeftSemi" in plan_of(found)
+    assert expected and bag(found) == expected
+
+
+@pytest.mark.parametrize("options", [{}, {"versioned": True}, {"event_time": "event"}], ids=str)
+def test_a_satellite_load_shuffles_no_more_for_a_longer_past(pruned, options):
+    satellite = Satellite(key=["k"], payload=["v"], **options)
+    pruned.conf.set(SMALL_INPUT_SETTING, "0")
+
+    def reports(first, last):
+        time = "TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_dt_interval(id DIV 20)"
+        columns = ["id % 20 AS k", "id AS v", f"{time} AS event", f"{time} AS dss_load_datetime"]
+        return pruned.range(20 * first, 20 * last, numPartitions=1).selectExpr(*columns)
+
+    def shuffled(versions):
+        stored = materialize(satellite.view(reports(1000 - versions, 1000)).coalesce(1))
+        return shuffled_rows(satellite.changes(stored, reports(1000, 1002)).rows)
+
+    assert shuffled(1000) == shuffled(10)
+
+
+@pytest.mark.parametrize("name", ["hub", "satellite", "history", "dimension", "fact"])
+def test_a_bucketed_table_holds_the_same_rows_and_is_not_shuffled(pruned, tmp_path, name):
+    pruned.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pattern, warehouse = PATTERNS[name], Warehouse(pruned, str(tmp_path / "it's here"), buckets=8)
+    batches = [frame(pruned, DDL, rows) for rows in (BACKLOG, DELTA[:30])]
+    for number, staged in enumerate(batches, start=1):
+        warehouse.load("t", pattern, staged, Run(number, day(100 + number)))
+    stored = Warehouse(pruned, warehouse.folder.path).read("t")
+    assert bag(stored) == bag(loaded(pattern, *batches))
+    assert shuffled_rows(pattern.changes(stored, frame(pruned, DDL, DELTA[30:]), day(103)).rows) < 250
 
 
 def test_a_pruned_lookup_finds_the_same_members(pruned):

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from strongroom import MIN_TIME, Join, Stage, SystemColumns
 from strongroom.operators.declared import DeclaredColumn, conform, screen
+from strongroom.operators.picking import keep_latest
 from strongroom.operators.staging import check_hash_coverage, high_water_mark, projection_view
 from tests.support import LINEAGE, bag, day, frame, plan_of
 
@@ -60,14 +61,6 @@ def test_a_view_without_a_time_is_stamped_when_it_is_read(source):
     assert projection_view(source, ["v"]).first().dss_create_datetime > day(366)
 
 
-def test_a_source_can_be_joined_on_any_condition(spark, source):
-    bands = frame(spark, "low int, high int, dss_load_datetime timestamp_ntz", [(1, 2, day(1)), (4, 9, day(7))])
-    stage = Stage(joins=[Join("bands", "v BETWEEN low AND high", ["low", "high"])], columns=["v", "low"])
-    staged = stage.rows(source, tables={"bands": bands})
-    expected = [(1, 1, day(1)), (2, 1, day(2)), (3, None, day(2)), (4, 4, day(7))]
-    assert bag(staged, "v", "low", "dss_load_datetime") == bag(expected)
-
-
 @pytest.mark.parametrize(("how", "kept"), [("inner", [1]), ("left_semi", [1]), ("left_anti", [2, 3, 4])])
 def test_a_join_can_filter_the_source(spark, source, how, kept):
     stage = Stage(joins=[Join("listed", {"v": "number"}, how=how)])
@@ -75,6 +68,11 @@ def test_a_join_can_filter_the_source(spark, source, how, kept):
     assert bag(staged) == bag([row for row in ROWS if row[1] in kept])
 
 
+def test_a_column_name_may_need_quoting(source):
+    latest = keep_latest(source.withColumnsRenamed({"v": "unit price", "dss_record_source": "a.b"}), ["a.b"])
+    assert bag(latest, "`unit price`") == bag([(3,), (4,)])
+
+
 def test_merged_sources_are_reduced_each_on_its_own(source):
     reordered = source.where("v = 1").select(*reversed(source.columns))
     staged = Stage(key=["k"]).merged_rows({"one": source, "two": reordered}, "origin")

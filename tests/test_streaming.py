@@ -9,7 +9,7 @@ from strongroom import Stage
 from strongroom.shop import plain_sql, streams
 from strongroom.shop.definitions import STOCK_EVENT_SATELLITE, SUPPLY_SATELLITE
 from strongroom.shop.landing import SCHEMAS
-from strongroom.streaming.loads import DeliveryLog, read_landing_stream, staged_into, start_loading
+from strongroom.streaming.loads import DeliveryLog, in_bounded_parts, read_landing_stream, staged_into, start_loading
 from strongroom.streaming.replay import replay
 from tests.hostile_landing import write_landing
 from tests.satellite_model import Row, model_load
@@ -62,6 +62,31 @@ def test_a_delivery_is_logged_once_across_batches_and_checkpoints(feed, warehous
     assert bag(warehouse.read("log")) == bag([first, late, resent])
 
 
+def test_a_backlog_is_loaded_in_parts_of_whole_load_times_exactly_once(feed, warehouse):
+    # The fault is made up for the test.
+    faults, days = [RuntimeError("power cut")], []
+
+    def load(rows, run):
+        days.append(sorted({row.dss_load_datetime.day for row in rows.collect()}))
+        if len(days) == 2:
+            raise faults.pop()
+        warehouse.append("t", rows, run)
+
+    backlog = [("v", day(number), seq) for number in range(1, 6) for seq in range(3)]
+    feed.deliver(*backlog)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        feed.run(in_bounded_parts(load, 7))
+    feed.run(in_bounded_parts(load, 7))
+    assert days[2:] == [[1, 2], [3, 4], [5]] and bag(warehouse.read("t")) == bag(backlog)
+
+
+def test_a_batch_is_staged_once_for_all_its_tables(feed, warehouse):
+    stage = Stage(columns=["reflect('java.util.UUID', 'randomUUID') AS v"])
+    feed.deliver(("a", day(1), 1))
+    feed.run(staged_into(warehouse, stage, dict.fromkeys(["first", "second"], DeliveryLog(payload=["v"]))))
+    assert bag(warehouse.read("first")) == bag(warehouse.read("second"))
+
+
 def test_a_replay_in_load_order_never_splits_a_load_time(spark, warehouse):
     rows, batches = [("v", day(number), seq) for number in range(1, 8) for seq in range(3)], []
     replay(frame(spark, DDL, rows), lambda batch, run: batches.append(batch.collect()), warehouse.stream_folder("s"))

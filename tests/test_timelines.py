@@ -31,6 +31,15 @@ def test_business_time_follows_the_driving_key_and_system_time_the_link(supplies
     )
 
 
+def test_ties_do_not_follow_the_order_of_the_input(spark):
+    ddl = "supplier string, product string, event timestamp_ntz, dss_load_datetime timestamp_ntz"
+    rows = [("X", "p", day(1), day(2)), ("Y", "p", day(1), day(2))]
+    for arranged in (rows, rows[::-1]):
+        timeline = satellite_timeline(frame(spark, ddl, arranged).coalesce(1), ["product"], "event", ["product"])
+        ends = bag(timeline, "supplier", "dss_end_datetime", "dss_expiry_datetime")
+        assert ends == bag([("X", day(2) - TICK, day(1) - TICK), ("Y", MAX_TIME, MAX_TIME)])
+
+
 def test_first_times_can_be_overridden_and_both_axes_share_a_shuffle(supplies):
     timeline = satellite_timeline(
         supplies, ["link"], "event", first_start="dss_load_datetime", first_effectivity=day(0)

@@ -8,11 +8,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from strongroom import Changes, Dimension, Fact, LoadFailed, Run, Satellite, Warehouse, as_view, read_source
+from strongroom import Changes, Dimension, Fact, History, LoadFailed, Run, Satellite, Warehouse, as_view, read_source
+from strongroom.operators.staging import high_water_mark
 from strongroom.plans.backfill import backfill_weekly
 from strongroom.sources.catalog import append_to_table
 from strongroom.sources.scratch import materialize
-from tests.support import ARRIVAL, bag, day, frame, operators_of
+from tests.support import ARRIVAL, bag, day, frame, operators_of, shuffled_rows
 
 FACT = Fact(key=["k"], payload=["v"], tracked=["v"])
 
@@ -41,18 +42,58 @@ def test_a_table_applies_its_loads_in_order_for_any_reader(spark, slicing, wareh
     assert bag(table.read()) == bag(Warehouse(slicing, warehouse.folder.path).read("t")) == expected
     assert bag(before) == bag([("a", 1), ("b", 1), ("c", 1)])
     table.compact()
-    assert (bag(table.read()), table.pending_merges(), len(table.superseded_folders())) == (expected, 0, 5)
+    assert (bag(table.read()), table.pending_merges(), len(table.removable_paths())) == (expected, 0, 5)
 
 
 def test_a_small_merge_does_not_make_readers_shuffle_a_large_table(slicing, tmp_path):
-    slicing.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     warehouse = Warehouse(slicing, str(tmp_path))
     warehouse.load("t", FACT, slicing.range(50_000).selectExpr("id AS k", "0 AS v"))
     report = warehouse.load("t", FACT, slicing.range(49_990, 50_005).selectExpr("id AS k", "1 AS v"))
     assert (report.inserted, report.updated) == (5, 10)
     assert bag(warehouse.read("t").groupBy("v").count()) == bag([(0, 49_990), (1, 15)])
-    plan = operators_of(warehouse.read("t"))
-    assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan
+    assert shuffled_rows(warehouse.read("t")) == 0
+
+
+def test_a_history_load_opens_no_file_of_closed_versions(spark, warehouse):
+    def load(*values):
+        staged = frame(spark, f"k int, v int, {ARRIVAL}", [(1, value, day(value), 0) for value in values])
+        return warehouse.load("t", History(key=["k"], payload=["v"]), staged)
+
+    load()
+    load(1, 2)
+    load(3, 4)
+    assert bag(warehouse.read("t"), "v", "dss_current_flag") == bag([(1, "N"), (2, "N"), (3, "N"), (4, "Y")])
+    closed = list(Path(warehouse.folder.path).glob("t/*/dss_part=N/*.parquet"))
+    for file in closed:
+        # Deliberately corrupted, so that opening the file would fail the load.
+        file.write_bytes(b"no parquet")
+    report = load(2, 5)
+    assert closed and (report.inserted, report.closed, report.tallies) == (1, 1, {"skipped": 1})
+
+
+def test_the_mark_is_found_whichever_load_brought_it(spark, warehouse):
+    table, ddl = warehouse.table("t"), "k int, dss_load_datetime timestamp_ntz"
+    table.append(frame(spark, ddl, [(1, day(9)), (2, day(7))]))
+    table.merge(frame(spark, f"{ddl}, dss_action string", [(1, day(3), "update")]), ["k"])
+    assert high_water_mark(table.newest_rows("dss_load_datetime")) == day(7)
+    table.append(frame(spark, ddl, [(3, day(8))]))
+    assert bag(table.newest_rows("dss_load_datetime")) == bag([(3, day(8))])
+
+
+def test_a_value_is_not_rounded_to_fit_the_stored_type(spark, warehouse):
+    table = warehouse.table("t")
+    table.create("price decimal(5,1)")
+    table.append(spark.sql("SELECT 1.50 AS price"))
+    with pytest.raises(Exception, match="cannot hold"):
+        table.append(spark.sql("SELECT 1.55 AS price"))
+    assert table.read().count() == 1
+
+
+def test_a_table_whose_marks_are_empty_is_still_read(warehouse, rows):
+    action = F.lit("update").alias("dss_action", metadata={"key": ["k"]})
+    rows(a=1, b=1).write.parquet(f"{warehouse.folder.path}/t/dss_load=00000001.append")
+    rows(a=2).select("*", action).write.parquet(f"{warehouse.folder.path}/t/dss_load=00000002.merge")
+    assert bag(warehouse.read("t")) == bag([("a", 2), ("b", 1)])
 
 
 def test_a_bucketed_catalog_table_is_grouped_without_a_shuffle(spark, rows):
@@ -114,6 +155,8 @@ def test_a_labelled_run_is_loaded_once_even_across_a_compaction(warehouse, rows)
     run = Run(label="night-1")
     warehouse.append("t", rows(a=1), run)
     warehouse.table("t").compact()
+    for path in warehouse.table("t").removable_paths():
+        Path(path).unlink()
     assert warehouse.append("t", rows(a=1), run).inserted == 0
     assert warehouse.read("t").count() == 1
 
@@ -127,6 +170,23 @@ def test_merges_are_compacted_before_they_pile_up(spark, tmp_path, rows, compact
     assert bag(warehouse.read("t"), "k", "v") == bag([("a", loads - 1), ("b", 0)])
 
 
+def test_appends_are_compacted_too(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, str(tmp_path), compact_after=3)
+    for value in range(8):
+        warehouse.append("t", rows(a=value))
+    assert warehouse.read("t").count() == 8
+    assert len({Path(file).parent for file in warehouse.read("t").inputFiles()}) <= 4
+
+
+def test_a_backfill_completes_a_week_that_was_still_open(spark, warehouse):
+    satellite = Satellite(key=["k"], payload=["v"])
+    backlog = frame(spark, f"k int, v int, {ARRIVAL}", [(1, number, day(number), 0) for number in range(1, 10)])
+    backfill_weekly(warehouse, "t", satellite, backlog.where("v <= 3"))
+    assert [load.inserted for load in backfill_weekly(warehouse, "t", satellite, backlog)] == [4, 2]
+    assert backfill_weekly(warehouse, "t", satellite, backlog) == []
+    assert bag(warehouse.read("t"), "v") == bag(backlog, "v")
+
+
 def test_a_backfill_resumes_after_its_last_week(spark, warehouse):
     satellite = Satellite(key=["k"], payload=["v"])
     backlog = frame(spark, f"k int, v int, {ARRIVAL}", [(1, number, day(number), 0) for number in (1, 7, 8, 30)])
