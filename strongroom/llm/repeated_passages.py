@@ -32,7 +32,8 @@ from strongroom.llm.tasks import Batches, Columns, chunks, map_batches, whole_gr
 from strongroom.llm.words import WORD_PATTERN, Words, hashes_of
 
 _TEXT_CHUNK_BYTES = 2 << 20
-_SUFFIX_SCHEMA = "head long, slice int, sliced boolean, doc_id long, position int, nearest int, farthest int, around binary"
+_SUFFIX_SCHEMA = """
+    head long, slice int, sliced boolean, doc_id long, position int, nearest int, farthest int, around binary"""
 _FINDING_SCHEMA = "doc_id long, start int, end int, window long"
 _WORD_AND_SPACE = re.compile(rf"{WORD_PATTERN}[\x20\x09-\x0D]*")
 
@@ -185,8 +186,9 @@ def _match_neighbours(batches: Batches, shape: _Shape) -> Iterator[Columns]:
         rows, leads = np.nonzero((own & ~repeated)[sliced])
         hashes = window_hashes(mixed(around[sliced]), shape.reach)[rows, shape.reach - leads]
         rows = sliced[rows]
-        hashes, starts = hashes ^ mixed(batch["head"].to_numpy()[rows] + leads), positions[rows] - leads
-        yield {"doc_id": doc_ids[rows], "start": starts, "end": starts + shape.min_words, "window": hashes.view(np.int64)}
+        windows = (hashes ^ mixed(batch["head"].to_numpy()[rows] + leads)).view(np.int64)
+        starts = positions[rows] - leads
+        yield {"doc_id": doc_ids[rows], "start": starts, "end": starts + shape.min_words, "window": windows}
 
 
 def _seen_earlier(buckets: np.ndarray, doc_ids: np.ndarray, around: np.ndarray, own: np.ndarray) -> np.ndarray:

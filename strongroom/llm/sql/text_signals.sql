@@ -6,7 +6,8 @@ WITH texts AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM texts
 ), windows AS (
     SELECT doc_id, place,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+           string_agg(word, ' ') OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
     FROM numbered
     QUALIFY place + 4 <= n_words
 ), repeated AS (

@@ -45,7 +45,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The `identified` documents, with all their columns, whose id is not among the rejected."""
-    return identified(docs).join(rejected.select("doc_id"), "doc_id", "left_anti")
+    kept = identified(docs).join(rejected.select("doc_id"), "doc_id", "left_anti")
+    return kept.select(*map(column_named, docs.columns))
 
 
 @contextmanager

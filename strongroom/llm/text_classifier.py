@@ -24,7 +24,9 @@ from strongroom.llm.words import Words, hashes_of
 _TEXT_CHUNK_BYTES = 4 << 20
 _STEM_CHARS = 4
 _CHARACTER_KINDS = (ascii_uppercase, digits, ".,", punctuation.replace(".", "").replace(",", ""), "\n")
-_KIND_OF_BYTE = sum(np.isin(range(256), list(kind.encode())) * np.uint8(n) for n, kind in enumerate(_CHARACTER_KINDS, 1))
+_KIND_OF_BYTE = sum(
+    np.isin(range(256), list(kind.encode())) * np.uint8(number) for number, kind in enumerate(_CHARACTER_KINDS, start=1)
+)
 _SHAPE_FEATURES = len(_CHARACTER_KINDS) + 4
 # A term is a candidate cue from this value of the G statistic on, which chance reaches once in some 100,000 terms.
 _MIN_SIGNIFICANCE = 20.0
@@ -58,7 +60,8 @@ class TextFeatures:
         self._words = words = Words.of(texts)
         self._rows = np.repeat(np.arange(len(texts)), words.counts)
         plain = pc.utf8_lower(pc.ascii_trim(words.distinct, ".,"))
-        self._terms = hashes_of(plain).view(np.int64), ~hashes_of(pc.utf8_slice_codeunits(plain, 0, _STEM_CHARS)).view(np.int64)
+        stems = pc.utf8_slice_codeunits(plain, 0, _STEM_CHARS)
+        self._terms = hashes_of(plain).view(np.int64), ~hashes_of(stems).view(np.int64)
         self.shape = self._shape(texts)
 
     @property
@@ -184,7 +187,8 @@ def _count_terms(batches: Batches, defects: int) -> Iterator[Columns]:
         features = TextFeatures(chunk["text"])
         terms, flags = features.terms, chunk["flags"].flatten().to_numpy().reshape(-1, defects)
         rows, places = features.occurrences(terms)
-        counts = [np.bincount(places[flag[rows] == value], minlength=len(terms)) for flag in flags.T for value in (0, 1)]
+        kinds = (flag[rows] == value for flag in flags.T for value in (0, 1))
+        counts = [np.bincount(places[is_of_kind], minlength=len(terms)) for is_of_kind in kinds]
         lists = pa.ListArray.from_arrays(np.arange(len(terms) + 1) * len(counts), np.column_stack(counts).ravel())
         yield {"term": terms, "counts": lists}
 
@@ -200,4 +204,5 @@ def _describe_examples(batches: Batches, candidates: np.ndarray) -> Iterator[Col
 def _classify_texts(batches: Batches, carried: Sequence[str], models: Mapping[str, DefectModel]) -> Iterator[Columns]:
     for chunk in chunks(batches, "text", _TEXT_CHUNK_BYTES):
         features = TextFeatures(chunk["text"].fill_null(""))
-        yield {name: chunk[name] for name in carried} | {name: model.log_odds(features) for name, model in models.items()}
+        log_odds = {name: model.log_odds(features) for name, model in models.items()}
+        yield {name: chunk[name] for name in carried} | log_odds

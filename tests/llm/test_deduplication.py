@@ -42,7 +42,8 @@ def plain_kept_words(texts: dict[int, str | None], length: int) -> dict[int, lis
 
 def test_fingerprints_and_groups(spark):
     originals = [prose(seed, 400) for seed in range(15)]
-    texts = with_odd_texts([*originals, *(f"{text} more" for text in originals), originals[0].upper(), prose(0, 70_000)])
+    longer = [f"{text} more" for text in originals]
+    texts = with_odd_texts([*originals, *longer, originals[0].upper(), prose(0, 70_000)])
     fingerprints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     components = plain_components(fingerprints)
     docs = untidy(documents(spark, texts))
@@ -67,11 +68,14 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
         chain.append(flipped(chain[-1], 4 if step == 20 else 3))
     values = cloud + chain + [0] * 300
     fingerprints = dict(zip(choose.sample(range(10_000), len(values)), values))
-    groups = fingerprint_groups(frame(spark, "doc_id long, fingerprint long", list(fingerprints.items())), max_bucket=24)
+    printed = frame(spark, "doc_id long, fingerprint long", list(fingerprints.items()))
+    groups = fingerprint_groups(printed, max_bucket=24)
     assert bag(groups, "doc_id", "component_id") == bag(list(plain_components(fingerprints).items()))
 
 
-@pytest.mark.parametrize(("min_words", "slice_rows", "vocabulary"), [(50, 512, 5000), (50, 2, 5000), (8, 3, 4), (2, 5, 90)])
+@pytest.mark.parametrize(
+    ("min_words", "slice_rows", "vocabulary"), [(50, 512, 5000), (50, 2, 5000), (8, 3, 4), (2, 5, 90)]
+)
 def test_exactly_the_words_in_repeated_windows_are_cut(spark, min_words, slice_rows, vocabulary):
     choose = random.Random(min_words)
     shared = [prose(-seed, 3 * min_words, vocabulary).split() for seed in range(1, 4)]

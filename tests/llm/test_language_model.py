@@ -48,7 +48,8 @@ class PlainModel:
         bigram = (c[v, w] + prior * self.unigram(w)) / (c[v,] + prior)
         if u is None:
             return bigram
-        prior = Smoothing().prior(self.listed(u) * self.listed(v) / self.tokens) * (c[v,] + prior) / (self.listed(v) + prior)
+        by_chance = self.listed(u) * self.listed(v) / self.tokens
+        prior = Smoothing().prior(by_chance) * (c[v,] + prior) / (self.listed(v) + prior)
         return (c[u, v, w] + prior * bigram) / (c[u, v] + prior)
 
 

@@ -38,7 +38,8 @@ def test_signals_split_each_text_once_and_need_no_python(spark, corpus_dir):
 
 def test_thresholds_follow_the_group_or_else_the_language_or_corpus(spark):
     usual = [("en", "web", 4)] * 400 + [("en", "papers", 12)] * 30 + [("de", None, 12)] * 30
-    probes = [("en", "web", 12), ("en", "papers", 4), ("de", "tiny", 12), ("de", "tiny", 4), (None, None, 4), (None, None, 12)]
+    probes = [("en", "web", 12), ("en", "papers", 4), ("de", "tiny", 12), ("de", "tiny", 4)]
+    probes += [(None, None, 4), (None, None, 12)]
     rows = [(n, words_of_length(n, size), lang, source, None) for n, (lang, source, size) in enumerate(probes + usual)]
     docs = frame(spark, DOCUMENTS, rows)
     verdicts = by_id(apply_quality_rules(docs, min_documents=20))
@@ -79,7 +80,8 @@ def test_sites_that_differ_only_by_chance_share_the_corpus_rate(spark):
 
 
 def test_host_and_path_of_a_url(spark):
-    urls = frame(spark, "url string", [("https://A.example.org/en/1.html?x=/y/",), ("http://b.example.org/1",), ("a b",)])
+    made_up = ["https://A.example.org/en/1.html?x=/y/", "http://b.example.org/1", "a b"]
+    urls = frame(spark, "url string", list(zip(made_up)))
     expected = [("a.example.org", "en"), ("b.example.org", ""), (None, None)]
     assert bag(urls.withColumns(url_site("url")), "host", "path") == bag(expected)
 

@@ -9,7 +9,8 @@ from tests.support import bag, frame
 
 def test_one_row_per_id(spark):
     rows = [(1, "a", 9), (1, "b", 1), (1, "b", 2), (2, None, None), (2, None, None), (None, "c", 3)]
-    assert bag(identified(frame(spark, "doc_id long, text string, row int", rows))) == bag([(1, "b", 2), (2, None, None)])
+    docs = frame(spark, "doc_id long, text string, row int", rows)
+    assert bag(identified(docs)) == bag([(1, "b", 2), (2, None, None)])
 
 
 def test_hot_groups_are_joined_without_gathering_their_rows(spark):
