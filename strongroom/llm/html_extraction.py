@@ -5,7 +5,7 @@ children's densities add up to the most is the heart of the article. The least d
 up to the body is the page's threshold: it admits further parts of the article, and rules out link lists within it.
 
 Density cannot tell a long comment or cookie notice from prose. So what the markup itself declares as such
-is left out of the tree beforehand.
+is left out of the tree beforehand, and where it declares the main content, the heart is sought in there.
 """
 
 import math
@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strongroom.functions.columns import column_named
 from strongroom.llm.tasks import Batches, Columns, chunks, map_batches
@@ -51,6 +50,7 @@ _FOREIGN_WORDS = set(
 )
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -72,7 +72,8 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     page = _Page(html)
     elements = _measured(page.elements)
-    heart = max((element for element in elements if element.tag in _CONTAINERS), key=lambda e: e.density_sum)
+    containers = (element for element in elements if element.tag in _CONTAINERS)
+    heart = max(containers, key=lambda element: (element.in_declared and element.chars > 0, element.density_sum))
     path = list(heart.path_to_body())
     threshold = min(element.density for element in path)
 
@@ -86,6 +87,8 @@ def main_text(html: str) -> str:
 
 @dataclass(eq=False, slots=True)
 class _Element:
+    """A node of the page. A `suspect` is foreign by its name only. Counts other than `own_chars` cover the subtree."""
+
     tag: str
     parent: "_Element | None" = None
     classes: str = ""
@@ -94,6 +97,7 @@ class _Element:
     foreign: bool = False
     suspect: bool = False
     is_main: bool = False
+    in_declared: bool = False
     in_link: bool = False
     in_article: bool = False
     own_chars: int = 0
@@ -126,7 +130,8 @@ class _Page(HTMLParser):
         self.elements = [self._current]
         self.runs: list[tuple[_Element | None, str]] = []
         self.feed(html)
-        self.close()
+        if not _CUT_OFF_MARKUP.match(self.rawdata):
+            self.close()
 
     def handle_data(self, data: str) -> None:
         self._current.own_chars += len(data.strip())
@@ -148,13 +153,11 @@ class _Page(HTMLParser):
         element.in_link = tag == "a" or self._current.in_link
         if attrs or tag in _FOREIGN_WORDS:
             self._read_hints(element, {name: value or "" for name, value in attrs})
-        if tag == "main" or (tag == "h1" and self._open["article"]):
-            # Whatever its name, an element around the article is only its wrapper.
-            for wrapper in element.path_to_body():
-                wrapper.suspect = False
         self.elements.append(element)
         self._open[tag].append(element)
         self._current = element
+        if tag == "main" or (tag == "h1" and self._open["article"]):
+            self._declare(element if tag == "main" else self._open["article"][-1])
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
@@ -167,6 +170,13 @@ class _Page(HTMLParser):
         """Read `<![...>` as a comment, as browsers do. The inherited method raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
+    def _declare(self, article: _Element) -> None:
+        """Take an element for the page's main content. Whatever their names, those around it are only wrappers."""
+        if not article.in_declared:
+            article.in_declared = True
+            for wrapper in self._current.path_to_body():
+                wrapper.suspect = False
+
     def _end(self, element: _Element) -> None:
         if element.parent.block is not self._current.block:
             self.runs.append((None, " "))
@@ -188,6 +198,7 @@ def _measured(all_elements: list[_Element]) -> list[_Element]:
     body, *rest = all_elements
     for element in rest:
         element.foreign |= element.suspect or element.parent.foreign
+        element.in_declared |= element.parent.in_declared
     elements = [element for element in all_elements if not element.foreign]
     for element in reversed(elements):
         element.chars += element.own_chars

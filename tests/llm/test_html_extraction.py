@@ -35,7 +35,9 @@ PAGES = {
     "link list within": (f"<article><p>{A} <a>see</a><div>{LINKS}</div><p><a>Source</a></article>", f"{A} see Source"),
     "lists and tables": (f"<article><p>{A}<ul><li>x<li>y</ul><table><tr><td>1<td>2</table></article>", f"{A} x y 1 2"),
     "suspect wrapper": (f"<form><div class='sidebar-left'><main><p>{A}</main></div></form>", A),
-    "inline markup": ("<p>un<b>bro</b>ken&nbsp;&amp;lt; &#x41;&eacute;\n\t x<br>y<!-- no --></p><p>z", "unbroken &lt; Aé x y z"),
+    "unnamed comments": (f"<article><h1>Title</h1><p>{A}</article><div><p>{LONG}<p>{LONG}</div>", f"Title {A}"),
+    "inline markup": ("<p>un<b>bro</b>ken\n\t x<br>y<!-- no --></p><p>z", "unbroken x y z"),
+    "references": ("<p>a&nbsp;&amp;lt; &#x41;&eacute; R&D", "a &lt; Aé R&D"),
     "scripts": ("<title>No</title><style>p{}</style><script>a='</p><p>no'</script><p><b>yes<p>too</i>", "yes too"),
     "plain text": ("just 1 < 2", "just 1 < 2"),
     "nothing": (f"<nav>{LINKS}</nav><article></article><footer>Legal</footer>", ""),
