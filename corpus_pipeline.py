@@ -7,7 +7,6 @@ the columns that they were given. Rows without a `doc_id` are left out, and rows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.functions.columns import column_named
 from strongroom.llm.decontamination import drop_contaminated
 from strongroom.llm.jobs import END_ID, PACKING_TOKENIZER, corpus_table
 from strongroom.llm.packing import pack_documents
@@ -32,8 +31,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, corpus_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too, and update `n_chars`. A document that loses all its words goes."""
-    removed = "_" + max(docs.columns, key=len)
-    cut, shortened = remove_repeated_passages(docs, count_column=removed), column_named(removed) > 0
+    # Being longer than any name of the input, this one clashes with none.
+    removed = "removed_words".ljust(max(map(len, docs.columns)) + 1, "_")
+    cut, shortened = remove_repeated_passages(docs, count_column=removed), F.col(removed) > 0
     n_chars = F.when(shortened, F.length("text")).otherwise(F.col("n_chars"))
     return cut.where(~shortened | F.col("text").rlike(WORD_PATTERN)).withColumn("n_chars", n_chars).drop(removed)
 
