@@ -34,7 +34,9 @@ def outcomes(request, spark, tmp_path_factory):
     def tables_after_a_run(job):
         warehouse = Warehouse(spark.newSession(), str(landing / job))
         result = JOBS[job](warehouse.spark, str(landing), warehouse.folder.path)
-        return {name: bag(warehouse.read(name)) for name in TABLES[job]} | {"rows returned": result.count()}
+        tables = {name: bag(warehouse.read(name)) for name in TABLES[job]}
+        # The audit table keeps growing, but the job that reports from it must list only its own loads.
+        return tables | ({"loads listed": result.count()} if job == "load_audit_counts" else {})
 
     jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
