@@ -33,9 +33,11 @@ class TokenLedger:
 
     A batch is written to the journal first and then added to the totals, both under its id. Committing an id
     again changes nothing, and a commit that stopped between the two writes is completed by the next one.
+    Every `compact_after` batches the journal is netted down to one row per document and tokenizer version.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 100):
+        self._compact_after = compact_after
         self._journal = Table(Folder(spark, path) / "journal")
         self._totals = Table(Folder(spark, path) / "totals")
 
@@ -56,6 +58,9 @@ class TokenLedger:
         for unfinished in sorted(self._journal.labels() - self._totals.labels()):
             parts = [self._journal.read().where(F.col("batch_id") == unfinished), self._totals.read_if_exists()]
             self._totals.replace(_netted([part for part in parts if part is not None], GROUP), unfinished)
+        if self._journal.needs_compaction(self._compact_after):
+            netted = _netted([self._journal.read()], ["doc_id", *GROUP])
+            self._journal.replace(netted.withColumn("batch_id", F.lit(None).cast("string")))
         return is_new
 
     def totals(self) -> DataFrame:
