@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from strongroom.llm import jobs
+from strongroom.llm.__main__ import main
 from strongroom.sources.scratch import materialize
 from tests.llm.corpus import by_id, documents, library_ids, prose, untidy, with_odd_texts, words_of
 from tests.support import bag, frame
@@ -71,13 +72,15 @@ def test_every_verbatim_benchmark_item_is_found(spark, corpus_dir, sample_texts)
     assert verbatim and verbatim <= found and len(found) < 1.2 * len(verbatim)
 
 
-def test_page_texts_are_the_articles(spark, corpus_dir):
+def test_page_texts_from_the_command_line_are_the_articles(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("strongroom.llm.__main__.build_session", lambda: spark)
+    main(["page_texts", "--corpus", corpus_dir, "--output", str(tmp_path / "texts")])
     expected = []
     for page in jobs.corpus_table(spark, corpus_dir, "pages").collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page.page_id, page.url, text, len(text)))
-    assert bag(jobs.page_texts(spark, corpus_dir)) == bag(expected)
+    assert bag(spark.read.parquet(str(tmp_path / "texts"))) == bag(expected)
 
 
 def test_each_stage_removes_its_planted_case_and_nothing_else(spark, planted):
