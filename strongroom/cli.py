@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-no", type=int, default=1, help="the run's number in the audit table")
     load.add_argument("--run-time", type=datetime.fromisoformat, help="the time to stamp rows with; by default now")
     load.add_argument("--label", help="start a failed run again under the same label to skip what it completed")
-    load.add_argument("--buckets", type=int, default=0, help="bucket new tables by their key into so many files a load")
+    load.add_argument("--buckets", type=int, default=0, help="buckets for new tables; by default according to size")
 
     command("jobs", _list_jobs)
     job = command("job", _run_job)

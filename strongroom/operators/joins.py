@@ -69,6 +69,11 @@ class Join:
         if not self.on and (self.between is None or self.how in _KEEPS_OTHER_ROWS):
             raise ValueError(f"the join with {self.source} would compare all pairs of rows; it needs equal columns")
 
+    @property
+    def keeps_load_time(self) -> bool:
+        """Whether no joined row can take its load time from the other source."""
+        return not self.newest_load_time and self.how not in _KEEPS_OTHER_ROWS
+
 
 def join_source(rows: DataFrame, other: DataFrame, join: Join, names: SystemColumns = DSS) -> DataFrame:
     """Join the other source. A row that only it has takes its load time, sequence number and record source."""

@@ -10,8 +10,11 @@ from strongroom.sources.scratch import materialize
 
 SMALL_INPUT_SETTING = "spark.strongroom.smallInputBytes"
 SLICE_ROWS_SETTING = "spark.strongroom.minSliceRows"
+BUCKET_BYTES_SETTING = "spark.strongroom.bucketBytes"
 
-_DEFAULTS = {SMALL_INPUT_SETTING: 4 * 1024 * 1024, SLICE_ROWS_SETTING: 25_000}
+_DEFAULTS = {SMALL_INPUT_SETTING: 4 << 20, SLICE_ROWS_SETTING: 25_000, BUCKET_BYTES_SETTING: 256 << 20}
+_FEWEST_BUCKETS, _MOST_BUCKETS = 4, 32_768
+_UNKNOWN_BYTES = 2**63 - 1
 
 _may_write: ContextVar[bool] = ContextVar("may_write", default=False)
 
@@ -38,6 +41,13 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < setting(rows.sparkSession, SMALL_INPUT_SETTING)
 
 
+def buckets_for(rows: DataFrame) -> int:
+    """How many buckets suit a table made from these rows: none if it is small or its size is unknown."""
+    size = input_bytes(rows)
+    buckets = size // setting(rows.sparkSession, BUCKET_BYTES_SETTING)
+    return 0 if buckets < _FEWEST_BUCKETS or size >= _UNKNOWN_BYTES else min(buckets, _MOST_BUCKETS)
+
+
 @contextmanager
 def writing_steps() -> Iterator[None]:
     """Let the operators in this block write intermediate results, which fixes them to the data of the moment.

@@ -77,7 +77,7 @@ class Definition:
     def keeps_load_times_of(self, source: str) -> bool:
         """Whether all its load times come from this source."""
         joins = [*self.joins, *(self.logic.joins if isinstance(self.logic, Stage) else ())]
-        return list(self.sources) == [source] and not any(join.newest_load_time for join in joins)
+        return list(self.sources) == [source] and all(join.keeps_load_time for join in joins)
 
     @property
     def inferring_lookups(self) -> list[Lookup]:

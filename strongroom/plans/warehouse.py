@@ -17,7 +17,7 @@ from strongroom.conventions import ACTION
 from strongroom.functions.columns import JoinColumns
 from strongroom.operators.changes import COUNTED_ACTIONS, Changes, LoadPattern
 from strongroom.operators.dimensions import Dimension
-from strongroom.operators.sizing import writing_steps
+from strongroom.operators.sizing import buckets_for, writing_steps
 from strongroom.sources.audit import FAILED, SUCCEEDED, AuditTable, LoadReport
 from strongroom.sources.folders import Folder
 from strongroom.sources.scratch import scratch_folder, scratch_scope
@@ -61,7 +61,8 @@ class Warehouse:
 
     Without a `folder`, the tables go to a scratch folder that lasts as long as the application.
     A table is compacted after `compact_after` loads, or sooner if its merges outweigh the rest of it.
-    With `buckets`, new tables are bucketed by their key, so that no load has to shuffle them.
+    Large tables are bucketed by their key, so that no load has to shuffle them. `buckets` fixes the number for
+    all new tables; by default it follows the size of the first load, and later that of the table when compacted.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, compact_after: int = 100, buckets: int = 0):
@@ -148,7 +149,7 @@ class Warehouse:
         """Write changes and return their counts, which are taken on the way and cost no second pass."""
         observation = Observation()
         rows, table = changes.rows.observe(observation, *changes.counts()), self.table(name)
-        layout = changes.layout.with_buckets(self.buckets)
+        layout = changes.layout.with_buckets(self.buckets or buckets_for(changes.rows))
         skipped = {} if changes.skipped is None else {"skipped": changes.skipped.count()}
         match changes.mode:
             case "append":

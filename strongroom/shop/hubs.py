@@ -20,7 +20,7 @@ def hub_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None =
     """Load the product hub: each run adds the products that it has not seen before."""
     warehouse = Warehouse(spark, warehouse_dir)
     products = PRODUCT_STAGE.rows(Landing(spark, landing_dir).read("load_product"))
-    warehouse.table("hub_product").create(PRODUCT_HUB.view(products).schema)
+    warehouse.table("hub_product").create(PRODUCT_HUB.view(products).schema, PRODUCT_HUB.layout)
     for run, staged in backlogs(products):
         warehouse.load("hub_product", PRODUCT_HUB, staged, run)
     return report(warehouse.read("hub_product"), *PRODUCT_HUB.key, *ORIGIN, DSS.create_time)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from strongroom.conventions import ACTION, DELETE, INSERT
 from strongroom.functions.columns import all_of, column_named, unique
-from strongroom.operators.sizing import input_bytes
+from strongroom.operators.sizing import buckets_for, input_bytes
 from strongroom.sources.catalog import read_bucketed, write_bucketed
 from strongroom.sources.folders import Folder
 
@@ -33,7 +33,7 @@ _LABEL = re.compile(r"[\w-]+", re.ASCII)
 
 @dataclass(frozen=True)
 class Layout:
-    """How Spark divides each load into files. A table keeps the layout of its first load.
+    """How Spark divides each load into files. The first load sets it, and compaction may add buckets.
 
     A filter on the text column `partition_by` opens only the files with its value. With a number of `buckets`,
     joining or grouping by `bucket_by` does not shuffle the table; a merge must not change those columns.
@@ -45,7 +45,7 @@ class Layout:
 
     def with_buckets(self, buckets: int) -> "Layout":
         """This layout with so many buckets, or with none if there are no columns for them."""
-        return replace(self, buckets=buckets) if buckets and self.bucket_by else Layout(self.partition_by)
+        return replace(self, buckets=buckets if self.bucket_by else 0)
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,10 @@ class Table:
 
     def compact(self) -> None:
         """Write the table as one load, so that readers have no merges to apply and fewer files to open."""
-        self.replace(self.read())
+        rows, loads = self.read(), self._live_loads()
+        layout = self._shape(loads[-1]).layout
+        grown = layout.with_buckets(max(layout.buckets, buckets_for(self._files(loads))))
+        self._write(rows, "replace", None, _Shape(rows.schema, grown))
 
     def pending_merges(self) -> int:
         """How many merges a reader has to apply."""
@@ -154,8 +157,7 @@ class Table:
         merges = [load for load in loads if load.mode == "merge"]
         if len(loads) > max_loads or len(merges) < _FEW_MERGES:
             return len(loads) > max_loads
-        files = replace(self._shape(loads[-1]), layout=Layout())
-        return 2 * input_bytes(self._scan(merges, files)) > input_bytes(self._scan(loads, files))
+        return 2 * input_bytes(self._files(merges)) > input_bytes(self._files(loads))
 
     def labels(self) -> set[str]:
         """The labels of all completed writes."""
@@ -229,10 +231,15 @@ class Table:
             rows = reader.parquet(*(self._folder(load).path for load in loads))
         return rows.withColumn(layout.partition_by, F.col(_PART)) if layout.partition_by else rows
 
+    def _files(self, loads: Sequence[_Load]) -> DataFrame:
+        """A scan that bypasses the catalog, so that Spark knows its size."""
+        return self._scan(loads, replace(self._shape(loads[-1]), layout=Layout()))
+
     def _without_superseded(self, rows: DataFrame, merges: Sequence[_Load]) -> DataFrame:
         shape = self._shape(merges[-1])
         is_removal = F.col(_PART) == _REMOVALS if shape.layout.partition_by else F.col(ACTION) != INSERT
-        theirs = {name: f"_removed_{n}" for n, name in enumerate(unique([_LOAD], shape.key, shape.layout.bucket_by))}
+        equated = shape.layout.bucket_by if shape.layout.buckets else shape.key
+        theirs = {name: f"_removed_{n}" for n, name in enumerate(unique([_LOAD], shape.key, equated))}
         removals = self._scan(merges, shape).where(is_removal).select(*map(column_named, theirs)).toDF(*theirs.values())
 
         def matches(name: str) -> Column:
@@ -240,7 +247,7 @@ class Table:
             if name == _LOAD:
                 return own < other
             # Spark uses buckets only if they are all that a join equates, so other columns are compared as a range.
-            return own == other if name in (shape.layout.bucket_by or shape.key) else own.between(other, other)
+            return own == other if name in equated else own.between(other, other)
 
         return rows.join(removals, all_of(map(matches, theirs)), "left_anti")
 

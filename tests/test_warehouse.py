@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from strongroom import Changes, Dimension, Fact, History, LoadFailed, Run, Satellite, Warehouse, as_view, read_source
+from strongroom.operators.sizing import BUCKET_BYTES_SETTING
 from strongroom.operators.staging import high_water_mark
 from strongroom.plans.backfill import backfill_weekly
 from strongroom.sources.catalog import append_to_table
@@ -178,6 +179,17 @@ def test_appends_are_compacted_too(spark, tmp_path, rows):
     assert len({Path(file).parent for file in warehouse.read("t").inputFiles()}) <= 4
 
 
+def test_a_table_that_has_grown_is_bucketed_when_it_is_compacted(slicing, tmp_path):
+    slicing.conf.set(BUCKET_BYTES_SETTING, "20000")
+    warehouse = Warehouse(slicing, str(tmp_path))
+    for size in (10, 30_000):
+        warehouse.load("t", FACT, slicing.range(size).selectExpr("id AS k", f"{size} AS v"))
+    assert shuffled_rows(warehouse.read("t").groupBy("k").count()) > 0
+    warehouse.table("t").compact()
+    assert shuffled_rows(warehouse.read("t").groupBy("k").count()) == 0
+    assert bag(warehouse.read("t"), "v") == {(30_000,): 30_000}
+
+
 def test_a_backfill_completes_a_week_that_was_still_open(spark, warehouse):
     satellite = Satellite(key=["k"], payload=["v"])
     backlog = frame(spark, f"k int, v int, {ARRIVAL}", [(1, number, day(number), 0) for number in range(1, 10)])
