@@ -24,7 +24,8 @@ _MAX_TABLE_CELLS = 1 << 19
 _ORDER_0_WEIGHT = 64.0
 _MAX_GUESS_WEIGHT = 63 * _TABLE_TOTAL
 _GUESS_SLOTS = 1 << 18
-_GUIDE_SHIFT = 10
+_GUIDE_SHIFT = 9
+_SEARCH_STEPS = [np.int32(1 << bit) for bit in reversed(range(_GUIDE_SHIFT))]
 # A lane's range stays within 30 and 62 bits: whenever it falls below, 32 bits are shifted out.
 _MIN_RANGE = 1 << 30
 _FULL_RANGE = 1 << 62
@@ -46,11 +47,11 @@ def encode(ids: np.ndarray) -> bytes:
     shifted_out = []
     for symbols in np.ascontiguousarray(padded.reshape(model.lanes, model.steps).T):
         unit = width // model.predict()
-        start, size = model.accept(symbols.astype(np.int64))
+        start, size = model.accept(symbols)
         low += unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _MIN_RANGE)
-        settled = low[narrow]
+        settled = low.take(narrow)
         shifted_out.append((narrow, settled >> 30))
         low[narrow] = (settled & _MIN_RANGE - 1) << 32
         width[narrow] <<= 32
@@ -70,23 +71,23 @@ def decode(block: bytes) -> np.ndarray:
     stored = np.frombuffer(block, "<u4", offset=_HEADER.size + alphabet.nbytes + lengths.nbytes)
     # A lane reads up to two digits of zeros past its end. Its window of 62 bits ends two bits before a digit does.
     digits = np.insert(stored, np.repeat(offsets_of(lengths)[1:], 2), 0).astype(np.int64)
-    refills = (digits[:-1] & 3) << 30 | digits[1:] >> 2
+    refills = ((digits[:-1] & 3) << 30 | digits[1:] >> 2).astype(np.uint32)
     cursor = offsets_of(lengths + 2)[:-1] + 1
 
     code, width = digits[cursor - 1] << 30 | digits[cursor] >> 2, np.full(model.lanes, _FULL_RANGE)
     decoded = np.empty((model.steps, model.lanes), "<u4")
     for step in range(model.steps):
         unit = width // model.predict()
-        symbols = model.symbols_at(code // unit)
+        symbols = model.symbols_at((code // unit).astype(np.int32))
         start, size = model.accept(symbols)
         code -= unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _MIN_RANGE)
-        reading = cursor[narrow]
-        code[narrow] = code[narrow] << 32 | refills[reading]
+        reading = cursor.take(narrow)
+        code[narrow] = code.take(narrow) << 32 | refills.take(reading)
         cursor[narrow] = reading + 1
         width[narrow] <<= 32
-        decoded[step] = alphabet[symbols]
+        decoded[step] = alphabet.take(symbols)
     return decoded.T.ravel()[:count]
 
 
@@ -115,54 +116,60 @@ class _Model:
         self._size = alphabet_size
         # Ids that are too rare for an order-1 context of their own share the last one.
         contexts = max(1, min(alphabet_size, min(count // 4, _MAX_TABLE_CELLS) // alphabet_size))
-        self._row_after = np.minimum(np.arange(alphabet_size), contexts - 1) * alphabet_size
+        self._row_after = np.minimum(np.arange(alphabet_size, dtype=np.int32), contexts - 1) * alphabet_size
         self._counts = np.zeros((contexts, alphabet_size), np.int64)
         self._cumulative = np.zeros(self._counts.size + 1, np.int32)
         self._uncounted = [np.empty(0, np.int64)]
         # An order-2 slot holds its guess above two bits that count the streak.
         self._slots = np.zeros(_GUESS_SLOTS, np.int32)
-        self._surplus, self._misses, self._guess_weights = np.zeros((3, 4), np.int64)
-        self._previous = self._row = self._slot = np.zeros(self.lanes, np.int64)
+        self._surplus, self._misses = np.zeros((2, 4), np.int64)
+        self._guess_weights = np.zeros(4, np.int32)
+        self._previous = self._row = self._slot = np.zeros(self.lanes, np.int32)
         self._step = 0
         self._blend()
 
     def predict(self) -> np.ndarray:
         """Mix the predictions for each lane's next symbol, and return their total weight."""
-        entries = self._slots[self._slot].astype(np.int64)
+        entries = self._slots.take(self._slot)
         self._guess, self._streak = entries >> 2, entries & 3
-        self._guess_weight = self._guess_weights[self._streak]
-        return self._guess_weight + _TABLE_TOTAL
+        self._guess_weight = self._guess_weights.take(self._streak)
+        return (self._guess_weight + _TABLE_TOTAL).astype(np.int64)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """Per lane, the symbol whose interval holds the point."""
-        points = points + self._cumulative[self._row]
-        points -= np.minimum(np.maximum(points - self._cumulative[self._row + self._guess], 0), self._guess_weight)
+        guess_start = self._cumulative.take(self._row + self._guess)
+        points = points + (guess_start & -_TABLE_TOTAL)
+        points -= np.minimum(np.maximum(points - guess_start, 0), self._guess_weight)
         if self._guide is None:
+            # For every stretch of points, the cell that it begins in. That is the answer for all but rare symbols.
             entries = np.diff((self._cumulative + (1 << _GUIDE_SHIFT) - 1) >> _GUIDE_SHIFT)
             cells = np.flatnonzero(entries > 0)
-            self._guide = np.repeat(cells, entries[cells])
-        cells = self._guide[points >> _GUIDE_SHIFT]
-        short = np.flatnonzero(self._cumulative[1:][cells] <= points)
-        cells[short] = np.searchsorted(self._cumulative, points[short].astype(np.int32), "right") - 1
+            self._guide = np.repeat(cells.astype(np.int32), entries[cells])
+        cells = self._guide.take(points >> _GUIDE_SHIFT)
+        rare = np.flatnonzero(self._cumulative[1:].take(cells) <= points)
+        found, wanted = cells.take(rare), points.take(rare)
+        for step in _SEARCH_STEPS:
+            found += step * (self._cumulative.take(found + step, mode="clip") <= wanted)
+        cells[rare] = found
         return cells - self._row
 
     def accept(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of each symbol's interval, and learn from the symbols."""
-        cells, hit = self._row + symbols, symbols == self._guess
-        below = self._cumulative[cells]
+        cells, hit = (self._row + symbols).astype(np.int64), symbols == self._guess
+        below, hits = self._cumulative.take(cells), hit.astype(np.int32)
         start = (below & _TABLE_TOTAL - 1) + self._guess_weight * (self._guess < symbols)
-        size = self._cumulative[1:][cells] - below + self._guess_weight * hit
+        size = self._cumulative[1:].take(cells) - below + self._guess_weight * hits
 
         self._step += 1
         self._uncounted.append(cells)
-        self._slots[self._slot] = symbols << 2 | np.minimum(self._streak + 1, 3) * hit
+        self._slots[self._slot] = symbols << 2 | np.minimum(self._streak + 1, 3 * hits)
         if self._step % 8 == 0:
             self._weigh_guesses(hit)
         if self._step.bit_count() == 1 and 1 < self._step < self.steps:
             self._blend()
-        self._slot = (self._previous * 40_503 + symbols) & _GUESS_SLOTS - 1
-        self._previous, self._row = symbols, self._row_after[symbols]
-        return start, size
+        self._slot = ((self._previous * 40_503 + symbols) & _GUESS_SLOTS - 1).astype(np.int64)
+        self._previous, self._row = symbols, self._row_after.take(symbols)
+        return start.astype(np.int64), size.astype(np.int64)
 
     def _weigh_guesses(self, hit: np.ndarray) -> None:
         """Give each streak the weight at which the mixture expects as many hits as there have lately been."""

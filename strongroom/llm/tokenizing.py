@@ -11,7 +11,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,9 +21,13 @@ from strongroom.llm.tasks import Batches, chunks
 TOKEN_ID = np.dtype("<u4")
 
 _TEXT_CHUNK_BYTES = 6 << 20
-_MEMORY_BYTES = 80 << 20
-_PARTS_PER_CALL = 4096
+_MEMORY_IDS = 10_000_000
+_PARTS_PER_CALL = 512
 _ID_LISTS = pa.list_(pa.uint32())
+# A part's key is three 64-bit words: its bytes, and its length in the last byte. Longer parts are not remembered.
+_KEY_BYTES = 24
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view("<u8").T.copy()
+_KEY_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 # A made-up text with every kind of cut. A tokenizer that encodes its parts differently gets whole texts.
 _PROBE = "It's one,  two. Three...\nFour,\n\nfive   Öl\t é.\n 12.5 a.b,c\r\nΟΔΟΣ. é ́ x\n"
 
@@ -55,15 +58,62 @@ def tokenized(
         yield chunk, ids, offsets
 
 
+class _Memory:
+    """The ids of parts of text. A hash of a part's key leads to one entry, which counts if its key is the same."""
+
+    def __init__(self, max_ids: int):
+        self._max_ids, self._count = max_ids, 1
+        self._slot_bits = max_ids.bit_length() - 1
+        self._entry_in_slot = np.zeros(1 << self._slot_bits, np.int32)
+        self._keys, self._offsets = np.zeros((1, 3), np.uint64), np.zeros(2, np.int32)
+        self._ids = np.zeros(0, TOKEN_ID)
+
+    def find(self, keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's entry, and whether it has one. Entries stay valid until the next call."""
+        while self._offsets[self._count] + self._count > self._max_ids:
+            # Frequent words are met first, so a full memory forgets its newest entries.
+            self._count = self._count * 3 // 4
+            self._entry_in_slot[self._entry_in_slot >= self._count] = 0
+        entries = self._entry_in_slot.take(self._slots(keys)).astype(np.int64)
+        held = self._keys.take(entries, axis=0)
+        return entries, np.logical_and.reduce([own == key for own, key in zip(held.T, keys, strict=True)])
+
+    def add(self, keys: list[np.ndarray], ids: pa.Array) -> np.ndarray:
+        """Store a list of ids under each key, and return the new entries."""
+        entries, used = self._count + np.arange(len(ids)), self._offsets[self._count]
+        self._keys = _written(self._keys, self._count, np.column_stack(keys))
+        self._offsets = _written(self._offsets, self._count, used + ids.offsets.to_numpy())
+        self._ids = _written(self._ids, used, ids.values.to_numpy())
+        self._entry_in_slot[self._slots(keys)] = entries
+        self._count += len(ids)
+        return entries
+
+    def ids(self, entries: np.ndarray) -> pa.Array:
+        """The list of ids of each entry."""
+        offsets = self._offsets[: self._count + 1]
+        return pa.ListArray.from_arrays(offsets, self._ids[: offsets[-1]]).take(entries)
+
+    def _slots(self, keys: list[np.ndarray]) -> np.ndarray:
+        return (sum(key * factor for key, factor in zip(keys, _KEY_FACTORS)) >> 64 - self._slot_bits).view(np.int64)
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The array, or a longer one if it is too short, with the values from `start` on."""
+    if len(array) < start + len(values):
+        longer = np.empty((2 * (start + len(values)), *array.shape[1:]), array.dtype)
+        longer[:start], array = array[:start], longer
+    array[start : start + len(values)] = values
+    return array
+
+
 class Encoder:
-    """Gives the same ids as the tokenizer, from a memory of bounded size where it can."""
+    """Gives the same ids as the tokenizer, from a memory of about `memory_ids` ids where it can."""
 
-    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = _MEMORY_BYTES):
+    def __init__(self, tokenizer: Tokenizer, memory_ids: int = _MEMORY_IDS):
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._memory_bytes = tokenizer, memory_bytes
-        self._parts, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
+        self._tokenizer, self._memory = tokenizer, _Memory(memory_ids)
         self.cuts_texts = True
         self.cuts_texts = self.encode(pa.array([_PROBE]))[0].tolist() == self._ask([_PROBE])[0].as_py()
 
@@ -73,27 +123,28 @@ class Encoder:
         cuts = _safe_cuts(data) if self.cuts_texts else np.zeros(len(data) + 1, bool)
         cuts[text_offsets] = True
         part_offsets = np.flatnonzero(cuts)
-        parts = binary_array(data, part_offsets).dictionary_encode()
-        lists = self._ids_of(parts.dictionary).take(parts.indices)
+        lists = self._memory.ids(self._entries(data, part_offsets))
         offsets = lists.offsets.to_numpy()[np.searchsorted(part_offsets, text_offsets)]
         return lists.values.to_numpy(), offsets.astype(np.int64)
 
-    def _ids_of(self, parts: pa.Array) -> pa.Array:
-        wanted_at = pc.index_in(self._parts, value_set=parts).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(wanted_at >= 0)
-        slots = np.full(len(parts), -1)
-        slots[wanted_at[remembered]] = remembered
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._parts) + np.arange(len(missing))
-
-        new = parts.take(missing)
-        strings = new.cast(pa.string()).to_numpy(False).tolist()
-        answers = (self._ask(strings[at : at + _PARTS_PER_CALL]) for at in range(0, len(new), _PARTS_PER_CALL))
-        known, ids = pa.concat_arrays([self._parts, new]), pa.concat_arrays([self._ids, *answers])
-        # Frequent words are met first, so a full memory forgets its newest entries.
-        room = int(len(known) * self._memory_bytes / max(known.nbytes + ids.nbytes, 1))
-        self._parts, self._ids = known[:room], ids[:room]
-        return ids.take(slots)
+    def _entries(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the memory holds each part, once the tokenizer has been asked for those that it lacked."""
+        lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+        eight_bytes_at = np.ndarray(len(data) + 17, "<u8", np.pad(data, (0, _KEY_BYTES)), strides=1)
+        keys = [eight_bytes_at[8 * n :][offsets[:-1]] & masks.take(lengths) for n, masks in enumerate(_KEY_MASKS)]
+        keys[-1] |= lengths.view(np.uint64) << 56
+        entries, found = self._memory.find(keys)
+
+        missing = np.flatnonzero(~found | (lengths == _KEY_BYTES))
+        new = binary_array(data, offsets).take(missing).cast(pa.string()).dictionary_encode()
+        strings, which = new.dictionary.to_numpy(False).tolist(), new.indices.to_numpy()
+        example, added = np.empty((2, len(strings)), np.int64)
+        example[which] = missing
+        for start in range(0, len(strings), _PARTS_PER_CALL):
+            some = slice(start, start + _PARTS_PER_CALL)
+            added[some] = self._memory.add([key[example[some]] for key in keys], self._ask(strings[some]))
+        entries[missing] = added[which]
+        return entries
 
     def _ask(self, strings: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)

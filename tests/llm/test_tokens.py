@@ -11,7 +11,13 @@ from tokenizers import Tokenizer, pre_tokenizers
 from strongroom.llm import range_coder
 from strongroom.llm.packing import Piece, SumOfSquaresPacker, assemble_sequences, pack_documents
 from strongroom.llm.token_counts import TokenLedger, count_tokens
-from strongroom.llm.token_files import CorruptTokenFile, decode_blocks, encode_block, read_token_files, write_token_files
+from strongroom.llm.token_files import (
+    CorruptTokenFile,
+    decode_blocks,
+    encode_block,
+    read_token_files,
+    write_token_files,
+)
 from strongroom.llm.tokenizing import Encoder
 from strongroom.sources.tables import Table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, library_ids, prose, untidy, with_odd_texts
@@ -29,7 +35,7 @@ def ids_in(row) -> list[int]:
 def test_cutting_and_remembering_words_changes_no_id(request, which):
     path, choose = request.getfixturevalue(which), random.Random(0)
     bits = [*"aZs't1.,.,!  \n\n\t\r", "'s", "the", "é", "é", "́", " ", " ", "\u0085", "\x1c", "Σ", "日", "🙂"]
-    encoder = Encoder(Tokenizer.from_file(path), memory_bytes=20_000)
+    encoder = Encoder(Tokenizer.from_file(path), memory_ids=5000)
     assert encoder.cuts_texts
     for _ in range(3):
         texts = ODD_TEXTS + ["".join(choose.choices(bits, k=choose.randrange(25))) for _ in range(3000)]
@@ -70,7 +76,8 @@ def test_pieces_hold_every_id_once_with_little_padding(spark, word_tokenizer):
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id] and piece.doc_tokens == len(rebuilt[piece.doc_id])
         filled[piece.sequence_id] += piece.length
-    assert rebuilt == {doc_id: [*ids, 2] for doc_id, ids in zip(texts, library_ids(word_tokenizer, list(texts.values())))}
+    expected = zip(texts, library_ids(word_tokenizer, list(texts.values())))
+    assert rebuilt == {doc_id: [*ids, 2] for doc_id, ids in expected}
     assert max(filled.values()) == 256 and filled.total() > 0.99 * 256 * len(filled)
     cut_needlessly = {piece.doc_id for piece in pieces if piece.length < piece.doc_tokens <= 256}
     assert len(cut_needlessly) < 0.1 * len(texts)
@@ -97,7 +104,8 @@ def test_each_order_of_the_mixture_saves_bits():
     def bits_per_id(ids):
         return 8 * len(range_coder.encode(np.array(ids, np.uint32))) / len(ids)
 
-    steps = RANDOM.integers(0, 2, 200_000)
+    # One bit of news per id, in a block of the usual size.
+    steps = RANDOM.integers(0, 2, 2_000_000)
     by_two_before = [0, 1]
     for noise in RANDOM.integers(0, 640, 200_000).tolist():
         by_two_before.append(noise if noise < 64 else sum(by_two_before[-2:]) % 64)
@@ -125,7 +133,8 @@ def test_token_files_give_back_all_ids_in_order(spark, tmp_path, byte_tokenizer)
     stored, start = by_id(read_token_files(session, str(folder))), 0
     assert stored.keys() == texts.keys()
     for doc_id, ids in sorted(zip(texts, library_ids(byte_tokenizer, list(texts.values())))):
-        assert (stored[doc_id].start, stored[doc_id].n_tokens, ids_in(stored[doc_id])) == (start, len(ids) + 1, [*ids, 2])
+        row = stored[doc_id]
+        assert (row.start, row.n_tokens, ids_in(row)) == (start, len(ids) + 1, [*ids, 2])
         start += len(ids) + 1
 
     files = list((folder / "data").glob("*.tkrc"))
@@ -153,7 +162,7 @@ def test_token_counts(spark, byte_tokenizer):
 
 
 def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
-    ledger, held, choose = TokenLedger(spark, str(tmp_path)), {}, random.Random(2)
+    ledger, held, choose = TokenLedger(spark, str(tmp_path), compact_after=2), {}, random.Random(2)
     for batch in range(4):
         deleted = choose.choices(range(40), k=8)
         new = {
