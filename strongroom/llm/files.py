@@ -8,18 +8,17 @@ import pyarrow as pa
 import pyarrow.fs
 
 
-def write_file(folder_uri: str, stem: str, suffix: str, parts: Iterable[bytes]) -> str:
-    """Write a new file and return its name.
+def write_file(folder_uri: str, name: str, parts: Iterable[bytes]) -> None:
+    """Write a file that gets its name only once it is whole, so that a lost executor leaves no half of it there.
 
-    Every attempt of a task takes a name of its own, and readers go by the names that successful attempts
-    reported. So nobody sees a file that was left half-written by a lost executor.
+    Attempts of a task may replace each other's file, and so must write the same bytes under the same name.
     """
-    name = f"{stem}-{uuid.uuid4().hex}{suffix}"
     file_system, path = _located(folder_uri, name)
-    with file_system.open_output_stream(path) as stream:
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    with file_system.open_output_stream(draft) as stream:
         for part in parts:
             stream.write(part)
-    return name
+    file_system.move(draft, path)
 
 
 def open_file(folder_uri: str, name: str) -> pa.NativeFile:

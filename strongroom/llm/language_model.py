@@ -43,10 +43,12 @@ QUANTUM = 1 / 128
 
 # Sums travel as integers, so that they do not depend on the order of adding.
 _FIXED_POINT = 2.0**36
+_TRIE_FILE = "{:08d}.trie"
 _NO_WORD = 0
 _END_KEY = 1 << 61
-_TEXT_CHUNK_BYTES = 4 << 20
+_TEXT_CHUNK_BYTES = 3 << 20
 _PACKET_CHUNK_BYTES = 3 << 20
+_TOKENS_IN_CACHE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -122,12 +124,15 @@ def train_language_model(
         lexicon = _write_lexicon(texts, folder, tokens_per_shard, listed_words)
     shared, tries = spark.sparkContext.broadcast(lexicon), folder / "tries"
     tries.make()
+    counted = map_batches(texts, _count_trigrams, PACKET_SCHEMA, shared)
+    # An empty packet for each shard sees to it that all of them get a file.
+    packets = counted.union(spark.range(lexicon.shards, numPartitions=1).select(F.col("id").cast("int"), F.lit(b"")))
+    tasks = min(lexicon.shards, 4 * shuffle_partitions(spark))
+    by_shard = packets.repartitionById(tasks, "destination").sortWithinPartitions("destination")
+    sizes = map_batches(by_shard, _write_tries, "shard int, pairs long, triples long", shared, smoothing, tries.uri)
     with releasing_shuffles(spark):
-        counted = map_batches(texts, _count_trigrams, PACKET_SCHEMA, shared)
-        tasks = min(lexicon.shards, 4 * shuffle_partitions(spark))
-        by_shard = counted.repartitionById(tasks, "destination").sortWithinPartitions("destination")
-        files = map_batches(by_shard, _write_tries, "shard int, file string", shared, smoothing, tries.uri)
-        files.write.parquet((folder / "shards").path)
+        sizes.write.parquet((folder / "shards").path)
+    shared.destroy()
 
 
 def score_documents(docs: DataFrame, path: str) -> DataFrame:
@@ -138,13 +143,12 @@ def score_documents(docs: DataFrame, path: str) -> DataFrame:
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
     lexicon, buckets = _read_lexicon(spark, folder), shuffle_partitions(spark)
-    files = spark.sparkContext.broadcast(dict(spark.read.parquet((folder / "shards").path).collect()))
     unseen = float(np.log10(lexicon.unigram(0)))
 
     requests = map_batches(spread(texts_of(docs)), _ask, PACKET_SCHEMA, spark.sparkContext.broadcast(lexicon))
     # Any task can open any shard, so Spark is free to split the requests for a busy one.
     by_shard = requests.hint("rebalance", "destination").sortWithinPartitions("destination")
-    answers = map_batches(by_shard, _answer, PACKET_SCHEMA, (folder / "tries").uri, files, unseen, buckets)
+    answers = map_batches(by_shard, _answer, PACKET_SCHEMA, (folder / "tries").uri, unseen, buckets)
     schema = "doc_id long, n_tokens long, n_known long, above_unseen double, score double"
     sums = map_batches(answers.repartitionById(buckets, "destination"), _add_answers, schema)
     base_score = F.col("above_unseen") + F.col("n_tokens") * unseen
@@ -166,7 +170,9 @@ def _write_lexicon(texts: DataFrame, folder: Folder, tokens_per_shard: int, list
         if distinct > listed_words:
             cut = max(cut, number)
     vocabulary.where(size_class > cut).write.parquet((folder / "words").path)
-    totals = {"tokens": tokens, "distinct": distinct, "shards": tokens // tokens_per_shard + 1}
+    # A corpus of only a few shards gets smaller ones, to keep all cores busy.
+    for_all_cores = min(texts.sparkSession.sparkContext.defaultParallelism, 8 * tokens // tokens_per_shard)
+    totals = {"tokens": tokens, "distinct": distinct, "shards": max(tokens // tokens_per_shard + 1, for_all_cores)}
     row = texts.sparkSession.range(1, numPartitions=1).select(*(F.lit(n).alias(name) for name, n in totals.items()))
     row.write.parquet((folder / "totals").path)
     return _read_lexicon(texts.sparkSession, folder)
@@ -202,20 +208,18 @@ def _summed(columns, keys: int) -> list[np.ndarray]:
     return [column.to_numpy() for column in grouped.aggregate([(name, "sum") for name in names[keys:]]).columns]
 
 
-def _summed_packets(packets: Batches, width: int, keys: int) -> list[np.ndarray]:
-    """Like `_summed`, in memory that follows the number of distinct keys and not the number of records."""
+def _gathered(packets: Batches, width: int, keys: int) -> np.ndarray:
+    """The records of all packets, `_summed` whenever they pile up, so that memory follows the distinct keys."""
     parts = [np.empty((width, 0), np.int64)]
     for chunk in chunks(packets, "payload", _PACKET_CHUNK_BYTES):
-        parts.append(unpack(chunk, width))
         if sum(part.shape[1] for part in parts[1:]) > max(parts[0].shape[1], 1 << 21):
             parts = [np.array(_summed(np.concatenate(parts, axis=1), keys))]
-    records = np.concatenate(parts, axis=1)
-    parts.clear()
-    return _summed(records, keys)
+        parts.append(unpack(chunk, width))
+    return np.concatenate(parts, axis=1)
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
-    for chunk in chunks(batches, "text", 4 * _TEXT_CHUNK_BYTES):
+    for chunk in chunks(batches, "text", 5 * _TEXT_CHUNK_BYTES):
         keys, places, _ = _tokens(chunk["text"])
         yield {"key": keys, "count": np.bincount(places)}
 
@@ -223,10 +227,15 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
 def _count_trigrams(batches: Batches, lexicon: Broadcast) -> Iterator[Columns]:
     for chunk in chunks(batches, "text", _TEXT_CHUNK_BYTES):
         ids, trigrams, offsets = _trigrams(chunk["text"], lexicon.value)
-        w, v, u, counts = _summed([*trigrams, np.ones(offsets[-1], np.int8)], keys=3)
-        order = _ascending(np.minimum(ids, len(lexicon.value.keys))[w])
-        w, v, u = ids[w[order]], ids[v[order]], ids[u[order]]
-        yield pack(lexicon.value.shard_of(w, v), [w, v, u, counts[order]])
+        by_id = np.argsort(ids)
+        # So few trigrams have under 2^21 words, and each fits one 64-bit number.
+        for part in np.array_split(np.array(trigrams), 3 * offsets[-1] // (1 << 21) + 1, axis=1):
+            used, rank = np.zeros(len(ids), bool), np.empty(len(ids), np.int64)
+            used[part] = True
+            rank[by_id] = np.cumsum(used[by_id]) - 1
+            keys, counts = np.unique(rank[part[0]] << 42 | rank[part[1]] << 21 | rank[part[2]], return_counts=True)
+            w, v, u = (ids[by_id[used[by_id]]].take(keys >> shift & (1 << 21) - 1) for shift in (42, 21, 0))
+            yield pack(lexicon.value.shard_of(w, v), [w, v, u, counts])
 
 
 def _ascending(keys: np.ndarray) -> np.ndarray:
@@ -239,8 +248,9 @@ def _ascending(keys: np.ndarray) -> np.ndarray:
 
 def _write_tries(batches: Batches, lexicon: Broadcast, smoothing: Smoothing, folder_uri: str) -> Iterator[Columns]:
     for shard, packets in groups(batches, "destination"):
-        trie = _trie_of(_Counts.of(_summed_packets(packets, width=4, keys=3), lexicon.value), lexicon.value, smoothing)
-        yield {"shard": [shard], "file": [write_file(folder_uri, f"{shard:08d}", ".trie", trie.file_parts())]}
+        counts = _Counts.of(packets, lexicon.value)
+        write_file(folder_uri, _TRIE_FILE.format(shard), _trie_of(counts, lexicon.value, smoothing).file_parts())
+        yield {"shard": [shard], "pairs": [len(counts.pairs.counts)], "triples": [len(counts.triples.counts)]}
 
 
 @dataclass(frozen=True)
@@ -254,12 +264,12 @@ class _Nodes:
     @classmethod
     def of(cls, parents: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple["_Nodes", np.ndarray]:
         """Merge equal records. Also returns the node of each record."""
-        keys = parents * (labels.max(initial=0) + 1) + labels
+        keys = parents.astype(np.int64) * (labels.max(initial=0) + 1) + labels
         order = _ascending(keys)
         bounds = run_offsets(keys[order])
-        keys[order] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        first = order[bounds[:-1]]
-        return cls(parents[first], labels[first], np.diff(offsets_of(counts[order])[bounds])), keys
+        nodes, first = np.empty(len(keys), np.int32), order[bounds[:-1]]
+        nodes[order] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(bounds))
+        return cls(parents[first], labels[first], np.add.reduceat(counts[order], bounds[:-1])), nodes
 
 
 @dataclass(frozen=True)
@@ -267,24 +277,38 @@ class _Counts:
     """The n-grams of one shard. Every shard has the hot words, whether or not it has pairs that end in them."""
 
     words: np.ndarray
+    counts: np.ndarray
     pairs: _Nodes
     triples: _Nodes
 
     @classmethod
-    def of(cls, records: list[np.ndarray], lexicon: _Lexicon) -> "_Counts":
-        *ids, counts = records
-        words = np.sort(pd.unique(np.concatenate([np.arange(lexicon.hot_words + 1), *map(pd.unique, ids)])))
-        w, v, u = map(pd.Index(words).get_indexer, ids)
+    def of(cls, packets: Batches, lexicon: _Lexicon) -> "_Counts":
+        records = _gathered(packets, width=4, keys=3)
+        words = np.sort(pd.unique(np.concatenate([np.arange(lexicon.hot_words + 1), pd.unique(records[:3].ravel())])))
+        index = pd.Index(words)
+        (w, v, u), counts = [index.get_indexer(ids).astype(np.int32) for ids in records[:3]], records[3].copy()
+        del records
         pairs, pair = _Nodes.of(w, v, counts)
-        whole = u != _NO_WORD
-        return cls(words, pairs, _Nodes.of(pair[whole], u[whole], counts[whole])[0])
+        # A word that is not listed is not hot either, so all its occurrences are in the one shard that is asked for it.
+        word_counts = np.maximum(lexicon.listed_counts(words), np.bincount(w, counts, len(words)).astype(np.int64))
+        pair, u, counts = (column[u != _NO_WORD] for column in (pair, u, counts))
+        return cls(words, word_counts, pairs, _Nodes.of(pair, u, counts)[0])
 
 
 def _trie_of(shard: _Counts, lexicon: _Lexicon, smoothing: Smoothing) -> Trie:
     words, pairs, triples = shard.words, shard.pairs, shard.triples
+    word_values, pair_values, triple_values = map(_quantised, _node_values(shard, lexicon, smoothing))
+    levels = [
+        Level.of(len(words), pairs.parents, pairs.labels, pair_values),
+        Level.of(len(pair_values), triples.parents, triples.labels, triple_values),
+    ]
+    return Trie(EliasFano.of(words), EliasFano.of(offsets_of(shard.counts)), PackedInts.of(word_values), levels)
+
+
+def _node_values(shard: _Counts, lexicon: _Lexicon, smoothing: Smoothing) -> list[np.ndarray]:
+    """Per level, each node's log10 probability with the next token's back-off weights paid in advance."""
+    words, counts, pairs, triples = shard.words, shard.counts, shard.pairs, shard.triples
     listed = lexicon.listed_counts(words)
-    # A word that is not listed is not hot either, so all its occurrences are in the one shard that is asked for it.
-    counts = np.maximum(listed, np.bincount(pairs.parents, pairs.counts, len(words)).astype(np.int64))
     unigram, prior = lexicon.unigram(counts), smoothing.prior(listed)
     word_values = np.log10(unigram * prior / (counts + prior))
 
@@ -300,12 +324,7 @@ def _trie_of(shard: _Counts, lexicon: _Lexicon, smoothing: Smoothing) -> Trie:
     pair_values = word_values[w] + np.log10((1 + pairs.counts / from_unigram) * back_off)
 
     from_pair = relative_prior(triples.labels, v[triples.parents]) * (pairs.counts + from_unigram)[triples.parents]
-    triple_values = pair_values[triples.parents] + np.log10(1 + triples.counts / from_pair)
-    levels = [
-        Level.of(len(words), pairs.parents, pairs.labels, _quantised(pair_values)),
-        Level.of(len(w), triples.parents, triples.labels, _quantised(triple_values)),
-    ]
-    return Trie(EliasFano.of(words), EliasFano.of(offsets_of(counts)), PackedInts.of(_quantised(word_values)), levels)
+    return [word_values, pair_values, pair_values[triples.parents] + np.log10(1 + triples.counts / from_pair)]
 
 
 def _quantised(log_probabilities) -> np.ndarray:
@@ -320,14 +339,15 @@ def _ask(batches: Batches, lexicon: Broadcast) -> Iterator[Columns]:
         yield pack(lexicon.value.shard_of(w, v), [np.repeat(in_order["doc_id"].to_numpy(), np.diff(offsets)), w, v, u])
 
 
-def _answer(batches: Batches, folder_uri: str, files: Broadcast, unseen: float, buckets: int) -> Iterator[Columns]:
+def _answer(batches: Batches, folder_uri: str, unseen: float, buckets: int) -> Iterator[Columns]:
     for shard, packets in groups(batches, "destination"):
-        trie = Trie.over(open_file(folder_uri, files.value[shard]).read_buffer())
+        trie = Trie.over(open_file(folder_uri, _TRIE_FILE.format(shard)).read_buffer())
         for chunk in chunks(packets, "payload", _PACKET_CHUNK_BYTES):
             requests = unpack(chunk, width=4)
             bounds = run_offsets(requests[0])
             doc_ids = requests[0][bounds[:-1]]
-            known, above_unseen, quanta = (np.add.reduceat(x, bounds[:-1]) for x in _look_up(trie, requests[1:], unseen))
+            per_token = _look_up(trie, requests[1:], unseen)
+            known, above_unseen, quanta = (np.add.reduceat(values, bounds[:-1]) for values in per_token)
             sums = [doc_ids, np.diff(bounds), known, above_unseen, -quanta]
             yield pack((mixed(doc_ids) % buckets).astype(np.int32), sums)
 
@@ -344,11 +364,12 @@ def _look_up(trie: Trie, trigrams: np.ndarray, unseen: float) -> list[np.ndarray
     paths = np.where(present, places, -1)[codes].reshape(trigrams.shape)
     order = _ascending((paths[0] + 1) * (paths[1].max() + 2) + paths[1] + 1)
     quanta = np.empty(len(order), np.int64)
-    quanta[order] = trie.deepest_values(paths.take(order, axis=1), missing=int(_quantised(unseen)))
+    for part in np.array_split(order, len(order) // _TOKENS_IN_CACHE + 1):
+        quanta[part] = trie.deepest_values(paths.take(part, axis=1), missing=int(_quantised(unseen)))
     return [np.sign(above_unseen), above_unseen, quanta]
 
 
 def _add_answers(batches: Batches) -> Iterator[Columns]:
-    doc_ids, tokens, known, above_unseen, cost = _summed_packets(batches, width=5, keys=1)
+    doc_ids, tokens, known, above_unseen, cost = _summed(_gathered(batches, width=5, keys=1), keys=1)
     sums = {"above_unseen": above_unseen / _FIXED_POINT, "score": -cost * QUANTUM}
     yield {"doc_id": doc_ids, "n_tokens": tokens, "n_known": known, **sums}

@@ -16,6 +16,7 @@ import numpy as np
 from strongroom.llm.arrays import offsets_of
 
 _MAGIC = int.from_bytes(b"NGTRIE01", "little")
+_SAMPLE_STEP = 16
 # Per byte value, the positions of its set bits, the lowest first.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
 
@@ -24,7 +25,7 @@ Arrays = Iterator[np.ndarray]
 
 @dataclass(frozen=True)
 class PackedInts:
-    """Integers stored as their distance from the least one, in `width` bits each."""
+    """Integers stored as their distance from the least one, in `width` bits each, which is at most 56."""
 
     least: int
     width: int
@@ -44,9 +45,8 @@ class PackedInts:
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         positions = indices * self.width
-        word, shift = positions >> 6, (positions & 63).view(np.uint64)
-        bits = self.words[word] >> shift | self.words[1:][word] << (64 - shift)
-        return (bits & np.uint64((1 << self.width) - 1)).view(np.int64) + self.least
+        eight_bytes_at = np.ndarray(self.words.nbytes - 7, "<i8", self.words, strides=1)
+        return (eight_bytes_at[positions >> 3] >> (positions & 7) & (1 << self.width) - 1) + self.least
 
     def arrays(self) -> list[np.ndarray]:
         return [np.array([self.least, self.width], np.int64), self.words]
@@ -57,14 +57,19 @@ class PackedInts:
 
 
 class _Selector:
-    """Finds the n-th set bit of a bit vector: the word by counts, then the byte by halving."""
+    """Finds the n-th set bit of a bit vector: the word from that of a sampled bit, then the byte by halving."""
 
     def __init__(self, words: np.ndarray):
         self._words = words
         self._set_before = offsets_of(np.bitwise_count(words))
+        samples = np.diff((self._set_before + _SAMPLE_STEP - 1) // _SAMPLE_STEP)
+        self._sampled_word = np.repeat(np.arange(len(words), dtype=np.int32), samples)
 
     def __call__(self, ranks: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self._set_before, ranks, "right") - 1
+        word = self._sampled_word.take(ranks // _SAMPLE_STEP).astype(np.int64)
+        word += self._set_before[1:].take(word) <= ranks
+        far = np.flatnonzero(self._set_before[1:].take(word) <= ranks)
+        word[far] = np.searchsorted(self._set_before, ranks[far], "right") - 1
         bits, rest = self._words[word], (ranks - self._set_before[word]).astype(np.uint8)
         skipped = np.zeros(len(ranks), np.uint8)
         for half in (np.uint32, np.uint16, np.uint8):
@@ -87,7 +92,7 @@ class EliasFano:
     @classmethod
     def of(cls, values: np.ndarray) -> "EliasFano":
         count, last = len(values), int(values.max(initial=0))
-        low_bits = max((last // max(count, 1)).bit_length() - 1, 0)
+        low_bits = min(max((last // max(count, 1)).bit_length() - 1, 0), 56)
         buckets = (last >> low_bits) + 1
         # A zero opens each bucket of equal high bits, and also an empty bucket after the last.
         bits = np.zeros(((count + buckets + 2) // 64 + 1) * 64, bool)
@@ -103,17 +108,18 @@ class EliasFano:
         bucket = np.minimum(targets >> self.low_bits, self.buckets)
         low = targets & ((1 << self.low_bits) - 1)
         first, end = self._nth_zero(bucket) - bucket, self._nth_zero(bucket + 1) - bucket - 1
-        equal = np.zeros(len(targets), bool)
-        searching = np.flatnonzero(first < end)
-        while len(searching):
-            lower, upper = first[searching], end[searching]
-            middle = (lower + upper) >> 1
-            gap = self.lows[middle] - low[searching]
-            equal[searching[gap == 0]] = True
-            first[searching] = lower = np.where(gap < 0, middle + 1, lower)
-            end[searching] = upper = np.where(gap < 0, upper, middle)
-            searching = searching[lower < upper]
-        return first, equal
+        # Bisect the low bits of each bucket. Ordered by the steps they need, the searches still going form a slice.
+        steps = np.frexp(end - first)[1].astype(np.uint8)
+        order = np.argsort(steps, kind="stable")
+        lower, size, wanted = first[order], (end - first)[order], low[order]
+        for finished in np.cumsum(np.bincount(steps))[:-1]:
+            going = slice(finished, None)
+            half = size[going] >> 1
+            lower[going] += (size[going] - half) * (self.lows[lower[going] + half] < wanted[going])
+            size[going] = half
+        first[order] = lower
+        inside = first < end
+        return first, inside & (self.lows[first * inside] == low)
 
     @cached_property
     def _nth_one(self) -> _Selector:
@@ -149,12 +155,13 @@ class Level:
         return cls(EliasFano.of(pointers), EliasFano.of(steps), PackedInts.of(values))
 
     def children(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The child of each parent that has the label, and whether there is one. Sorted parents are fastest."""
-        changes = np.diff(parents, prepend=-1) != 0
-        contexts, context = parents[changes], np.cumsum(changes) - 1
+        """The child of each parent that has the label, and whether there is one. Sorted questions are fastest."""
+        new_parent = np.diff(parents, prepend=-1) != 0
+        is_new = new_parent | (np.diff(labels, prepend=-1) != 0)
+        contexts, context, answer = parents[new_parent], np.cumsum(new_parent[is_new]) - 1, np.cumsum(is_new) - 1
         bases, ends = self.labels[self.pointers[contexts]], self.pointers[contexts + 1]
-        place, equal = self.labels.successor(bases[context] + labels + 1)
-        return place - 1, equal & (place <= ends[context])
+        place, equal = self.labels.successor(bases[context] + labels[is_new] + 1)
+        return place[answer] - 1, (equal & (place <= ends[context]))[answer]
 
     def arrays(self) -> list[np.ndarray]:
         return [*self.pointers.arrays(), *self.labels.arrays(), *self.values.arrays()]

@@ -1,6 +1,7 @@
 """Running Python over Arrow batches in Spark tasks, with bounded memory."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
@@ -27,14 +28,17 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def map_batches(rows: DataFrame, task: Callable[..., Iterable[Columns]], schema: str, *arguments) -> DataFrame:
-    """Run `task(batches, *arguments)` on each partition. It yields the columns of `schema` by name."""
+    """Run `task(batches, *arguments)` on each partition. It yields columns of `schema` by name; others are null."""
     _supply_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     @wraps(task, assigned=["__name__"], updated=[])
     def run(batches):
         for columns in task(batches, *arguments):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            nulls = dict.fromkeys(arrow_schema.names, pa.nulls(len(next(iter(columns.values())))))
+            yield pa.RecordBatch.from_pydict(nulls | columns, arrow_schema)
+        # The worker lives on, and its next task may need the room for numpy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -83,7 +87,7 @@ def _supply_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = lasting_folder(spark, "code")
-        folder.add_file("strongroom.zip", content.getvalue())
-        spark.sparkContext.addPyFile((folder / "strongroom.zip").uri)
+        folder, name = lasting_folder(spark, "code"), f"strongroom-{uuid.uuid4().hex}.zip"
+        folder.add_file(name, content.getvalue())
+        spark.sparkContext.addPyFile((folder / name).uri)
     _supplied.add(spark.sparkContext)

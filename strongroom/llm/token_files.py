@@ -9,6 +9,7 @@ that can each be checked and decoded alone. A block holds whole documents; its n
 """
 
 import struct
+import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -98,7 +99,9 @@ def _write_range(batches: Batches, tokenizer: Broadcast, end_id: int, folder_uri
             written.append((doc_ids[0], len(doc_ids), len(ids), len(block)))
             yield block
 
-    name = write_file(folder_uri, "tokens", ".tkrc", blocks())
+    # Each attempt takes a name of its own, and only that of the successful one enters the manifest.
+    name = f"tokens-{uuid.uuid4().hex}.tkrc"
+    write_file(folder_uri, name, blocks())
     if written:
         first_ids, *sizes = zip(*written)
         totals = {column: [sum(size)] for column, size in zip(["documents", "tokens", "bytes"], sizes)}
