@@ -32,6 +32,7 @@ _SHAPE_FEATURES = len(_CHARACTER_KINDS) + 4
 _MIN_SIGNIFICANCE = 20.0
 _MAX_CANDIDATES = 2048
 _MAX_CUES = 256
+_ENOUGH_CUES = 3
 _PRIOR_LOG_ODDS = -2.0
 
 
@@ -41,7 +42,7 @@ class DefectModel:
 
     bias: float
     shape_weights: np.ndarray
-    any_cue_weight: float
+    count_weights: np.ndarray
     cues: np.ndarray
     cue_weights: np.ndarray
 
@@ -49,7 +50,7 @@ class DefectModel:
         """One value per text."""
         rows, cues = features.occurrences(self.cues)
         log_odds = self.bias + features.shape @ self.shape_weights
-        log_odds[np.unique(rows)] += self.any_cue_weight
+        log_odds += _count_features(np.bincount(rows, minlength=len(log_odds))) @ self.count_weights
         return log_odds + np.bincount(rows, self.cue_weights[cues], len(log_odds))
 
 
@@ -147,7 +148,7 @@ def _fit(shape: np.ndarray, holds: np.ndarray, defective: np.ndarray, candidates
     chosen = _covering_cues(holds, defective)
     centre, scale = (shape.mean(axis=0), shape.std(axis=0) + 0.05) if len(shape) else (0.0, 1.0)
     cues = holds[:, chosen]
-    design = np.column_stack([np.ones(len(shape)), cues.any(axis=1), (shape - centre) / scale, cues])
+    design = np.column_stack([np.ones(len(shape)), _count_features(cues.sum(axis=1)), (shape - centre) / scale, cues])
     weights = np.zeros(design.shape[1])
     for _ in range(100):
         predicted = (1 + np.tanh((design @ weights + _PRIOR_LOG_ODDS) / 2)) / 2
@@ -156,18 +157,23 @@ def _fit(shape: np.ndarray, holds: np.ndarray, defective: np.ndarray, candidates
         weights += step / max(1.0, np.abs(step).max() / 2)
         if np.abs(step).max() < 1e-6:
             break
-    (bias, any_cue_weight), standardised, cue_weights = np.split(weights, [2, 2 + _SHAPE_FEATURES])
+    (bias,), count_weights, standardised, cue_weights = np.split(weights, np.cumsum([1, _ENOUGH_CUES, _SHAPE_FEATURES]))
     bias += _PRIOR_LOG_ODDS - np.sum(standardised * centre / scale)
-    return DefectModel(bias, standardised / scale, any_cue_weight, candidates[chosen], cue_weights)
+    return DefectModel(bias, standardised / scale, count_weights, candidates[chosen], cue_weights)
+
+
+def _count_features(cue_counts: np.ndarray) -> np.ndarray:
+    """Whether a text holds at least one cue, at least two, and so on. A single one may be there by chance."""
+    return cue_counts[:, None] > np.arange(_ENOUGH_CUES)
 
 
 def _covering_cues(holds: np.ndarray, defective: np.ndarray) -> list[int]:
-    """Choose candidates greedily until each defective example holds two, or none is left that does more good than harm.
+    """Choose candidates greedily until each defective example holds enough, or none left does more good than harm.
 
-    A family of near copies thus adds two cues, and not every rare word that its members share.
+    A family of near copies thus adds a few cues, and not every rare word that its members share.
     """
     of_defective, harm = holds[defective], holds.sum(axis=0, where=~defective[:, None])
-    lacking, gain, chosen = np.full(len(of_defective), 2), of_defective.sum(axis=0) - 4 * harm, []
+    lacking, gain, chosen = np.full(len(of_defective), _ENOUGH_CUES), of_defective.sum(axis=0) - 4 * harm, []
     while len(chosen) < _MAX_CUES and gain.max(initial=0) > 0:
         chosen.append(best := int(gain.argmax()))
         lacking -= of_defective[:, best]
