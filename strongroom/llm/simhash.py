@@ -63,7 +63,8 @@ def fingerprint_groups(printed: DataFrame, max_distance: int = 3, max_bucket: in
 
 def _small_buckets(nodes: DataFrame, blocks: int, max_bucket: int) -> DataFrame:
     """Put the fingerprints into buckets of 2 to `max_bucket`, such that every close pair shares one."""
-    crowded = nodes.withColumns({"bucket": F.lit(0), "masks": _block_masks(F.lit(-1).cast("long"), blocks)})
+    of_all_bits = nodes.sparkSession.range(1, numPartitions=1).select(_block_masks(F.expr("-1L"), blocks)).scalar()
+    crowded = nodes.withColumns({"bucket": F.lit(0), "masks": of_all_bits})
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     is_crowded, finished = F.col("members") > max_bucket, []
     while True:
