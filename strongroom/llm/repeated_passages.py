@@ -63,7 +63,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, slice_rows: int = 512)
         raise ValueError("a passage has at least two words")
     texts, shape = texts_of(docs), _Shape(min_words)
     wanted = _shared_suffixes(texts, shape, slice_rows)
-    suffixes = map_batches(spread(texts).join(wanted, "doc_id"), _fetch_surroundings, _SUFFIX_SCHEMA, shape)
+    suffixes = map_batches(_with_lists(texts, wanted, "inner"), _fetch_surroundings, _SUFFIX_SCHEMA, shape)
     by_slice = suffixes.withColumn("bucket", F.xxhash64("head", "slice")).drop("slice").repartition("bucket")
     findings = settle(map_batches(by_slice.sortWithinPartitions("bucket"), _match_neighbours, _FINDING_SCHEMA, shape))
 
@@ -84,12 +84,17 @@ def remove_repeated_passages(
     """
     spans, docs = settle(repeated_spans(docs, min_words, slice_rows)), docs.drop(count_column)
     others = F.struct(*(column_named(name) for name in docs.columns if name != "text")).alias("others")
-    rows = spread(identified(docs).select("doc_id", "text", others)).join(spans, "doc_id", "left")
+    rows = _with_lists(identified(docs).select("doc_id", "text", others), spans, "left")
     schema = f"text string, removed long, {rows.select('others').schema.toDDL()}"
     restored = (name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
     return map_batches(rows, _cut_spans, schema).select(*restored, F.col("removed").alias(count_column))
 
 
+def _with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Join lists of positions. They are never broadcast: their files are many times smaller than they are in memory."""
+    return docs.join(lists.hint("merge"), "doc_id", how)
+
+
 def _shared_suffixes(texts: DataFrame, shape: _Shape, slice_rows: int) -> DataFrame:
     """Per document, the positions whose head is also selected in another one, and that head's number of slices."""
     selected = settle(map_batches(spread(texts), _select_suffixes, "head long, doc_id long, position int", shape))
