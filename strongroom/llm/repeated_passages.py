@@ -22,19 +22,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.columns import column_named
+from strongroom.functions.columns import column_named, sum_or_zero
 from strongroom.llm.arrays import binary_array, bytes_and_offsets, mixed, ranges, run_offsets, window_hashes
+from strongroom.llm.packets import PACKET_SCHEMA, pack, unpack
 from strongroom.llm.steps import identified, join_groups, settle, spread, texts_of
-from strongroom.llm.tasks import Batches, Columns, chunks, map_batches, whole_groups
+from strongroom.llm.tasks import Batches, Columns, chunks, groups, map_batches, whole_groups
 from strongroom.llm.words import WORD_PATTERN, Words, hashes_of
+from strongroom.operators.sizing import shuffle_partitions
 
 _TEXT_CHUNK_BYTES = 2 << 20
+_WINDOWS_IN_MEMORY = 1 << 21
 _SUFFIX_SCHEMA = """
     head long, slice int, sliced boolean, doc_id long, position int, nearest int, farthest int, around binary"""
-_FINDING_SCHEMA = "doc_id long, start int, end int, window long"
+_FINDING_SCHEMA = f"{PACKET_SCHEMA}, is_repeat boolean"
+_SPANS_SCHEMA = "doc_id long, spans array<struct<start: int, end: int>>"
 _WORD_AND_SPACE = re.compile(rf"{WORD_PATTERN}[\x20\x09-\x0D]*")
 
 
@@ -56,22 +60,25 @@ class _Shape:
 def repeated_spans(docs: DataFrame, min_words: int = 50, slice_rows: int = 512) -> DataFrame:
     """For each document with repeated words, its `doc_id` and their `spans`: (start, end) in words, by start.
 
-    Spans may overlap. A passage that repeats only within one document is not reported. `slice_rows` is about
+    Spans are disjoint. A passage that repeats only within one document is not reported. `slice_rows` is about
     the most suffixes of one head that are sorted together; it does not change the words that are reported.
     """
     if min_words < 2:
         raise ValueError("a passage has at least two words")
     texts, shape = texts_of(docs), _Shape(min_words)
-    wanted = _shared_suffixes(texts, shape, slice_rows)
+    wanted, suffix_count = _shared_suffixes(texts, shape, slice_rows)
+    destinations = max(shuffle_partitions(docs.sparkSession), suffix_count * (shape.reach + 1) // _WINDOWS_IN_MEMORY)
+
+    def delivered(packets: DataFrame) -> DataFrame:
+        return packets.repartition("destination").sortWithinPartitions("destination")
+
     suffixes = map_batches(_with_lists(texts, wanted, "inner"), _fetch_surroundings, _SUFFIX_SCHEMA, shape)
     by_slice = suffixes.withColumn("bucket", F.xxhash64("head", "slice")).drop("slice").repartition("bucket")
-    findings = settle(map_batches(by_slice.sortWithinPartitions("bucket"), _match_neighbours, _FINDING_SCHEMA, shape))
-
-    # Equal windows of one slice have been reduced to one document's, so no group here outgrows the number of slices.
-    slice_firsts = findings.where(F.col("window").isNotNull())
-    later = slice_firsts.withColumn("first", F.min("doc_id").over(Window.partitionBy("window"))).where("doc_id > first")
-    spans = findings.where(F.col("window").isNull()).unionByName(later.drop("first"))
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    ordered = by_slice.sortWithinPartitions("bucket")
+    findings = settle(map_batches(ordered, _match_neighbours, _FINDING_SCHEMA, shape, destinations))
+    slice_firsts = delivered(findings.where("NOT is_repeat"))
+    later = map_batches(slice_firsts, _match_across_slices, _FINDING_SCHEMA, shape, destinations)
+    return map_batches(delivered(findings.where("is_repeat").union(later)), _merge_spans, _SPANS_SCHEMA)
 
 
 def remove_repeated_passages(
@@ -95,14 +102,19 @@ def _with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return docs.join(lists.hint("merge"), "doc_id", how)
 
 
-def _shared_suffixes(texts: DataFrame, shape: _Shape, slice_rows: int) -> DataFrame:
-    """Per document, the positions whose head is also selected in another one, and that head's number of slices."""
+def _shared_suffixes(texts: DataFrame, shape: _Shape, slice_rows: int) -> tuple[DataFrame, int]:
+    """Per document, the positions whose head is also selected in another one, and that head's number of slices.
+
+    Also returns the number of all these positions.
+    """
     selected = settle(map_batches(spread(texts), _select_suffixes, "head long, doc_id long, position int", shape))
     in_several = (F.min("doc_id") < F.max("doc_id")).alias("in_several")
     heads = selected.groupBy("head").agg(F.count("*").alias("suffixes"), in_several).where("in_several")
-    shared = join_groups(selected, settle(heads.drop("in_several")), ["head"], "suffixes")
+    heads = settle(heads.drop("in_several"))
+    suffix_count = heads.agg(sum_or_zero("suffixes")).first()[0]
+    shared = join_groups(selected, heads, ["head"], "suffixes")
     entry = F.struct("position", F.ceil(F.col("suffixes") / slice_rows).alias("slices"))
-    return settle(shared.groupBy("doc_id").agg(F.collect_list(entry).alias("wanted")))
+    return settle(shared.groupBy("doc_id").agg(F.collect_list(entry).alias("wanted"))), suffix_count
 
 
 @dataclass(frozen=True)
@@ -172,8 +184,8 @@ def _fetch_surroundings(batches: Batches, shape: _Shape) -> Iterator[Columns]:
         }
 
 
-def _match_neighbours(batches: Batches, shape: _Shape) -> Iterator[Columns]:
-    """Emit the spans known to repeat, with a null `window`, and the hashes of the windows that are yet to be judged."""
+def _match_neighbours(batches: Batches, shape: _Shape, destinations: int) -> Iterator[Columns]:
+    """Emit packets of the spans known to repeat, and of the windows that come first in one of several slices."""
     for batch in whole_groups(batches, "bucket"):
         buckets, doc_ids, positions = (batch[name].to_numpy() for name in ("bucket", "doc_id", "position"))
         around = bytes_and_offsets(batch["around"])[0].view(np.uint32).reshape(len(batch), -1)
@@ -185,15 +197,51 @@ def _match_neighbours(batches: Batches, shape: _Shape) -> Iterator[Columns]:
         edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8))
         (rows, nearest), (_, beyond) = np.nonzero(edges > 0), np.nonzero(edges < 0)
         starts, ends = positions[rows] - beyond + 1, positions[rows] - nearest + shape.min_words
-        yield {"doc_id": doc_ids[rows], "start": starts, "end": ends, "window": pa.nulls(len(rows))}
+        yield _span_packets(doc_ids[rows], starts, ends, destinations)
 
         sliced = np.flatnonzero(batch["sliced"].to_numpy(False))
         rows, leads = np.nonzero((own & ~repeated)[sliced])
         hashes = window_hashes(mixed(around[sliced]), shape.reach)[rows, shape.reach - leads]
         rows = sliced[rows]
-        windows = (hashes ^ mixed(batch["head"].to_numpy()[rows] + leads)).view(np.int64)
-        starts = positions[rows] - leads
-        yield {"doc_id": doc_ids[rows], "start": starts, "end": starts + shape.min_words, "window": windows}
+        windows = mixed(hashes ^ mixed(batch["head"].to_numpy()[rows] + leads)).view(np.int64)
+        yield _findings(windows % destinations, [doc_ids[rows], positions[rows] - leads, windows], is_repeat=False)
+
+
+def _match_across_slices(batches: Batches, shape: _Shape, destinations: int) -> Iterator[Columns]:
+    """Emit the windows that an earlier document has in another slice. Each slice sends a window from one document."""
+    for _, packets in groups(batches, "destination"):
+        doc_ids, starts, windows = np.hstack([unpack(batch, width=3) for batch in packets])
+        later = _is_later(windows, doc_ids)
+        yield _span_packets(doc_ids[later], starts[later], starts[later] + shape.min_words, destinations)
+
+
+def _span_packets(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, destinations: int) -> Columns:
+    return _findings(mixed(doc_ids).view(np.int64) % destinations, [doc_ids, starts, ends], is_repeat=True)
+
+
+def _findings(destinations: np.ndarray, columns: list[np.ndarray], is_repeat: bool) -> Columns:
+    packets = pack(destinations, columns)
+    return packets | {"is_repeat": np.full(len(packets["destination"]), is_repeat)}
+
+
+def _merge_spans(batches: Batches) -> Iterator[Columns]:
+    """Unite each document's spans where they overlap or touch."""
+    for _, packets in groups(batches, "destination"):
+        ids, starts, ends = np.hstack([unpack(batch, width=3) for batch in packets])
+        doc_ids, doc = np.unique(ids, return_inverse=True)
+        starts, ends = np.sort(doc << 32 | starts), np.sort(doc << 32 | ends)
+        gaps = starts[1:] > ends[:-1]
+        starts, ends = starts[np.append(True, gaps)], ends[np.append(gaps, True)]
+        spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+        yield {"doc_id": doc_ids, "spans": pa.ListArray.from_arrays(run_offsets(starts >> 32), spans)}
+
+
+def _is_later(windows: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether the same window also comes with a smaller id."""
+    window, distinct = pd.factorize(windows)
+    first = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(first, window, doc_ids)
+    return doc_ids > first[window]
 
 
 def _seen_earlier(buckets: np.ndarray, doc_ids: np.ndarray, around: np.ndarray, own: np.ndarray) -> np.ndarray:
@@ -206,10 +254,7 @@ def _seen_earlier(buckets: np.ndarray, doc_ids: np.ndarray, around: np.ndarray,
         rows = np.flatnonzero(own[:, lead])
         left_class = np.cumsum(left_common < lead)[left_rank[rows]]
         right_class = np.cumsum(right_common < reach - lead)[right_rank[rows]]
-        window, windows = pd.factorize(left_class << 32 | right_class)
-        first = np.full(len(windows), np.iinfo(np.int64).max)
-        np.minimum.at(first, window, doc_ids[rows])
-        seen[rows, lead] = doc_ids[rows] > first[window]
+        seen[rows, lead] = _is_later(left_class << 32 | right_class, doc_ids[rows])
     return seen
 
 
@@ -235,6 +280,6 @@ def _cut_spans(batches: Batches) -> Iterator[Columns]:
 
 def _without_words(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int]:
     words = _WORD_AND_SPACE.findall(text)
-    gaps = zip([0, *np.maximum.accumulate(ends).tolist()], [*starts.tolist(), len(words)], strict=True)
+    gaps = zip([0, *ends.tolist()], [*starts.tolist(), len(words)], strict=True)
     kept = [word for start, end in gaps for word in words[start:end]]
     return text[: text.index(words[0])] + "".join(kept), len(words) - len(kept)
