@@ -96,8 +96,8 @@ def train_classifier(
 ) -> dict[str, DefectModel]:
     """Fit one model per defect, each given as a condition on `labels`. A null condition means unknown.
 
-    At most `max_examples` labelled documents are used, picked by a hash of their id. Only their features reach
-    the driver. Of several labels for a document, a defect wins. Without examples a defect is taken to be rare.
+    At most `max_examples` labelled documents are used, picked by a hash of their id. Only their features are
+    collected. Of several labels for a document, a defect wins. Without examples a defect is taken to be rare.
     """
     texts, names = texts_of(docs), list(defects)
     flags = F.array(*(F.coalesce(F.max(expression(test)).cast("int"), F.lit(-1)) for test in defects.values()))
