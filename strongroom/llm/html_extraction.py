@@ -5,7 +5,8 @@ children's densities add up to the most is the heart of the article. The least d
 up to the body is the page's threshold: it admits further parts of the article, and rules out link lists within it.
 
 Density cannot tell a long comment or cookie notice from prose. So what the markup itself declares as such
-is left out of the tree beforehand, and where it declares the main content, the heart is sought in there.
+is left out of the tree beforehand, and where it declares the main content, the heart is sought in there:
+first in an article with a title and paragraphs, and then in whatever else is marked as main.
 """
 
 import math
@@ -22,7 +23,8 @@ from strongroom.llm.tasks import Batches, Columns, chunks, map_batches
 
 # Kinds of HTML elements.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PARAGRAPHS = set("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | set("address caption dd dt figcaption legend li p pre summary".split())
 _CONTAINERS = set(
     "article aside blockquote body center details dialog div dl fieldset figure footer form header hgroup main "
     "menu nav ol section table tbody td tfoot th thead tr ul".split()
@@ -44,9 +46,17 @@ _FOREIGN_TAGS = set(
 )
 _FOREIGN_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 _FOREIGN_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disclaimer footer form header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts announcement aside banner breadcrumb breadcrumbs comment "
+    "commentlist comments consent cookie cookies copyright disclaimer footer form gdpr header masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar "
+    "signup social sponsor sponsored submenu subnav subscribe toolbar topbar widget".split()
+)
+# Those of the words that also turn up on wrappers around a whole page, as in `layout-sidebar` or `fixed-header`.
+_WRAPPER_WORDS = set("footer form header menu nav navbar navigation sidebar".split())
+_MIN_WRAPPED_PROSE = 200
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments|comentarios|commentaires|kommentare)(?: \(\d+\))?|leave a (?:comment|reply)",
+    re.IGNORECASE,
 )
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -71,9 +81,10 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = _Page(html)
-    elements = _measured(page.elements)
+    elements = _without_boilerplate(page.elements)
+    _measure(elements)
     containers = (element for element in elements if element.tag in _CONTAINERS)
-    heart = max(containers, key=lambda element: (element.in_declared and element.chars > 0, element.density_sum))
+    heart = max(containers, key=lambda element: (element.standing if element.chars else 0, element.density_sum))
     path = list(heart.path_to_body())
     threshold = min(element.density for element in path)
 
@@ -87,7 +98,11 @@ def main_text(html: str) -> str:
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """A node of the page. A `suspect` is foreign by its name only. Counts other than `own_chars` cover the subtree."""
+    """A node of the page. Counts other than `own_chars` cover the subtree; `prose` is plain text in paragraphs.
+
+    A `suspect` is foreign by a hint only. `standing` is 2 in a declared article with prose, and 1 in other
+    content that is declared as main.
+    """
 
     tag: str
     parent: "_Element | None" = None
@@ -96,12 +111,17 @@ class _Element:
     children: list["_Element"] = field(default_factory=list)
     foreign: bool = False
     suspect: bool = False
+    may_wrap_page: bool = False
     is_main: bool = False
-    in_declared: bool = False
+    declared: bool = False
+    has_title: bool = False
+    has_subtitle: bool = False
+    standing: int = 0
     in_link: bool = False
     in_article: bool = False
     own_chars: int = 0
     chars: int = 0
+    prose: int = 0
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
@@ -127,6 +147,7 @@ class _Page(HTMLParser):
         self._current = _Element("body")
         self._current.block = self._current
         self._open: dict[str, list[_Element]] = defaultdict(list)
+        self._begun_articles: set[_Element] = set()
         self.elements = [self._current]
         self.runs: list[tuple[_Element | None, str]] = []
         self.feed(html)
@@ -134,8 +155,11 @@ class _Page(HTMLParser):
             self.close()
 
     def handle_data(self, data: str) -> None:
-        self._current.own_chars += len(data.strip())
+        text = data.strip()
+        self._current.own_chars += len(text)
         self.runs.append((self._current, data))
+        if text and not self._current.in_link:
+            self._read_text_hints(text)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "hr"):
@@ -153,11 +177,15 @@ class _Page(HTMLParser):
         element.in_link = tag == "a" or self._current.in_link
         if attrs or tag in _FOREIGN_WORDS:
             self._read_hints(element, {name: value or "" for name, value in attrs})
+        # By the HTML standard, an article within another is a comment on it or a related piece.
+        element.suspect |= tag == "article" and self._article in self._begun_articles
         self.elements.append(element)
         self._open[tag].append(element)
         self._current = element
-        if tag == "main" or (tag == "h1" and self._open["article"]):
-            self._declare(element if tag == "main" else self._open["article"][-1])
+        if tag == "main" or ("role", "main") in attrs:
+            self._declare(element)
+        elif tag == "h1" and self._article:
+            self._declare(self._article)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
@@ -170,10 +198,14 @@ class _Page(HTMLParser):
         """Read `<![...>` as a comment, as browsers do. The inherited method raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
+    @property
+    def _article(self) -> _Element | None:
+        return self._open["article"][-1] if self._open["article"] else None
+
     def _declare(self, article: _Element) -> None:
         """Take an element for the page's main content. Whatever their names, those around it are only wrappers."""
-        if not article.in_declared:
-            article.in_declared = True
+        if not article.declared:
+            article.declared = True
             for wrapper in self._current.path_to_body():
                 wrapper.suspect = False
 
@@ -185,21 +217,54 @@ class _Page(HTMLParser):
 
     def _read_hints(self, element: _Element, attrs: dict[str, str]) -> None:
         element.classes = attrs.get("class", "")
-        names = _LAYOUT_CLASS.sub("", f"{element.tag} {element.classes} {attrs.get('id', '')}")
+        # A heading's id is made from its text, and classes within code name kinds of syntax.
+        anchor = "" if element.tag in _HEADINGS else attrs.get("id", "")
+        in_code = element.tag == "span" and (self._open["pre"] or self._open["code"])
+        names = "" if in_code else _LAYOUT_CLASS.sub("", f"{element.tag} {element.classes} {anchor}")
         words = _FOREIGN_WORDS.intersection(map(str.lower, _CLASS_WORD.findall(names)))
-        element.suspect = bool(words - {"header"} if self._open["article"] else words)
+        element.suspect = bool(words - {"header"} if self._article or self._open["main"] else words)
+        element.may_wrap_page = element.tag != "header" and words <= _WRAPPER_WORDS
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDING_STYLE.search(attrs.get("style", ""))
         element.foreign |= bool(hidden) or attrs.get("role") in _FOREIGN_ROLES
         element.is_main |= attrs.get("role") in ("main", "article")
 
-
-def _measured(all_elements: list[_Element]) -> list[_Element]:
-    """The elements outside foreign ones, with their counts, densities and sums of their children's densities."""
+    def _read_text_hints(self, text: str) -> None:
+        block, article = self._current.block, self._article
+        if block.tag == "p":
+            block.prose += len(text)
+            if article and article.declared:
+                self._begun_articles.add(article)
+        elif block.tag == "h1":
+            block.has_title = True
+        elif block.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(text):
+            section = block.parent
+            opens_section = self.elements[-2] is section and not section.own_chars
+            section.suspect |= opens_section and section.tag != "body" and not section.is_main
+        elif block.tag == "h2" and article:
+            article.has_subtitle = True
+
+
+def _without_boilerplate(all_elements: list[_Element]) -> list[_Element]:
+    """The elements outside foreign and suspect ones, the body first, each with its `standing`."""
     body, *rest = all_elements
+    for element in reversed(rest):
+        wraps_page = element.may_wrap_page and element.has_title and element.prose >= _MIN_WRAPPED_PROSE
+        element.foreign |= element.suspect and not wraps_page
+        if not element.foreign:
+            element.parent.prose += element.prose
+            element.parent.has_title |= element.has_title
     for element in rest:
-        element.foreign |= element.suspect or element.parent.foreign
-        element.in_declared |= element.parent.in_declared
-    elements = [element for element in all_elements if not element.foreign]
+        # A true wrapper leaves hardly any prose outside.
+        element.foreign |= element.parent.foreign or (element.suspect and 10 * element.prose < 9 * body.prose)
+        declared = element.declared or (element.has_subtitle and not body.has_title)
+        own_standing = (2 if element.tag == "article" and element.prose else 1) if declared else 0
+        element.standing = max(element.parent.standing, own_standing)
+    return [element for element in all_elements if not element.foreign]
+
+
+def _measure(elements: list[_Element]) -> None:
+    """Give the elements their children, counts, densities and sums of their children's densities."""
+    body = elements[0]
     for element in reversed(elements):
         element.chars += element.own_chars
         element.link_chars += element.own_chars * element.in_link
@@ -217,7 +282,6 @@ def _measured(all_elements: list[_Element]) -> list[_Element]:
         element.density_sum += _density(element.own_chars, 0, element.own_chars * element.in_link, 0, link_share)
         if element.parent:
             element.parent.density_sum += element.density
-    return elements
 
 
 def _density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:

@@ -36,6 +36,33 @@ PAGES = {
     "lists and tables": (f"<article><p>{A}<ul><li>x<li>y</ul><table><tr><td>1<td>2</table></article>", f"{A} x y 1 2"),
     "suspect wrapper": (f"<form><div class='sidebar-left'><main><p>{A}</main></div></form>", A),
     "unnamed comments": (f"<article><h1>Title</h1><p>{A}</article><div><p>{LONG}<p>{LONG}</div>", f"Title {A}"),
+    "unnamed comments in the main content": (
+        f"<main><article><h1>Title</h1><p>{A}</article><div><p>{LONG}<p>{LONG}</div></main>",
+        f"Title {A}",
+    ),
+    "article under the site's title": (
+        f"<header><h1>Site</h1></header><article><h2>Title</h2><p>{A}</article><div><p>{LONG}<p>{LONG}</div>",
+        f"Title {A}",
+    ),
+    "teaser": (f"<div><p>{A}<p>{B}</div><div><article><h2><a>Next</a></h2><p>Read on</article></div>", f"{A} {B}"),
+    "title apart from the body": (f"<main><article><h1>Title</h1></article><div><p>{A}</div></main>", f"Title {A}"),
+    "main by role": (f"<div><p>{LONG}</div><div role=main><p>{A}</div>", A),
+    "header of the main content": (f"<main><header><h1>Title</h1></header><p>{A}</main>", f"Title {A}"),
+    "inner articles": (f"<article><h1>Title</h1><p>{A}<article><p>{LONG}</article></article>", f"Title {A}"),
+    "comments by their heading": (
+        f"<div><h1>Title</h1><p>{A}</div><div><h3>2 Comments</h3><p>{LONG}<p>{LONG}</div>",
+        f"Title {A}",
+    ),
+    "form around the page": (f"<form><nav>{LINKS}</nav><div><h1>Title</h1><p>{A}<p>{B}</div></form>", f"Title {A} {B}"),
+    "wrapper named after the layout": (
+        f"<div class=layout-sidebar><div><h1>Title</h1><p>{A}</div><div class=sidebar><p>{LONG}</div></div>",
+        f"Title {A}",
+    ),
+    "header and notice": (f"<div id=header><h1>Site</h1><p>Hi</div><div id=modal><h1>Note</h1><p>{A}</div>", ""),
+    "anchors and code": (
+        f"<article><h2 id=social-life>Social life</h2><p>{A}<pre>x <span class=comment># one</span></pre></article>",
+        f"Social life {A} x # one",
+    ),
     "inline markup": ("<p>un<b>bro</b>ken\n\t x<br>y<!-- no --></p><p>z", "unbroken x y z"),
     "references": ("<p>a&nbsp;&amp;lt; &#x41;&eacute; R&D", "a &lt; Aé R&D"),
     "scripts": ("<title>No</title><style>p{}</style><script>a='</p><p>no'</script><p><b>yes<p>too</i>", "yes too"),
