@@ -19,6 +19,7 @@ GROUP = ["source", "lang", "tokenizer"]
 MEASURES = ["n_docs", "n_tokens"]
 
 _COUNT_SCHEMA = "doc_id long, source string, lang string, n_tokens long"
+_TOTALS_SCHEMA = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, version: str) -> DataFrame:
@@ -41,16 +42,21 @@ class TokenLedger:
         self._journal = Table(Folder(spark, path) / "journal")
         self._totals = Table(Folder(spark, path) / "totals")
 
-    def commit(self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
+    def commit(self, batch_id: str | int, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Apply a batch, unless one with this id was committed before. Returns whether it was new.
 
         `deleted` has the `doc_id`s that leave the corpus; unknown ones are ignored. `counts` has rows from
         `count_tokens`, and applies after the deletions. Each inserts a document for its tokenizer version or
         revises it, which may move it to another source or language. Of several rows for one document and
         version, the greatest counts.
+
+        An id is a number, such as that of a stream's micro-batch, or a name of letters, digits, '-' and '_'.
         """
+        if batch_id in (None, ""):
+            raise ValueError("a batch needs an id")
         if counts is None and deleted is None:
             raise ValueError("a batch needs counts, deleted documents, or both")
+        batch_id = str(batch_id)
         is_new = not self._journal.holds(batch_id)
         if is_new:
             with scratch_scope():
@@ -64,8 +70,12 @@ class TokenLedger:
         return is_new
 
     def totals(self) -> DataFrame:
-        """`n_docs` and `n_tokens` of each group that has documents. A null source or language is a group too."""
-        return self._totals.read()
+        """`n_docs` and `n_tokens` of each group that has documents, so no rows before the first commit.
+
+        A null source or language is a group too.
+        """
+        stored = self._totals.read_if_exists()
+        return self._totals.folder.spark.createDataFrame([], _TOTALS_SCHEMA) if stored is None else stored
 
     def _changes(self, counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
         """The new counts, less what the journal holds for the documents that the batch touches."""

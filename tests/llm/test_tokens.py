@@ -181,6 +181,16 @@ def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
         assert bag(ledger.totals()) == bag([(*group, len(found), sum(found)) for group, found in sizes.items()])
 
 
+def test_batches_may_be_numbered_from_zero(spark, tmp_path):
+    ledger, counts = TokenLedger(spark, str(tmp_path)), frame(spark, COUNTS, [(1, "a", "en", "x", 5)])
+    before = ledger.totals()
+    with pytest.raises(ValueError, match="needs an id"):
+        ledger.commit("", counts)
+    assert ledger.commit(0, counts) and not ledger.commit(0, deleted=counts)
+    assert before.collect() == [] and before.dtypes == ledger.totals().dtypes
+    assert ledger.totals().collect() == [("a", "en", "x", 1, 5)]
+
+
 def test_a_commit_that_stops_halfway_is_completed_once(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
