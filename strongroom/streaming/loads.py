@@ -65,7 +65,8 @@ def in_bounded_parts(load: BatchLoad, max_rows: int, names: SystemColumns = DSS)
         counted = batches.annotate(_rows=running_sum(F.col("count"))).rows
         spans = counted.groupBy(F.ceil(F.col("_rows") / max_rows)).agg(F.min(time), F.max(time)).collect()
         for part, first, last in sorted(spans):
-            load(rows.where(time.between(timestamp(first), timestamp(last))), replace(run, label=f"{run.label}-{part}"))
+            label = run.label and f"{run.label}-{part}"
+            load(rows.where(time.between(timestamp(first), timestamp(last))), replace(run, label=label))
 
     return load_parts
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from strongroom import Stage
+from strongroom.plans.warehouse import Run
 from strongroom.shop import plain_sql, streams
 from strongroom.shop.definitions import STOCK_EVENT_SATELLITE, SUPPLY_SATELLITE
 from strongroom.shop.landing import SCHEMAS
@@ -80,6 +81,14 @@ def test_a_backlog_is_loaded_in_parts_of_whole_load_times_exactly_once(feed, war
     assert days[2:] == [[1, 2], [3, 4], [5]] and bag(warehouse.read("t")) == bag(backlog)
 
 
+def test_parts_of_unlabelled_runs_are_not_taken_for_each_other(spark, warehouse):
+    load = in_bounded_parts(lambda rows, run: warehouse.append("t", rows, run), 1)
+    backlog = [("v", day(number), 1) for number in range(1, 5)]
+    load(frame(spark, DDL, backlog[:2]), Run())
+    load(frame(spark, DDL, backlog[2:]), Run())
+    assert bag(warehouse.read("t")) == bag(backlog)
+
+
 def test_a_batch_is_staged_once_for_all_its_tables(feed, warehouse):
     stage = Stage(columns=["reflect('java.util.UUID', 'randomUUID') AS v"])
     feed.deliver(("a", day(1), 1))
