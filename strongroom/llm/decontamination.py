@@ -2,14 +2,18 @@
 
 By the q-gram lemma (Jokinen and Ukkonen, 1991), a match of `m` characters with at most `k` edits leaves
 `m + 1 - q (k + 1)` of its q-grams intact, all within `k + 1` neighbouring diagonals of the alignment matrix.
-As in Rasmussen, Stoye and Myers (2006), shared q-grams are counted in overlapping bands of diagonals, and only
-the bands that reach this bound are aligned. So no match is missed, and every one that is reported is real.
+As in Rasmussen, Stoye and Myers (2006), shared q-grams are counted in overlapping bands of diagonals, over a
+stretch of `m` characters that slides along the item, and only the stretches that reach this bound are aligned.
+So no match is missed, wherever in the item it starts, and every one that is reported is real.
 
 Both sides are compared in lower case, with each run of white space as one space.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,15 +30,17 @@ _TEXT_CHUNK_BYTES = 1 << 17
 _MAX_SCAN_CHARS = 1 << 20
 _MAX_HITS = 1 << 21
 _BANDS_PER_ALIGNMENT = 4096
+_PASSAGES_PER_SECTION = 4096
 _NO_CHARACTER = 0x110000
+_PLACE = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
 class EditBudget:
     """What counts as a leak: a passage of an item that occurs with at most `error_rate` edits per character.
 
-    Items are cut into passages of `passage_chars` that overlap by half, so any excerpt of one and a half times
-    that length is found. A shorter item is one passage. One of under `min_chars` proves nothing and is ignored.
+    Every stretch of `passage_chars` in an item is a passage, wherever it starts. A shorter item is one passage.
+    One of under `min_chars` proves nothing and is ignored.
     """
 
     passage_chars: int = 80
@@ -52,11 +58,18 @@ class EditBudget:
         selective = (self.passage_chars + 1) // (self.edits(self.passage_chars) + 2)
         return int(min((lengths // (self.edits(lengths) + 1)).min(), selective))
 
-    def passages(self, text: str) -> set[str]:
-        """The passages of a normalised item."""
-        last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 2), last] if len(text) >= self.min_chars else []
-        return {text[start : start + self.passage_chars] for start in starts}
+    def passages(self, text: str) -> dict[str, int]:
+        """The distinct passages of a normalised item, in order, each with the place where it first starts."""
+        count, firsts = max(len(text) - self.passage_chars, 0) + 1, {}
+        for start in range(count if len(text) >= self.min_chars else 0):
+            firsts.setdefault(text[start : start + self.passage_chars], start)
+        return firsts
+
+    def sections(self, text: str) -> list[str]:
+        """Parts of a normalised item that hold each passage once. It stays whole unless it is long or repetitive."""
+        starts = np.fromiter(self.passages(text).values(), np.int64)
+        runs = run_offsets(starts - np.arange(len(starts)) + starts // _PASSAGES_PER_SECTION)
+        return [text[starts[first] : starts[end - 1] + self.passage_chars] for first, end in pairwise(runs)]
 
 
 def benchmark_matches(
@@ -64,23 +77,25 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and benchmark item that it leaks: `doc_id`, `item_id`, `n_passages` and least `edits`.
 
-    `benchmark` has `item_id` and `text`. A passage that several items share counts for the smallest id.
-    Null and empty texts match nothing. No document text is shuffled: the passages are broadcast in blocks of
-    about `passages_per_block`, and the corpus is read once per block.
+    `benchmark` has `item_id` and `text`. A section that several items share counts for the smallest id.
+    Null and empty texts match nothing. No document text is shuffled: the items are broadcast in blocks about as
+    long as `passages_per_block` passages laid end to end, and the corpus is read once per block.
     """
     spark, texts = docs.sparkSession, spread(texts_of(docs))
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    cut = map_batches(items, _cut_items, "item_id long, passage string", budget)
-    distinct = cut.groupBy("passage").agg(F.min("item_id").alias("item_id"))
-    passages = settle(distinct.withColumn("key", F.xxhash64("passage")))
-    blocks, found = passages.count() // passages_per_block + 1, []
+    cut = map_batches(items, _cut_items, "item_id long, section string", budget)
+    distinct = cut.groupBy("section").agg(F.min("item_id").alias("item_id"))
+    sections = settle(distinct.withColumn("key", F.xxhash64("section")))
+    characters = sections.agg(F.sum(F.length("section"))).first()[0] or 0
+    blocks, found = characters // (passages_per_block * budget.passage_chars) + 1, []
+    schema = "doc_id long, item_id long, n_passages long, edits int"
     for number in range(blocks):
-        block = passages.where(F.pmod("key", F.lit(blocks)) == number).select("passage", "item_id").collect()
+        block = sections.where(F.pmod("key", F.lit(blocks)) == number).select("section", "item_id").collect()
         shared = spark.sparkContext.broadcast([tuple(row) for row in block])
-        found.append(settle(map_batches(texts, _scan_texts, "doc_id long, item_id long, edits int", shared, budget)))
+        found.append(settle(map_batches(texts, _scan_texts, schema, shared, budget)))
         shared.destroy()
     by_item = union_all(found).groupBy("doc_id", "item_id")
-    return by_item.agg(F.count("*").alias("n_passages"), F.min("edits").alias("edits"))
+    return by_item.agg(F.sum("n_passages").alias("n_passages"), F.min("edits").alias("edits"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget()) -> DataFrame:
@@ -106,11 +121,18 @@ def _characters(text: str) -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of a block of passages, sorted by hash, with a table of bits that rules most others out."""
+    """The q-grams of a block of sections, sorted by hash, with a table of bits that rules most others out.
+
+    The sections are laid end to end. A passage is known by the place where it starts, and `owners` has the
+    section of each place.
+    """
 
-    def __init__(self, passages: list[str], budget: EditBudget):
+    def __init__(self, sections: list[str], budget: EditBudget):
+        sizes = np.array([len(section) for section in sections], np.int64)
         self._q, self._longest = budget.q, budget.passage_chars
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
+        self._lengths = np.minimum(sizes, self._longest)
+        self._first_starts = offsets_of(sizes)[:-1]
+        self._last_starts = self._first_starts + sizes - self._lengths
         self._allowed = budget.edits(self._lengths)
         self._needed = self._lengths + 1 - self._q * (self._allowed + 1)
         # A band is two strides wide and one starts at every stride, so every match lies wholly in some band.
@@ -118,12 +140,12 @@ class PassageIndex:
         # Texts are scanned with so many blanks between them that no band holds matches from two.
         self.gap = 6 * self._stride
 
-        padded = "".join(passage.ljust(self._longest) for passage in passages)
-        self._characters = _characters(padded).reshape(-1, self._longest)
-        owners, places = np.nonzero(np.arange(self._longest - self._q + 1) <= (self._lengths - self._q)[:, None])
-        hashes = self._grams(self._characters)[owners, places]
+        self.owners = np.repeat(np.arange(len(sections), dtype=np.int32), sizes)
+        self._characters = _characters("".join(sections))
+        places = ranges(self._first_starts, sizes - self._q + 1)
+        hashes = self._grams(self._characters)[places]
         order = np.argsort(hashes)
-        self._owners, self._places = owners[order].astype(np.int32), places[order].astype(np.int32)
+        self._places = places[order].astype(np.int32)
         self._bounds = run_offsets(hashes[order])
         self._hashes = pd.Index(hashes[order][self._bounds[:-1]])
         self._shift = 32 - min(26, len(self._hashes).bit_length() + 4)
@@ -139,18 +161,17 @@ class PassageIndex:
             yield from self.matches(text[: half + overlap], offset)
             yield from self.matches(text[half:], offset + half)
             return
-        passages, diagonals = self._bands_meeting_bound(*hits)
-        for start in range(0, len(passages), _BANDS_PER_ALIGNMENT):
-            part = slice(start, start + _BANDS_PER_ALIGNMENT)
-            edits, middles = self._align(text, passages[part], diagonals[part])
-            close = edits <= self._allowed[passages[part]]
-            yield from zip(passages[part][close].tolist(), (middles[close] + offset).tolist(), edits[close].tolist())
+        for passages, diagonals in self._candidates(text, *self._regions_meeting_bound(*hits)):
+            sections = self.owners[passages]
+            edits, middles = self._align(text, passages, self._lengths[sections], diagonals)
+            close = edits <= self._allowed[sections]
+            yield from zip(passages[close].tolist(), (middles[close] + offset).tolist(), edits[close].tolist())
 
     def _grams(self, characters: np.ndarray) -> np.ndarray:
         return window_hashes(characters * np.uint32(0x85EBCA6B), self._q)
 
     def _hits(self, text: np.ndarray, must: bool) -> tuple[np.ndarray, np.ndarray] | None:
-        """The passage and diagonal of every shared q-gram, or None if there are too many to hold at once."""
+        """The place and diagonal of every shared q-gram, or None if there are too many to hold at once."""
         grams = self._grams(text)
         positions = np.flatnonzero(self._possible.take(grams >> self._shift))
         entries = self._hashes.get_indexer(grams[positions])
@@ -158,29 +179,59 @@ class PassageIndex:
         firsts, counts = self._bounds[entries], self._bounds[entries + 1] - self._bounds[entries]
         if counts.sum() > _MAX_HITS and not must:
             return None
-        occurrences = ranges(firsts, counts)
-        return self._owners[occurrences], np.repeat(positions, counts) - self._places[occurrences]
-
-    def _bands_meeting_bound(self, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band with enough shared q-grams."""
-        cells = passages.astype(np.int64) << 32 | (diagonals + self._longest) // self._stride
-        cells, counts = np.unique(cells, return_counts=True)
-        counts[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
-        kept = cells[counts >= self._needed[cells >> 32]]
-        return kept >> 32, (kept & 0xFFFFFFFF) * self._stride - self._longest
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least edits that turn each passage into a part of the text near its band, and that part's middle.
+        places = self._places[ranges(firsts, counts)]
+        return places, np.repeat(positions, counts) - places
+
+    def _regions_meeting_bound(self, places: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The first passage, number of passages and lowest diagonal of each run with enough q-grams in a band."""
+        cells = (diagonals + len(self._characters)) // self._stride << 32 | places
+        # Each q-gram lies in two bands. They are ordered by band, and within it by place.
+        hits = np.sort(np.concatenate([cells, cells + (1 << 32)]))
+        sections = self.owners[hits & _PLACE]
+        # The passages that start from `earliest` up to a hit hold it and as many of the next ones as are needed.
+        closing = np.arange(len(hits)) + self._needed[sections] - 1
+        earliest = hits.take(closing, mode="clip") + self._q - self._lengths[sections]
+        enough = (closing < len(hits)) & (earliest <= hits)
+        hits, earliest, sections = hits[enough], earliest[enough], sections[enough]
+        firsts = np.maximum(earliest, hits & ~_PLACE | self._first_starts[sections])
+        lasts = np.minimum(hits, hits & ~_PLACE | self._last_starts[sections])
+        firsts, lasts = firsts[firsts <= lasts], lasts[firsts <= lasts]
+        overlapping = run_offsets(np.cumsum(firsts > np.roll(lasts, 1)))
+        firsts, lasts = firsts[overlapping[:-1]], lasts[overlapping[1:] - 1]
+        return firsts & _PLACE, lasts - firsts + 1, ((firsts >> 32) - 1) * self._stride - len(self._characters)
+
+    def _candidates(
+        self, text: np.ndarray, firsts: np.ndarray, counts: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages of the regions that may match, with their diagonals, in batches.
+
+        Neighbouring passages share a core, and none of them takes fewer edits than that. So one alignment rules
+        out a whole group that has no more than a phrase in common with the text.
+        """
+        size = self._longest // 3 + 1
+        groups = (counts + size - 1) // size
+        regions, skipped = np.repeat(np.arange(len(groups)), groups), size * ranges(np.zeros_like(groups), groups)
+        grouped = firsts[regions] + skipped, np.minimum(counts[regions] - skipped, size), diagonals[regions]
+        for starts, members, lowest in _in_batches(*grouped):
+            sections = self.owners[starts]
+            edits, _ = self._align(text, starts + members - 1, self._lengths[sections] - members + 1, lowest)
+            close = edits <= self._allowed[sections]
+            yield from _in_batches(ranges(starts[close], members[close]), np.repeat(lowest[close], members[close]))
+
+    def _align(
+        self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The least edits that turn each stretch into a part of the text near its band, and that part's middle.
 
         All bands are aligned together, one row of the matrix at a time. Each is a stride wider on both sides,
         since a match can leave the diagonals of its intact q-grams.
         """
-        width, lowest, lengths = 4 * self._stride, diagonals - self._stride, self._lengths[passages]
-        positions = lowest + np.arange(self._longest + width)[:, None]
+        width, lowest, rows = 4 * self._stride, starts + diagonals - self._stride, lengths.max()
+        positions = lowest + np.arange(rows + width)[:, None]
         nearby = np.where((positions >= 0) & (positions < len(text)), text.take(positions, mode="clip"), _NO_CHARACTER)
         steps = np.arange(width, dtype=np.int16)[:, None]
-        costs, final = np.zeros((2, width, len(passages)), np.int16)
-        for row, characters in enumerate(self._characters[passages].T):
+        costs, final = np.zeros((2, width, len(starts)), np.int16)
+        for row, characters in enumerate(self._characters.take(starts + np.arange(rows)[:, None], mode="clip")):
             skipping = costs[1:] + 1
             costs = costs + (nearby[row : row + width] != characters)
             np.minimum(costs[:-1], skipping, out=costs[:-1])
@@ -189,23 +240,33 @@ class PassageIndex:
         return final.min(axis=0), lowest + final.argmin(axis=0) + lengths // 2
 
 
+def _in_batches(*columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    for start in range(0, len(columns[0]), _BANDS_PER_ALIGNMENT):
+        yield tuple(column[start : start + _BANDS_PER_ALIGNMENT] for column in columns)
+
+
 def _cut_items(batches: Batches, budget: EditBudget) -> Iterator[Columns]:
     for batch in batches:
         items = zip(batch["item_id"].to_pylist(), map(normalised, batch["text"].to_pylist()), strict=True)
-        rows = [(item_id, passage) for item_id, text in items for passage in budget.passages(text)]
-        yield {"item_id": [row[0] for row in rows], "passage": [row[1] for row in rows]}
+        rows = [(item_id, section) for item_id, text in items for section in budget.sections(text)]
+        yield {"item_id": [row[0] for row in rows], "section": [row[1] for row in rows]}
+
+
+def _leaks(index: PassageIndex, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
+    """(text, section, number of its passages that match, least edits) for each section that a text leaks."""
+    # A line break is a blank that no normalised passage holds.
+    spaced = [text + "\n" * index.gap for text in texts]
+    ends, found = (offsets_of([len(text) for text in spaced])[1:] - index.gap // 2).tolist(), defaultdict(dict)
+    for passage, middle, edits in index.matches(_characters("".join(spaced))):
+        least = found[bisect_left(ends, middle), index.owners.item(passage)]
+        least[passage] = min(edits, least.get(passage, edits))
+    return ((*pair, len(least), min(least.values())) for pair, least in found.items())
 
 
 def _scan_texts(batches: Batches, block: Broadcast, budget: EditBudget) -> Iterator[Columns]:
-    index = PassageIndex([passage for passage, _ in block.value], budget)
+    index = PassageIndex([section for section, _ in block.value], budget)
     for chunk in chunks(batches, "text", _TEXT_CHUNK_BYTES):
-        # A line break is a blank that no normalised passage holds.
-        texts = [normalised(text) + "\n" * index.gap for text in chunk["text"].to_pylist()]
-        ends, least = offsets_of([len(text) for text in texts])[1:] - index.gap // 2, {}
-        for passage, middle, edits in index.matches(_characters("".join(texts))):
-            pair = int(np.searchsorted(ends, middle)), passage
-            least[pair] = min(edits, least.get(pair, edits))
-        if least:
-            doc_ids = chunk["doc_id"].take([row for row, _ in least])
-            item_ids = [block.value[passage][1] for _, passage in least]
-            yield {"doc_id": doc_ids, "item_id": item_ids, "edits": list(least.values())}
+        texts = [normalised(text) for text in chunk["text"].to_pylist()]
+        if leaks := [(row, block.value[section][1], *match) for row, section, *match in _leaks(index, texts)]:
+            rows, item_ids, counts, edits = map(list, zip(*leaks))
+            yield {"doc_id": chunk["doc_id"].take(rows), "item_id": item_ids, "n_passages": counts, "edits": edits}

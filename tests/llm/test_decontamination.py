@@ -71,3 +71,25 @@ def test_excerpts_count_whatever_their_case_and_layout(spark):
 def test_empty_tables(spark):
     assert contamination(documents(spark, {}), frame(spark, BENCHMARK, [(1, prose(1, 30))])).collect() == []
     assert contamination(documents(spark, {1: "a"}), frame(spark, BENCHMARK, [])).collect() == [(1, False, 0, None)]
+
+
+@pytest.mark.parametrize("edits", [0, 6])
+def test_an_excerpt_is_found_at_every_offset(spark, edits):
+    item, texts = prose(1, 80, 10**6)[:300].strip(), {}
+    for start in range(len(item) - 79):
+        # Made up for the test: the excerpt is deliberately corrupted where that spoils the most q-grams.
+        excerpt = list(item[start : start + 80])
+        excerpt[9 : 10 * edits : 10] = "#" * edits
+        texts[start] = f"{prose(start + 2, 9)}<{''.join(excerpt)}>{prose(-start - 1, 9)}"
+    verdicts = by_id(contamination(documents(spark, texts), frame(spark, BENCHMARK, [(1, item)])))
+    missed = sum(not row.contaminated for row in verdicts.values())
+    assert not missed, f"{missed} of {len(texts)} missed"
+    assert {doc_id: row.edits for doc_id, row in verdicts.items()} == dict.fromkeys(texts, edits)
+
+
+def test_every_passage_of_a_long_or_repetitive_item_counts_once(spark):
+    refrain = prose(3, 30, 10**6)
+    items = {1: prose(1, 2000, 10**6), 2: "ab" * 500, 3: f"{refrain} {prose(4, 20, 10**6)} {refrain} end"}
+    benchmark = frame(spark, BENCHMARK, list(items.items()))
+    expected = [(n, n, len({item[at : at + 80] for at in range(len(item) - 79)}), 0) for n, item in items.items()]
+    assert bag(benchmark_matches(documents(spark, items), benchmark, passages_per_block=64)) == bag(expected)
