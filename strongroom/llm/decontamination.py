@@ -40,7 +40,7 @@ class EditBudget:
     """What counts as a leak: a passage of an item that occurs with at most `error_rate` edits per character.
 
     Every stretch of `passage_chars` in an item is a passage, wherever it starts. A shorter item is one passage.
-    One of under `min_chars` proves nothing and is ignored.
+    One of under `min_chars` resembles too much by chance, so it counts only where it occurs without an edit.
     """
 
     passage_chars: int = 80
@@ -49,7 +49,7 @@ class EditBudget:
 
     def edits(self, length):
         """The most edits with which a passage of this length still matches."""
-        return np.floor(length * self.error_rate + 1e-9).astype(np.int64)
+        return np.floor(length * self.error_rate + 1e-9).astype(np.int64) * (length >= self.min_chars)
 
     @property
     def q(self) -> int:
@@ -61,7 +61,7 @@ class EditBudget:
     def passages(self, text: str) -> dict[str, int]:
         """The distinct passages of a normalised item, in order, each with the place where it first starts."""
         count, firsts = max(len(text) - self.passage_chars, 0) + 1, {}
-        for start in range(count if len(text) >= self.min_chars else 0):
+        for start in range(count if text else 0):
             firsts.setdefault(text[start : start + self.passage_chars], start)
         return firsts
 
@@ -77,20 +77,21 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and benchmark item that it leaks: `doc_id`, `item_id`, `n_passages` and least `edits`.
 
-    `benchmark` has `item_id` and `text`. A section that several items share counts for the smallest id.
+    `benchmark` has `item_id` and `text`. A passage that several items share counts for each of them.
     Null and empty texts match nothing. No document text is shuffled: the items are broadcast in blocks about as
     long as `passages_per_block` passages laid end to end, and the corpus is read once per block.
     """
     spark, texts = docs.sparkSession, spread(texts_of(docs))
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     cut = map_batches(items, _cut_items, "item_id long, section string", budget)
-    distinct = cut.groupBy("section").agg(F.min("item_id").alias("item_id"))
+    # Within a struct, a null id is collected too.
+    distinct = cut.groupBy("section").agg(F.collect_set(F.struct("item_id"))["item_id"].alias("item_ids"))
     sections = settle(distinct.withColumn("key", F.xxhash64("section")))
     characters = sections.agg(F.sum(F.length("section"))).first()[0] or 0
     blocks, found = characters // (passages_per_block * budget.passage_chars) + 1, []
     schema = "doc_id long, item_id long, n_passages long, edits int"
     for number in range(blocks):
-        block = sections.where(F.pmod("key", F.lit(blocks)) == number).select("section", "item_id").collect()
+        block = sections.where(F.pmod("key", F.lit(blocks)) == number).select("section", "item_ids").collect()
         shared = spark.sparkContext.broadcast([tuple(row) for row in block])
         found.append(settle(map_batches(texts, _scan_texts, schema, shared, budget)))
         shared.destroy()
@@ -129,7 +130,7 @@ class PassageIndex:
 
     def __init__(self, sections: list[str], budget: EditBudget):
         sizes = np.array([len(section) for section in sections], np.int64)
-        self._q, self._longest = budget.q, budget.passage_chars
+        self._q, self._longest = int(sizes.min(initial=budget.q)), budget.passage_chars
         self._lengths = np.minimum(sizes, self._longest)
         self._first_starts = offsets_of(sizes)[:-1]
         self._last_starts = self._first_starts + sizes - self._lengths
@@ -264,9 +265,19 @@ def _leaks(index: PassageIndex, texts: list[str]) -> Iterator[tuple[int, int, in
 
 
 def _scan_texts(batches: Batches, block: Broadcast, budget: EditBudget) -> Iterator[Columns]:
-    index = PassageIndex([section for section, _ in block.value], budget)
+    # Sections that are shorter than a q-gram get an index for each length, so that the others keep long q-grams.
+    q, by_q = budget.q, defaultdict(dict)
+    for section, item_ids in block.value:
+        by_q[min(len(section), q)][section] = item_ids
+    indexes = [(PassageIndex(list(holders), budget), list(holders.values())) for holders in by_q.values()]
     for chunk in chunks(batches, "text", _TEXT_CHUNK_BYTES):
         texts = [normalised(text) for text in chunk["text"].to_pylist()]
-        if leaks := [(row, block.value[section][1], *match) for row, section, *match in _leaks(index, texts)]:
-            rows, item_ids, counts, edits = map(list, zip(*leaks))
+        links = [
+            (row, item_id, *match)
+            for index, holders in indexes
+            for row, section, *match in _leaks(index, texts)
+            for item_id in holders[section]
+        ]
+        if links:
+            rows, item_ids, counts, edits = map(list, zip(*links, strict=True))
             yield {"doc_id": chunk["doc_id"].take(rows), "item_id": item_ids, "n_passages": counts, "edits": edits}

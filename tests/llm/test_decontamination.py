@@ -48,6 +48,7 @@ def test_matches_equal_those_of_full_alignment(spark, budget):
             distances = ((least_edits(passage, normalised(text)), passage) for passage in budget.passages(item))
             if close := [edits for edits, passage in distances if edits <= budget.edits(len(passage))]:
                 expected.append((doc_id, item_id, len(close), min(close)))
+    expected += [(doc_id, 50, *match) for doc_id, item_id, *match in expected if item_id == 7]
     benchmark = frame(spark, BENCHMARK, [*items.items(), (50, items[7]), (51, None), (None, "")])
     matches = benchmark_matches(untidy(documents(spark, texts)), benchmark, budget, passages_per_block=16)
     assert expected and bag(matches) == bag(expected)
@@ -93,3 +94,21 @@ def test_every_passage_of_a_long_or_repetitive_item_counts_once(spark):
     benchmark = frame(spark, BENCHMARK, list(items.items()))
     expected = [(n, n, len({item[at : at + 80] for at in range(len(item) - 79)}), 0) for n, item in items.items()]
     assert bag(benchmark_matches(documents(spark, items), benchmark, passages_per_block=64)) == bag(expected)
+
+
+def test_shared_text_counts_for_every_item_that_holds_it(spark):
+    stem = prose(1, 40, 10**6)
+    items = [(1, stem), (1, stem), (2, stem.upper()), (None, stem), (3, f"{stem} {prose(2, 20, 10**6)}")]
+    docs, benchmark = documents(spark, {7: stem}), frame(spark, BENCHMARK, items)
+    assert contamination(docs, benchmark).collect() == [(7, True, 4, 0)]
+    counts = {row.item_id: row.n_passages for row in benchmark_matches(docs, benchmark).collect()}
+    assert counts[1] == counts[2] == counts[None] == len(stem) - 79 <= counts[3]
+
+
+def test_short_items_count_only_when_copied_exactly(spark):
+    # Made up for the test: an item of each length in letters of its own, and a deliberately corrupted copy of it.
+    items = {size: "".join(chr(0x4E00 + 32 * size + at) for at in range(size)) for size in range(1, 32)}
+    texts = {size: f"{prose(size, size % 3)} {item} {prose(-size, size % 2)}" for size, item in items.items()}
+    texts |= {-size: texts[size].replace(item[size // 2], "#") for size, item in items.items()}
+    matches = benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, [*items.items(), (0, " \n")]))
+    assert sorted(map(tuple, matches.collect())) == [(size, size, 1, 0) for size in items]
