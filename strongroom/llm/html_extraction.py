@@ -58,6 +58,7 @@ _COMMENTS_HEADING = re.compile(
     r"(?:\d+ |reader )?(?:comments|comentarios|commentaires|kommentare)(?: \(\d+\))?|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
+_BODY_NAME = re.compile(r"\b(?:article|entry|post|story)[-_]*(?:body|content|text)\b", re.IGNORECASE)
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
@@ -113,6 +114,7 @@ class _Element:
     suspect: bool = False
     may_wrap_page: bool = False
     is_main: bool = False
+    named_as_body: bool = False
     declared: bool = False
     has_title: bool = False
     has_subtitle: bool = False
@@ -227,6 +229,7 @@ class _Page(HTMLParser):
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDING_STYLE.search(attrs.get("style", ""))
         element.foreign |= bool(hidden) or attrs.get("role") in _FOREIGN_ROLES
         element.is_main |= attrs.get("role") in ("main", "article")
+        element.named_as_body = bool(_BODY_NAME.search(f"{names} {attrs.get('itemprop', '')}"))
 
     def _read_text_hints(self, text: str) -> None:
         block, article = self._current.block, self._article
@@ -298,10 +301,13 @@ def _article_roots(path: list[_Element], threshold: float) -> set[_Element]:
     The heart may be a mere quotation or section. It is widened to an element declared as the article, or else
     for as long as headings or paragraphs stand right beside it. Other parts that hang off the path are added if
     they reach the threshold and half the heart's sum, or are styled like their neighbour on the path.
+    Beside an element declared as the article, `_continues` decides.
     """
     top = next((step for step, element in enumerate(path) if element.is_main), None)
     if top is not None:
-        return {path[top]}
+        beside = (other for on_path in path[top:-1] for other in on_path.parent.children if other is not on_path)
+        styles = {element.classes for element in path[: top + 1] if element.classes}
+        return {path[top], *(other for other in beside if _continues(other, path[0], styles, threshold))}
     top = 0
     while top + 1 < len(path) and any(_is_prose(child) for child in path[top + 1].children):
         top += 1
@@ -316,6 +322,18 @@ def _article_roots(path: list[_Element], threshold: float) -> set[_Element]:
     return roots
 
 
+def _continues(other: _Element, heart: _Element, styles: set[str], threshold: float) -> bool:
+    """Whether a part outside the article's element belongs to it. It must reach the threshold and not stand alone.
+
+    Unless it is named as an article's body, it also needs half the heart's sum. Beside content with standing,
+    unmarked prose is taken for comments, so there it needs one of the article's `styles` as well.
+    """
+    if other.is_main or other.has_title or other.mostly_links or other.density < threshold:
+        return False
+    rivals = 2 * other.density_sum >= heart.density_sum
+    return other.named_as_body or (rivals and (other.classes in styles or not heart.standing))
+
+
 def _is_prose(element: _Element) -> bool:
     return element.tag in _PARAGRAPHS and element.chars > 0 and not element.mostly_links
 

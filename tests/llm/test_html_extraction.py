@@ -44,6 +44,19 @@ PAGES = {
         f"<header><h1>Site</h1></header><article><h2>Title</h2><p>{A}</article><div><p>{LONG}<p>{LONG}</div>",
         f"Title {A}",
     ),
+    "body beside the declared article": (
+        f"<article><h1>Title</h1><p>{A}</article><div>{LINKS}</div><div itemprop=articleBody><p>{B}<p>{LONG}</div>",
+        f"Title {A} {B} {LONG}",
+    ),
+    "continued in the article's style": (
+        f"<div><article class=story><h1>Title</h1><p>{A}</article></div>{LINKS}<div class=story><p>{B}<p>{C}</div>"
+        f"<div class=story><p>Legal</div><article class=story><h1>Next</h1><p>{A[:300]}</article><div><p>{LONG}</div>",
+        f"Title {A} {B} {C}",
+    ),
+    "dense part beside an untitled article": (
+        f"<article><p>{A}<p>{B}<p>{C}</article><div>{LINKS}</div><div><p>{C}<p>{A}</div><div>Legal</div>",
+        f"{A} {B} {C} {C} {A}",
+    ),
     "teaser": (f"<div><p>{A}<p>{B}</div><div><article><h2><a>Next</a></h2><p>Read on</article></div>", f"{A} {B}"),
     "title apart from the body": (f"<main><article><h1>Title</h1></article><div><p>{A}</div></main>", f"Title {A}"),
     "main by role": (f"<div><p>{LONG}</div><div role=main><p>{A}</div>", A),
