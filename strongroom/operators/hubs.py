Compute stock vault hashes after the shuffle

Symptom: load_restart_after_failure shuffled 298 MB to load a 10 MB table of 810,051 stock reports.
Evidence: The satellite's four window shuffles wrote 223 MB of it. Each row carried 40 bytes of hub key, change hash and sort hash, which follow from its other columns and barely compress.
Fix: Add the sort hash and the change hash after the shuffle. The stock hub and satellite match on the business key and hash only the rows they write (Hub.hash_last, Satellite.hash_key). The stored rows are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1001 -> 858 s, shuffle 5.81 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.04 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4344 -> 3259 s, shuffle 36.68 -> 24.38 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 6.20 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 986 -> 789 s, shuffle 5.02 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.00 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 176 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strongroom.conventions import ACTION
 from strongroom.functions.columns import present, union_all, unique
+from strongroom.functions.hashing import hash_key
 from strongroom.operators.changes import (
     Changes,
     LoadPattern,
@@ -37,6 +38,8 @@ class FirstSeen(LoadPattern):
             then does not depend on how its input was divided into loads.
         match_on_hash: Whether the hash key alone identifies a row. By default two keys that share a
             hash both get a row, which keeps the collision visible.
+        hash_last: Whether the business key alone identifies a row. The hash key is then not taken from the stage,
+            but computed for the rows that are written, so no shuffle carries it.
     """
 
     hash_key: str
@@ -45,6 +48,12 @@ class FirstSeen(LoadPattern):
     tie_order: Sequence[str] | None = None
     store_tie_order: bool = False
     match_on_hash: bool = False
+    hash_last: bool = False
+
+    def __post_init__(self):
+        super().__post_init__()
+        if self.hash_last and (self.match_on_hash or not self.business_key):
+            raise ValueError("hash_last needs rows that are matched on their business key")
 
     @property
     @abstractmethod
@@ -54,6 +63,8 @@ class FirstSeen(LoadPattern):
     @property
     def identity(self) -> list[str]:
         """The columns that tell rows apart."""
+        if self.hash_last:
+            return list(self.business_key)
         return [self.hash_key] if self.match_on_hash else self.key
 
     @property
@@ -66,8 +77,9 @@ class FirstSeen(LoadPattern):
         seen_at = order if self.store_tie_order else [names.load_time]
         origin = present(staged, [names.record_source])
         stamps, mapped = self._stamps(stored, staged, *(names.stamps if self.backdate else [names.create_time]))
-        columns = [*self.key, *seen_at, *origin, *stamps]
-        offered = select_keyed(staged, self.key, order, origin, mapped)
+        offered = select_keyed(staged, identity if self.hash_last else self.key, order, origin, mapped)
+        key = [hash_key(offered, identity).alias(self.hash_key), *identity] if self.hash_last else self.key
+        columns = [*key, *seen_at, *origin, *stamps]
 
         if stored is None:
             return Changes.appending(audit_stamp(keep_first(offered, identity, order), now, *stamps).select(*columns))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strongroom.conventions import ACTION, DSS, KEEP, SystemColumns
 from strongroom.functions.columns import present, union_all, unique
-from strongroom.functions.hashing import change_hash, is_hex
+from strongroom.functions.hashing import change_hash, hash_key, is_hex
 from strongroom.functions.times import timestamp
 from strongroom.operators.changes import (
     Changes,
@@ -42,6 +42,8 @@ class Satellite(LoadPattern):
         key: The parent's hash key. With further columns the satellite is multi-active: it keeps one
             series of versions for each of their values.
         payload: The descriptive columns.
+        hash_key: Where `key` is the parent's business key, a column to store its hash key in. That is computed
+            only for the rows that are written, so no shuffle carries it.
         change_hash: The staged column with this satellite's change hash. By default it is the usual
             one, computed from the payload if the stage has none.
         event_time: The column with the business time. A row is then also kept if it is a change in
@@ -56,6 +58,7 @@ class Satellite(LoadPattern):
 
     key: Sequence[str]
     payload: Sequence[str]
+    hash_key: str | None = None
     change_hash: str | None = None
     event_time: str | None = None
     driving_key: Sequence[str] = ()
@@ -91,6 +94,9 @@ class Satellite(LoadPattern):
         )
         stamps, mapped = self._stamps(stored, staged, names.create_time)
         offered = select_keyed(self._hashed(staged), self.key, columns, ties, mapped)
+        if one_per_load_time and not self.change_hash and names.change_hash not in staged.columns:
+            # The payload is shuffled anyway, so `_condensed` hashes it afterwards.
+            offered = offered.drop(names.change_hash)
         if not one_per_load_time:
             added = self._rows_on_any_axis(offered, stored, ties)
         elif self.versioned:
@@ -99,6 +105,8 @@ class Satellite(LoadPattern):
             added = self._changes_in_load_order(offered, stored, ties)
         start = F.col(names.load_time).alias(names.start_time)
         rows = added.select(*unique(columns, mapped), start, *([names.version] if self.versioned else []))
+        if self.hash_key:
+            rows = rows.select(hash_key(rows, self.key).alias(self.hash_key), "*")
         return Changes.appending(audit_stamp(rows, now, *stamps))
 
     def carry_over(self, stored: DataFrame, added: Mapping[str, str]) -> Changes:
@@ -125,7 +133,7 @@ class Satellite(LoadPattern):
             known = stored.select(*self.key, names.load_time, names.change_hash)
             stored = neighbours_in_time(known, offered, self.key, names.load_time)
         rows = _among_stored(offered, stored)
-        return self._condensed(Series.of(rows, self.key, [names.load_time], first_by=[_OFFERED, *ties])).rows
+        return self._condensed(Series.of(rows, self.key, [names.load_time], first_by=[_OFFERED, *ties]), offered).rows
 
     def _versions_in_load_order(self, offered: DataFrame, stored: DataFrame | None, ties: list[str]) -> DataFrame:
         """Condense and number in one series that each key's last stored row leads."""
@@ -136,7 +144,7 @@ class Satellite(LoadPattern):
             series = series.annotate(_head=running_max(F.when(is_stored, F.struct(names.load_time, names.version))))
             series = series.where(is_stored | head.isNull() | (F.col(names.load_time) > head[names.load_time]))
             version += F.coalesce(head[names.version], F.lit(0))
-        numbered = self._condensed(series).annotate(_position=position())
+        numbered = self._condensed(series, offered).annotate(_position=position())
         return numbered.rows.withColumn(names.version, version.cast("int"))
 
     def _heads(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -147,9 +155,15 @@ class Satellite(LoadPattern):
             return known
         return materialize_if_large(touched_rows(keep_latest(known, self.key, order), offered, self.key))
 
-    def _condensed(self, series: Series) -> Series:
-        compared = series if self.compare_stored else series.where(F.col(_OFFERED))
-        return compared.changes(self.names.change_hash).where(F.col(_OFFERED))
+    def _condensed(self, series: Series, offered: DataFrame) -> Series:
+        """The offered rows of the series that are changes. Those that came without a change hash get it here."""
+        usual, is_offered = self.names.change_hash, F.col(_OFFERED)
+        if usual not in offered.columns:
+            stored_hash = F.col(usual) if usual in series.rows.columns else None
+            hashes = F.when(is_offered, change_hash(offered, self.payload)).otherwise(stored_hash)
+            series = series.derive(**{usual: hashes})
+        compared = series if self.compare_stored else series.where(is_offered)
+        return compared.changes(usual).where(is_offered)
 
     def _rows_on_any_axis(self, offered: DataFrame, stored: DataFrame | None, ties: list[str]) -> DataFrame:
         """Skip, condense and number step by step, for satellites that can hold several rows per load time."""

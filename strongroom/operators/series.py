@@ -112,12 +112,13 @@ class Series:
         Of the rows that tie in key and order, only the first by `first_by` or the last by `last_by`
         stays; `first_by=()` just drops copies. With neither, there must be no ties.
         """
-        skew = measure_skew(rows, key)
+        skew, has_ties = measure_skew(rows, key), first_by is not None or last_by is not None
+        if has_ties and skew is None and key:
+            # No key is hot, so one shuffle serves the choice, the windows and any later step on this key.
+            rows = rows.repartition(*key)
+        # The hash does not compress, so it is added after that shuffle.
         group, rows = ((KEY_HASH, *key), with_key_hash(rows, key)) if key else ((), rows)
-        if first_by is not None or last_by is not None:
-            if skew is None and key:
-                # No key is hot, so one shuffle serves the choice, the windows and any later step on this key.
-                rows = rows.repartition(*key)
+        if has_ties:
             ties, extreme = (last_by, F.max) if first_by is None else (first_by, F.min)
             rows = pick(rows, [*group, *order], ties, extreme)
         return cls(rows, group, (), skew).along(order)

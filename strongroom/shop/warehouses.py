@@ -182,8 +182,8 @@ def load_stock_vault(warehouse: Warehouse, reports: DataFrame, run: Run) -> None
     If a load fails, call this again with the same rows: the stored tables say what is left to do.
     """
     staged = PRODUCT_STAGE.rows(reports)
-    warehouse.load("hub_stock_product", PRODUCT_HUB, staged, run)
-    warehouse.load("sat_stock", replace(STOCK_SATELLITE, key=PRODUCT_HUB.key), staged, run)
+    warehouse.load("hub_stock_product", replace(PRODUCT_HUB, hash_last=True), staged, run)
+    warehouse.load("sat_stock", replace(STOCK_SATELLITE, key=PRODUCT, hash_key=PRODUCT_HUB.hash_key), staged, run)
 
 
 def load_audit_counts(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -60,16 +60,24 @@ def operators_of(rows: DataFrame) -> str:
     return plan_of(rows).split("\n\n")[0].split("== Initial Plan ==")[0]
 
 
-def shuffled_rows(rows: DataFrame) -> int:
-    """Run the plan, and count the rows that its shuffles wrote."""
+def executed_nodes(rows: DataFrame, kind: str) -> list:
+    """Run the plan, and list its operators whose name starts with `kind`."""
     rows.collect()
-    total, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    nodes = [rows._jdf.queryExecution().executedPlan().executedPlan()]
     for node in nodes:
-        if node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
         children = node.children()
         nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
-    return total
+    return [node for node in nodes if node.nodeName().startswith(kind)]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the plan, and count the rows that its shuffles wrote."""
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in executed_nodes(rows, "Exchange"))
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """Run the plan, and name the columns that its shuffles carried."""
+    return {name for node in executed_nodes(rows, "Exchange") for name in node.schema().fieldNames()}
 
 
 def slicing_session(spark: SparkSession) -> SparkSession:
