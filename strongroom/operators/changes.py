@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.conventions import ACTION, CLOSE, DELETE, DSS, INSERT, UPDATE, SystemColumns
-from strongroom.functions.columns import check_column_lists, differs_from, present, required, unique
+from strongroom.functions.columns import all_of, check_column_lists, differs_from, present, required, unique
 from strongroom.functions.times import timestamp
 from strongroom.operators.picking import KEY_HASH, Extreme, join_latest, keep_latest, pick, with_key_hash
 from strongroom.operators.pruning import touched_rows
@@ -130,15 +130,23 @@ def beside_stored(
     stored_columns: Sequence[str],
     order: Sequence[str] = (),
     extreme: Extreme = F.max,
+    few_only: bool = False,
 ) -> DataFrame:
-    """One offered row per key, with its stored row as the struct `STORED`, which is null for a new key.
+    """One offered row per key, with its `stored_columns` under `STORED`, which is null for a new key.
 
     The offered rows are reduced first, and the join reuses that shuffle. It is one to one, so never skewed.
+    `few_only` goes to `touched_rows`. It suits tables without buckets: a large offer is then read only once.
     """
     group = [KEY_HASH, *key]
     typed = offered.withColumns({name: F.col(name).cast(stored.schema[name].dataType) for name in key})
-    known = touched_rows(stored, typed, key).select(*key, F.struct(F.lit(True), *stored_columns).alias(STORED))
-    return pick(with_key_hash(typed, key), group, order, extreme).join(with_key_hash(known, key), group, "left")
+    theirs = [f"_stored_key_{n}" for n in range(len(key))]
+    row = F.struct(*stored_columns) if stored_columns else F.lit(True)
+    known = touched_rows(stored, typed, key, few_only).select(*key, row).toDF(*theirs, STORED)
+    # The stored keys are hashed in the join, so that their shuffle does not carry the hash.
+    same_hash = F.col(KEY_HASH) == F.xxhash64(*theirs)
+    same_key = all_of(F.col(name) == F.col(other) for name, other in zip(key, theirs))
+    picked = pick(with_key_hash(typed, key), group, order, extreme)
+    return picked.join(known, same_hash & same_key, "left").drop(*theirs)
 
 
 def stored_value(name: str) -> Column:

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.columns import JoinColumns, all_of, column_named, column_pairs
 from strongroom.operators.picking import keep_first
-from strongroom.operators.sizing import is_small, materialize_if_large
+from strongroom.operators.sizing import fits_broadcast, is_small, materialize_if_large
 
 
-def touched_rows(table: DataFrame, wanted: DataFrame, key: JoinColumns) -> DataFrame:
+def touched_rows(table: DataFrame, wanted: DataFrame, key: JoinColumns, few_only: bool = False) -> DataFrame:
     """The table's rows whose key is among the wanted rows. A small table is not worth a join and comes back whole.
 
     The table is not shuffled if it is bucketed by the key, or if Spark finds the keys few enough to broadcast.
+    With `few_only`, it comes back whole unless the keys are that few.
     """
     if is_small(table):
         return table
     pairs = column_pairs(key)
     keys = wanted.select(*map(column_named, pairs)).toDF(*(f"_wanted_{n}" for n in range(len(pairs)))).distinct()
+    if few_only and not fits_broadcast(keys):
+        return table
     matches = all_of(column_named(name) == F.col(other) for name, other in zip(pairs.values(), keys.columns))
     return table.join(keys, matches, "left_semi")
 

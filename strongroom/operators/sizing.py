@@ -41,6 +41,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < setting(rows.sparkSession, SMALL_INPUT_SETTING)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows is so small that it plans a join with them without a shuffle."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def buckets_for(rows: DataFrame) -> int:
     """How many buckets suit a table made from these rows: none if it is small or its size is unknown."""
     size = input_bytes(rows)

@@ -83,7 +83,7 @@ def stream_stage_load(
         change_hashes={DSS.change_hash: REQUEST_PAYLOAD},
     )
     keys = [*stage.hash_keys, *STAGED_REQUEST]
-    log = DeliveryLog(payload=[*keys, *REQUEST_PAYLOAD, DSS.record_source, DSS.change_hash])
+    log = DeliveryLog(payload=[*keys, *REQUEST_PAYLOAD, DSS.record_source, DSS.change_hash], times_as_landed=True)
     feed = _Feed(spark, landing_dir, warehouse_dir, inbox)
     feed.into({"live_stage_request": log}, "load_web_request", stage, in_load_order=False)
     return report(feed.warehouse.read("live_stage_request"), *keys, *DSS.arrival, DSS.change_hash)

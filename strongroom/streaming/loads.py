@@ -23,6 +23,14 @@ from strongroom.plans.warehouse import Run, Warehouse
 from strongroom.sources.scratch import materialize, scratch_scope
 
 BatchLoad = Callable[[DataFrame, Run], object]
+Span = tuple[datetime, datetime]
+
+
+@dataclass(frozen=True)
+class BoundedRun(Run):
+    """A run of `in_bounded_parts`. Its `span` is the first and last load time of its rows, if they have any."""
+
+    span: Span | None = None
 
 
 def read_landing_stream(
@@ -57,16 +65,17 @@ def in_bounded_parts(load: BatchLoad, max_rows: int, names: SystemColumns = DSS)
     """
 
     def load_parts(rows: DataFrame, run: Run) -> None:
-        if rows.count() <= max_rows:
-            load(rows, run)
-            return
         time = F.col(names.load_time)
+        count, first, last = rows.agg(F.count("*"), F.min(time), F.max(time)).first()
+        if count <= max_rows:
+            load(rows, BoundedRun(run.number, run.time, run.label, (first, last) if first else None))
+            return
         batches = Series.of(rows.groupBy(time).count(), [], [names.load_time])
         counted = batches.annotate(_rows=running_sum(F.col("count"))).rows
         spans = counted.groupBy(F.ceil(F.col("_rows") / max_rows)).agg(F.min(time), F.max(time)).collect()
         for part, first, last in sorted(spans):
-            label = run.label and f"{run.label}-{part}"
-            load(rows.where(time.between(timestamp(first), timestamp(last))), replace(run, label=label))
+            bounded = BoundedRun(run.number, run.time, run.label and f"{run.label}-{part}", (first, last))
+            load(rows.where(time.between(timestamp(first), timestamp(last))), bounded)
 
     return load_parts
 
@@ -77,25 +86,44 @@ def staged_into(warehouse: Warehouse, stage: Stage, patterns: Mapping[str, LoadP
     @scratch_scope()
     def load(rows: DataFrame, run: Run) -> None:
         staged = stage.rows(rows)
-        warehouse.load_all(patterns, materialize(staged) if len(patterns) > 1 else staged, run)
+        tables = {name: _for_run(pattern, run) for name, pattern in patterns.items()}
+        warehouse.load_all(tables, materialize(staged) if len(patterns) > 1 else staged, run)
 
     return load
 
 
+def _for_run(pattern: LoadPattern, run: Run) -> LoadPattern:
+    """The pattern with the run's span of load times, if it can use it."""
+    if isinstance(run, BoundedRun) and isinstance(pattern, DeliveryLog) and pattern.times_as_landed:
+        return replace(pattern, span=run.span)
+    return pattern
+
+
 @dataclass(frozen=True, kw_only=True)
 class DeliveryLog(LoadPattern):
     """A stage that only grows, and holds each delivery (load time and sequence number) once.
 
     Offered rows are compared only with the stored ones in their own span of load times. That filter
     reaches the files, so the cost of a load does not grow with the log.
+
+    Attributes:
+        span: Bounds of the offered load times. Without them the offered rows are read once more to find them.
+        times_as_landed: Whether the stage leaves load times alone. A stream then supplies the span, which it
+            learns while it counts the micro-batch.
     """
 
     payload: Sequence[str]
+    span: Span | None = None
+    times_as_landed: bool = False
 
     def changes(self, stored: DataFrame | None, staged: DataFrame, now: datetime | None = None) -> Changes:
         delivery, time = self.names.arrival, F.col(self.names.load_time)
         offered = staged.select(*self.payload, *delivery)
         if stored is None:
             return Changes.appending(keep_first(offered, delivery, ()))
-        nearby = stored.where(time.between(offered.agg(F.min(time)).scalar(), offered.agg(F.max(time)).scalar()))
-        return Changes.appending(beside_stored(offered, nearby, delivery, ()).where(is_new()).select(*offered.columns))
+        if self.span:
+            first, last = map(timestamp, self.span)
+        else:
+            first, last = (offered.agg(extreme(time)).scalar() for extreme in (F.min, F.max))
+        compared = beside_stored(offered, stored.where(time.between(first, last)), delivery, (), few_only=True)
+        return Changes.appending(compared.where(is_new()).select(*offered.columns))

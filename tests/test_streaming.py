@@ -5,7 +5,7 @@ from collections import namedtuple
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from strongroom import Stage
+from strongroom import Stage, Warehouse
 from strongroom.plans.warehouse import Run
 from strongroom.shop import plain_sql, streams
 from strongroom.shop.definitions import STOCK_EVENT_SATELLITE, SUPPLY_SATELLITE
@@ -14,7 +14,7 @@ from strongroom.streaming.loads import DeliveryLog, in_bounded_parts, read_landi
 from strongroom.streaming.replay import replay
 from tests.hostile_landing import write_landing
 from tests.satellite_model import Row, model_load
-from tests.support import ARRIVAL, bag, database, day, frame, plan_of
+from tests.support import ARRIVAL, bag, database, day, executed_nodes, frame, plan_of, shuffled_rows
 
 DDL = f"v string, {ARRIVAL}"
 
@@ -63,6 +63,58 @@ def test_a_delivery_is_logged_once_across_batches_and_checkpoints(feed, warehous
     assert bag(warehouse.read("log")) == bag([first, late, resent])
 
 
+@pytest.mark.parametrize("max_rows", [100, 3], ids=["whole", "in parts"])
+def test_a_large_batch_is_read_only_to_be_counted_and_to_be_logged(slicing, tmp_path, max_rows):
+    slicing.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = []
+
+    class Watched(Warehouse):
+        def write(self, name, changes, run):
+            plans.append((len(executed_nodes(changes.rows, "LocalTableScan")), plan_of(changes.rows)))
+            return super().write(name, changes, run)
+
+    warehouse, log = Watched(slicing, str(tmp_path)), DeliveryLog(payload=["v"], times_as_landed=True)
+    load = in_bounded_parts(staged_into(warehouse, Stage(), {"log": log}), max_rows)
+    rows = [("v", day(number), 1) for number in range(1, 6)]
+    load(frame(slicing, DDL, rows[::2]), Run())
+    load(frame(slicing, DDL, rows), Run())
+    assert all(scans == 1 and "Subquery" not in plan for scans, plan in plans)
+    assert "GreaterThanOrEqual(dss_load_datetime" in plans[-1][1]
+    assert bag(warehouse.read("log")) == bag(rows)
+
+
+def test_a_small_batch_does_not_shuffle_the_log(slicing):
+    columns = ["'v' AS v", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS dss_load_datetime", "id AS dss_sequence_no"]
+    batch = frame(slicing, DDL, [("v", day(1), 7), ("v", day(1), -7)])
+    added = DeliveryLog(payload=["v"]).changes(slicing.range(10_000).selectExpr(*columns), batch).rows
+    assert shuffled_rows(added) < 10
+    assert bag(added, "dss_sequence_no") == bag([(-7,)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_the_live_stage_takes_empty_repeated_and_incomplete_deliveries(slicing, tmp_path, broadcast_bytes):
+    slicing.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    # The requests are made up for the test: shop, session, load time and sequence number.
+    first, last, keyless = ("de", 1, day(2), 1), ("de", 2, day(9), 1), (None, None, day(5), 1)
+    unnumbered, undated, reused = ("de", 3, day(5), None), ("de", 4, None, 1), ("fr", 5, day(9), 1)
+    for batch in [[], [first, first, last, unnumbered, undated], [first, keyless, unnumbered, reused], [undated]]:
+        rows = [(shop, sid, 1, None, None, "", None, time, seq, "web") for shop, sid, time, seq in batch]
+        landed = frame(slicing, SCHEMAS["load_web_request"], rows)
+        landed.write.mode("append").parquet(str(tmp_path / "inbox" / "load_web_request"))
+        stage = streams.stream_stage_load(slicing, str(tmp_path), str(tmp_path / "live"), str(tmp_path / "inbox"))
+    # A delivery with a null in its load time or number matches no stored one.
+    logged = [("DE", *row[1:]) for row in (first, last, unnumbered, unnumbered, undated, undated)]
+    columns = ["shop_code", "session_id", "dss_load_datetime", "dss_sequence_no"]
+    assert bag(stage, *columns) == bag([*logged, ("-1", -1, day(5), 1)])
+
+
+def test_a_stage_that_moves_load_times_still_logs_a_delivery_once(spark, warehouse):
+    load = in_bounded_parts(staged_into(warehouse, Stage(sequenced=True), {"log": DeliveryLog(payload=["v"])}), 100)
+    for _ in range(2):
+        load(frame(spark, DDL, [("a", day(1), 5)]), Run())
+    assert warehouse.read("log").count() == 1
+
+
 def test_a_backlog_is_loaded_in_parts_of_whole_load_times_exactly_once(feed, warehouse):
     # The fault is made up for the test.
     faults, days = [RuntimeError("power cut")], []
