@@ -42,7 +42,8 @@ def stage_request_load(spark: SparkSession, landing_dir: str, warehouse_dir: str
     )
     warehouse = Warehouse(spark, warehouse_dir)
     for run, landed in backlogs(Landing(spark, landing_dir).read("load_web_request")):
-        delta = stage.rows(landed, run.time, target=warehouse.table("request_log").newest_rows(DSS.load_time))
+        newest = warehouse.table("request_log").newest_rows(DSS.load_time, time_only=True)
+        delta = stage.rows(landed, run.time, target=newest)
         staged = warehouse.replace("stage_request", delta, run)
         warehouse.append("request_log", staged.withColumn("run_no", F.lit(run.number)), run)
     columns = ["run_no", "hub_request", *STAGED_REQUEST, *REQUEST_PAYLOAD, *ORIGIN, DSS.change_hash, DSS.create_time]

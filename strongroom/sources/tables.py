@@ -99,17 +99,28 @@ class Table:
             rows = self._without_superseded(rows, merges).where(~F.col(ACTION).eqNullSafe(DELETE))
         return rows.select(*map(column_named, shape.columns.names))
 
-    def newest_rows(self, time: str) -> DataFrame | None:
+    def newest_rows(self, time: str, time_only: bool = False) -> DataFrame | None:
         """Some rows that include those with the latest `time`, to take a mark from. None without such a column.
 
         They are the rows from the last load's latest time on. That filter lets Spark skip nearly all other data.
+        With `time_only` they have just that column. Unless merges are pending, the last load is then read only once.
         """
         loads = self._live_loads()
         if not loads or time not in self._shape(loads[-1]).columns.names:
             return None
-        last = self._scan(loads[-1:], self._shape(loads[-1])).where(~F.col(ACTION).eqNullSafe(DELETE))
-        bound, rows = last.agg(F.max(time).cast("string")).first()[0], self.read()
-        return rows if bound is None else rows.where(F.col(time) >= F.lit(bound).cast(rows.schema[time].dataType))
+        shape, rows = self._shape(loads[-1]), self.read().select(time if time_only else "*")
+        if time_only and len(loads) == 1:
+            return rows
+        last = self._scan(loads[-1:], shape).where(~F.col(ACTION).eqNullSafe(DELETE))
+        latest = last.agg(F.max(time).cast("string")).first()[0]
+        if latest is None:
+            return rows
+        bound = F.lit(latest).cast(rows.schema[time].dataType)
+        if time_only and not self.pending_merges():
+            # The bound stands for the last load, so only the earlier ones are searched for a later time.
+            later = self._scan(loads[:-1], shape).where(F.col(time) > bound).select(time)
+            return later.union(self.folder.spark.range(1, numPartitions=1).select(bound))
+        return rows.where(F.col(time) >= bound)
 
     def create(self, schema: StructType | str, layout: Layout = Layout()) -> None:
         """Start the table empty, unless it exists. Rows that are added later take these columns and types."""

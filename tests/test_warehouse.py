@@ -81,6 +81,32 @@ def test_the_mark_is_found_whichever_load_brought_it(spark, warehouse):
     assert bag(table.newest_rows("dss_load_datetime")) == bag([(3, day(8))])
 
 
+@pytest.mark.parametrize("loads", [1, 3])
+def test_taking_the_mark_reads_the_last_load_once(spark, warehouse, loads):
+    table, jobs = warehouse.table("t"), spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    for number in range(1, loads + 1):
+        table.append(frame(spark, ARRIVAL, [(day(number), 1)]))
+    jobs_before = jobs()
+    newest = table.newest_rows("dss_load_datetime", time_only=True)
+    was_read = jobs() > jobs_before
+    will_be_read = any(f"{loads:08d}.append" in file for file in newest.inputFiles())
+    assert was_read != will_be_read
+    assert high_water_mark(newest) == day(loads)
+
+
+def test_the_mark_from_times_alone_is_that_of_the_whole_table(spark, warehouse):
+    table, ddl = warehouse.table("t"), "k int, dss_load_datetime timestamp_ntz"
+
+    def mark():
+        return high_water_mark(table.newest_rows("dss_load_datetime", time_only=True))
+
+    for batch in [[], [(1, None)], [(2, day(7)), (2, day(7))], [(3, day(9)), (None, None)], [], [(4, day(2))]]:
+        table.append(frame(spark, ddl, batch))
+        assert mark() == high_water_mark(table.read())
+    table.merge(frame(spark, f"{ddl}, dss_action string", [(3, day(3), "update")]), ["k"])
+    assert mark() == day(7)
+
+
 def test_a_value_is_not_rounded_to_fit_the_stored_type(spark, warehouse):
     table = warehouse.table("t")
     table.create("price decimal(5,1)")
